@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.arrays import or_empty
 from rollbook.functions.expressions import aliased, record, sum_or_zero
 from rollbook.operators.ordering import group_sum, running_sum, scan
 from rollbook.operators.reshape import stacked
@@ -129,9 +130,17 @@ def sketch_texts(rows: DataFrame, columns: Mapping[str, Column], frequent_share:
     )
     top = F.call_function("approx_top_k_estimate", F.col("top"), F.lit(TRACKED_VALUES))
     frequent = F.filter(top, lambda entry: entry["count"] >= frequent_share * F.col("rows"))["item"]
-    return merged.groupBy("field").agg(
+    profile = merged.groupBy("field").agg(
         sum_or_zero(F.when(present, F.col("rows"))).alias("non_null"),
         sum_or_zero(F.when(~present, F.col("rows"))).alias("missing"),
         sum_or_zero(F.when(present, F.col("distinct"))).alias("distinct_estimate"),
         F.sort_array(F.flatten(F.collect_list(F.when(present, frequent)))).alias("frequent_values"),
     )
+    return for_every_field(profile, list(columns)).withColumn("frequent_values", or_empty("frequent_values"))
+
+
+def for_every_field(profile: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A profile with a row for each field even if the table was empty, its counts then being 0."""
+    names = profile.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(fields))).alias("field"))
+    counts = [name for name, data_type in profile.dtypes if data_type == "bigint"]
+    return names.join(profile, "field", "left").fillna(0, counts)

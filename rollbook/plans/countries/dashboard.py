@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.listing import paged
 from rollbook.operators.ordering import numbered
 from rollbook.operators.reshape import stacked
-from rollbook.operators.statistics import describe_columns, describe_numbers
+from rollbook.operators.statistics import describe_columns, describe_numbers, for_every_field
 from rollbook.plans.catalog import job
 from rollbook.plans.countries.indicators import load_records
 
@@ -68,7 +68,7 @@ def country_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the numeric columns: counts, mean, deviation, extremes and exact quartiles."""
     numbers = {field: F.col(column).cast("double") for field, column in {"year": "year", **MEASURES}.items()}
     values = stacked(load_records(spark, data_dir), [], "field", "number", numbers)
-    return describe_numbers(values, ["field"], F.col("number"), percentiles=(25, 50, 75))
+    return for_every_field(describe_numbers(values, ["field"], F.col("number"), (25, 50, 75)), list(numbers))
 
 
 @job

@@ -1,6 +1,6 @@
 """Spark sessions for the jobs. The settings affect speed only; any session gives the same results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -36,6 +36,13 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Throughput over short pauses, and room for the code that many different queries generate.
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 
 
 def cluster_session(name: str = "rollbook") -> SparkSession:
@@ -43,11 +50,17 @@ def cluster_session(name: str = "rollbook") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS | CLUSTER_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None, java_options: Sequence[str] = ()
+) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    chosen = COMMON_SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+    machine = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join([*LOCAL_JAVA_OPTIONS, *java_options]),
+    }
     builder = SparkSession.builder.appName("rollbook").master(f"local[{cores}]")
-    return builder.config(map=chosen | dict(settings or {})).getOrCreate()
+    return builder.config(map=COMMON_SETTINGS | LOCAL_SETTINGS | machine | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Spark's default layout for text formats stops at milliseconds.
-MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# By default Spark writes times to the millisecond only, and in the session's zone.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Csv(FileFormat):
     """
 
     # With this as its null marker, Spark reads only unquoted empty fields as null.
-    _NO_MARKER = "￿\x00null"
+    _NO_MARKER = "\x00no marker\x00"
 
     def __init__(self, separator: str = ",", null_marker: str = "", header: bool = True):
         options = {
@@ -48,9 +48,8 @@ class Csv(FileFormat):
             "multiLine": True,
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-            "timestampFormat": MICROSECOND_TIMES,
         }
-        super().__init__("csv", options)
+        super().__init__("csv", options | EXACT_TIMES)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         escaped = self._rewrite_lookalikes(rows, lambda text: F.concat(F.lit("\\"), text))
@@ -72,7 +71,7 @@ class Csv(FileFormat):
 
 def json_lines(compression: str = "none") -> FileFormat:
     """One JSON object per line, plain or compressed, for example with ``gzip``."""
-    return FileFormat("json", {"timestampFormat": MICROSECOND_TIMES, "compression": compression})
+    return FileFormat("json", {"compression": compression} | EXACT_TIMES)
 
 
 PARQUET = FileFormat("parquet")

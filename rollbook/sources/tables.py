@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rollbook.functions.expressions import as_condition
 from rollbook.operators.versions import latest_by
 from rollbook.sources import folders
 from rollbook.sources.formats import PARQUET, FileFormat
@@ -83,12 +84,12 @@ class Table:
         return self._commit(rows, "append", tag)
 
     def append_new(self, rows: DataFrame, id_column: str, tag: str = "") -> bool:
-        """Add the distinct rows whose id the table doesn't hold yet.
+        """Add the rows whose id the table doesn't hold yet, each id once per subfolder.
 
         Only stored ids within the rows' own range are compared. Where ids grow with time, file
         statistics skip all but the recent part of the table.
         """
-        fresh, commits = rows.distinct(), self.current_commits()
+        fresh, commits = rows.dropDuplicates([id_column, *self._folder_of]), self.current_commits()
         if commits:
             lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
             seen = self._stored(commits).select(id_column).where(F.col(id_column).between(lowest, highest))
@@ -154,10 +155,13 @@ class KeyedTable(Table):
         rows = self._stored(commits, **selection)
         return (self._resolved(rows) if len(commits) > 1 else rows).select(*self.schema.names)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns must never change for a key."""
-        rows = self._stored(self.current_commits()).join(wanted.distinct(), wanted.columns, "left_semi")
-        return self._resolved(rows).select(*self.schema.names)
+    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` and pass the filter, without resolving the others.
+
+        Both may use only columns that never change for a key.
+        """
+        stored = self._stored(self.current_commits()).where(as_condition(where))
+        return self._resolved(stored.join(wanted.distinct(), wanted.columns, "left_semi")).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> bool:
         """Set rows by key. Without an ``order``, the rows must hold each key once."""

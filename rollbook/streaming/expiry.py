@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.functions.expressions import holds
+from rollbook.functions.expressions import first_label, holds
 from rollbook.functions.times import Instant, instant
 from rollbook.operators.ordering import following, scan
 from rollbook.operators.reshape import chained
@@ -25,23 +25,25 @@ class RowExpiry:
     before the row's next change or, without one, once the stream's clock reaches it.
 
     A late change can show that a row was rewritten in time after all. Every change therefore leaves
-    a verdict, without its payload, and a later batch may overturn it. The verdicts live in a table
-    instead of Spark's state store, where a busy row's whole history would sit in one task.
+    a verdict without its payload: current, expired or, finally, overwritten. The verdicts live in a
+    table instead of Spark's state store, where a busy row's whole history would sit in one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", f"{_CHANGE_SCHEMA}, expired boolean", ["change_seq"])
+        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", f"{_CHANGE_SCHEMA}, verdict string", ["change_seq"])
         self._held = Table(spark, f"{folder}/held", f"{_CHANGE_SCHEMA}, payload string")
 
-    def start(self, changes: DataFrame, until: Instant | None = None, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
+    def start(
+        self, changes: DataFrame, until: Instant | None = None, trigger: Trigger = CONTINUOUSLY
+    ) -> StreamingQuery:
         """Follow a stream. Its clock is the latest arrival seen, but never passes ``until``."""
 
         def apply(batch: DataFrame, tag: str) -> None:
-            (latest,) = batch.agg(F.max(F.unix_micros("received_at"))).first()
-            if latest is not None:
-                clock = F.timestamp_micros(F.lit(latest))
-                self._apply(batch, clock if until is None else F.least(clock, instant(until)), tag)
+            span = batch.agg(F.unix_micros(F.min("source_ts")), F.unix_micros(F.max("received_at"))).first()
+            if None not in span:
+                oldest, clock = (F.timestamp_micros(F.lit(micros)) for micros in span)
+                self._apply(batch, oldest, clock if until is None else F.least(clock, instant(until)), tag)
 
         return start_batches(changes, apply, self._folder, trigger)
 
@@ -50,7 +52,7 @@ class RowExpiry:
         held = self._held.read()
         is_due = holds(F.col("expired_at") <= instant(now))
         if not held.where(is_due).isEmpty():
-            self._verdicts.upsert(held.where(is_due).withColumn("expired", F.lit(True)))
+            self._verdicts.upsert(held.where(is_due).withColumn("verdict", F.lit("expired")))
             self._held.replace(held.where(~is_due))
 
     def held_rows(self) -> DataFrame:
@@ -59,20 +61,26 @@ class RowExpiry:
 
     def expiries(self) -> DataFrame:
         """The changes that have expired."""
-        return self._verdicts.read().where("expired").drop("expired")
-
-    def _apply(self, batch: DataFrame, clock: Column, tag: str) -> None:
-        held, expired_at, next_change = self._held.read(), F.col("expired_at"), F.col("next_change")
-        affected = chained([batch, held.where(expired_at <= clock)]).select(*_ROW)
-        known = chained([self._verdicts.read_matching(affected), batch.select(*_CHANGE)])
-        changes = known.groupBy(*_CHANGE).agg(F.bool_or("expired").alias("was_expired"))
-        by_the_clock = F.col("was_expired") | (expired_at <= clock)
-        expired = holds(F.when(next_change.isNull(), by_the_clock).otherwise(expired_at < next_change))
+        return self._verdicts.read().where(F.col("verdict") == "expired").drop("verdict")
+
+    def _apply(self, batch: DataFrame, oldest: Column, clock: Column, tag: str) -> None:
+        held, expired_at = self._held.read(), F.col("expired_at")
+        affected = chained([batch, held.where(expired_at <= clock)]).select(*_ROW).distinct()
+        # What was over before the batch's oldest change can't be overturned, so its files are skipped.
+        recent = self._verdicts.read_matching(affected, (F.col("source_ts") >= oldest) | (expired_at >= oldest))
+        known = chained([recent, held.join(affected, list(_ROW), "left_semi"), batch])
+        changes = known.groupBy(*_CHANGE).agg(F.max("verdict").alias("earlier"))
+
+        earlier, next_change = F.col("earlier"), F.col("next_change")
+        verdicts = {
+            "overwritten": (earlier == "overwritten") | (next_change.isNotNull() & ~holds(expired_at < next_change)),
+            "expired": (earlier == "expired") | next_change.isNotNull() | (expired_at <= clock),
+        }
         timeline = scan(changes, _ROW, CHANGE_ORDER, next_change=following("source_ts"))
-        timeline = checkpointed(timeline.withColumn("expired", expired))
+        timeline = checkpointed(timeline.withColumn("verdict", first_label(verdicts, "current")))
 
         # Verdicts go first: were a row dropped before its expiry is recorded, a retry would miss it.
-        self._verdicts.upsert(timeline.where(~F.col("expired").eqNullSafe(F.col("was_expired"))), tag)
+        self._verdicts.upsert(timeline.where(~earlier.eqNullSafe(F.col("verdict"))), tag)
         written = chained([held, batch.where(F.col("change_type") != "DELETE").select(*held.columns)]).distinct()
-        ended = timeline.where(F.col("expired") | next_change.isNotNull()).select("change_seq")
+        ended = timeline.where(F.col("verdict") != "current").select("change_seq")
         self._held.replace(written.join(ended, "change_seq", "left_anti"), tag)

@@ -59,6 +59,8 @@ class Replica:
 
     def backfill(self, history: DataFrame, skipped_tables: Sequence[str] = ()) -> None:
         """Load the rows that exist after the changes so far, and record each table's state. Done only once."""
+        if self.backfill_states.has(_BACKFILL):
+            return
         skipped = one_of("table_name", skipped_tables)
         existing = live_as_of(history.where(~skipped), ROW_KEY, CHANGE_ORDER, F.col("change_type") == "DELETE")
         self._rows.append(existing.withColumn("origin", F.lit(_BACKFILL)), _BACKFILL)
