@@ -1,16 +1,40 @@
 import pytest
 
-from rollbook.session import local_session
+from rollbook.session import local_session, overriding
+from tests.awkward import write_awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
         # Far from UTC and with daylight saving time, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(4, settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Tiny queries end long before the optimising compiler would pay off.
+    session = local_session(4, memory="4g", settings=settings, java_options=["-XX:TieredStopAtLevel=1"])
+    session.sparkContext.setLogLevel("OFF")
     return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep tiny tables in several partitions and out of broadcasts, as large ones would be."""
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overriding(spark, settings):
+        yield
