@@ -4,14 +4,14 @@ The patterns are possessive and start only where a run of their characters start
 linear time and no stack, however long a text or a run in it is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import or_empty, running_sums
-from rollbook.functions.expressions import ColumnOrName, as_column, bind, first_label, matches_whole, record
+from rollbook.functions.arrays import running_sums
+from rollbook.functions.expressions import ColumnOrName, as_column, first_label, matches_whole, record
 
 LIKELIHOODS = ("VERY_UNLIKELY", "UNLIKELY", "POSSIBLE", "LIKELY", "VERY_LIKELY")
 
@@ -89,22 +89,29 @@ def findings(
     if not chosen:
         raise ValueError("every info type is excluded")
     accepted = LIKELIHOODS[LIKELIHOODS.index(min_likelihood) :]
-    candidates = F.concat(*[_candidates(as_column(text), name) for name in chosen])
+    candidates = _candidates(as_column(text), {name: DETECTORS[name] for name in chosen})
     return F.sort_array(F.filter(candidates, lambda finding: finding["likelihood"].isin(*accepted)))
 
 
-def _candidates(text: Column, info_type: str) -> Column:
-    detector = DETECTORS[info_type]
+def _candidates(text: Column, detectors: Mapping[str, Detector]) -> Column:
+    def matches(name: str) -> Column:
+        quotes = F.regexp_extract_all(text, F.lit(detectors[name].pattern), 0)
+        return record(info_type=F.lit(name), quotes=F.when(text.contains(detectors[name].clue), quotes))
 
-    def finding(quote: Column, end: Column) -> Column:
-        start = end - F.length(quote)
-        return record(start_pos=start, info_type=F.lit(info_type), likelihood=detector.rate(quote), quote=quote)
+    def located(found: Column) -> Column:
+        info_type, quotes = found["info_type"], found["quotes"]
+
+        def by_detector(use: Callable[[Detector], Column]) -> Column:
+            return F.coalesce(*[F.when(info_type == name, use(detector)) for name, detector in detectors.items()])
+
+        def finding(quote: Column, end: Column) -> Column:
+            likelihood = by_detector(lambda detector: detector.rate(quote))
+            return record(start_pos=end - F.length(quote), info_type=info_type, likelihood=likelihood, quote=quote)
 
-    def located(quotes: Column) -> Column:
         # Splitting at the pattern gives the gap before each match, and so its position.
-        gaps = F.slice(F.split(text, detector.pattern, F.size(quotes) + 1), 1, F.size(quotes))
+        gaps = F.slice(by_detector(lambda detector: F.split(text, detector.pattern)), 1, F.size(quotes))
         ends = running_sums(F.zip_with(gaps, quotes, lambda gap, quote: F.length(gap) + F.length(quote)))
-        return F.when(F.size(quotes) > 0, F.zip_with(quotes, ends, finding))
+        return F.zip_with(quotes, ends, finding)
 
-    matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-    return or_empty(F.when(text.contains(detector.clue), bind(matches, located)))
+    with_matches = F.filter(F.array(*map(matches, detectors)), lambda found: F.size(found["quotes"]) > 0)
+    return F.flatten(F.transform(with_matches, located))

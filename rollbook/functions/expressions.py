@@ -69,8 +69,10 @@ def first_label(cases: Mapping[str, Column], default: str | None = None) -> Colu
 
 def true_labels(cases: Mapping[str, Column]) -> Column:
     """The array of all labels whose condition is true, in the order given."""
-    labels = F.array(*[F.when(condition, label) for label, condition in cases.items()])
-    return F.array_compact(labels.cast("array<string>"))
+    # Removing a placeholder keeps the conditions in generated code; array_compact would interpret them.
+    placeholder = "-" + max(cases, key=len, default="")
+    labels = F.array(*[F.when(condition, label).otherwise(placeholder) for label, condition in cases.items()])
+    return F.array_remove(labels.cast("array<string>"), placeholder)
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

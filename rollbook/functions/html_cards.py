@@ -1,10 +1,15 @@
-"""Extraction of repeated cards from HTML pages, as an Arrow UDF over the standard library's parser."""
+"""Extraction of repeated cards from HTML pages, as an Arrow UDF.
+
+Nesting needs a stack, which Spark's expressions lack. Pages are cut into tags by one regular
+expression, and only the tags that a selector could match have their attributes read; that is
+several times faster than a general HTML parser.
+"""
 
 import re
 import sys
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from html.parser import HTMLParser
+from collections.abc import Iterator, Mapping, Sequence
+from html import unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,12 +19,26 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.functions.expressions import ColumnOrName
 
-# The parser travels with the UDF, so executors need no copy of this package.
+# The helpers travel with the UDF, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_VALUE = r""""[^"]*+"?|'[^']*+'?|[^\s>]*+"""
+_ATTRIBUTES = rf"(?:[^>=]++|=\s*+(?:{_VALUE}))*+"
+_ATTRIBUTE = re.compile(rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?", re.ASCII)
+# Whatever is left open runs to the end of the page, so no text is scanned twice.
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?P<raw_tag>(?i:script|style))(?![^\s/>]){_ATTRIBUTES}>?(?P<raw>.*?)(?:</(?i:(?P=raw_tag))\b[^>]*+>?|\Z)
+      | (?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<complete>>?)
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+
 Selector = tuple[str, frozenset[str]]
 
 
@@ -33,18 +52,18 @@ def page_cards(html: ColumnOrName, card: str, fields: Mapping[str, str]) -> Colu
     card_type = pa.struct([(name, pa.string()) for name in fields])
     page_type = pa.struct([("cards", pa.list_(card_type)), ("error", pa.string())])
 
-    def parse(page: str | None) -> tuple[list[tuple], str | None]:
-        parser, error = _CardParser(card_selector, field_selectors), None
+    def parse(page: str) -> tuple[list[tuple], str | None]:
+        cards = []
         try:
-            parser.feed(page or "")
-            parser.close()
-        except (AssertionError, ValueError) as failure:
-            error = str(failure)
-        return parser.results(), error
+            for spans in _card_spans(page, card_selector, field_selectors):
+                cards.append(tuple(span and "".join(_texts(page, *span)).strip() for span in spans))
+        except ValueError as failure:
+            return cards, str(failure)
+        return cards, None
 
     @F.arrow_udf(from_arrow_type(page_type))
     def html_cards(pages: pa.Array) -> pa.Array:
-        return pa.array([parse(page) for page in pages.to_pylist()], page_type)
+        return pa.array([parse(page or "") for page in pages.to_pylist()], page_type)
 
     return html_cards(html)
 
@@ -56,52 +75,46 @@ def _selector(text: str) -> Selector:
     return tag.lower(), frozenset(classes)
 
 
-def _selects(selector: Selector, tag: str, attributes: list) -> bool:
+def _selects(selector: Selector, tag: str, attributes: str) -> bool:
     wanted_tag, wanted_classes = selector
-    return wanted_tag in ("", tag) and wanted_classes.issubset((dict(attributes).get("class") or "").split())
-
-
-class _CardParser(HTMLParser):
-    """Keeps the page's texts in one list and each card's fields as spans of it."""
-
-    def __init__(self, card: Selector, fields: Sequence[Selector]):
-        super().__init__(convert_charrefs=True)
-        self.card, self.fields = card, fields
-        self.texts = []
-        self.cards = []
-        self.open_cards = []
-        self.open_elements = []
-        self.open_tags = Counter()
-
-    def handle_starttag(self, tag, attrs):
-        span = [len(self.texts), None]
-        self.open_elements.append((tag, span, len(self.open_cards)))
-        self.open_tags[tag] += 1
-        for position, selector in enumerate(self.fields):
-            if _selects(selector, tag, attrs):
-                for spans in self.open_cards:
-                    spans[position] = spans[position] or span
-        if _selects(self.card, tag, attrs):
-            self.cards.append([None] * len(self.fields))
-            self.open_cards.append(self.cards[-1])
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        """Close the innermost open element of this name and all that were left open inside it."""
-        while self.open_tags[tag]:
-            closed, span, outer_cards = self.open_elements.pop()
-            self.open_tags[closed] -= 1
-            span[1] = len(self.texts)
-            del self.open_cards[outer_cards:]
-            if closed == tag:
-                break
-
-    def handle_data(self, data):
-        self.texts.append(data)
-
-    def results(self) -> list[tuple]:
-        return [
-            tuple(span and "".join(self.texts[span[0] : span[1]]).strip() for span in spans)
-            for spans in self.cards
-        ]
+    if wanted_tag not in ("", tag):
+        return False
+    classes = next((value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "class"), "")
+    return wanted_classes.issubset(classes.strip("\"'").split())
+
+
+def _card_spans(page: str, card: Selector, fields: Sequence[Selector]) -> list[list]:
+    """For each card and field, where in the page that field's content starts and ends."""
+    wanted_tags = {tag for tag, _ in (card, *fields)}
+    cards, open_cards, open_elements, open_tags = [], [], [], Counter()
+    for markup in _MARKUP.finditer(page):
+        _, _, closes, tag, attributes, complete = markup.groups()
+        if not complete:
+            continue
+        tag = tag.lower()
+        if not closes:
+            span = [markup.end(), len(page)]
+            open_elements.append((tag, span, len(open_cards)))
+            open_tags[tag] += 1
+            if tag in wanted_tags or "" in wanted_tags:
+                for position, selector in enumerate(fields):
+                    for spans in open_cards if _selects(selector, tag, attributes) else ():
+                        spans[position] = spans[position] or span
+                if _selects(card, tag, attributes):
+                    cards.append([None] * len(fields))
+                    open_cards.append(cards[-1])
+        # An end tag closes the innermost element of its name and all that were left open inside it.
+        closed = None
+        while (closes or tag in VOID_TAGS) and closed != tag and open_tags[tag]:
+            closed, span, outer_cards = open_elements.pop()
+            open_tags[closed] -= 1
+            span[1] = markup.start()
+            del open_cards[outer_cards:]
+    return cards
+
+
+def _texts(page: str, start: int, end: int) -> Iterator[str]:
+    for markup in _MARKUP.finditer(page, start, end):
+        yield unescape(page[start : markup.start()]) + (markup["raw"] or "")
+        start = markup.end()
+    yield unescape(page[start:end])

@@ -161,7 +161,6 @@ def is_truthy(value: ColumnOrName, data_type: T.DataType) -> Column:
 def mentions(value: ColumnOrName, data_type: T.DataType, term: str) -> Column:
     """A string or integer anywhere inside the value holds the term, ignoring ASCII case."""
     searched = (T.StringType, T.IntegralType) if re.fullmatch(r"-?[0-9]*", term) else (T.StringType,)
-    pattern = f"(?i){re.escape(term)}"
 
     def is_searched(kind: T.DataType) -> bool:
         return isinstance(kind, searched) or any(map(is_searched, _inner_types(kind)))
@@ -173,11 +172,19 @@ def mentions(value: ColumnOrName, data_type: T.DataType, term: str) -> Column:
             return F.exists(node, lambda element: search(element, kind.elementType))
         if isinstance(kind, T.MapType):
             return search(F.map_values(node), T.ArrayType(kind.valueType))
-        return node.cast("string").rlike(pattern)
+        return _contains_in_any_case(node.cast("string"), term)
 
     return holds(search(as_column(value), data_type)) if is_searched(data_type) else F.lit(False)
 
 
+def _contains_in_any_case(text: Column, term: str) -> Column:
+    if not re.search("[A-Za-z]", term):
+        return text.contains(term)
+    exactly = text.rlike(f"(?i){re.escape(term)}")
+    # Lower-casing is far cheaper than the pattern, but also turns some other letters into ASCII ones.
+    return F.lower(text).contains(term.lower()) & exactly if term.isascii() else exactly
+
+
 def _inner_types(data_type: T.DataType) -> list[T.DataType]:
     if isinstance(data_type, T.StructType):
         return [part.dataType for part in data_type]

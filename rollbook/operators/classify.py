@@ -12,6 +12,9 @@ from rollbook.functions.text import ascii_lower
 from rollbook.operators.joins import lookup
 from rollbook.workspace import checkpointed
 
+# Each label is summed in a column of its own.
+MAX_LABELS = 1_000
+
 # Every text holds the empty word, so that word's weights are the labels' priors.
 _PRIOR_WORD = ""
 _WEIGHT_UNITS = 1_000_000
@@ -36,14 +39,18 @@ def train(examples: DataFrame, text: str, label: str, smoothing: float = 10.0) -
 
 def predict(model: DataFrame, rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the likeliest label to distinct rows; of equally likely ones the lowest. An empty model gives null."""
+    known = model.where(F.col("word") == _PRIOR_WORD).select(F.explode(F.map_keys("weights")))
+    labels = sorted(label for (label,) in known.take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"a classifier tells at most {MAX_LABELS} labels apart")
+    if not labels:
+        return rows.withColumn(name, F.lit(None).cast("string"))
 
-    def added(totals: Column, weights: Column) -> Column:
-        return F.map_zip_with(totals, weights, lambda _, total, weight: F.zeroifnull(total) + F.zeroifnull(weight))
-
-    evidence = lookup(rows.withColumn("word", F.explode(_words(text))), model, ["word"])
-    scores = F.aggregate(F.collect_list("weights"), F.create_map().cast("map<string,bigint>"), added)
-    ranking = F.transform(F.map_entries(scores), lambda score: record(cost=-score["value"], label=score["key"]))
-    return evidence.groupBy(*rows.columns).agg(F.array_min(ranking)["label"].alias(name))
+    weights = F.array(*[F.zeroifnull(F.col("weights")[label]) for label in labels])
+    evidence = lookup(rows.withColumn("word", F.explode(_words(text))), model.withColumn("weights", weights), ["word"])
+    scores = F.array(*[F.sum(F.col("weights")[position]) for position in range(len(labels))])
+    best = F.lit(labels)[F.array_position(scores, F.array_max(scores)) - 1]
+    return evidence.groupBy(*rows.columns).agg(best.alias(name))
 
 
 def precision_recall(claims: DataFrame, label: str, in_truth: Column, predicted: Column) -> DataFrame:

@@ -38,9 +38,10 @@ def with_violations(messages: DataFrame, catalog: DataFrame) -> DataFrame:
         return record(column_name=F.lit(column_name), problem=F.lit(problem))
 
     undeclared = F.array_except(F.map_keys(fields), rules["column_name"])
+    values = F.transform(rules, lambda own: fields[own["column_name"]])
     per_column = F.concat(
         F.transform(undeclared, lambda key: violation(key, "unknown_column")),
-        F.transform(rules, lambda own: violation(own["column_name"], _problem(fields[own["column_name"]], own))),
+        F.zip_with(values, rules, lambda value, own: violation(own["column_name"], _problem(value, own))),
     )
     violations = (
         F.when(rules.isNull(), F.array(violation("", "unknown_table")))
@@ -110,9 +111,10 @@ def _problem(value: Column, rule: Column) -> Column:
 
 
 def _breaks_decimal(text: Column, precision: Column, scale: Column) -> Column:
-    pattern = r"\A-?([0-9]+)(?:\.([0-9]+))?\z"
-    whole_digits, fraction_digits = (F.length(F.regexp_extract(text, pattern, group)) for group in (1, 2))
-    return (whole_digits == 0) | (whole_digits > precision - scale) | (fraction_digits > scale)
+    before_point = F.length(F.substring_index(text, ".", 1))
+    whole_digits, fraction_digits = before_point - text.startswith("-").cast("int"), F.length(text) - before_point - 1
+    is_number = matches_whole(text, r"-?[0-9]+(?:\.[0-9]+)?")
+    return ~is_number | (whole_digits > precision - scale) | (fraction_digits > scale)
 
 
 def _spark_type(column: Row) -> T.DataType:

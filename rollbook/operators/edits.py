@@ -35,8 +35,7 @@ def edit_labels(resources: DataFrame, requests: DataFrame) -> DataFrame:
         requests.select("name", "request_id", F.inline(F.concat(settings, removals))),
     )
     edited = attach_children(resources, labels, "name", F.struct("key", "value"), "_labels")
-    stays_null = F.col("labels").isNull() & (F.size("_labels") == 0)
-    return edited.withColumn("labels", F.when(~stays_null, F.map_from_entries("_labels"))).drop("_labels")
+    return edited.withColumn("labels", F.map_from_entries("_labels")).drop("_labels")
 
 
 def edit_field(resources: DataFrame, requests: DataFrame, field: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.arrays import or_empty
 from rollbook.functions.expressions import all_of
 
+MAX_BROADCAST_ROWS = 50_000
+
 
 def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table with hot keys to one that holds each key once. Null keys equal each other.
@@ -22,6 +24,11 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     return many.join(one.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())
 
 
+def broadcast_if_few(narrow_rows: DataFrame, counted: int) -> DataFrame:
+    """Mark counted rows of bounded width for broadcast if they are few, so that the other side isn't shuffled."""
+    return F.broadcast(narrow_rows) if counted <= MAX_BROADCAST_ROWS else narrow_rows
+
+
 def attach_children(parents: DataFrame, children: DataFrame, key: str, child: Column, name: str) -> DataFrame:
     """Each parent with the sorted list of its children's ``child`` values, empty if it has none.
 

@@ -1,14 +1,24 @@
 """What every list command does: filter, sort, limit, page and choose columns."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import aliased, all_of, as_condition, first_label, floor_div, true_labels
+from rollbook.functions.expressions import (
+    ColumnOrName,
+    all_of,
+    as_condition,
+    first_label,
+    floor_div,
+    record,
+    true_labels,
+)
 from rollbook.functions.predicates import has_value, mentions
 from rollbook.operators.ordering import numbered
-from rollbook.operators.reshape import routed, stacked
+from rollbook.operators.reshape import chained, stacked
 
 # Up to this many rows, each task's best rows are merged in one place; beyond it the table is sorted.
 MAX_TOP_K = 10_000
@@ -34,14 +44,17 @@ def list_records(
     """
     if not sort_by:
         raise ValueError("a listing needs at least one sort key")
-    passing, order = rows.where(all_of(map(as_condition, filters))), sort_order(sort_by)
+    sort_columns = sorted({key.lstrip("~-").split(".")[0] for key in sort_by})
+    passing = rows.where(all_of(map(as_condition, filters))).select(*sort_columns, record(**columns).alias("_shown"))
+    return _first_rows(passing, sort_order(sort_by), limit).select("row_no", "_shown.*")
+
+
+def _first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None) -> DataFrame:
+    """The first rows in an order, or all of them, with their ``row_no``."""
     if limit is not None and limit <= MAX_TOP_K:
-        top = passing.orderBy(*order).limit(limit)
-        return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *aliased(columns))
-    sort_columns = {key.lstrip("~-").split(".")[0] for key in sort_by}
-    narrow = passing.select(*sorted(sort_columns), F.struct(*aliased(columns)).alias("_shown"))
-    listed = numbered(narrow, order, "row_no").select("row_no", "_shown.*")
-    return listed if limit is None else listed.where(F.col("row_no") <= limit)
+        return rows.orderBy(*order).limit(limit).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+    ranked = numbered(rows, order, "row_no")
+    return ranked if limit is None else ranked.where(F.col("row_no") <= limit)
 
 
 def paged(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
@@ -54,24 +67,41 @@ def paged(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
 
 
 class Pager:
-    """Reads pages at any offset of a table that is sorted and indexed once.
+    """Reads pages at any offset of a table in time order, counting each id once.
 
-    ``OFFSET n`` would pull the first n rows through a single task for every page.
+    ``OFFSET n`` would pull the first n rows through a single task, and numbering all rows would sort
+    the table. Instead the ids are counted per span of time, which tells which few spans hold a page
+    and how many rows come before them. Only those spans are read again and sorted.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
-        self._indexed = numbered(rows, order, "row_index", start=0)
+    SPANS = 10_000
+
+    def __init__(self, rows: DataFrame, time_column: str, id_column: str):
+        self._rows, self._order, micros = rows, [time_column, id_column], F.unix_micros(time_column)
+        self._earliest, latest = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+        self._width = (latest - self._earliest) // self.SPANS + 1
+        spans = rows.groupBy(floor_div(micros - self._earliest, self._width)).agg(F.count_distinct(id_column))
+        sizes = dict(spans.collect())
+        self._rows_before = list(accumulate((sizes.get(span, 0) for span in range(self.SPANS)), initial=0))
 
     def row_count(self) -> int:
-        """The number of rows in the table."""
-        return self._indexed.count()
+        """The number of distinct rows in the table."""
+        return self._rows_before[-1]
 
     def pages(self, starts: Mapping[str, int], limit: int = 100) -> DataFrame:
-        """At most ``limit`` rows from each named start, with the ``page`` name and ``row_index``."""
+        """At most ``limit`` rows from each named start, with the ``page`` name and the ``row_index`` from 0."""
         if limit < 0 or any(start < 0 for start in starts.values()):
             raise ValueError("start and limit must not be negative")
-        on_page = {name: F.col("row_index").between(start, start + limit - 1) for name, start in starts.items()}
-        return routed(self._indexed, on_page, "page")
+        return chained(self._page(start, limit).withColumn("page", F.lit(name)) for name, start in starts.items())
+
+    def _page(self, start: int, limit: int) -> DataFrame:
+        first, after = bisect_right(self._rows_before, start) - 1, bisect_left(self._rows_before, start + limit)
+        begin, end = (F.timestamp_micros(F.lit(self._earliest + span * self._width)) for span in (first, after))
+        time, skipped = F.col(self._order[0]), self._rows_before[first]
+        nearby = self._rows.where((time >= begin) & (time < end)).dropDuplicates(self._order)
+        ranked = _first_rows(nearby, self._order, start + limit - skipped)
+        indexed = ranked.withColumn("row_index", F.col("row_no").cast("long") - 1 + skipped).drop("row_no")
+        return indexed.where(F.col("row_index") >= start)
 
 
 def plurality(count: Column) -> Column:

@@ -8,7 +8,7 @@ partitioning is sampled and would come out differently for the summary and for t
 Select only the columns you need first: all of them are shuffled and stored.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName, aliased, as_column, record
 from rollbook.operators.joins import lookup
-from rollbook.workspace import checkpointed
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 _SLICE, _POSITION = "_slice", "_position"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -49,24 +49,35 @@ class Measure:
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add measures over each group's rows in ascending order, nulls first. The order must have no ties."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    slices = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    slices, totals = checkpointed_with_totals(ranged, last_slice=F.max(_SLICE))
+    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    own = {name: measure.within_slice(within) for name, measure in measures.items()}
+    if not totals["last_slice"]:
+        return slices.select(*rows.columns, *aliased(own))
+
+    # Each slice keeps a task to itself; hashing would let several of a hot group's slices collide.
+    placed = slices.repartitionById(totals["last_slice"] + 1, _SLICE).withColumns(own)
+    corrected = lookup(placed, F.broadcast(_corrections(slices, keys, order, measures)), [*keys, _SLICE])
+    results = {name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()}
+    return corrected.select(*rows.columns, *aliased(results))
+
+
+def _corrections(
+    slices: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """What each part of a cut group needs from its other parts.
 
+    A group that is cut is the last one of some slice. So there is at most one such group per slice,
+    and there are at most two corrections per slice, which makes both safe to broadcast.
+    """
+    if keys:
+        last_groups = slices.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("group")).select("group.*")
+        slices = lookup(slices, F.broadcast(last_groups), keys, "left_semi")
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     summaries = {name: measure.slice_summary(F.struct(*order)) for name, measure in measures.items()}
     carried = {f"_{name}": measure.from_other_slices(F.col(name), across) for name, measure in measures.items()}
-    corrections = (
-        slices.groupBy(*keys, _SLICE)
-        .agg(*aliased(summaries))
-        .select(*keys, _SLICE, *aliased(carried), F.count("*").over(across.rowsBetween(*_WHOLE)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
-
-    # Only a slice's first and last group can continue elsewhere: at most two corrections per slice.
-    corrected = lookup(slices, F.broadcast(corrections), [*keys, _SLICE])
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    results = {name: m.combine(m.within_slice(within), F.col(f"_{name}")) for name, m in measures.items()}
-    return corrected.select(*rows.columns, *aliased(results))
+    return slices.groupBy(*keys, _SLICE).agg(*aliased(summaries)).select(*keys, _SLICE, *aliased(carried))
 
 
 def row_number() -> Measure:

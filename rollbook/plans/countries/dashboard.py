@@ -29,9 +29,11 @@ def averages_by_continent(records: DataFrame, measures: Sequence[str], year: int
 
 
 @job
-def continent_averages(spark: SparkSession, data_dir: str, *, year: int = LATEST_YEAR) -> DataFrame:
-    """Average every selectable measure per continent, in one pass."""
-    return averages_by_continent(load_records(spark, data_dir), list(MEASURES), year)
+def continent_averages(
+    spark: SparkSession, data_dir: str, *, measures: Sequence[str] = tuple(MEASURES), year: int = LATEST_YEAR
+) -> DataFrame:
+    """Average the selectable measures per continent, all in one pass."""
+    return averages_by_continent(load_records(spark, data_dir), measures, year)
 
 
 @job

@@ -1,10 +1,13 @@
 """Volumes, latencies and column profiles of the logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import is_finite
-from rollbook.functions.times import utc_date
+from rollbook.functions.expressions import as_condition, is_finite
+from rollbook.functions.times import HOUR, period_start, utc_date
+from rollbook.operators.reshape import routed
 from rollbook.operators.statistics import describe_numbers, sketch_texts
 from rollbook.plans.catalog import job
 from rollbook.sources.inputs import load, load_spread
@@ -21,6 +24,11 @@ PROFILED_COLUMNS = (
     "http_request.request_url",
     "http_request.remote_ip",
 )
+STANDARD_METRICS = {
+    "errors": "severity IN ('ERROR', 'CRITICAL')",
+    "failed_requests": "http_request.status >= 500",
+    "tracebacks": "contains(text_payload, 'Traceback')",
+}
 
 
 def daily_volumes(entries: DataFrame) -> DataFrame:
@@ -38,6 +46,23 @@ def log_daily_summary(
     return write_result(volumes, output_folder(spark, output), disposition).read()
 
 
+@job
+def log_metric_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metrics: Mapping[str, Column | str] = STANDARD_METRICS,
+    period_seconds: int = HOUR,
+) -> DataFrame:
+    """Turn logs into counter series: the entries that pass each named filter, per project and period."""
+    filters = {name: as_condition(condition) for name, condition in metrics.items()}
+    return (
+        routed(load(spark, data_dir, "log_entries"), filters, "metric")
+        .groupBy("metric", "project_id", period_start("logged_at", period_seconds).alias("period_start"))
+        .agg(F.count_distinct("entry_id").alias("entries"))
+    )
+
+
 @job
 def request_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact latency percentiles per project and service."""

@@ -41,6 +41,15 @@ def log_copy_window(
     )
 
 
+@job
+def log_names_list(spark: SparkSession, data_dir: str, *, view: Column | str | None = None) -> DataFrame:
+    """List each project's logs that hold entries, or only entries that a view's filter lets through."""
+    entries = load(spark, data_dir, "log_entries").where(as_condition(view) & F.col("log_name").isNotNull())
+    return entries.groupBy("project_id", "log_name").agg(
+        F.min("logged_at").alias("first_logged_at"), F.max("logged_at").alias("last_logged_at")
+    )
+
+
 @job
 def log_lines_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render request and console entries as single lines."""
@@ -61,5 +70,5 @@ def traceback_scrub(spark: SparkSession, data_dir: str, *, product_folder: str =
 def log_rows_offset(spark: SparkSession, data_dir: str, *, start: int = 0, limit: int = 100) -> DataFrame:
     """Show two pages of the log in time order: ``first`` from the start offset, ``middle`` from halfway."""
     shown = ["entry_id", "logged_at", "project_id", "severity"]
-    pager = Pager(load(spark, data_dir, "log_entries").select(*shown).distinct(), ["logged_at", "entry_id"])
+    pager = Pager(load(spark, data_dir, "log_entries").select(*shown), "logged_at", "entry_id")
     return pager.pages({"first": start, "middle": pager.row_count() // 2}, limit).select("page", "row_index", *shown)

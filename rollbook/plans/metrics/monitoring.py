@@ -61,7 +61,8 @@ def metric_threshold_incidents(
 @job
 def metric_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise monitoring per project, naming and warning of the monitored instances that sent nothing."""
-    instances = current_resources(spark, data_dir, ["instances"], "parent", field("labels.monitored").alias("monitored"))
+    monitored = field("labels.monitored").alias("monitored")
+    instances = current_resources(spark, data_dir, ["instances"], "parent", monitored)
     points = load(spark, data_dir, "metric_points")
     sent = points.groupBy(F.col("resource_name").alias("name")).agg(F.count_distinct("point_id").alias("points"))
     summary = (

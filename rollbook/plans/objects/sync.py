@@ -72,7 +72,8 @@ def object_sync_apply(
         .when(outcome == "touched", F.col("replica").withField("mtime", F.col("source.mtime")))
         .when(outcome != "removed", F.col("replica"))
     )
-    compared = compare_sites(load(spark, data_dir, "storage_objects")).withColumn("outcome", first_label(outcomes, "kept"))
+    compared = compare_sites(load(spark, data_dir, "storage_objects"))
+    compared = compared.withColumn("outcome", first_label(outcomes, "kept"))
     synced = checkpointed(compared.select(*OBJECT_KEY, afterwards.dropFields("posix").alias("after"), "outcome"))
     listing = synced.where(F.col("after").isNotNull()).select(*OBJECT_KEY, "after.*", "outcome")
     replica, *_ = concurrently(

@@ -1,7 +1,9 @@
 WITH pieces AS (
     SELECT *,
            [regexp_extract(
-                t, '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))$',
+                t,
+                '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)'
+                    || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))$',
                 ['clock', 'sign', 'hh', 'mm']
             ) FOR t IN [create_time, end_time]] AS written
     FROM cloud_operations
@@ -18,11 +20,13 @@ WITH pieces AS (
 )
 SELECT poll_id, created,
        strftime(created, '%Y-%m-%dT%H:%MZ') AS created_minute,
-       replace(if(create_time SIMILAR TO '.*\.\d{3,}Z', left(create_time, 23), create_time), 'T', ' ') AS created_display,
+       replace(if(create_time SIMILAR TO '.*\.\d{3,}Z', left(create_time, 23), create_time), 'T', ' ')
+           AS created_display,
        epoch_ms(nullif(queued_ms, 0)) AS queued,
        s AS seconds,
        CASE WHEN s = 0 THEN '<1S'
-            WHEN s > 0 THEN concat(nullif(s // 3600, 0) || 'H', nullif(s // 60 % 60, 0) || 'M', nullif(s % 60, 0) || 'S')
+            WHEN s > 0
+            THEN concat(nullif(s // 3600, 0) || 'H', nullif(s // 60 % 60, 0) || 'M', nullif(s % 60, 0) || 'S')
        END AS duration_text,
        regexp_replace(
            CASE WHEN s < 60 THEN s || ' seconds'

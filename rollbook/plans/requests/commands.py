@@ -25,7 +25,8 @@ def flag_tokenize(spark: SparkSession, data_dir: str, *, separators: str = ":,")
     split = flags.select("request_id", F.posexplode_outer(tokens("argument", separators)).alias("position", "token"))
     position = F.col("position")
     token_kind = first_label({"error": position.isNull(), "literal": position % 2 == 0}, "separator")
-    return split.select("request_id", F.zeroifnull(position + 1).alias("token_no"), token_kind.alias("token_kind"), "token")
+    token_no = F.zeroifnull(position + 1)
+    return split.select("request_id", token_no.alias("token_no"), token_kind.alias("token_kind"), "token")
 
 
 @job

@@ -32,9 +32,16 @@ def resource_labels_edit(spark: SparkSession, data_dir: str, *, output: str | No
     Writes the updated ``resources``, and ``unknown_targets`` with the requests that name none.
     """
     output, requests = output_folder(spark, output), load_requests(spark, data_dir, "update")
-    resources = checkpointed(latest_by(listed_resources(spark, data_dir), ["name"], ["list_pos"]))
-    edited = edit_field(edit_labels(resources, requests), requests, "description")
-    unknown = lookup(requests.select("request_id", "name"), resources.select("name"), ["name"], "left_anti")
+    # The labels are worked out on a narrow table of the targets, and the wide rows are shuffled once.
+    targets = current_resources(spark, data_dir, [], "labels").drop("list_pos")
+    targets = checkpointed(targets.join(requests.select("name").distinct(), "name", "left_semi"))
+    resources = (
+        latest_by(listed_resources(spark, data_dir), ["name"], ["list_pos"])
+        .join(edit_labels(targets, requests).withColumnRenamed("labels", "new_labels"), "name", "left")
+        .withColumn("labels", F.coalesce("new_labels", "labels"))
+    )
+    edited = edit_field(resources.drop("new_labels"), requests, "description")
+    unknown = lookup(requests.select("request_id", "name"), targets.select("name"), ["name"], "left_anti")
     updated, _ = concurrently(
         spark,
         lambda: publish(edited, f"{output}/resources"),

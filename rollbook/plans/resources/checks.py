@@ -60,7 +60,8 @@ def resource_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         broken = {rule: ~matches_whole(F.col("resource_id"), pattern) for rule, pattern in ID_RULES[kind].items()}
         return F.when(F.col("kind") == kind, first_label(broken))
 
-    ids = listed_resources(spark, data_dir, list(ID_RULES)).select("kind", "name", basename("name").alias("resource_id"))
+    resources = listed_resources(spark, data_dir, list(ID_RULES))
+    ids = resources.select("kind", "name", basename("name").alias("resource_id"))
     return ids.withColumn("broken_rule", F.coalesce(*map(first_broken, ID_RULES))).dropna().distinct()
 
 

@@ -15,6 +15,6 @@ SELECT *,
             ELSE singular || 's' END AS plural,
        lower(coalesce(array_to_string(regexp_extract_all(singular, '[a-zA-Z][^A-Z]*'), ' '), '')) AS words,
        if(regexp_matches(words, '^[aeiou]'), 'an', 'a') AS article,
-       upper(regexp_replace(regexp_replace(kind, '(.)([A-Z][a-z0-9]+)', '\1_\2', 'g'), '([a-z0-9])([A-Z])', '\1_\2', 'g'))
-           AS constant_name
+       upper(regexp_replace(regexp_replace(kind, '(.)([A-Z][a-z0-9]+)', '\1_\2', 'g'),
+                            '([a-z0-9])([A-Z])', '\1_\2', 'g')) AS constant_name
 FROM kinds

@@ -42,7 +42,8 @@ def share_status(settings: Column) -> Column:
 
 def backup_type(spec: Column) -> Column:
     """What kind of backup a schedule makes."""
-    return first_label({"FULL": exists(spec["full_spec"]), "INCREMENTAL": exists(spec["incremental_spec"])}, "UNSPECIFIED")
+    cases = {"FULL": exists(spec["full_spec"]), "INCREMENTAL": exists(spec["incremental_spec"])}
+    return first_label(cases, "UNSPECIFIED")
 
 
 @job

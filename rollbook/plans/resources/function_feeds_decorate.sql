@@ -1,5 +1,8 @@
 WITH grouped AS (
-    SELECT name, list(r ORDER BY feed, list_pos) AS listed FROM cloud_resources AS r WHERE kind = 'functions' GROUP BY name
+    SELECT name, list(r ORDER BY feed, list_pos) AS listed
+    FROM cloud_resources AS r
+    WHERE kind = 'functions'
+    GROUP BY name
 ), pairs AS (
     SELECT name, len(listed) AS n, CASE WHEN n <= 2 THEN listed[1] END AS a, CASE WHEN n = 2 THEN listed[2] END AS b
     FROM grouped

@@ -17,4 +17,5 @@ def listed_resources(spark: SparkSession, data_dir: str, kinds: Sequence[str] =
 
 def current_resources(spark: SparkSession, data_dir: str, kinds: Sequence[str], *columns: ColumnOrName) -> DataFrame:
     """Each ``name`` among the kinds as it was last listed, with ``list_pos`` and only the given columns."""
-    return latest_by(listed_resources(spark, data_dir, kinds).select("name", "list_pos", *columns), ["name"], ["list_pos"])
+    listings = listed_resources(spark, data_dir, kinds).select("name", "list_pos", *columns)
+    return latest_by(listings, ["name"], ["list_pos"])

@@ -9,7 +9,8 @@ WITH labelled AS (
                CASE WHEN share_settings IS NULL OR share_settings.share_type = 'LOCAL' THEN 'local'
                     WHEN share_settings.share_type = 'ORGANIZATION' THEN 'org'
                     WHEN share_settings.share_type = 'SPECIFIC_PROJECTS'
-                    THEN concat('specific_project:', array_to_string(list_sort(map_keys(share_settings.project_map)), ','))
+                    THEN concat('specific_project:',
+                                array_to_string(list_sort(map_keys(share_settings.project_map)), ','))
                     ELSE '' END
            ELSE
                CASE WHEN backup_spec.full_spec IS NOT NULL THEN 'FULL'

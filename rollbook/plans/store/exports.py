@@ -43,7 +43,8 @@ def store_export_snapshot(
 
     An empty selection exports everything. An export that was stopped halfway is never read.
     """
-    changes = load(spark, data_dir, "row_changes").where(selected("db_name", databases) & selected("table_name", tables))
+    is_selected = selected("db_name", databases) & selected("table_name", tables)
+    changes = load(spark, data_dir, "row_changes").where(is_selected)
     export = export_at(spark, output_folder(spark, output))
     export.replace(live_rows(changes, snapshot_time))
     return export.read()

@@ -36,7 +36,8 @@ def change_schema_conformance(spark: SparkSession, data_dir: str, *, output: str
     verdict = first_label({"conforming": F.size("violations") == 0}, "quarantined")
     messages = publish(checked.withColumn("verdict", verdict), f"{output}/messages", partition_by=["verdict"])
     violations = messages.read(verdict=["quarantined"]).select("change_seq", "table_name", F.inline("violations"))
-    return publish(violations.select("change_seq", "column_name", "table_name", "problem"), f"{output}/violations").read()
+    violations = violations.select("change_seq", "column_name", "table_name", "problem")
+    return publish(violations, f"{output}/violations").read()
 
 
 @job

@@ -1,4 +1,4 @@
-"""Removing and hiding rows of the store."""
+"""Removing and hiding rows of the store, and planning how to split its tables."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from rollbook.functions.json_text import object_fields
 from rollbook.functions.maps import keep_keys
 from rollbook.functions.predicates import compares_time, selected, starts_with_any
 from rollbook.functions.times import Instant
+from rollbook.operators.ordering import group_sum, row_number, scan
 from rollbook.operators.reshape import computed_once
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
@@ -67,6 +68,21 @@ def store_ttl_purge(
     return purged.read().select("db_name", "row_key", "change_seq", "expires_at")
 
 
+@job
+def store_split_points(spark: SparkSession, data_dir: str, *, ranges: int = 4) -> DataFrame:
+    """Find the keys at which each table splits into ranges of equally many rows, with each range's size."""
+    if ranges < 1:
+        raise ValueError("a table has at least one range")
+    table = ["db_name", "table_name"]
+    keys = live_rows(load(spark, data_dir, "row_changes").drop("payload")).select(*ROW_KEY)
+    placed = scan(keys, table, ["row_key"], position=row_number(), size=group_sum(F.lit(1)))
+    return (
+        placed.groupBy(*table, F.call_function("div", (F.col("position") - 1) * ranges, F.col("size")))
+        .agg(F.min("row_key").alias("split_key"), F.count("*").alias("row_count"))
+        .select(*table, "split_key", "row_count")
+    )
+
+
 @job
 def store_subset_view(
     spark: SparkSession,

@@ -130,7 +130,8 @@ def stream_row_ttl(
     A row written with an expiry in the past expires at the moment it is written.
     """
     output = output_folder(spark, output)
-    replay = Replay(load(spark, data_dir, "row_changes").where(F.col("table_name") == table), f"{output}/source", batches)
+    history = load(spark, data_dir, "row_changes").where(F.col("table_name") == table)
+    replay = Replay(history, f"{output}/source", batches)
     expiry = F.col("expiry")
     changes = (
         replay.stream()

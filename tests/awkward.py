@@ -9,8 +9,8 @@ from datetime import timedelta
 
 from tests.support import at, write_table
 
-TEXTS = [None, "", " ", " a ", "A", "a", "é", "é", "🙂", "￮", 'q"q', "x,y;z", "l1\nl2", "cr\r\n", r"\N", "\\"]
-KEYS = ["a", "A", "b", "a-b", "a=", "env", "temp", "é", "🙂", "￮", ""]
+TEXTS = [None, "", " ", " a ", "A", "a", "é", "e\u0301", "🙂", "\uffee", 'q"q', "x,y;z", "l1\nl2", "cr\r\n", r"\N", "\\"]
+KEYS = ["a", "A", "b", "a-b", "a=", "env", "temp", "é", "🙂", "\uffee", ""]
 NUMBERS = [None, 0.0, -0.0, 0.5, 1.0, 2.0, 3.0, 10.0, -4.0, 1e12, float("nan"), float("inf"), float("-inf")]
 FLAGS = [None, True, False]
 BROKEN_JSON = [None, "", "null", "[]", "7", '"text"', "{", '{"a":1} junk', '{"a":1}{"a":2}', "{'a':1}", '[{"a":1}]']
@@ -146,6 +146,7 @@ class _Maker(random.Random):
             *['<div class="Startup-Card">', "<div>", "</div>", "</div>", "<span>", "</span>", "<br>", "</p>"],
             *['<h4 class="startup-name">', '<h4 class="b\tstartup-name">', '<h3 class="startup-name">', "</h4>"],
             *['<!-- <div class="startup-card"> -->', " A&amp;B ", "&nbsp;", '"é", 🙂', "\n", "x\r\ny"],
+            *["<SCRIPT>'<h4 class=startup-name>&lt;'</script >", '<div data-class="startup-card">', "1 < 2 &#39;"],
         ]
         return {
             "fetch_id": number,
@@ -308,7 +309,7 @@ class _Maker(random.Random):
         if kind in ("projects", "folders", "organizations"):
             return self.pick(f"projects/p{self.randint(0, 9)}", f"folders/{self.randint(0, 25)}", f"{kind}/é", "folders/1\n")
         owner = self.pick("p", "p", "projects/p/zones/us-west1", "//h/projects/p/locations/us-east1-b/x/regions/r")
-        ids = ["a", "a", "aP", "ab", "", "ma-5", "Z9", "9a", "a_", "a b", "é", "🙂", "￮", "a" * 65]
+        ids = ["a", "a", "aP", "ab", "", "ma-5", "Z9", "9a", "a_", "a b", "é", "🙂", "\uffee", "a" * 65]
         return self.pick(*[f"{owner}/{kind}/{self.choice(ids)}"] * 9, self.choice(ids))
 
     def endpoints(self):
@@ -388,7 +389,7 @@ class _Maker(random.Random):
             "parent": self.pick("hot", "hot", "other", "", None),
             "feed": self.pick("v1", "v2"),
             "display_name": self.choice(TEXTS),
-            "description": self.pick(None, "", "CLOUDY", "multicloud", "a_cloud", "écloud", "hAsK", "hasK", "8443"),
+            "description": self.pick(None, "", "CLOUDY", "multicloud", "a_cloud", "écloud", "hAsK", "has\u212a", "8443"),
             "state": self.pick("RUNNING", "RUNNING", "ACTIVE", "STATE_", "STATE_A_STATE_B", "", None),
             "deprecated": self.pick(None, self.struct(state=["OBSOLETE", "obsolete", None])),
             "soft_deleted": self.choice(FLAGS),

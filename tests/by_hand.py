@@ -3,11 +3,11 @@
 Each function has its job's name, takes the folder of input tables and gives the expected rows.
 """
 
-import html
 import json
 import re
 from collections import defaultdict
 from decimal import Decimal
+from html.parser import HTMLParser
 from itertools import pairwise
 
 from tests.support import at, table_rows
@@ -150,25 +150,29 @@ def asset_unknown_fields(data_dir):
             yield row["version_id"], path
 
 
-def listing_cards_extract(data_dir):
-    markup = re.compile(r"""<!--.*?-->|<script>.*?</script>|<(/?)(\w+)((?:"[^"]*"|'[^']*'|[^>])*)>|([^<]+)""", re.S)
-
-    def parse(page):
-        stack = [{"tag": "", "children": []}]
-        for closes, tag, attributes, text in markup.findall(page):
-            tag = tag.lower()
-            if text:
-                stack[-1]["children"].append(html.unescape(text))
-            elif closes:
-                depths = [depth for depth, element in enumerate(stack) if element["tag"] == tag]
-                stack = stack[: depths[-1]] if depths else stack
-            elif tag:
-                written = re.search(r"""\sclass=("[^"]*"|'[^']*'|\S+)""", attributes, re.I)
-                element = {"tag": tag, "classes": written[1].strip("\"'").split() if written else [], "children": []}
-                stack[-1]["children"].append(element)
-                stack += [] if tag in ("br", "img", "meta") else [element]
-        return stack[0]
+class _Page(HTMLParser):
+    """A page as a tree of elements, built with the standard library's parser."""
+
+    def __init__(self, text):
+        super().__init__()
+        self.stack = [{"tag": "", "children": []}]
+        self.feed(text)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        element = {"tag": tag, "classes": (dict(attrs).get("class") or "").split(), "children": []}
+        self.stack[-1]["children"].append(element)
+        self.stack += [] if tag in ("br", "img", "meta") else [element]
+
+    def handle_endtag(self, tag):
+        depths = [depth for depth, element in enumerate(self.stack) if element["tag"] == tag]
+        self.stack = self.stack[: depths[-1]] if depths else self.stack
 
+    def handle_data(self, data):
+        self.stack[-1]["children"].append(data)
+
+
+def listing_cards_extract(data_dir):
     def descendants(element):
         for child in element["children"]:
             yield child
@@ -178,7 +182,7 @@ def listing_cards_extract(data_dir):
         return [e for e in descendants(element) if isinstance(e, dict) and e["tag"] == tag and token in e["classes"]]
 
     for page in table_rows(data_dir, "listing_pages"):
-        cards = find(parse(page["html"] or ""), "div", "startup-card") if page["status_code"] == 200 else []
+        cards = find(_Page(page["html"] or "").stack[0], "div", "startup-card") if page["status_code"] == 200 else []
         for number, card in enumerate(cards, 1):
             names = ["".join(t for t in descendants(h4) if isinstance(t, str)) for h4 in find(card, "h4", "startup-name")]
             yield page["fetch_id"], number, page["location_slug"], page["page_no"], names[0].strip() if names else None

@@ -51,7 +51,7 @@ def test_scan_equals_window_functions(rows, keys):
 def test_a_single_huge_group_is_spread_over_tasks(spark):
     scanned = ordering.scan(spark.range(7000).withColumn("key", F.lit("hot")), ["key"], ["id"], n=ordering.row_number())
     per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("n"), F.max(F.col("n") - F.col("id"))).collect()
-    assert all(size < 4000 and offset == 1 for _, size, offset in per_task)
+    assert all(size < 1500 and offset == 1 for _, size, offset in per_task)
 
 
 def test_numbering_follows_any_order_and_uses_no_single_partition(rows):
@@ -67,8 +67,15 @@ def test_empty_tables(rows):
 
 def test_pages(rows):
     assert all(row.position == (row.page_no - 1) * 7 + row.slot - 1 for row in paged(rows, ["position"], 7).collect())
-    pages = Pager(rows, ["position"]).pages({"a": 0, "b": 599, "c": 600}, limit=2)
-    assert sorted(tuples(pages.select("page", "position"))) == [("a", 0), ("a", 1), ("b", 599)]
+
+
+@pytest.mark.parametrize("rows_per_second", [1, 20_000], ids=["spread", "bursts"])
+def test_pages_at_an_offset_count_each_id_once(spark, rows_per_second):
+    entries = spark.range(30_000).withColumn("time", F.timestamp_seconds(F.floor(F.col("id") / rows_per_second)))
+    pager = Pager(entries.union(entries), "time", "id")
+    pages = pager.pages({"a": 0, "b": 19_999, "c": 29_999, "d": 30_000}, limit=2).select("page", "row_index", "id")
+    assert pager.row_count() == 30_000
+    assert sorted(tuples(pages)) == [(page, n, n) for page, n in zip("aabbc", (0, 1, 19_999, 20_000, 29_999))]
 
 
 @pytest.mark.parametrize("limit", [5, 20_000, None])
