@@ -17,7 +17,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show its first rows."""
     jobs = all_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
-    name, data_dir, result_folder = options.pop("job"), options.pop("data_dir"), options.pop("result")
+    name = options.pop("job")
+    data_dir = options.pop("data_dir")
+    result_folder = options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
     result = jobs[name](cluster_session(name), data_dir, **options)

@@ -49,7 +49,8 @@ def sublist(items: Column, start: int = 0, stop: int | None = None) -> Column:
         def position(index: int) -> Column:
             return F.greatest(size + index, F.lit(0)) if index < 0 else F.lit(index)
 
-        first, end = position(start), size if stop is None else position(stop)
+        first = position(start)
+        end = size if stop is None else position(stop)
         return F.slice(values, first + 1, F.greatest(end - first, F.lit(0)))
 
     return bind(items, cut)

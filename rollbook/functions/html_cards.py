@@ -48,7 +48,8 @@ def page_cards(html: ColumnOrName, card: str, fields: Mapping[str, str]) -> Colu
     Selectors read ``tag``, ``.class`` or ``tag.class``. Each field is the stripped text of the card's
     first matching descendant, null if there is none. Cards found before an error are kept.
     """
-    card_selector, field_selectors = _selector(card), [_selector(text) for text in fields.values()]
+    card_selector = _selector(card)
+    field_selectors = [_selector(text) for text in fields.values()]
     card_type = pa.struct([(name, pa.string()) for name in fields])
     page_type = pa.struct([("cards", pa.list_(card_type)), ("error", pa.string())])
 
@@ -86,7 +87,10 @@ def _selects(selector: Selector, tag: str, attributes: str) -> bool:
 def _card_spans(page: str, card: Selector, fields: Sequence[Selector]) -> list[list]:
     """For each card and field, where in the page that field's content starts and ends."""
     wanted_tags = {tag for tag, _ in (card, *fields)}
-    cards, open_cards, open_elements, open_tags = [], [], [], Counter()
+    cards = []
+    open_cards = []
+    open_elements = []
+    open_tags = Counter()
     for markup in _MARKUP.finditer(page):
         _, _, closes, tag, attributes, complete = markup.groups()
         if not complete:

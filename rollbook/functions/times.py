@@ -109,7 +109,8 @@ def utc_date(time: Column) -> Column:
 def time_text(time: Column, layout: str = "%Y-%m-%dT%H:%M:%SZ", zone: str = "UTC") -> Column:
     """The time as clocks in ``zone`` show it, in a layout of ``%Y %m %d %H %M %S %f`` and plain text."""
     clock = time if zone == "UTC" else F.from_utc_timestamp(time, zone)
-    day, second_of_day = utc_date(clock), F.pmod(F.unix_seconds(clock), DAY)
+    day = utc_date(clock)
+    second_of_day = F.pmod(F.unix_seconds(clock), DAY)
     fields = {
         "%Y": lambda: F.when(F.year(day).between(0, 999), _padded(F.year(day), 4)).otherwise(
             F.year(day).cast("string")

@@ -92,7 +92,9 @@ def unknown_paths(node: Column, shape: Shape, prefix: Column | str = "") -> Colu
 
 def _problem(value: Column, rule: Column) -> Column:
     """What is wrong with one value, if anything. A limit that the catalog leaves null restricts nothing."""
-    text, quoted, data_type = value["text"], value["quoted"], rule["data_type"]
+    text = value["text"]
+    quoted = value["quoted"]
+    data_type = rule["data_type"]
     right_type = (
         F.when(data_type == "bigint", ~quoted & matches_whole(text, r"-?[0-9]+"))
         .when(data_type == "boolean", ~quoted & text.isin("true", "false"))
@@ -112,7 +114,8 @@ def _problem(value: Column, rule: Column) -> Column:
 
 def _breaks_decimal(text: Column, precision: Column, scale: Column) -> Column:
     before_point = F.length(F.substring_index(text, ".", 1))
-    whole_digits, fraction_digits = before_point - text.startswith("-").cast("int"), F.length(text) - before_point - 1
+    whole_digits = before_point - text.startswith("-").cast("int")
+    fraction_digits = F.length(text) - before_point - 1
     is_number = matches_whole(text, r"-?[0-9]+(?:\.[0-9]+)?")
     return ~is_number | (whole_digits > precision - scale) | (fraction_digits > scale)
 

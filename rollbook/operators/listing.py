@@ -77,7 +77,9 @@ class Pager:
     SPANS = 10_000
 
     def __init__(self, rows: DataFrame, time_column: str, id_column: str):
-        self._rows, self._order, micros = rows, [time_column, id_column], F.unix_micros(time_column)
+        self._rows = rows
+        self._order = [time_column, id_column]
+        micros = F.unix_micros(time_column)
         self._earliest, latest = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
         self._width = (latest - self._earliest) // self.SPANS + 1
         spans = rows.groupBy(floor_div(micros - self._earliest, self._width)).agg(F.count_distinct(id_column))
@@ -95,7 +97,8 @@ class Pager:
         return chained(self._page(start, limit).withColumn("page", F.lit(name)) for name, start in starts.items())
 
     def _page(self, start: int, limit: int) -> DataFrame:
-        first, after = bisect_right(self._rows_before, start) - 1, bisect_left(self._rows_before, start + limit)
+        first = bisect_right(self._rows_before, start) - 1
+        after = bisect_left(self._rows_before, start + limit)
         begin, end = (F.timestamp_micros(F.lit(self._earliest + span * self._width)) for span in (first, after))
         time, skipped = F.col(self._order[0]), self._rows_before[first]
         nearby = self._rows.where((time >= begin) & (time < end)).dropDuplicates(self._order)

@@ -27,7 +27,9 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percenti
     counted first, and a running total over the counts tells which value holds each wanted rank.
     """
     counts = rows.groupBy(*by, value.cast("double").alias("value")).agg(F.count("*").alias("rows"))
-    value, through, total = F.col("value"), F.col("through"), F.col("total")
+    value = F.col("value")
+    through = F.col("through")
+    total = F.col("total")
     weight = F.when(value.isNotNull(), F.col("rows")).otherwise(0)
     ranked = scan(
         counts,
@@ -43,7 +45,8 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percenti
 
     def percentile(percent: int) -> Column:
         position = percent / 100 * (total - 1)
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        below = value_at(F.floor(position))
+        above = value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
     mean = F.try_divide("value_sum", total)

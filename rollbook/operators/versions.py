@@ -34,7 +34,8 @@ def with_lifetimes(versions: DataFrame, keys: Sequence[str], order: Sequence[str
 
 def with_last_kept(versions: DataFrame, keys: Sequence[str], order: Sequence[str], deleted: Column) -> DataFrame:
     """Per key the ``last`` version and the ``kept`` one: the last that is no deletion, if any."""
-    version, position = F.struct(*[name for name in versions.columns if name not in keys]), F.struct(*order)
+    version = F.struct(*[name for name in versions.columns if name not in keys])
+    position = F.struct(*order)
     return versions.groupBy(*keys).agg(
         F.max_by(version, position).alias("last"),
         F.max_by(version, F.when(~deleted, position)).alias("kept"),

@@ -87,7 +87,8 @@ def asset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def asset_flatten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each current asset's body into one row per path and value."""
-    flat, leaf = assets_as_of(spark, data_dir).select("asset_name", F.inline(leaves("body"))), F.col("leaf_json")
+    flat = assets_as_of(spark, data_dir).select("asset_name", F.inline(leaves("body")))
+    leaf = F.col("leaf_json")
     return flat.select("asset_name", "path", leaf_type(leaf).alias("leaf_type"), leaf_text(leaf).alias("leaf_text"))
 
 

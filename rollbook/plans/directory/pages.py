@@ -44,7 +44,8 @@ def listing_cards_extract(
 
     Writes ``cards``, and ``skipped_pages`` with each failed page's status and error.
     """
-    output, place = output_folder(spark, output), ["location_slug", "page_no"]
+    output = output_folder(spark, output)
+    place = ["location_slug", "page_no"]
     good_html = F.when(fetch_failure().isNull(), F.col("html"))
     parsed = load_spread(spark, data_dir, "listing_pages").withColumn(
         "page", page_cards(good_html, card_selector, {"name": name_selector})

@@ -35,9 +35,11 @@ def object_delete_by_manifest(
 
     Writes the remaining ``listing``, the ``log``, and ``quarantine`` with the malformed lines.
     """
-    output, listing = output_folder(spark, output), load(spark, data_dir, "storage_objects")
+    output = output_folder(spark, output)
+    listing = load(spark, data_dir, "storage_objects")
     manifests = live_objects(listing.where(starts_with_any("object_path", [manifest_prefix])), "content")
-    lines, fields = checkpointed(manifest_lines(manifests)), F.col("fields")
+    lines = checkpointed(manifest_lines(manifests))
+    fields = F.col("fields")
     is_entry = holds(~F.array_contains(fields, ""))
     named = lines.where(is_entry).select(fields[0].alias("bucket_name"), fields[1].alias("object_path"))
     entries = named.groupBy(*OBJECT_KEY).agg(F.count("*").alias("mentions"))
@@ -71,7 +73,8 @@ def object_put_metadata(
 
     Writes the whole live listing, with ``changed`` set for the selected objects.
     """
-    is_selected, before = starts_with_any("object_path", prefixes), F.col("metadata")
+    is_selected = starts_with_any("object_path", prefixes)
+    before = F.col("metadata")
     after = drop_keys(overlaid(before, text_map(settings)), removed_keys, removed_prefixes)
     edits = {
         "metadata": F.when(is_selected, after).otherwise(before),

@@ -60,7 +60,9 @@ def object_sync_apply(
     Exclusions are regular expressions matched at the start of the path. Writes ``replica``,
     ``removed`` and ``unsafe_paths``.
     """
-    output, action, outcome = output_folder(spark, output), F.col("action"), F.col("outcome")
+    output = output_folder(spark, output)
+    action = F.col("action")
+    outcome = F.col("outcome")
     outcomes = {
         "skipped": starts_with_match("object_path", exclude) | is_unsafe("object_path"),
         "removed": action == "remove",

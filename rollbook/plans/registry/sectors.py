@@ -28,7 +28,9 @@ def labelled_names(records: DataFrame, holdout_every: int) -> DataFrame:
 
 def sector_scores(predictions: DataFrame) -> DataFrame:
     """Precision and recall per sector."""
-    label, truth, predicted = F.col("label"), F.col("sector"), F.col("predicted_sector")
+    label = F.col("label")
+    truth = F.col("sector")
+    predicted = F.col("predicted_sector")
     claims = predictions.withColumn("label", F.explode(F.array_distinct(F.array_compact(F.array(truth, predicted)))))
     scores = precision_recall(claims, "label", label.eqNullSafe(truth), label.eqNullSafe(predicted))
     return scores.withColumnRenamed("label", "sector")

@@ -31,7 +31,8 @@ def resource_labels_edit(spark: SparkSession, data_dir: str, *, output: str | No
 
     Writes the updated ``resources``, and ``unknown_targets`` with the requests that name none.
     """
-    output, requests = output_folder(spark, output), load_requests(spark, data_dir, "update")
+    output = output_folder(spark, output)
+    requests = load_requests(spark, data_dir, "update")
     # The labels are worked out on a narrow table of the targets, and the wide rows are shuffled once.
     targets = current_resources(spark, data_dir, [], "labels").drop("list_pos")
     targets = checkpointed(targets.join(requests.select("name").distinct(), "name", "left_semi"))

@@ -81,7 +81,8 @@ def api_list_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_expiry_report(spark: SparkSession, data_dir: str, *, now: Instant = NOW) -> DataFrame:
     """Report when resources expire, whether they have, and until when a renewal now would last."""
     resources = current_resources(spark, data_dir, [], "expire_usec", "ttl_seconds")
-    expiry, ttl = from_epoch_micros("expire_usec"), F.col("ttl_seconds")
+    expiry = from_epoch_micros("expire_usec")
+    ttl = F.col("ttl_seconds")
     times = {"expiry": expiry, "renewed": F.when(ttl >= 0, shifted(instant(now), ttl))}
     return (
         resources.where(exists("expire_usec") | exists("ttl_seconds"))

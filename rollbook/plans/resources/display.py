@@ -27,7 +27,8 @@ LABELLED_RACK_TYPES = ("BASE", "EXPANSION")
 
 def route_status(route: Column) -> Column:
     """Which side accepted or rejected a route."""
-    imported, incoming = holds(route["imported"]), equals(route["direction"], "INCOMING")
+    imported = holds(route["imported"])
+    incoming = equals(route["direction"], "INCOMING")
     cases = {"accepted": imported & incoming, "accepted by peer": imported, "rejected by config": incoming}
     return first_label(cases, "rejected by peer config")
 
@@ -76,7 +77,8 @@ def resource_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "nodeGroups": share_status(F.col("share_settings")),
         "backupSchedules": backup_type(F.col("backup_spec")),
     }
-    kind, state = F.col("kind"), non_empty(F.replace("state", F.lit("STATE_")), undefined="-")
+    kind = F.col("kind")
+    state = non_empty(F.replace("state", F.lit("STATE_")), undefined="-")
     return (
         listed_resources(spark, data_dir, list(labels))
         .withColumn("label", F.coalesce(*[F.when(kind == name, label) for name, label in labels.items()]))

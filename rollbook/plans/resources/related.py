@@ -56,7 +56,8 @@ def function_feeds_decorate(spark: SparkSession, data_dir: str, *, output: str |
 
     A name with more than two rows is a conflict. It gets no values, and is written to ``errors``.
     """
-    values, order = F.struct("feed", "state", "display_name", "environment", "upgrade_info"), F.struct("feed", "list_pos")
+    values = F.struct("feed", "state", "display_name", "environment", "upgrade_info")
+    order = F.struct("feed", "list_pos")
     rows, first, last = F.col("rows"), F.col("first"), F.col("last")
     functions, totals = checkpointed_with_totals(
         listed_resources(spark, data_dir, ["functions"])

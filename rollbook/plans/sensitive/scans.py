@@ -86,7 +86,8 @@ def annotation_evaluate(
 ) -> DataFrame:
     """Score one store's findings against those of a ground-truth store, and write the scores per type."""
     annotations = current_resources(spark, data_dir, ["annotations"], "annotation").select("annotation.*")
-    store, finding = F.col("store"), ["record_name", "info_type", "start_pos", "end_pos"]
+    store = F.col("store")
+    finding = ["record_name", "info_type", "start_pos", "end_pos"]
     claims = (
         annotations.where(store.isin(golden_store, eval_store))
         .select("store", "record_name", F.inline("findings"))

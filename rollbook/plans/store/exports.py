@@ -64,7 +64,8 @@ def store_import_restore(
 
     Writes the ``export`` and the ``store``, whose rows have the ``origin`` imported or kept.
     """
-    output, changes = output_folder(spark, output), load(spark, data_dir, "row_changes")
+    output = output_folder(spark, output)
+    changes = load(spark, data_dir, "row_changes")
     export = export_at(spark, f"{output}/export")
     store = KeyedTable(spark, f"{output}/store", f"{_ROWS}, origin string", ROW_KEY)
     concurrently(

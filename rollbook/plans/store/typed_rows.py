@@ -49,13 +49,17 @@ def rows_append_json(
     Writes the ``rows``, and ``quarantine`` with the rejected records and their violations. Running
     it again appends only records that are new.
     """
-    output, catalog = output_folder(spark, output), load(spark, data_dir, "column_catalog")
-    changes, change_type = load(spark, data_dir, "row_changes"), F.col("change_type")
+    output = output_folder(spark, output)
+    catalog = load(spark, data_dir, "column_catalog")
+    changes = load(spark, data_dir, "row_changes")
+    change_type = F.col("change_type")
     records = changes.where((F.col("table_name") == table) & change_type.isin("SNAPSHOT", "INSERT"))
     records = records.select("change_seq", "db_name", "table_name", "change_type", "payload").distinct()
-    checked, is_fit = checkpointed(with_violations(records, catalog)), F.size("violations") == 0
+    checked = checkpointed(with_violations(records, catalog))
+    is_fit = F.size("violations") == 0
 
-    declared, origin = declared_schema(catalog, table), changes.select("change_seq", "db_name").schema
+    declared = declared_schema(catalog, table)
+    origin = changes.select("change_seq", "db_name").schema
     typed = [F.col("fields")[column.name]["text"].cast(column.dataType).alias(column.name) for column in declared]
     target = Table(spark, f"{output}/rows", StructType([*origin, *declared]))
 
@@ -74,7 +78,8 @@ def rows_apply_mutations(spark: SparkSession, data_dir: str, *, output: str | No
 
     Writes the new ``accounts``, and ``failed_requests`` with each one's reason.
     """
-    output, keys = output_folder(spark, output), ["db_name", "row_key"]
+    output = output_folder(spark, output)
+    keys = ["db_name", "row_key"]
     is_account = F.col("table_name") == "accounts"
     stored = live_rows(load(spark, data_dir, "row_changes").where(is_account))
     accounts = computed_once(stored, fields=declared_fields("payload", list(ACCOUNT_PARSERS))).select(

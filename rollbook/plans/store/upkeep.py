@@ -35,7 +35,8 @@ def store_bulk_delete(
     """
     if not databases and not tables:
         raise ValueError("name the databases or the tables to delete")
-    changes, table = load(spark, data_dir, "row_changes"), ["db_name", "table_name"]
+    changes = load(spark, data_dir, "row_changes")
+    table = ["db_name", "table_name"]
     is_deleted = selected("db_name", databases) & selected("table_name", tables)
     store = publish(live_rows(changes.where(~is_deleted)), f"{output_folder(spark, output)}/store")
     deleted = live_rows(changes.where(is_deleted).drop("payload")).select(*table, F.lit(True).alias("deleted"))

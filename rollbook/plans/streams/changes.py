@@ -100,7 +100,8 @@ def cdc_file_sink_rotation(
 
     A replay doesn't wait out the rotation interval: each delivery closes its files at once.
     """
-    output, table = output_folder(spark, output), ["db_name", "table_name"]
+    output = output_folder(spark, output)
+    table = ["db_name", "table_name"]
     files = RotatingFiles(f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
     changes = load_spread(spark, data_dir, "row_changes", *table)
     replay = Replay(changes, f"{output}/source", batches)
@@ -161,7 +162,8 @@ def stream_state_report(
     """
     if not run or not {*pause, *drain} <= set(run):
         raise ValueError("run at least one stream, and pause or drain only streams that run")
-    output, changes = output_folder(spark, output), load(spark, data_dir, "row_changes")
+    output = output_folder(spark, output)
+    changes = load(spark, data_dir, "row_changes")
     replay = Replay(changes, f"{output}/source", cuts=[maintenance_time])
 
     def stream_of(database: str) -> ManagedStream:

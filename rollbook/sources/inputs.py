@@ -119,7 +119,8 @@ def load_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> Da
     A table with too few row groups to occupy every core is dealt out over them, by ``keys`` if any
     are given. A larger one is read as it lies, without a shuffle.
     """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    rows = load(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
     is_small = folders.size_in_bytes(spark, _location(data_dir, name)) < cores * ROW_GROUP_BYTES
     return rows.repartition(cores, *keys) if is_small and len(rows.inputFiles()) < cores else rows
 

@@ -56,7 +56,9 @@ class Table:
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
     ):
-        self.spark, self.path, self.file_format = spark, path.rstrip("/"), file_format
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.file_format = file_format
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._folder_of = {column: f"by_{column}" for column in partition_by}
 
@@ -89,7 +91,8 @@ class Table:
         Only stored ids within the rows' own range are compared. Where ids grow with time, file
         statistics skip all but the recent part of the table.
         """
-        fresh, commits = rows.dropDuplicates([id_column, *self._folder_of]), self.current_commits()
+        fresh = rows.dropDuplicates([id_column, *self._folder_of])
+        commits = self.current_commits()
         if commits:
             lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
             seen = self._stored(commits).select(id_column).where(F.col(id_column).between(lowest, highest))

@@ -36,7 +36,8 @@ class AssetFeed:
         batch = batch.select(*self._newest.schema.names, "received_at")
         # Earlier batches take part as one row per asset, which has no arrival time and so sorts first.
         arrivals = chained([self._newest.read_matching(batch.select("asset_name")), batch])
-        version, prior = F.struct(*VERSION_ORDER, "deleted"), F.col("prior")
+        version = F.struct(*VERSION_ORDER, "deleted")
+        prior = F.col("prior")
         compared = scan(arrivals, ["asset_name"], ["received_at", "version_id"], prior=max_before(version))
         cases = {"stale": prior > version, "deleted": F.col("deleted"), "created": prior.isNull() | prior["deleted"]}
         notice = {"notice": first_label(cases, "updated"), "prior_version_id": prior["version_id"]}

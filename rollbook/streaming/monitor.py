@@ -18,7 +18,9 @@ class ManagedStream:
     """A stream into an append-only table that an operator can run, pause and drain."""
 
     def __init__(self, messages: DataFrame, target: Table, id_column: str):
-        self._messages, self.target, self._id = messages, target, id_column
+        self._messages = messages
+        self.target = target
+        self._id = id_column
         self._query: StreamingQuery | None = None
         self._trigger = CONTINUOUSLY
 
@@ -42,7 +44,8 @@ class ManagedStream:
     def run(self, trigger: Trigger = CONTINUOUSLY) -> None:
         """Start, or resume after a pause or failure."""
         self.pause()
-        self._query, self._trigger = start_appending(self._messages, self.target, self._id, trigger), trigger
+        self._query = start_appending(self._messages, self.target, self._id, trigger)
+        self._trigger = trigger
 
     def drain(self) -> None:
         """Take in nothing that arrives from now on, finish the rest and then pause."""

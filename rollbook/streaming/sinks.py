@@ -44,8 +44,11 @@ class RotatingFiles:
     ):
         if not MIN_ROTATION_SECONDS <= rotation_seconds <= MAX_ROTATION_SECONDS:
             raise ValueError(f"files rotate every {MIN_ROTATION_SECONDS} to {MAX_ROTATION_SECONDS} seconds")
-        self._folder, self._keys, self._time_column = folder, keys, time_column
-        self._rotation_seconds, self._format = rotation_seconds, json_lines(compression)
+        self._folder = folder
+        self._keys = keys
+        self._time_column = time_column
+        self._rotation_seconds = rotation_seconds
+        self._format = json_lines(compression)
         self._records_per_file = max(1, int(rotation_mb * 2**20 / record_bytes))
 
     def start(self, stream: DataFrame, catch_up: bool = False) -> StreamingQuery:

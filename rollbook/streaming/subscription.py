@@ -22,7 +22,10 @@ class Subscription:
     """
 
     def __init__(self, topic: DataFrame, folder: str, id_column: str, published: str = "received_at"):
-        self._topic, self._folder, self._id, self._published = topic, folder, id_column, published
+        self._topic = topic
+        self._folder = folder
+        self._id = id_column
+        self._published = published
         self._position = self._position_table("position")
 
     def start(self, acknowledged: Column, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:

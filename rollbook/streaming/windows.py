@@ -39,7 +39,9 @@ class WindowedTotals:
         arrival: str = "received_at",
         horizon: str = "1 day",
     ):
-        self._folder, self._group, self._totals = folder, [*keys, "period_start"], totals
+        self._folder = folder
+        self._group = [*keys, "period_start"]
+        self._totals = totals
         self._parts = (
             stream.withWatermark(arrival, horizon)
             .dropDuplicatesWithinWatermark([id_column])

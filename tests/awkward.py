@@ -160,7 +160,11 @@ class _Maker(random.Random):
     def country_lines(self, number):
         texts = ["Ostrevia", "Ostrevia", '"Ostrevia"', "ostrevia", " ", "", "NA", '"NA"', '""', '"a,""b"""', "é", 'a"b']
         measures = ["1", "-2.5", '"3"', "10", "10", "0.1", "", "NA", "NaN", "1e3", " 1", "1.", '"1,5"', "٣"]
-        fields = [*self.choices(texts, k=2), self.pick("2007", "2007", "7", "20070", "", "-1"), *self.choices(measures, k=3)]
+        fields = [
+            *self.choices(texts, k=2),
+            self.pick("2007", "2007", "7", "20070", "", "-1"),
+            *self.choices(measures, k=3),
+        ]
         line = ",".join(self.pick(*[fields] * 8, fields[1:], [*fields, ""], ['"open', *fields[1:]], []))
         return {
             "line_id": number * 10**12,
@@ -178,15 +182,22 @@ class _Maker(random.Random):
             "project_id": self.pick("p0", "p0", "p1", "P1", "p2", "p3", "", "unlisted"),
             "service": self.pick("a", "a", "b", "", None),
             "log_name": self.maybe(
-                self.pick("x", "audit.example") + self.pick("", "%2F", "%2Frequests", "%2Fstdout", "%2Fstderr%2Fx", "%2fstdout")
+                self.pick("x", "audit.example") + self.pick(
+                    "", "%2F", "%2Frequests", "%2Fstdout", "%2Fstderr%2Fx", "%2fstdout"
+                )
             ),
             "logged_at": self.time(),
             "received_at": self.time(),
             "severity": self.pick("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL", "error", None),
             "http_request": self.struct(
-                request_method=TEXTS, status=[None, 200, 499, 500], request_url=SENSITIVE[:9] + [None], latency_ms=NUMBERS
+                request_method=TEXTS,
+                status=[None, 200, 499, 500],
+                request_url=[None, *SENSITIVE[:9]],
+                latency_ms=NUMBERS,
+            ),
+            "text_payload": self.pick(
+                self.choice(TEXTS), self.choice(TRACEBACKS), self.joined(SENSITIVE, [" ", ""], 12)
             ),
-            "text_payload": self.pick(self.choice(TEXTS), self.choice(TRACEBACKS), self.joined(SENSITIVE, [" ", ""], 12)),
         }
 
     def metric_points(self, number):
@@ -210,7 +221,13 @@ class _Maker(random.Random):
         columns = {
             "accounts": {"holder": TEXTS, "tier": TEXTS, "balance": amounts, "active": FLAGS, "tel_home": TEXTS},
             "sessions": {"expires_at": expiries, "hits": counts},
-            "shipments": {"id": TEXTS, "status": "Aa", "parcels": counts[:5], "weight_kg": amounts[:4], "insured": FLAGS},
+            "shipments": {
+                "id": TEXTS,
+                "status": "Aa",
+                "parcels": counts[:5],
+                "weight_kg": amounts[:4],
+                "insured": FLAGS,
+            },
         }.get(table, {"address": TEXTS, "Address": TEXTS, "tel": TEXTS, "tel_home": TEXTS, "Tel": TEXTS})
         tree = self.members(**{name: values if self.random() < 0.9 else odd for name, values in columns.items()})
         return {
@@ -229,7 +246,12 @@ class _Maker(random.Random):
 
     def asset_versions(self, number):
         def nested(make):
-            return [make(), [make() for _ in range(self.randint(0, 3))], [make()], self.pick(None, 5, [None], [[]], "{}")]
+            return [
+                make(),
+                [make() for _ in range(self.randint(0, 3))],
+                [make()],
+                self.pick(None, 5, [None], [[]], "{}"),
+            ]
 
         def port():
             return self.members(containerPort=[80, "80", None, [1, [2]], ".", "", True], container_port=[1], Port=[{}])
@@ -245,12 +267,19 @@ class _Maker(random.Random):
             stages=nested(lambda: self.members(profiles=[self.some(TEXTS), ".", "[1]"])),
         )
         tree = self.members(
-            metadata=[self.members(uid=[1], self_link=[2], annotations=[annotations, None], labels=[dict(self.labels() or ())]), 3],
+            metadata=[
+                self.members(
+                    uid=[1], self_link=[2], annotations=[annotations, None], labels=[dict(self.labels() or ())]
+                ),
+                3,
+            ],
             spec=[spec, spec, spec, [spec], None],
             status=[{"ready": False}, {}],
-            **{"": [{"x": "\x01\x7f /"}]},
+            **{"": [{"x": "\x01\x7f\u2028/"}]},
+        )
+        name = self.pick(
+            "hot", "//h/projects/", f"//h/projects/p{number % 3}/s/{self.randint(0, 50)}", f"{number % 40}"
         )
-        name = self.pick("hot", "//h/projects/", f"//h/projects/p{number % 3}/s/{self.randint(0, 50)}", f"{number % 40}")
         return {
             "version_id": number,
             "asset_name": name,
@@ -274,7 +303,9 @@ class _Maker(random.Random):
             "verb": self.pick("create", "update", "delete", "inspect", None),
             "done": self.pick(True, *FLAGS),
             "error": self.struct(code=[None, 4, 5], message=[None, "", "🙂" * 80, "🙂" * 81], details=[details]),
-            "metadata": self.some(lambda: self.struct(attribute=["apiVersion", "apiversion"], setting=["v1", "v1internal1", None])),
+            "metadata": self.some(
+                lambda: self.struct(attribute=["apiVersion", "apiversion"], setting=["v1", "v1internal1", None])
+            ),
             "queued_ms": self.pick(None, 0, -1, 1710000000123),
             "create_time": time(),
             "end_time": time(),
@@ -287,9 +318,24 @@ class _Maker(random.Random):
             *[f"manifests/{i}" for i in range(3)],
             *[f"images/{i}" for i in range(30)],
         ]
-        lines = ["b,a", '"b","a"', 'b,"q""q,*"', "b,é/🙂", "b,manifests/0", "B,a", "b, a", "b,", 'b,""', "b", "b,a,c", 'b,"a', ""]
+        lines = [
+            "b,a",
+            '"b","a"',
+            'b,"q""q,*"',
+            "b,é/🙂",
+            "b,manifests/0",
+            "B,a",
+            "b, a",
+            "b,",
+            'b,""',
+            "b",
+            "b,a,c",
+            'b,"a',
+            "",
+        ]
         path = self.choice(paths)
-        content = self.joined(lines, ["\n", "\r\n"], 25) if path.startswith("manifests") else self.pick(*TEXTS, "é" * 9 + "x")
+        manifest = self.joined(lines, ["\n", "\r\n"], 25)
+        content = manifest if path.startswith("manifests") else self.pick(*TEXTS, "é" * 9 + "x")
         keys = ["Content-Disposition", "Content-Language", "Cache-Control", "cache-control", "x-meta-", "Content"]
         final = [("Content-Language", "en"), ("Content-Disposition", "inline"), ("k", None)]
         return {
@@ -307,7 +353,9 @@ class _Maker(random.Random):
 
     def resource_name(self, kind):
         if kind in ("projects", "folders", "organizations"):
-            return self.pick(f"projects/p{self.randint(0, 9)}", f"folders/{self.randint(0, 25)}", f"{kind}/é", "folders/1\n")
+            return self.pick(
+                f"projects/p{self.randint(0, 9)}", f"folders/{self.randint(0, 25)}", f"{kind}/é", "folders/1\n"
+            )
         owner = self.pick("p", "p", "projects/p/zones/us-west1", "//h/projects/p/locations/us-east1-b/x/regions/r")
         ids = ["a", "a", "aP", "ab", "", "ma-5", "Z9", "9a", "a_", "a b", "é", "🙂", "\uffee", "a" * 65]
         return self.pick(*[f"{owner}/{kind}/{self.choice(ids)}"] * 9, self.choice(ids))
@@ -324,7 +372,9 @@ class _Maker(random.Random):
             return self.struct(name=TEXTS[:6], versions=[self.some(lambda: self.struct(version=TEXTS, revision=TEXTS))])
 
         def method():
-            return self.struct(**dict.fromkeys(["is_list", "resource_arg", "flattened", "pageable", "page_size"], [True, *FLAGS]))
+            return self.struct(
+                **dict.fromkeys(["is_list", "resource_arg", "flattened", "pageable", "page_size"], [True, *FLAGS])
+            )
 
         def finding():
             return self.struct(info_type=["A", "B", "", None], start_pos=[0, 1, None], end_pos=[2])
@@ -334,7 +384,20 @@ class _Maker(random.Random):
             return self.struct(zone_id=[None, "", "--", "a-b", "a-b-c", "a-b-c-d"], rack_types=[racks])
 
         blocks = [PEM.format(body) for body in ("QUJD\n", "QQ==\r\nQg==\n", "QUJD\n", "", "Q Q\n")]
-        priorities = ["default", "Default", "1", " +01 ", "0", "-1", "2147483647", "2147483648", "9" * 30, "1.0", "\t1", None]
+        priorities = [
+            "default",
+            "Default",
+            "1",
+            " +01 ",
+            "0",
+            "-1",
+            "2147483647",
+            "2147483648",
+            "9" * 30,
+            "1.0",
+            "\t1",
+            None,
+        ]
         traffic = {"delay_ms": [None, 1], "loss_ratio": NUMBERS, "bandwidth": NUMBERS}
         spec = [None, {"keep_days": None}]
         own_columns = {
@@ -342,10 +405,15 @@ class _Maker(random.Random):
                 "machine": self.struct(guest_cpus=[None, 2, 4], memory_mb=[None, 128, 640, 1029, 2**40]),
                 "labels": self.labels(["monitored"], ["true", "true", "True", None]),
             },
-            "functions": lambda: {"environment": self.choice(TEXTS[:4]), "upgrade_info": self.struct(upgrade_state=TEXTS[:3])},
+            "functions": lambda: {
+                "environment": self.choice(TEXTS[:4]),
+                "upgrade_info": self.struct(upgrade_state=TEXTS[:3]),
+            },
             "runtimes": lambda: {"environment": self.choice(TEXTS)},
             "locations": lambda: {
-                "quotas": self.some(lambda: self.struct(metric=[None, "a", "A"], quota_limit=NUMBERS, quota_usage=NUMBERS), 6),
+                "quotas": self.some(
+                    lambda: self.struct(metric=[None, "a", "A"], quota_limit=NUMBERS, quota_usage=NUMBERS), 6
+                ),
                 "zones": self.some(zone),
             },
             "routes": lambda: {"route": self.struct(direction=[None, "INCOMING", "incoming"], imported=FLAGS)},
@@ -357,31 +425,41 @@ class _Maker(random.Random):
             "backupSchedules": lambda: {"backup_spec": self.struct(full_spec=spec, incremental_spec=spec)},
             "certificateMaps": lambda: {"lb_targets": self.some(lambda: {"ip_configs": self.some(ip_config)}, 2)},
             "certificates": lambda: {
-                "content": self.maybe(self.joined(blocks, ["", "\n", " \v\r\n", "\n", " "], 2)),
+                "content": self.maybe(self.joined(blocks, ["", "\n", " \v\r\n", "\n", "\xa0"], 2)),
                 "members": self.some(["a.example", "a.example.", "", "link-7"]),
             },
             "sshPublicKeys": lambda: {"content": self.pick(None, "", "demo AAAB é🙂 x", "demo\tAAAC", "a.c")},
             "images": lambda: {
                 "packages": self.some(package, 4),
-                "base_images": self.some(lambda: self.struct(distance=[None, 1, 2], url=[None, "", "a@b//c//d@e@f", "x@y"])),
+                "base_images": self.some(
+                    lambda: self.struct(distance=[None, 1, 2], url=[None, "", "a@b//c//d@e@f", "x@y"])
+                ),
             },
             "clusters": lambda: {"endpoints": self.endpoints()},
             "nfsShares": lambda: {
-                "allowed_clients": self.some(lambda: self.struct(network=["n", None], cidr=["c", "", None], mount=TEXTS), 12)
+                "allowed_clients": self.some(
+                    lambda: self.struct(network=["n", None], cidr=["c", "", None], mount=TEXTS), 12
+                )
             },
             "interconnectGroups": lambda: {"members": self.some(KEYS, 5)},
             "queuedResources": lambda: {"members": self.some(TEXTS, 8)},
             "ingressRules": lambda: {"firewall": self.struct(priority=priorities)},
             "annotations": lambda: {
-                "annotation": self.struct(store=["golden", "eval", "x"], record_name=["r", "s", None], findings=[self.some(finding, 6)])
+                "annotation": self.struct(
+                    store=["golden", "eval", "x"], record_name=["r", "s", None], findings=[self.some(finding, 6)]
+                )
             },
             "networkProfiles": lambda: {"up_rule": self.struct(**traffic), "down_rule": self.struct(**traffic)},
             "apiCollections": lambda: {"methods": self.some(method)},
             "versions": lambda: {"parent": self.maybe(self.resource_name("services"))},
-            **dict.fromkeys(["projects", "folders", "organizations"], lambda: {"parent": self.maybe(self.resource_name("folders"))}),
+            **dict.fromkeys(
+                ["projects", "folders", "organizations"], lambda: {"parent": self.maybe(self.resource_name("folders"))}
+            ),
             **dict.fromkeys(["nodes", "services", "workflows"], dict),
         }
-        kind = self.choice([*own_columns, self.pick("", "s", "boxesAndBoxes", "URLMaps", "batch", "keys", "éX9Proxies", "a/b")])
+        kind = self.choice(
+            [*own_columns, self.pick("", "s", "boxesAndBoxes", "URLMaps", "batch", "keys", "éX9Proxies", "a/b")]
+        )
         common = {
             "list_pos": number,
             "name": self.resource_name(kind),
@@ -389,7 +467,9 @@ class _Maker(random.Random):
             "parent": self.pick("hot", "hot", "other", "", None),
             "feed": self.pick("v1", "v2"),
             "display_name": self.choice(TEXTS),
-            "description": self.pick(None, "", "CLOUDY", "multicloud", "a_cloud", "écloud", "hAsK", "has\u212a", "8443"),
+            "description": self.pick(
+                None, "", "CLOUDY", "multicloud", "a_cloud", "écloud", "hAsK", "has\u212a", "8443"
+            ),
             "state": self.pick("RUNNING", "RUNNING", "ACTIVE", "STATE_", "STATE_A_STATE_B", "", None),
             "deprecated": self.pick(None, self.struct(state=["OBSOLETE", "obsolete", None])),
             "soft_deleted": self.choice(FLAGS),
@@ -405,16 +485,53 @@ class _Maker(random.Random):
             return {"target": self.resource_name(kind), **columns}
 
         def row_request():
-            data = self.labels(["holder", "tier", "balance", "active", "x"], [None, "", "true", "false", "1.5", "-3", "1.234"])
+            data = self.labels(
+                ["holder", "tier", "balance", "active", "x"], [None, "", "true", "false", "1.5", "-3", "1.234"]
+            )
             tables = ["accounts"] * 6 + ["sessions", None]
-            return {"row_ref": self.struct(db_name=["shop_eu"] * 6 + [None], table_name=tables, row_key=[self.row_key()]), "row_data": data}
+            return {
+                "row_ref": self.struct(db_name=["shop_eu"] * 6 + [None], table_name=tables, row_key=[self.row_key()]),
+                "row_data": data,
+            }
 
         def lookup():
-            arguments = [*TEXTS, "/a", "P", "p/nodes/a", "AAA", "demo AAAC z", " \tAAAB\v", "é🙂", "a.c", "a.*", "x AAAB"]
+            arguments = [
+                *TEXTS,
+                "/a",
+                "P",
+                "p/nodes/a",
+                "AAA",
+                "demo AAAC z",
+                " \tAAAB\v",
+                "é🙂",
+                "a.c",
+                "a.*",
+                "x\xa0AAAB",
+            ]
             target = self.pick("hot", "hot", "other", "", "none")
-            return {"target": target, "argument": self.choice(arguments), "display_name": self.pick(None, None, *TEXTS[:5])}
-
-        selections = ["0", "1", "0-1", "1-3", "1-1", "2-1", "007", "", " 1", "-1", "1-", "0-1-2", "٣", "9" * 25, "0-" + "9" * 18]
+            return {
+                "target": target,
+                "argument": self.choice(arguments),
+                "display_name": self.pick(None, None, *TEXTS[:5]),
+            }
+
+        selections = [
+            "0",
+            "1",
+            "0-1",
+            "1-3",
+            "1-1",
+            "2-1",
+            "007",
+            "",
+            " 1",
+            "-1",
+            "1-",
+            "0-1-2",
+            "٣",
+            "9" * 25,
+            "0-" + "9" * 18,
+        ]
         cached = ["t/a", "t/b", "t/c", "t/", "/a", "t//a", "a", f"u{number % 20}/a", f"u{number % 20}/b"]
         columns = {
             "update": lambda: edit_of(
@@ -429,10 +546,16 @@ class _Maker(random.Random):
                 "nfsShares", client_keys=self.some(lambda: self.struct(network=["n", None], cidr=["c", "", None]))
             ),
             "select_nodes": lambda: edit_of(
-                "queuedResources", argument=self.pick(None, "aLl", self.choice(selections), self.joined(selections[:8], [","], 3))
+                "queuedResources", argument=self.pick(
+                    None, "aLl", self.choice(selections), self.joined(selections[:8], [","], 3)
+                )
+            ),
+            **dict.fromkeys(
+                ["add_members", "remove_members"], lambda: edit_of("interconnectGroups", names=self.some(KEYS))
+            ),
+            **dict.fromkeys(
+                ["add_endpoints", "remove_endpoints"], lambda: edit_of("clusters", endpoints=self.endpoints())
             ),
-            **dict.fromkeys(["add_members", "remove_members"], lambda: edit_of("interconnectGroups", names=self.some(KEYS))),
-            **dict.fromkeys(["add_endpoints", "remove_endpoints"], lambda: edit_of("clusters", endpoints=self.endpoints())),
             **dict.fromkeys(["find", "find_key"], lookup),
             **dict.fromkeys(["create", "delete", "list"], lambda: {"names": self.some(cached)}),
             **dict.fromkeys(["insert_row", "update_row", "delete_row"], row_request),

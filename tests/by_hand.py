@@ -68,7 +68,9 @@ def _leaves(node, path=""):
 
 
 def _current_bodies(data_dir):
-    versions = _latest(table_rows(data_dir, "asset_versions"), lambda row: row["asset_name"], "update_time", "version_id")
+    versions = _latest(
+        table_rows(data_dir, "asset_versions"), lambda row: row["asset_name"], "update_time", "version_id"
+    )
     bodies = {name: _json_object(row["body"]) for name, row in versions.items() if not row["deleted"]}
     return [(name, body) for name, body in bodies.items() if body is not None]
 
@@ -184,7 +186,9 @@ def listing_cards_extract(data_dir):
     for page in table_rows(data_dir, "listing_pages"):
         cards = find(_Page(page["html"] or "").stack[0], "div", "startup-card") if page["status_code"] == 200 else []
         for number, card in enumerate(cards, 1):
-            names = ["".join(t for t in descendants(h4) if isinstance(t, str)) for h4 in find(card, "h4", "startup-name")]
+            names = [
+                "".join(t for t in descendants(h4) if isinstance(t, str)) for h4 in find(card, "h4", "startup-name")
+            ]
             yield page["fetch_id"], number, page["location_slug"], page["page_no"], names[0].strip() if names else None
 
 
@@ -266,7 +270,9 @@ def rows_apply_mutations(data_dir):
     changes = [row for row in table_rows(data_dir, "row_changes") if row["table_name"] == "accounts"]
     table = {
         key: fit({name: _as_text((_json_object(row["payload"]) or {}).get(name)) for name in layouts})
-        for key, row in _latest(changes, lambda row: (row["db_name"], row["row_key"]), "source_ts", "change_seq").items()
+        for key, row in _latest(
+            changes, lambda row: (row["db_name"], row["row_key"]), "source_ts", "change_seq"
+        ).items()
         if row["change_type"] != "DELETE"
     }
     for request in _requests(data_dir, "insert_row", "update_row", "delete_row"):
@@ -314,7 +320,9 @@ def resource_labels_edit(data_dir):
 
 
 def group_members_edit(data_dir):
-    start = {name: set(row["members"] or ()) - {None} for name, row in _resources(data_dir, "interconnectGroups").items()}
+    start = {
+        name: set(row["members"] or ()) - {None} for name, row in _resources(data_dir, "interconnectGroups").items()
+    }
     groups = dict(start)
     for request in _requests(data_dir, "add_members", "remove_members"):
         if (name := request["target"]) in groups:

@@ -61,7 +61,10 @@ def test_a_changed_leaf_gives_a_removed_and_an_added_row(spark):
 
 
 def test_nested_cards_share_a_name_and_open_elements_end_with_the_page(spark):
-    page = '<div class="c"><div class="c"><h4> A<!-- x -->&amp;<b>B</b>&nbsp;</h4><p>1</div><h4>2</h4></div><div class=c><h4>cut'
+    page = (
+        '<div class="c"><div class="c"><h4> A<!-- x -->&amp;<b>B</b>&nbsp;</h4><p>1</div><h4>2</h4></div>'
+        "<div class=c><h4>cut"
+    )
     (parsed,) = evaluate(spark, page_cards("v", ".c", {"name": "h4", "pitch": "p"}), [page])
     assert [tuple(card.values()) for card in parsed["cards"]] == [("A&B", "1"), ("A&B", "1"), ("cut", None)]
 

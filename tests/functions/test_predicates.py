@@ -41,7 +41,9 @@ def test_time_terms_compare_in_utc(spark):
     moments = [at("2024-03-04T23:59:59"), at("2024-03-05"), None]
     since = terms.compares_time("v", ">=", "2024-03-05T02:00:01+02:00", plus_seconds=-1)
     assert evaluate(spark, since, moments, "timestamp") == [False, True, False]
-    assert evaluate(spark, terms.during("v", None, "2024-03-05", include_end=False), moments, "timestamp") == [True, False, False]
+    assert evaluate(
+        spark, terms.during("v", None, "2024-03-05", include_end=False), moments, "timestamp"
+    ) == [True, False, False]
     with pytest.raises(ValueError, match="unsupported comparison"):
         terms.compares_time("v", "~", "2024-03-05")
 

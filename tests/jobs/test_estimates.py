@@ -89,4 +89,5 @@ def test_classifier_ignores_case_and_blanks_and_never_learns_from_held_out_rows(
 
 
 def test_classifier_without_training_rows_predicts_nothing(spark, tmp_path):
-    assert tuples(text_category_classify(spark, businesses(tmp_path, [(5, "Ash", "51")]))) == [(5, "51", "holdout", None)]
+    predictions = text_category_classify(spark, businesses(tmp_path, [(5, "Ash", "51")]))
+    assert tuples(predictions) == [(5, "51", "holdout", None)]

@@ -49,7 +49,12 @@ def csv_rows(folder):
 
 def test_registry_jobs_save_quarantine_and_report(spark, tmp_path, run, written, out, caplog):
     good = {"naic_code": "4410", "location_start_date": "2011-01-01T00:00:00", "business_name": ' a,"b"\n'}
-    bodies = [good, good | {"location_start_date": "soon"}, [], good | {"location_start_date": "2010-06-01T00:00:00", "zip": "1"}]
+    bodies = [
+        good,
+        good | {"location_start_date": "soon"},
+        [],
+        good | {"location_start_date": "2010-06-01T00:00:00", "zip": "1"},
+    ]
     write_table(tmp_path, "registry_records", [{"record_no": i, "body": json.dumps(b)} for i, b in enumerate(bodies)])
     options = {"sector_prefix": "44", "opened_after": "2010-01-01"}
     with caplog.at_level(logging.INFO, "rollbook"):
@@ -66,17 +71,27 @@ def test_registry_jobs_save_quarantine_and_report(spark, tmp_path, run, written,
 
 def test_card_extraction_takes_selectors_and_lists_skipped_pages(spark, tmp_path, run, written):
     pages = [(200, "<li><b>x</b></li><li></li>"), (503, "<li></li>"), (None, None), (200, None)]
-    write_table(tmp_path, "listing_pages", [{"fetch_id": i, "status_code": s, "html": h} for i, (s, h) in enumerate(pages)])
+    write_table(
+        tmp_path, "listing_pages", [{"fetch_id": i, "status_code": s, "html": h} for i, (s, h) in enumerate(pages)]
+    )
     cards = run("listing_cards_extract", tmp_path, card_selector="li", name_selector="b")
     assert sorted(cards) == [(0, 1, None, None, "x"), (0, 2, None, None, None)]
-    assert written("skipped_pages", "fetch_id", "error") == [(1, "error status"), (2, "request broke off"), (3, "no content")]
+    assert written("skipped_pages", "fetch_id", "error") == [
+        (1, "error status"),
+        (2, "request broke off"),
+        (3, "no content"),
+    ]
 
 
 def test_country_files_load_from_a_folder_with_their_own_null_marker(tmp_path, run, written):
     (tmp_path / "a.csv").write_bytes(b"header\r\nNA,?,2007,1,2,3\r\nshort\r\n")
     (tmp_path / "b.csv").write_bytes(b"header\nB,C,x,1,2,3")
     loaded = sorted(run("country_csv_load", "unused", csv_path=f"{tmp_path}/*.csv", null_marker="?"))
-    assert [row[2:6] for row in loaded] == [("ok", "NA", None, 2007), ("malformed", *[None] * 3), ("bad_value", "B", "C", None)]
+    assert [row[2:6] for row in loaded] == [
+        ("ok", "NA", None, 2007),
+        ("malformed", *[None] * 3),
+        ("bad_value", "B", "C", None),
+    ]
     assert written("quarantine", "line") == [("B,C,x,1,2,3",), ("short\r",)]
 
 
@@ -99,7 +114,9 @@ def test_running_twice_equals_running_once(awkward_dir, run, name):
 def test_copy_without_a_filter_completes_an_earlier_partial_one(awkward_dir, run):
     run("log_copy_window", awkward_dir)
     copied = run("log_copy_window", awkward_dir, start=None, end=None, severities=())
-    assert sorted(row[0] for row in copied) == sorted({row["entry_id"] for row in table_rows(awkward_dir, "log_entries")})
+    assert sorted(row[0] for row in copied) == sorted(
+        {row["entry_id"] for row in table_rows(awkward_dir, "log_entries")}
+    )
 
 
 def test_dispositions_of_a_result_table(awkward_dir, run):
@@ -123,7 +140,11 @@ def test_failed_mutations_are_listed_with_their_reason(spark, tmp_path, run, wri
     write_table(tmp_path, "row_changes", [])
     requests(tmp_path, *[row | {"verb": verb, "row_data": data} for verb, data in steps])
     assert run("rows_apply_mutations", tmp_path) == [("d", "k", None, "A", None, None)]
-    assert written("failed_requests", "request_id", "reason") == [(0, "not_found"), (1, "unfit_value"), (3, "already_exists")]
+    assert written("failed_requests", "request_id", "reason") == [
+        (0, "not_found"),
+        (1, "unfit_value"),
+        (3, "already_exists"),
+    ]
 
 
 def test_sync_lists_what_it_removed_or_avoided(spark, tmp_path, run, written):
@@ -144,7 +165,10 @@ def test_syncing_again_changes_nothing(awkward_dir, tmp_path, run):
 def test_manifest_job_deletes_and_quarantines(spark, tmp_path, run, written):
     manifest = {"object_path": "manifests/1", "content": "bucket,name\nb,a\nb,*\nb\n"}
     objects(tmp_path, {"object_path": "a"}, {"object_path": "c"}, manifest)
-    assert sorted(run("object_delete_by_manifest", tmp_path)) == [("b", "*", 1, "not_found", None), ("b", "a", 1, "deleted", 1)]
+    assert sorted(run("object_delete_by_manifest", tmp_path)) == [
+        ("b", "*", 1, "not_found", None),
+        ("b", "a", 1, "deleted", 1),
+    ]
     assert written("listing", "object_path") == [("c",), ("manifests/1",)]
     assert written("quarantine", "line_no", "line") == [(4, "b")]
 
@@ -168,8 +192,12 @@ def test_configs_are_json_lines_per_type_and_export_to_themselves(awkward_dir, t
 
 
 def test_sql_takes_parameters(spark, sample_dir):
-    statement = "SELECT DISTINCT resource:kind::string FROM current_assets WHERE asset_type = :wanted AND tier IS NOT NULL"
-    found = JOBS["asset_sql_query"](spark, sample_dir, statement=statement, parameters={"wanted": "apps.cloud.example/Job"})
+    statement = """
+        SELECT DISTINCT resource:kind::string FROM current_assets WHERE asset_type = :wanted AND tier IS NOT NULL
+    """
+    found = JOBS["asset_sql_query"](
+        spark, sample_dir, statement=statement, parameters={"wanted": "apps.cloud.example/Job"}
+    )
     assert tuples(found) == [("Job",)]
 
 
@@ -194,7 +222,9 @@ def test_list_options(spark, tmp_path):
 
 
 def test_fan_out_of_one_region(spark, tmp_path):
-    resources(tmp_path, *[{"kind": "locations", "name": f"l/{r}", "zones": [{"zone_id": f"{r}-a"}]} for r in ("x-1", "x-10")])
+    resources(
+        tmp_path, *[{"kind": "locations", "name": f"l/{r}", "zones": [{"zone_id": f"{r}-a"}]} for r in ("x-1", "x-10")]
+    )
     assert tuples(JOBS["region_zone_fan_out"](spark, str(tmp_path), region="x-1").select("zone_id")) == [("x-1-a",)]
 
 
@@ -225,7 +255,9 @@ def test_silent_sources_warn_without_failing(spark, tmp_path, caplog):
 
 def test_requests_that_cannot_apply_are_listed(spark, tmp_path, run, written):
     known, unknown = {"network": "n", "cidr": "c"}, {"network": "n", "cidr": None}
-    resources(tmp_path, {"kind": "clusters", "name": "c"}, {"kind": "nfsShares", "name": "s", "allowed_clients": [known]})
+    resources(
+        tmp_path, {"kind": "clusters", "name": "c"}, {"kind": "nfsShares", "name": "s", "allowed_clients": [known]}
+    )
     requests(
         tmp_path,
         {"verb": "update", "target": "gone"},

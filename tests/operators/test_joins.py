@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, final_plan, tuples
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_side(spark, many_partitions):
-    many = spark.range(30_000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    many = spark.range(30_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("k"), "id"
+    )
     one = many.groupBy("k").count()
     tiny = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -44,7 +46,9 @@ def test_fragment_searches_equal_trying_every_pair(spark, search, test):
 
 def test_chains_have_no_depth_limit_and_end_at_cycles(spark):
     parents = {n: n + 1 for n in range(150)} | {150: 140, 200: 200, 300: 999, 400: None}
-    nodes = spark.createDataFrame([(name, "folders", up) for name, up in parents.items()], "name int, kind string, parent int")
+    nodes = spark.createDataFrame(
+        [(name, "folders", up) for name, up in parents.items()], "name int, kind string, parent int"
+    )
     chains = dict(tuples(ancestor_chains(nodes).select("name", F.col("chain.name").alias("chain"))))
     assert chains[0] == list(range(151))
     assert chains[145] == [*range(145, 151), *range(140, 145)]
@@ -53,7 +57,9 @@ def test_chains_have_no_depth_limit_and_end_at_cycles(spark):
 
 @pytest.mark.parametrize("wave_size", [2, 1000])
 def test_removals_do_not_depend_on_the_size_of_waves(spark, wave_size):
-    owners = spark.createDataFrame([("s", ["a1", "b1", "a2", None, "c1", "d1"]), ("t", None)], "name string, items array<string>")
+    owners = spark.createDataFrame(
+        [("s", ["a1", "b1", "a2", None, "c1", "d1"]), ("t", None)], "name string, items array<string>"
+    )
     keys = [["a", "x"], ["a", "a"], ["b"], ["a", "b"], None, ["b"], ["x"], ["c", "a"], ["a"], ["c", "d"]]
     sent = [("s", number, wanted) for number, wanted in enumerate(keys)] + [("t", 20, ["a"]), ("unknown", 21, ["a"])]
     requests = spark.createDataFrame(sent, "name string, request_id long, keys array<string>")

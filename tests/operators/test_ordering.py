@@ -95,7 +95,9 @@ def test_statistics_equal_numpys(rows):
     for key, size, values in rows.groupBy("key").agg(F.count("*"), F.collect_list("value")).collect():
         spread = float(np.std(values, ddof=1)) if len(values) > 1 else None
         marks = np.percentile(values, [0, 0, 25, 99, 100, 100]).tolist() if values else [None] * 6
-        expected.append((key, len(values), size - len(values), float(np.mean(values)) if values else None, spread, *marks))
+        expected.append(
+            (key, len(values), size - len(values), float(np.mean(values)) if values else None, spread, *marks)
+        )
     assert_same_rows(describe_numbers(rows, ["key"], F.col("value"), (0, 25, 99, 100)), expected)
 
 

@@ -58,7 +58,9 @@ def test_only_new_ids_are_appended(spark, table):
 
 def test_any_value_can_name_a_folder_and_only_chosen_folders_are_read(spark, tmp_path):
     values = ["007", "", None, "a/b=%", "🙂" * 200, "🙂" * 201, "other"]
-    table = publish(spark.createDataFrame([(value,) for value in values], "k string"), str(tmp_path), partition_by=["k"])
+    table = publish(
+        spark.createDataFrame([(value,) for value in values], "k string"), str(tmp_path), partition_by=["k"]
+    )
     assert {row.k for row in table.read().collect()} == set(values)
     # The damage is made up for the test: reading this folder would fail.
     next(tmp_path.glob("*/by_k=other/*.parquet")).write_bytes(b"damaged")

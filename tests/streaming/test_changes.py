@@ -47,7 +47,9 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, inbox, target):
 
 def test_a_redelivery_is_never_appended_and_old_files_stay(spark, inbox, target):
     history, files = Table(spark, target, inbox.stream.schema, partition_by=["row_key"]), []
-    for batch in ([change(1, "a", 1), change(1, "a", 1, arrived=2)], [change(1, "a", 1, arrived=30), change(2, "a", 1)]):
+    for batch in (
+        [change(1, "a", 1), change(1, "a", 1, arrived=2)], [change(1, "a", 1, arrived=30), change(2, "a", 1)]
+    ):
         inbox.send(*batch)
         start_appending(inbox.stream, history, "change_seq", CATCH_UP).awaitTermination()
         files.append(set(history.read().inputFiles()))
@@ -62,7 +64,8 @@ def test_a_backfill_is_done_once_and_stores_nothing_excluded(spark, sample_dir,
     first, files = tuples(cdc_backfill_then_stream(spark, sample_dir, batches=1, output=target)), stored_files()
     assert_same_rows(cdc_backfill_then_stream(spark, sample_dir, batches=1, output=target), first)
     assert stored_files() == files
-    excluded = "table_name = 'scratch' OR db_name = 'sandbox' OR table_name = 'accounts' AND payload RLIKE 'tel_(home|work)'"
+    has_private_column = "table_name = 'accounts' AND payload RLIKE 'tel_(home|work)'"
+    excluded = f"table_name = 'scratch' OR db_name = 'sandbox' OR {has_private_column}"
     assert spark.read.parquet(*files).where(excluded).isEmpty()
     states = Replica(spark, f"{target}/replica").backfill_states.read()
     assert set(tuples(states.select(F.col("table_name") == "sessions", "state", F.col("backfilled_rows") > 0))) == {
@@ -76,7 +79,9 @@ def test_files_rotate_by_size_and_a_restart_adds_no_copy(spark, inbox, target):
     inbox.send(*[change(1, "a", 1)] * 5)
     for _ in range(2):
         files.start(inbox.stream, catch_up=True).awaitTermination()
-    landed = [gzip.decompress(path.read_bytes()).splitlines() for path in Path(target).glob("files/*/day=2024-03-01/*.gz")]
+    landed = [
+        gzip.decompress(path.read_bytes()).splitlines() for path in Path(target).glob("files/*/day=2024-03-01/*.gz")
+    ]
     assert sorted(map(len, landed)) == [1, 2, 2] and json.loads(landed[0][0])["row_key"] == "a"
     assert tuples(files.read(spark, inbox.stream.schema).select("folder")) == [("t/2024-03-01",)] * 5
 
@@ -132,7 +137,11 @@ def test_a_stream_goes_through_its_states(spark, inbox, target, fail_once):
 def test_the_report_shows_how_far_each_stream_got(spark, awkward_dir):
     report = {row.stream: row for row in stream_state_report(spark, awkward_dir).collect()}
     changes = {row["change_seq"]: row for row in table_rows(awkward_dir, "row_changes")}.values()
-    reached = {"shop_eu": ("RUNNING", "2025-01-01"), "shop_us": ("PAUSED", "2024-03-20"), "sandbox": ("NOT_STARTED", "2000-01-01")}
+    reached = {
+        "shop_eu": ("RUNNING", "2025-01-01"),
+        "shop_us": ("PAUSED", "2024-03-20"),
+        "sandbox": ("NOT_STARTED", "2000-01-01"),
+    }
     for database, (state, stopped) in reached.items():
         arrivals = [row["received_at"] for row in changes if row["db_name"] == database]
         applied = [time for time in arrivals if time < at(stopped)]

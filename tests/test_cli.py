@@ -20,7 +20,10 @@ def test_every_job_is_offered_with_its_purpose(parser):
         ("asset_snapshot_as_of d --snapshot-time 1710460800000", {"snapshot_time": 1710460800000}),
         ("asset_snapshot_as_of d --snapshot-time 2024-03-15", {"snapshot_time": "2024-03-15"}),
         ("store_export_snapshot d --databases --tables a b", {"databases": [], "tables": ["a", "b"]}),
-        ("resource_list_report d --limit 5 --show-deleted --where x=1", {"limit": 5, "show_deleted": True, "where": "x=1"}),
+        (
+            "resource_list_report d --limit 5 --show-deleted --where x=1",
+            {"limit": 5, "show_deleted": True, "where": "x=1"},
+        ),
         ("sensitive_text_scan d --no-include-quote", {"include_quote": False, "min_likelihood": "POSSIBLE"}),
         ('asset_sql_query d --parameters {"n":1}', {"parameters": {"n": 1}}),
         ("metric_threshold_incidents d --threshold 0.5", {"threshold": 0.5}),
