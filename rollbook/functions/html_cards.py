@@ -43,28 +43,22 @@ Selector = tuple[str, frozenset[str]]
 
 
 def page_cards(html: ColumnOrName, card: str, fields: Mapping[str, str]) -> Column:
-    """A page's ``cards`` in the order of their opening tags, and the ``error`` that ended parsing, if any.
+    """A page's cards, nested ones included, in the order of their opening tags. No markup makes it fail.
 
     Selectors read ``tag``, ``.class`` or ``tag.class``. Each field is the stripped text of the card's
-    first matching descendant, null if there is none. Cards found before an error are kept.
+    first matching descendant, null if there is none.
     """
     card_selector = _selector(card)
     field_selectors = [_selector(text) for text in fields.values()]
-    card_type = pa.struct([(name, pa.string()) for name in fields])
-    page_type = pa.struct([("cards", pa.list_(card_type)), ("error", pa.string())])
-
-    def parse(page: str) -> tuple[list[tuple], str | None]:
-        cards = []
-        try:
-            for spans in _card_spans(page, card_selector, field_selectors):
-                cards.append(tuple(span and "".join(_texts(page, *span)).strip() for span in spans))
-        except ValueError as failure:
-            return cards, str(failure)
-        return cards, None
-
-    @F.arrow_udf(from_arrow_type(page_type))
+    cards_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+
+    def parse(page: str) -> list[tuple]:
+        cards = _card_spans(page, card_selector, field_selectors)
+        return [tuple(span and "".join(_texts(page, *span)).strip() for span in spans) for spans in cards]
+
+    @F.arrow_udf(from_arrow_type(cards_type))
     def html_cards(pages: pa.Array) -> pa.Array:
-        return pa.array([parse(page or "") for page in pages.to_pylist()], page_type)
+        return pa.array([parse(page or "") for page in pages.to_pylist()], cards_type)
 
     return html_cards(html)
 
@@ -119,6 +113,11 @@ def _card_spans(page: str, card: Selector, fields: Sequence[Selector]) -> list[l
 
 def _texts(page: str, start: int, end: int) -> Iterator[str]:
     for markup in _MARKUP.finditer(page, start, end):
-        yield unescape(page[start : markup.start()]) + (markup["raw"] or "")
+        yield _decoded(page[start : markup.start()]) + (markup["raw"] or "")
         start = markup.end()
-    yield unescape(page[start:end])
+    yield _decoded(page[start:end])
+
+
+def _decoded(text: str) -> str:
+    # Python refuses to read thousands of digits, and eight are beyond Unicode already.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text

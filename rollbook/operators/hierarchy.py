@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
 from rollbook.operators.joins import lookup
-from rollbook.workspace import checkpointed
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 # Joins between two checkpoints. With three, chains grow fourfold in each pass.
 _JOINS_PER_PASS = 3
@@ -19,22 +19,27 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     onto chains, so the number of passes grows with the logarithm of the depth. Only nodes that are
     someone's parent take part; the leaves, by far the most, are attached in one last join.
     """
-    own_link = F.array(F.struct("name", "kind"))
-    chains = checkpointed(nodes.select("name", "kind", own_link.alias("chain"), F.col("parent").alias("next")))
+    first_links = {"names": F.array("name"), "kinds": F.array("kind"), "next": F.col("parent")}
+    chains = checkpointed(nodes.withColumns(first_links).select("name", *first_links))
     inner = chains.join(chains.select(F.col("next").alias("name")).distinct(), "name", "left_semi")
-    while True:
-        known = inner
-        for _ in range(_JOINS_PER_PASS):
-            inner = _extended(inner, known)
-        inner = checkpointed(inner)
-        if inner.where(F.col("next").isNotNull()).isEmpty():
-            return _extended(chains, inner).drop("next")
-
-
-def _extended(chains: DataFrame, known: DataFrame) -> DataFrame:
-    """Append to each chain the known chain of its ``next`` node. A repeated link means a cycle has closed."""
-    above = known.select(F.col("name").alias("next"), F.col("chain").alias("above"), F.col("next").alias("beyond"))
-    walk = F.concat("chain", or_empty("above"))
-    chain = F.array_distinct(walk)
-    still_open = F.when(F.size(chain) == F.size(walk), F.col("beyond"))
-    return lookup(chains, above, ["next"]).select("name", "kind", chain.alias("chain"), still_open.alias("next"))
+    unfinished = True
+    while unfinished:
+        inner, totals = checkpointed_with_totals(_extended(inner, inner, _JOINS_PER_PASS), open=F.count("next"))
+        unfinished = totals["open"] > 0
+    chain = F.arrays_zip(F.col("names").alias("name"), F.col("kinds").alias("kind"))
+    return _extended(chains, inner, 1).select("name", F.col("kinds")[0].alias("kind"), chain.alias("chain"))
+
+
+def _extended(chains: DataFrame, known: DataFrame, times: int) -> DataFrame:
+    """Append to each chain the known chain of its ``next`` node. A repeated name means a cycle has closed."""
+    above = known.select(F.col("name").alias("next"), F.struct("names", "kinds", "next").alias("above"))
+    walked = F.concat("names", or_empty("above.names"))
+    names = F.array_distinct(walked)
+    longer = [
+        names.alias("names"),
+        F.slice(F.concat("kinds", or_empty("above.kinds")), 1, F.size(names)).alias("kinds"),
+        F.when(F.size(names) == F.size(walked), F.col("above.next")).alias("next"),
+    ]
+    for _ in range(times):
+        chains = lookup(chains, above, ["next"]).select("name", *longer)
+    return chains

@@ -53,12 +53,12 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures:
     slices, totals = checkpointed_with_totals(ranged, last_slice=F.max(_SLICE))
     within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     own = {name: measure.within_slice(within) for name, measure in measures.items()}
-    if not totals["last_slice"]:
-        return slices.select(*rows.columns, *aliased(own))
-
-    # Each slice keeps a task to itself; hashing would let several of a hot group's slices collide.
-    placed = slices.repartitionById(totals["last_slice"] + 1, _SLICE).withColumns(own)
-    corrected = lookup(placed, F.broadcast(_corrections(slices, keys, order, measures)), [*keys, _SLICE])
+    if totals["last_slice"]:
+        # Each slice keeps a task to itself; hashing would let several of a hot group's slices collide.
+        placed = slices.repartitionById(totals["last_slice"] + 1, _SLICE).withColumns(own)
+        corrected = lookup(placed, F.broadcast(_corrections(slices, keys, order, measures)), [*keys, _SLICE])
+    else:
+        corrected = slices.withColumns(own | {f"_{name}": F.lit(None) for name in measures})
     results = {name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()}
     return corrected.select(*rows.columns, *aliased(results))
 

@@ -15,7 +15,7 @@ from rollbook.operators.reshape import computed_once, stacked
 from rollbook.plans.assets.history import assets_as_of
 from rollbook.plans.catalog import job
 from rollbook.sources.formats import TEXT
-from rollbook.sources.inputs import load, load_spread
+from rollbook.sources.inputs import load, spread
 from rollbook.sources.tables import Table, publish
 from rollbook.streaming.asset_feed import VERSION_ORDER
 from rollbook.workspace import checkpointed, concurrently, output_folder
@@ -121,7 +121,7 @@ def asset_unknown_fields(spark: SparkSession, data_dir: str, *, output: str | No
 
     Writes each version's verdict, in one folder each for accepted, rejected and unreadable ones.
     """
-    versions = load_spread(spark, data_dir, "asset_versions").where(F.col("body").isNotNull() | ~F.col("deleted"))
+    versions = spread(load(spark, data_dir, "asset_versions")).where(F.col("body").isNotNull() | ~F.col("deleted"))
     tree = F.col("tree")
     verdict = first_label({"unreadable": tree.isNull(), "rejected": F.size("unknown") > 0}, "accepted")
     verdicts = (

@@ -33,7 +33,7 @@ def continent_averages(
     spark: SparkSession, data_dir: str, *, measures: Sequence[str] = tuple(MEASURES), year: int = LATEST_YEAR
 ) -> DataFrame:
     """Average the selectable measures per continent, all in one pass."""
-    return averages_by_continent(load_records(spark, data_dir), measures, year)
+    return averages_by_continent(load_records(spark, data_dir, holding=str(year)), measures, year)
 
 
 @job
@@ -41,13 +41,14 @@ def continent_chart(
     spark: SparkSession, data_dir: str, *, measure: str = "lifeExp", year: int = LATEST_YEAR
 ) -> DataFrame:
     """Average one chosen measure per continent: pop, lifeExp or gdpPercap."""
-    return averages_by_continent(load_records(spark, data_dir), [measure], year)
+    return continent_averages(spark, data_dir, measures=[measure], year=year)
 
 
 @job
 def country_population_series(spark: SparkSession, data_dir: str, *, country: str = "Ostrevia") -> DataFrame:
     """Give one country's population by year, numbered in the order in which a line chart joins the points."""
-    points = load_records(spark, data_dir).where(F.col("country") == country).select("line_id", "year", "pop")
+    records = load_records(spark, data_dir, holding=country)
+    points = records.where(F.col("country") == country).select("line_id", "year", "pop")
     return numbered(points, ["line_id"], "point_no").select("line_id", "point_no", "year", "pop")
 
 

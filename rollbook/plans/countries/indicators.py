@@ -43,9 +43,14 @@ def parse_lines(lines: DataFrame, null_marker: str = NULL_MARKER) -> DataFrame:
     return split.select("line_id", "file_name", "line", "fields", status.alias("status"), *aliased(values))
 
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that hold a record, with their ``line_id``."""
-    return parse_lines(load(spark, data_dir, "country_lines")).dropna(subset="fields").select("line_id", *SCHEMA)
+def load_records(spark: SparkSession, data_dir: str, holding: str = "") -> DataFrame:
+    """The lines that hold a record, with their ``line_id``.
+
+    A caller that will filter on a value names it as ``holding``, so that lines without it aren't parsed.
+    """
+    # A quote in a value may be doubled in the line, so only the text before it is looked for.
+    lines = load(spark, data_dir, "country_lines").where(F.col("line").contains(holding.partition('"')[0]))
+    return parse_lines(lines).dropna(subset="fields").select("line_id", *SCHEMA)
 
 
 @job

@@ -11,7 +11,7 @@ from rollbook.functions.html_cards import page_cards
 from rollbook.functions.predicates import equals, exists
 from rollbook.plans.catalog import job
 from rollbook.sources.formats import Csv
-from rollbook.sources.inputs import load, load_spread
+from rollbook.sources.inputs import load, spread
 from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed_with_totals, concurrently, output_folder
 
@@ -47,12 +47,11 @@ def listing_cards_extract(
     output = output_folder(spark, output)
     place = ["location_slug", "page_no"]
     good_html = F.when(fetch_failure().isNull(), F.col("html"))
-    parsed = load_spread(spark, data_dir, "listing_pages").withColumn(
-        "page", page_cards(good_html, card_selector, {"name": name_selector})
+    parsed = spread(load(spark, data_dir, "listing_pages")).withColumns(
+        {"cards": page_cards(good_html, card_selector, {"name": name_selector}), "error": fetch_failure()}
     )
-    error = F.coalesce(fetch_failure(), "page.error").alias("error")
     pages, totals = checkpointed_with_totals(
-        parsed.select("fetch_id", *place, "status_code", "page.cards", error),
+        parsed.select("fetch_id", *place, "status_code", "cards", "error"),
         cards=sum_or_zero(count_of("cards")),
         skipped=F.count("error"),
     )

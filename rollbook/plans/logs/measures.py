@@ -10,7 +10,7 @@ from rollbook.functions.times import HOUR, period_start, utc_date
 from rollbook.operators.reshape import routed
 from rollbook.operators.statistics import describe_numbers, sketch_texts
 from rollbook.plans.catalog import job
-from rollbook.sources.inputs import load, load_spread
+from rollbook.sources.inputs import load, spread
 from rollbook.sources.tables import write_result
 from rollbook.workspace import output_folder
 
@@ -107,4 +107,4 @@ def log_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Redelivered entries count each time.
     """
     columns = {path.rpartition(".")[2]: F.col(path) for path in PROFILED_COLUMNS}
-    return sketch_texts(load_spread(spark, data_dir, "log_entries"), columns)
+    return sketch_texts(spread(load(spark, data_dir, "log_entries")), columns)

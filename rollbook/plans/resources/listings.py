@@ -30,7 +30,7 @@ from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources, listed_resources
 from rollbook.sources.formats import TEXT, Csv, as_field_list, json_lines
-from rollbook.sources.inputs import load_spread
+from rollbook.sources.inputs import spread
 from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed_with_totals, concurrently, output_folder
 
@@ -131,7 +131,7 @@ def resource_optional_columns(spark: SparkSession, data_dir: str, *, output: str
     usage, totals = checkpointed_with_totals(columns_in_use(resources, ["kind"], optional), kinds=F.count("*"))
     is_shown = record(**{name: F.array_contains("shown_columns", name) for name in optional})
     flags = broadcast_if_few(usage.select("kind", is_shown.alias("is_shown")), totals["kinds"])
-    listings = lookup(load_spread(spark, data_dir, "cloud_resources", "kind"), flags, ["kind"])
+    listings = lookup(spread(resources, "kind"), flags, ["kind"])
     shown = [F.when(F.col(f"is_shown.{name}"), F.col(name)).alias(name) for name in optional]
     publish(listings.select(*REQUIRED_COLUMNS, *shown), output_folder(spark, output), json_lines(), ["kind"])
     return usage

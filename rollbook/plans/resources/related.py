@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import first_label, is_finite
+from rollbook.functions.expressions import first_label, floor_div, is_finite
 from rollbook.functions.paths import basename, segments
 from rollbook.functions.sizes import usage_text
 from rollbook.functions.text import non_empty
-from rollbook.operators.joins import attach_children
+from rollbook.operators.joins import attach_children, lookup
 from rollbook.operators.ordering import numbered, row_number, scan
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources, listed_resources
@@ -40,16 +40,41 @@ def instance_node_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("zone_path", "group_id", "status", F.col("sort_no").cast("int"))
 
 
-@job
-def service_versions_attach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every service with the number and the ids of its versions."""
+def services_and_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listed services, and each version's ``version_id``, both with the ``service_name``."""
     listed = current_resources(spark, data_dir, ["services", "versions"], "kind", "parent")
     services = listed.where(F.col("kind") == "services").select(F.col("name").alias("service_name"))
-    versions = listed.where(F.col("kind") == "versions").select(F.col("parent").alias("service_name"), "name")
-    attached = attach_children(services, versions, "service_name", basename("name"), "version_ids")
+    versions = listed.where(F.col("kind") == "versions").select(
+        F.col("parent").alias("service_name"), basename("name").alias("version_id")
+    )
+    return services, versions
+
+
+@job
+def service_versions_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every service with the number and the ids of its versions.
+
+    A service's ids form one row. Where that is too many, use ``service_version_pages``.
+    """
+    services, versions = services_and_versions(spark, data_dir)
+    attached = attach_children(services, versions, "service_name", F.col("version_id"), "version_ids")
     return attached.select("service_name", F.size("version_ids").cast("long").alias("num_versions"), "version_ids")
 
 
+@job
+def service_version_pages(spark: SparkSession, data_dir: str, *, page_size: int = 50) -> DataFrame:
+    """List every service's sorted version ids in pages, so that no row grows with the service."""
+    if page_size < 1:
+        raise ValueError("a page holds at least one id")
+    services, versions = services_and_versions(spark, data_dir)
+    adopted = lookup(versions, services, ["service_name"], "left_semi")
+    return (
+        scan(adopted, ["service_name"], ["version_id"], position=row_number())
+        .groupBy("service_name", (floor_div(F.col("position") - 1, page_size) + 1).alias("page_no"))
+        .agg(F.sort_array(F.collect_list("version_id")).alias("version_ids"))
+    )
+
+
 @job
 def function_feeds_decorate(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the two feeds of functions, adding the second row's environment and upgrade state to the first.

@@ -11,7 +11,7 @@ from rollbook.functions.times import Instant
 from rollbook.operators.classify import precision_recall
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
-from rollbook.sources.inputs import load, load_spread
+from rollbook.sources.inputs import load, spread
 from rollbook.sources.tables import publish, write_result
 from rollbook.workspace import output_folder
 
@@ -32,7 +32,7 @@ def sensitive_text_scan(
     """
     found = findings("text", info_types, min_likelihood, excluded_types)
     quote = F.when(F.lit(include_quote), F.col("quote")).alias("quote")
-    scanned = load_spread(spark, data_dir, "documents").select("doc_id", F.inline(found))
+    scanned = spread(load(spark, data_dir, "documents")).select("doc_id", F.inline(found))
     return scanned.select("doc_id", "info_type", "start_pos", "likelihood", quote)
 
 

@@ -1,6 +1,7 @@
-"""Streaming jobs, fed by replaying stored history in the order it arrived.
+"""Streaming jobs on changes, log entries, metric points and asset versions.
 
-Each job runs its stream to the end of the history and returns what the stream built. Given the
-same ``output`` again, it resumes from its checkpoint. To follow a live source instead, hand any
-streaming DataFrame to the same classes in ``rollbook.streaming``.
+A job runs its stream until it has caught up with its source and returns what the stream has built.
+Given the same ``output`` again, it resumes from its checkpoint. The source is a ``landing`` folder
+to which Parquet files keep being added or, without one, the stored table, replayed in the order it
+arrived in a number of ``batches``.
 """

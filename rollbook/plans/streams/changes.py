@@ -11,7 +11,8 @@ from rollbook.functions.times import Instant
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import expiry_of
-from rollbook.sources.inputs import load, load_spread
+from rollbook.plans.streams.intake import open_source
+from rollbook.sources.inputs import load, spread
 from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import every, play
@@ -30,28 +31,35 @@ def cdc_merge_replica(
     data_dir: str,
     *,
     freshness_seconds: int = 0,
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Keep a replica equal to its source by merging the change stream into it at least this often."""
+    """Keep a replica equal to its source by merging the change stream into it, within a freshness bound."""
     output = output_folder(spark, output)
-    replay = Replay(load(spark, data_dir, "row_changes"), f"{output}/source", batches)
+    trigger = every(freshness_seconds)
+    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
     replica = Replica(spark, f"{output}/replica")
-    play(replay, replica.start(replay.stream(), every(freshness_seconds)))
+    play(source, replica.start(source.stream(), trigger))
     return replica.read().drop("origin")
 
 
 @job
 def cdc_append_history(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_DELIVERIES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    batches: int = DEFAULT_DELIVERIES,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep every change once, deletes included, in an append-only folder per source table."""
     output = output_folder(spark, output)
-    replay = Replay(load(spark, data_dir, "row_changes"), f"{output}/source", batches)
+    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
     target_table = F.concat_ws("_", "db_name", "table_name").alias("target_table")
-    changes = replay.stream().select("change_seq", target_table, "row_key", "change_type", "source_ts", "payload")
+    changes = source.stream().select("change_seq", target_table, "row_key", "change_type", "source_ts", "payload")
     history = Table(spark, f"{output}/history", changes.schema, partition_by=["target_table"])
-    play(replay, start_appending(changes, history, "change_seq"))
+    play(source, start_appending(changes, history, "change_seq"))
     return history.read()
 
 
@@ -65,6 +73,7 @@ def cdc_backfill_then_stream(
     excluded_tables: Sequence[str] = ("scratch",),
     excluded_columns: Mapping[str, Sequence[str]] = PRIVATE_COLUMNS,
     not_backfilled: Sequence[str] = ("sessions",),
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
@@ -73,15 +82,20 @@ def cdc_backfill_then_stream(
     Returns each row's origin and the columns that are stored for it.
     """
     output = output_folder(spark, output)
-    changes = SourceObjects(databases, excluded_tables, excluded_columns).restrict(load(spark, data_dir, "row_changes"))
+    objects = SourceObjects(databases, excluded_tables, excluded_columns)
     is_later = compares_time("source_ts", ">", backfill_time)
+
+    def later_changes(changes: DataFrame) -> DataFrame:
+        return objects.restrict(changes.where(is_later))
+
+    earlier_changes = objects.restrict(load(spark, data_dir, "row_changes").where(~is_later))
     replica = Replica(spark, f"{output}/replica")
-    replay, _ = concurrently(
+    source, _ = concurrently(
         spark,
-        lambda: Replay(changes.where(is_later), f"{output}/source", batches),
-        lambda: replica.backfill(changes.where(~is_later), not_backfilled),
+        lambda: open_source(spark, data_dir, "row_changes", landing, batches, output, later_changes),
+        lambda: replica.backfill(earlier_changes, not_backfilled),
     )
-    play(replay, replica.start(replay.stream()))
+    play(source, replica.start(source.stream()))
     column_names = F.sort_array(F.map_keys(object_fields("payload"))).alias("column_names")
     return replica.read().select(*ROW_KEY, "change_seq", "origin", column_names)
 
@@ -93,22 +107,23 @@ def cdc_file_sink_rotation(
     *,
     rotation_seconds: int = MAX_ROTATION_SECONDS,
     rotation_mb: float = 50,
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Land every delivered change in gzip JSON files per database, table and day, and read them back.
 
-    A replay doesn't wait out the rotation interval: each delivery closes its files at once.
+    Catching up doesn't wait out the rotation interval: each batch closes its files at once.
     """
     output = output_folder(spark, output)
     table = ["db_name", "table_name"]
     files = RotatingFiles(f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
-    changes = load_spread(spark, data_dir, "row_changes", *table)
-    replay = Replay(changes, f"{output}/source", batches)
-    replay.deliver()
+    source = open_source(spark, data_dir, "row_changes", landing, batches, output, lambda rows: spread(rows, *table))
+    changes = source.stream()
+    source.deliver()
     while True:
-        files.start(replay.stream(), catch_up=True).awaitTermination()
-        if not replay.deliver():
+        files.start(changes, catch_up=True).awaitTermination()
+        if not source.deliver():
             break
     return files.read(spark, changes.schema).select(
         "change_seq", "folder", "row_key", "change_type", "source_ts", "received_at", "payload"
@@ -123,6 +138,7 @@ def stream_row_ttl(
     table: str = "sessions",
     expiry_field: str = "expires_at",
     end: Instant = NOW,
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
@@ -130,17 +146,19 @@ def stream_row_ttl(
 
     A row written with an expiry in the past expires at the moment it is written.
     """
+
+    def with_expiry(changes: DataFrame) -> DataFrame:
+        return (
+            changes.where(F.col("table_name") == table)
+            .withColumn("expiry", F.when(F.col("change_type") != "DELETE", expiry_of("payload", expiry_field)))
+            .withColumn("expired_at", F.when(F.col("expiry").isNotNull(), F.greatest("expiry", "source_ts")))
+            .drop("expiry")
+        )
+
     output = output_folder(spark, output)
-    history = load(spark, data_dir, "row_changes").where(F.col("table_name") == table)
-    replay = Replay(history, f"{output}/source", batches)
-    expiry = F.col("expiry")
-    changes = (
-        replay.stream()
-        .withColumn("expiry", F.when(F.col("change_type") != "DELETE", expiry_of("payload", expiry_field)))
-        .withColumn("expired_at", F.when(expiry.isNotNull(), F.greatest(expiry, "source_ts")))
-    )
+    source = open_source(spark, data_dir, "row_changes", landing, batches, output, with_expiry)
     state = RowExpiry(spark, f"{output}/state")
-    play(replay, state.start(changes, until=end))
+    play(source, state.start(source.stream(), until=end))
     state.advance(end)
     return state.expiries().select("change_seq", "db_name", "row_key", "expired_at")
 

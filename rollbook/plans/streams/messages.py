@@ -12,6 +12,7 @@ from rollbook.functions.times import HOUR, MINUTE, Instant, shifted
 from rollbook.operators.reshape import chained, routed
 from rollbook.plans.catalog import job
 from rollbook.plans.metrics.monitoring import SERIES
+from rollbook.plans.streams.intake import open_source
 from rollbook.sources.inputs import load
 from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
 from rollbook.sources.tables import Table, publish
@@ -20,7 +21,7 @@ from rollbook.streaming.batches import draining, feed, play
 from rollbook.streaming.sinks import start_appending
 from rollbook.streaming.subscription import Subscription
 from rollbook.streaming.windows import WindowedTotals
-from rollbook.workspace import output_folder
+from rollbook.workspace import concurrently, output_folder
 
 
 def standard_sinks() -> dict[str, Column]:
@@ -39,16 +40,17 @@ def stream_log_route(
     data_dir: str,
     *,
     sinks: Mapping[str, Column | str] | None = None,
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Deliver each whole log entry once to the folder of every sink whose filter it passes."""
     output = output_folder(spark, output)
-    replay = Replay(load(spark, data_dir, "log_entries"), f"{output}/source", batches)
+    source = open_source(spark, data_dir, "log_entries", landing, batches, output)
     filters = {name: as_condition(condition) for name, condition in (sinks or standard_sinks()).items()}
-    entries = routed(replay.stream(), filters, "sink")
+    entries = routed(source.stream(), filters, "sink")
     delivered = Table(spark, f"{output}/sinks", entries.schema, partition_by=["sink"])
-    play(replay, start_appending(entries, delivered, "entry_id"))
+    play(source, start_appending(entries, delivered, "entry_id"))
     return delivered.read().select("sink", "entry_id", "project_id", "logged_at")
 
 
@@ -58,20 +60,24 @@ def stream_drain_log_counts(
     data_dir: str,
     *,
     drain_time: Instant = "2024-03-20T12:30:00Z",
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Count log entries and errors per project and hour on a stream, until it is drained.
 
-    Intake ends with what has arrived by the drain time. Once that is counted, every window is
-    written to ``windows``, those still open included.
+    Intake ends for good with what has arrived by the drain time. Once that is counted, every window
+    is written to ``windows``, those still open included.
     """
+
+    def taken_in(entries: DataFrame) -> DataFrame:
+        before_drain = entries.where(compares_time("received_at", "<=", drain_time))
+        return before_drain.select("entry_id", "project_id", "logged_at", "received_at", "severity")
+
     output = output_folder(spark, output)
-    intake = load(spark, data_dir, "log_entries").where(compares_time("received_at", "<=", drain_time))
-    intake = intake.select("entry_id", "project_id", "logged_at", "received_at", "severity")
-    replay = Replay(intake, f"{output}/source", batches)
+    source = open_source(spark, data_dir, "log_entries", landing, batches, output, taken_in)
     counts = WindowedTotals(
-        replay.stream(),
+        source.stream(),
         f"{output}/counts",
         id_column="entry_id",
         keys=["project_id"],
@@ -79,7 +85,7 @@ def stream_drain_log_counts(
         period_seconds=HOUR,
         totals={"entries": (F.sum, F.lit(1)), "errors": (F.sum, is_error(F.col("severity")).cast("int"))},
     )
-    play(replay, counts.start())
+    play(source, counts.start())
     return publish(counts.read().withColumnRenamed("period_start", "window_start"), f"{output}/windows").read()
 
 
@@ -90,14 +96,18 @@ def stream_metric_align(
     *,
     period_seconds: int = 10 * MINUTE,
     lateness_seconds: int = HOUR,
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Align gauges to periods continuously in ``aligned``, setting points that came late aside in ``late``."""
+
+    def gauges(points: DataFrame) -> DataFrame:
+        return points.where(equals("metric_kind", "GAUGE") & is_finite("reading"))
+
     output = output_folder(spark, output)
-    gauges = load(spark, data_dir, "metric_points").where(equals("metric_kind", "GAUGE") & is_finite("reading"))
-    replay = Replay(gauges, f"{output}/source", batches)
-    points, reading = replay.stream(), F.col("reading")
+    source = open_source(spark, data_dir, "metric_points", landing, batches, output, gauges)
+    points, reading = source.stream(), F.col("reading")
     is_late = F.col("received_at") > shifted("point_time", lateness_seconds)
     periods = WindowedTotals(
         points.where(~is_late),
@@ -109,7 +119,7 @@ def stream_metric_align(
         totals={"points": (F.sum, F.lit(1)), "sum_value": (F.sum, reading), "max_value": (F.max, reading)},
     )
     late = Table(spark, f"{output}/late", points.schema)
-    play(replay, periods.start(), start_appending(points.where(is_late), late, "point_id"))
+    play(source, periods.start(), start_appending(points.where(is_late), late, "point_id"))
     mean_value = (F.col("sum_value") / F.col("points")).alias("mean_value")
     return periods.read().select(*SERIES, "period_start", "points", mean_value, "max_value")
 
@@ -140,10 +150,11 @@ def stream_seek_replay(
         feed(topic, subscriber)
 
     replays = {kind: Table(spark, f"{output}/replays/{kind}", messages.schema) for kind in ("time", "snapshot")}
-    by_time = subscription.seek(replays["time"], time=seek_time)
-    by_snapshot = subscription.seek(replays["snapshot"], snapshot=snapshot_name)
-    by_time.awaitTermination()
-    by_snapshot.awaitTermination()
+    concurrently(
+        spark,
+        lambda: subscription.seek(replays["time"], time=seek_time).awaitTermination(),
+        lambda: subscription.seek(replays["snapshot"], snapshot=snapshot_name).awaitTermination(),
+    )
     return chained(
         table.read().select(F.lit(kind).alias("seek_kind"), "entry_id", "project_id", "received_at")
         for kind, table in replays.items()
@@ -156,13 +167,17 @@ def stream_asset_feed(
     data_dir: str,
     *,
     asset_types: Sequence[str] = ("apps.cloud.example/Service", "apps.cloud.example/Job"),
+    landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
     """Publish a notice for every arriving version of some asset types, each naming the asset's prior state."""
+
+    def followed(versions: DataFrame) -> DataFrame:
+        return versions.where(selected("asset_type", asset_types)).drop("body")
+
     output = output_folder(spark, output)
-    versions = load(spark, data_dir, "asset_versions").where(selected("asset_type", asset_types)).drop("body")
-    replay = Replay(versions, f"{output}/source", batches)
+    source = open_source(spark, data_dir, "asset_versions", landing, batches, output, followed)
     asset_feed = AssetFeed(spark, f"{output}/feed")
-    play(replay, asset_feed.start(replay.stream()))
+    play(source, asset_feed.start(source.stream()))
     return asset_feed.notices.read()

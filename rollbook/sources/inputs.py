@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Each is Parquet at ``<data_dir>/<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import folders
@@ -110,20 +112,18 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. Declaring its schema saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """An input table for work that is costly per row.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Prepare an input table for work that is costly per row.
 
-    A table with too few row groups to occupy every core is dealt out over them, by ``keys`` if any
-    are given. A larger one is read as it lies, without a shuffle.
+    A table too small to fill one row group would be read by a single task, so it is dealt out over
+    the cores, by ``keys`` if any are given. A larger table, or a stream, is left as it lies.
     """
-    rows = load(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = folders.size_in_bytes(spark, _location(data_dir, name)) < cores * ROW_GROUP_BYTES
-    return rows.repartition(cores, *keys) if is_small and len(rows.inputFiles()) < cores else rows
-
-
-def _location(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    if rows.isStreaming or len(files := rows.inputFiles()) >= cores:
+        return rows
+    is_small = sum(folders.size_in_bytes(spark, unquote(uri)) for uri in files) < ROW_GROUP_BYTES
+    return rows.repartition(cores, *keys) if is_small else rows

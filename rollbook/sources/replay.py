@@ -53,6 +53,24 @@ class Replay:
         return True
 
 
+class LiveSource:
+    """A stream that another system feeds, for use wherever a replay could be."""
+
+    def __init__(self, stream: DataFrame):
+        self._stream = stream
+
+    def stream(self) -> DataFrame:
+        """The stream."""
+        return self._stream
+
+    def deliver(self, before: int | None = None) -> bool:
+        """Nothing is held back, so there is never anything to deliver."""
+        return False
+
+
+Source = Replay | LiveSource
+
+
 def _equal_shares(timed: DataFrame, deliveries: int) -> list[int]:
     if deliveries < 1:
         raise ValueError("a replay needs at least one delivery")

@@ -1,7 +1,7 @@
 """Result tables that are safe to write again after a stop.
 
-Spark's overwrite mode deletes first and writes then, and its append mode doubles rows when a job
-is retried. Here every write goes to a new ``commit=...`` folder under the table's path and counts
+Spark's overwrite mode deletes before it writes, and its append mode doubles rows when a job is
+retried. Here every write goes to a new ``commit=...`` folder under the table's path and counts
 only once Spark has marked it with ``_SUCCESS``. The table is its last replacing commit and the
 appends since. Nothing is ever deleted, and a table has one writer at a time.
 """
@@ -22,14 +22,15 @@ from rollbook.sources.formats import PARQUET, FileFormat
 
 DISPOSITIONS = ("WRITE_EMPTY", "WRITE_TRUNCATE", "WRITE_APPEND")
 
-_COMMIT = re.compile(r"(?P<folder>.*/commit=(?P<number>\d+)-(?P<kind>append|replace)-\w{8}-?(?P<tag>.*))/_SUCCESS")
+# For example commit=0000000007-append-3fa85f64-batch-6.100.250, with a tag and a range of ids.
+_COMMIT = re.compile(
+    r"(?P<folder>.*/commit=(?P<number>\d+)-(?P<kind>append|replace)-\w{8}-?(?P<tag>[\w-]*)"
+    r"(?:\.(?P<lowest>-?\d+)\.(?P<highest>-?\d+))?)/_SUCCESS"
+)
 # File systems limit names to 255 bytes. The files hold the whole value, so cutting loses nothing.
 _FOLDER_NAME_LENGTH = 56
 
-
-def folder_name(column: str) -> Column:
-    """The name of the subfolder for a column's value."""
-    return F.substring(column, 1, _FOLDER_NAME_LENGTH)
+IdRange = tuple[int, int]
 
 
 class Commit(NamedTuple):
@@ -38,8 +39,13 @@ class Commit(NamedTuple):
     number: int
     kind: str
     tag: str
+    ids: IdRange | None
     folder: str
 
+    def may_hold(self, lowest: int, highest: int) -> bool:
+        """Whether an id in this range could be among the commit's."""
+        return self.ids is None or (self.ids[0] <= highest and lowest <= self.ids[1])
+
 
 class Table:
     """A folder of commits with one schema, optionally with a subfolder per value of some columns.
@@ -64,11 +70,15 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        found = map(_COMMIT.fullmatch, folders.matching(self.spark, f"{self.path}/commit=*/_SUCCESS"))
-        return [Commit(int(name["number"]), name["kind"], name["tag"], name["folder"]) for name in found if name]
+        commits = []
+        for marker in folders.matching(self.spark, f"{self.path}/commit=*/_SUCCESS"):
+            if name := _COMMIT.fullmatch(marker):
+                ids = (int(name["lowest"]), int(name["highest"])) if name["lowest"] else None
+                commits.append(Commit(int(name["number"]), name["kind"], name["tag"], ids, name["folder"]))
+        return commits
 
     def current_commits(self) -> list[Commit]:
-        """The writes that make up the table now. Other folders under its path may be cleared away."""
+        """The writes that make up the table now. Its other commit folders may be cleared away."""
         commits = self.commits()
         start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
         return commits[start:]
@@ -86,18 +96,17 @@ class Table:
         return self._commit(rows, "append", tag)
 
     def append_new(self, rows: DataFrame, id_column: str, tag: str = "") -> bool:
-        """Add the rows whose id the table doesn't hold yet, each id once per subfolder.
+        """Add the rows whose integer id the table doesn't hold yet, each id once per subfolder.
 
-        Only stored ids within the rows' own range are compared. Where ids grow with time, file
-        statistics skip all but the recent part of the table.
+        A commit's name records its range of ids, and only commits that overlap the rows' own range
+        are read. Where ids grow with time, the work therefore doesn't grow with the table.
         """
+        lowest, highest = rows.agg(F.zeroifnull(F.min(id_column)), F.zeroifnull(F.max(id_column))).first()
         fresh = rows.dropDuplicates([id_column, *self._folder_of])
-        commits = self.current_commits()
-        if commits:
-            lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-            seen = self._stored(commits).select(id_column).where(F.col(id_column).between(lowest, highest))
+        if overlapping := [commit for commit in self.current_commits() if commit.may_hold(lowest, highest)]:
+            seen = self._stored(overlapping).select(id_column).where(F.col(id_column).between(lowest, highest))
             fresh = fresh.join(seen, id_column, "left_anti")
-        return self.append(fresh, tag)
+        return self._commit(fresh, "append", tag, (lowest, highest))
 
     def replace(self, rows: DataFrame, tag: str = "") -> bool:
         """Make the rows the table's whole content. They may be computed from the table itself."""
@@ -107,18 +116,19 @@ class Table:
         """Replace, append, or write only if the table has no rows. An absent table is created."""
         if disposition not in DISPOSITIONS:
             raise ValueError(f"unknown disposition {disposition!r}; choose from {list(DISPOSITIONS)}")
-        if disposition == "WRITE_EMPTY" and not self.read().isEmpty():
+        if disposition == "WRITE_EMPTY" and self.commits() and not self.read().isEmpty():
             return False
         return self.append(rows) if disposition == "WRITE_APPEND" else self.replace(rows)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> bool:
+    def _commit(self, rows: DataFrame, kind: str, tag: str, ids: IdRange | None = None) -> bool:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"a tag holds letters, digits, hyphens and underscores, not {tag!r}")
         commits = self.commits()
         if tag and any(commit.tag == tag for commit in commits):
             return False
         number = commits[-1].number + 1 if commits else 1
-        name = "-".join(filter(None, [f"commit={number:010d}", kind, uuid.uuid4().hex[:8], tag]))
+        name = f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        name += (f"-{tag}" if tag else "") + (f".{ids[0]:d}.{ids[1]:d}" if ids else "")
         subfolders = [folder_name(column).alias(folder) for column, folder in self._folder_of.items()]
         columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
         self.file_format.write(rows.select(*columns, *subfolders), f"{self.path}/{name}", [*self._folder_of.values()])
@@ -141,8 +151,8 @@ class KeyedTable(Table):
     """A table with one row per key: the last by ``order``, and of equal ones the last written.
 
     Rewriting a large table for every small batch would cost far more than the batch. An upsert is
-    therefore stored beside the table and resolved on reading, until the upserts weigh as much as
-    the table; then it is rewritten. Each byte is thus written a few times, whatever the table's size.
+    therefore stored beside the table and resolved on reading. The table is rewritten only once the
+    upserts weigh as much as it does, or are very many.
     """
 
     MAX_PENDING_UPSERTS = 256
@@ -170,6 +180,7 @@ class KeyedTable(Table):
         """Set rows by key. Without an ``order``, the rows must hold each key once."""
         commits = self.current_commits()
         if self._is_due_for_rewrite(commits):
+            # Commit names start with digits, so this one sorts after them all.
             newest = rows.select(*self.schema.names, F.lit("new").alias("commit"))
             return self.replace(self._resolved(self._stored(commits).unionByName(newest)), tag)
         return self.append(latest_by(rows, self.keys, self.order) if self.order else rows, tag)
@@ -184,9 +195,12 @@ class KeyedTable(Table):
         return sum(pending) >= base or len(pending) >= self.MAX_PENDING_UPSERTS
 
 
-def publish(
-    rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
-) -> Table:
+def folder_name(column: str) -> Column:
+    """The name of the subfolder for a column's value."""
+    return F.substring(column, 1, _FOLDER_NAME_LENGTH)
+
+
+def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> Table:
     """Make the rows the content of the table at ``path``."""
     table = Table(rows.sparkSession, path, rows.schema, file_format, partition_by)
     table.replace(rows)
@@ -202,7 +216,10 @@ def write_result(rows: DataFrame, path: str, disposition: str) -> Table:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a Parquet table that a job wrote, with the schema found in its files."""
+    """The stored rows of a Parquet table that a job wrote, with the schema found in its files.
+
+    A :class:`KeyedTable` must be read through its own class, which knows its keys.
+    """
     current = [commit.folder for commit in Table(spark, path, StructType()).current_commits()]
     if not current:
         raise FileNotFoundError(f"no finished write under {path}")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.sources.replay import Replay
+from rollbook.sources.replay import Source
 
 Trigger = Mapping[str, str | bool]
 
@@ -48,19 +48,19 @@ def draining(*queries: StreamingQuery) -> Iterator[None]:
             query.stop()
 
 
-def feed(replay: Replay, *queries: StreamingQuery, before: int | None = None) -> None:
-    """Make a replay's deliveries, each as a batch of its own, and wait until all are processed."""
+def feed(source: Source, *queries: StreamingQuery, before: int | None = None) -> None:
+    """Make a source's deliveries, each as a batch of its own, and wait until all are processed."""
     while True:
         for query in queries:
             query.processAllAvailable()
-        if not replay.deliver(before):
+        if not source.deliver(before):
             return
 
 
-def play(replay: Replay, *queries: StreamingQuery) -> None:
-    """Feed a whole replay to running queries, then drain them."""
+def play(source: Source, *queries: StreamingQuery) -> None:
+    """Feed all that a source has to running queries, then drain them."""
     with draining(*queries):
-        feed(replay, *queries)
+        feed(source, *queries)
 
 
 def _refuse_dropped_rows(query: StreamingQuery) -> None:

@@ -65,14 +65,15 @@ def test_nested_cards_share_a_name_and_open_elements_end_with_the_page(spark):
         '<div class="c"><div class="c"><h4> A<!-- x -->&amp;<b>B</b>&nbsp;</h4><p>1</div><h4>2</h4></div>'
         "<div class=c><h4>cut"
     )
-    (parsed,) = evaluate(spark, page_cards("v", ".c", {"name": "h4", "pitch": "p"}), [page])
-    assert [tuple(card.values()) for card in parsed["cards"]] == [("A&B", "1"), ("A&B", "1"), ("cut", None)]
+    (cards,) = evaluate(spark, page_cards("v", ".c", {"name": "h4", "pitch": "p"}), [page])
+    assert [tuple(card.values()) for card in cards] == [("A&B", "1"), ("A&B", "1"), ("cut", None)]
 
 
-def test_a_page_that_breaks_the_parser_keeps_the_cards_before_the_break(spark):
-    page = "<li><b>x</b></li>&#" + "9" * 5000 + ";<li></li>"
-    (parsed,) = evaluate(spark, page_cards("v", "li", {"name": "b"}), [page])
-    assert parsed["cards"] == [{"name": "x"}] and parsed["error"]
+def test_broken_markup_loses_no_card(spark):
+    overlong = "&#" + "9" * 5000 + ";"
+    page = f"<li><b>x</b></li>{overlong}<![?]><li></li><li><b>{overlong}&#0065;</b></li><li" + " <a" * 50_000
+    (cards,) = evaluate(spark, page_cards("v", "li", {"name": "b"}), [page])
+    assert cards == [{"name": "x"}, {"name": None}, {"name": "\ufffdA"}]
 
 
 def test_bad_options_are_refused(spark):

@@ -45,12 +45,12 @@ def test_fragment_searches_equal_trying_every_pair(spark, search, test):
 
 
 def test_chains_have_no_depth_limit_and_end_at_cycles(spark):
-    parents = {n: n + 1 for n in range(150)} | {150: 140, 200: 200, 300: 999, 400: None}
+    parents = {n: n + 1 for n in range(-1000, 150)} | {150: 140, 200: 200, 300: 999, 400: None}
     nodes = spark.createDataFrame(
         [(name, "folders", up) for name, up in parents.items()], "name int, kind string, parent int"
     )
     chains = dict(tuples(ancestor_chains(nodes).select("name", F.col("chain.name").alias("chain"))))
-    assert chains[0] == list(range(151))
+    assert chains[-1000] == list(range(-1000, 151))
     assert chains[145] == [*range(145, 151), *range(140, 145)]
     assert [chains[name] for name in (200, 300, 400)] == [[200], [300], [400]]
 

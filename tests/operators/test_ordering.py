@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators import ordering
 from rollbook.operators.listing import Pager, list_records, paged, plurality_of
 from rollbook.operators.statistics import describe_numbers
+from rollbook.session import overriding
 from tests.support import assert_same_rows, final_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -22,8 +23,14 @@ def rows(spark):
     return spark.createDataFrame(made, "key string, position int, value int")
 
 
+@pytest.fixture(params=["1", "7"], ids=["one slice", "many slices"])
+def slicing(request, spark, many_partitions):
+    with overriding(spark, {"spark.sql.shuffle.partitions": request.param}):
+        yield
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_equals_window_functions(rows, keys):
+def test_scan_equals_window_functions(rows, keys, slicing):
     amount, window = F.zeroifnull("value"), Window.partitionBy(*keys).orderBy("position")
     scanned = ordering.scan(
         rows,

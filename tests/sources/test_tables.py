@@ -56,6 +56,13 @@ def test_only_new_ids_are_appended(spark, table):
     assert ids(table) == [0, 1, 2, 3, 4]
 
 
+def test_appending_does_not_read_commits_whose_ids_cannot_recur(spark, table, tmp_path):
+    table.append_new(spark.range(-5, 0, numPartitions=1), "id")
+    # The damage is made up for the test: reading this commit would fail.
+    next(tmp_path.glob("*/*/*.parquet")).write_bytes(b"damaged")
+    assert table.append_new(spark.range(3), "id") and table.append_new(spark.range(5), "id")
+
+
 def test_any_value_can_name_a_folder_and_only_chosen_folders_are_read(spark, tmp_path):
     values = ["007", "", None, "a/b=%", "🙂" * 200, "🙂" * 201, "other"]
     table = publish(

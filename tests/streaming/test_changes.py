@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rollbook.plans.streams.changes import cdc_backfill_then_stream, stream_state_report
+from rollbook.plans.streams.changes import cdc_backfill_then_stream, cdc_merge_replica, stream_state_report
 from rollbook.sources.inputs import SCHEMAS
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import CATCH_UP
@@ -45,6 +45,17 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, inbox, target):
     assert sorted(tuples(Replica(spark, target).read().select("row_key", "change_seq"))) == [("a", 3), ("c", 7)]
 
 
+def test_a_job_catches_up_with_a_landing_folder_each_time_it_runs(spark, inbox, target, tmp_path):
+    def caught_up():
+        replica = cdc_merge_replica(spark, "unused", landing=f"{tmp_path}/inbox", output=target)
+        return sorted(tuples(replica.select("row_key", "change_seq")))
+
+    inbox.send(change(1, "a", 1), change(2, "b", 1))
+    assert caught_up() == [("a", 1), ("b", 2)]
+    inbox.send(change(3, "a", 2, "DELETE"))
+    assert caught_up() == [("b", 2)]
+
+
 def test_a_redelivery_is_never_appended_and_old_files_stay(spark, inbox, target):
     history, files = Table(spark, target, inbox.stream.schema, partition_by=["row_key"]), []
     for batch in (
