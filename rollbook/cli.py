@@ -47,7 +47,7 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def _reading(annotation) -> dict:
-    """How argparse reads a parameter of this type."""
+    """How argparse reads a parameter of this type. An empty text unsets an optional one."""
     kinds = typing.get_args(annotation) if isinstance(annotation, types.UnionType) else (annotation,)
     container = typing.get_origin(kinds[0])
     if container is Sequence:
@@ -56,6 +56,12 @@ def _reading(annotation) -> dict:
         return {"type": json.loads, "metavar": "JSON"}
     if bool in kinds:
         return {"action": argparse.BooleanOptionalAction}
-    if str in kinds and int in kinds:
-        return {"type": lambda text: int(text) if text.isdigit() else text}
-    return {"type": str if str in kinds else kinds[0]}
+
+    def value(text: str):
+        if not text and types.NoneType in kinds:
+            return None
+        if int in kinds and text.isdigit():
+            return int(text)
+        return text if str in kinds else kinds[0](text)
+
+    return {"type": value}

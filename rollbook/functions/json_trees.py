@@ -48,8 +48,8 @@ def changed_leaves(before: ColumnOrName, after: ColumnOrName) -> Column:
     def difference(earlier: dict | None, later: dict | None) -> list[tuple[str, str, str]] | None:
         if earlier is None or later is None:
             return None
-        old, new = set(_flatten(earlier)), set(_flatten(later))
-        return sorted([(*leaf, "-") for leaf in old - new] + [(*leaf, "+") for leaf in new - old])
+        removed, added = _flatten(earlier, unless_in=later), _flatten(later, unless_in=earlier)
+        return [(*leaf, "-") for leaf in removed] + [(*leaf, "+") for leaf in added]
 
     @F.arrow_udf("array<struct<path: string, leaf_json: string, sign: string>>")
     def json_changed_leaves(earlier: pa.Array, later: pa.Array) -> pa.Array:
@@ -128,21 +128,31 @@ def _compact(node) -> str:
     return _CONSTANTS[node]
 
 
-def _flatten(tree: dict) -> list[tuple[str, str]]:
-    found, containers = [], [("", tree)]
-    while containers:
-        path, node = containers.pop()
-        if isinstance(node, dict):
-            dotted = f"{path}." if path else ""
-            children = [
-                (dotted + key if _PLAIN_KEY.fullmatch(key) else f"{path}['{_encodable(key)}']", child)
-                for key, child in node.items()
-            ]
-        else:
-            children = [(f"{path}[{position}]", child) for position, child in enumerate(node)]
-        for child_path, child in children:
+def _flatten(tree: dict, unless_in: dict | None = None) -> list[tuple[str, str]]:
+    """The tree's leaves, less those that another tree has too. Branches they share are never walked."""
+    found, branches = [], [("", tree, unless_in)]
+    while branches:
+        path, node, other = branches.pop()
+        shared = _children(other)
+        for step, child in _children(node).items():
+            if step in shared and shared[step] == child:
+                continue
             if child and isinstance(child, (dict, list)):
-                containers.append((child_path, child))
+                branches.append((_extended(path, step), child, shared.get(step)))
             else:
-                found.append((child_path, _compact(child)))
+                found.append((_extended(path, step), _compact(child)))
     return found
+
+
+def _children(node) -> dict:
+    if isinstance(node, list):
+        return dict(enumerate(node))
+    return node if isinstance(node, dict) else {}
+
+
+def _extended(path: str, step: str | int) -> str:
+    if isinstance(step, int):
+        return f"{path}[{step}]"
+    if _PLAIN_KEY.fullmatch(step):
+        return f"{path}.{step}" if path else step
+    return f"{path}['{_encodable(step)}']"

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.predicates import during
-from rollbook.functions.times import Instant
+from rollbook.functions.predicates import compares_time, during, overlaps
+from rollbook.functions.times import Instant, epoch_micros
 from rollbook.operators.ordering import following, scan
 
 
@@ -27,9 +27,27 @@ def live_as_of(
     return latest_by(versions.where(during(order[0], None, as_of)), keys, order).where(~deleted)
 
 
-def with_lifetimes(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``valid_from``, the version's time, and ``valid_to``, the next version's or null."""
-    return scan(versions, keys, order, valid_to=following(order[0])).withColumn("valid_from", F.col(order[0]))
+def alive_during(
+    versions: DataFrame, keys: Sequence[str], order: Sequence[str], start: Instant, end: Instant
+) -> DataFrame:
+    """The versions whose lifetime, ``valid_from`` their time and ``valid_to`` the next one's, touches a window.
+
+    Outside the window only a key's last version before it and first version after it matter. The
+    others fall away before the shuffle, so a short window into a long history stays cheap.
+    """
+    if epoch_micros(start) > epoch_micros(end):
+        raise ValueError("the window ends before it starts")
+    version, position = F.struct(*versions.columns), F.struct(*order)
+    is_before, is_inside = compares_time(order[0], "<", start), during(order[0], start, end)
+    nearest = F.when(F.col("_before"), F.max_by(version, position)).otherwise(F.min_by(version, position))
+    relevant = (
+        versions.withColumn("_before", is_before)
+        .groupBy(*keys, "_before", F.when(is_inside, position))
+        .agg(nearest.alias("_version"))
+        .select("_version.*")
+    )
+    lifetimes = scan(relevant, keys, order, valid_to=following(order[0])).withColumn("valid_from", F.col(order[0]))
+    return lifetimes.where(overlaps("valid_from", "valid_to", start, end))
 
 
 def with_last_kept(versions: DataFrame, keys: Sequence[str], order: Sequence[str], deleted: Column) -> DataFrame:

@@ -15,9 +15,8 @@ from rollbook.operators.reshape import computed_once, stacked
 from rollbook.plans.assets.history import assets_as_of
 from rollbook.plans.catalog import job
 from rollbook.sources.formats import TEXT
-from rollbook.sources.inputs import load, spread
+from rollbook.sources.inputs import VERSION_ORDER, load, spread
 from rollbook.sources.tables import Table, publish
-from rollbook.streaming.asset_feed import VERSION_ORDER
 from rollbook.workspace import checkpointed, concurrently, output_folder
 
 # What the platform fills in by itself, and would refuse or overwrite on a deployment elsewhere.

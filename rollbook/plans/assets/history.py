@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import first_label
 from rollbook.functions.json_text import integer_at, object_tree, string_at
 from rollbook.functions.paths import project_id
-from rollbook.functions.predicates import overlaps
 from rollbook.functions.times import Instant
-from rollbook.operators.versions import live_as_of, with_last_kept, with_lifetimes
+from rollbook.operators.versions import alive_during, live_as_of, with_last_kept
 from rollbook.plans.catalog import job
-from rollbook.sources.inputs import load
+from rollbook.sources.inputs import VERSION_ORDER, load
 from rollbook.sources.tables import publish
-from rollbook.streaming.asset_feed import VERSION_ORDER
 from rollbook.workspace import output_folder
 
 REPLICAS_BY_TIER = """
@@ -46,10 +44,8 @@ def asset_history_window(
 ) -> DataFrame:
     """List the versions, deletions included, whose lifetime overlaps a window. Lifetimes aren't clipped."""
     versions = load(spark, data_dir, "asset_versions").select("asset_name", *VERSION_ORDER, "deleted")
-    lifetimes = with_lifetimes(versions, ["asset_name"], VERSION_ORDER)
-    return lifetimes.where(overlaps("valid_from", "valid_to", start, end)).select(
-        "version_id", "asset_name", "valid_from", "valid_to", "deleted"
-    )
+    alive = alive_during(versions, ["asset_name"], VERSION_ORDER, start, end)
+    return alive.select("version_id", "asset_name", "valid_from", "valid_to", "deleted")
 
 
 @job

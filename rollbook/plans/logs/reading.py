@@ -1,18 +1,20 @@
-"""Copying log entries and making them readable."""
+"""Listing, copying and deleting logs, and making their entries readable."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import as_condition
 from rollbook.functions.log_text import log_line, log_type, scrubbed_traceback
-from rollbook.functions.predicates import contains, during, selected
+from rollbook.functions.predicates import contains, during, equals, selected
+from rollbook.functions.text import template
 from rollbook.functions.times import Instant
 from rollbook.operators.listing import Pager
 from rollbook.plans.catalog import job
 from rollbook.sources.inputs import load
-from rollbook.sources.tables import Table
+from rollbook.sources.tables import Table, publish
 from rollbook.workspace import output_folder
 
 
@@ -41,6 +43,23 @@ def log_copy_window(
     )
 
 
+@job
+def log_delete(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    log_id: str = "apps.example/stdout",
+    projects: Sequence[str] = (),
+    output: str | None = None,
+) -> DataFrame:
+    """Write the entries without those of one log, in some projects or all, and count what went per project."""
+    entries = load(spark, data_dir, "log_entries")
+    log_name = template("projects/{0}/logs/{1}", "project_id", F.lit(quote(log_id, safe="")))
+    is_deleted = equals("log_name", log_name) & selected("project_id", projects)
+    publish(entries.where(~is_deleted), output_folder(spark, output))
+    return entries.where(is_deleted).groupBy("project_id").agg(F.count_distinct("entry_id").alias("deleted_entries"))
+
+
 @job
 def log_names_list(spark: SparkSession, data_dir: str, *, view: Column | str | None = None) -> DataFrame:
     """List each project's logs that hold entries, or only entries that a view's filter lets through."""

@@ -12,13 +12,11 @@ from rollbook.functions.times import HOUR, MINUTE, Instant
 from rollbook.operators.series import ALIGNERS, aligned, counter_rates, threshold_runs
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
-from rollbook.sources.inputs import load
+from rollbook.sources.inputs import SERIES, load
 from rollbook.workspace import checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
-SERIES = ("resource_name", "metric_type")
-
 
 @job
 def metric_align_series(

@@ -1,4 +1,4 @@
-"""Jobs that change many objects at once, chosen by manifest or by prefix."""
+"""Jobs that change many objects at once, chosen by manifest, wildcard or prefix."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,7 +9,8 @@ from rollbook.functions.arrays import or_empty
 from rollbook.functions.csv_text import csv_fields
 from rollbook.functions.expressions import first_label, holds
 from rollbook.functions.maps import drop_keys, entry_texts, overlaid, text_map, to_pairs
-from rollbook.functions.predicates import starts_with_any
+from rollbook.functions.paths import is_unsafe, joined_path
+from rollbook.functions.predicates import exists, matches_glob, starts_with_any
 from rollbook.plans.catalog import job
 from rollbook.plans.objects.inventory import OBJECT_KEY, live_objects
 from rollbook.sources.inputs import load
@@ -58,6 +59,34 @@ def object_delete_by_manifest(
     return log.read()
 
 
+@job
+def object_copy_matching(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pattern: str = "logs/**",
+    destination: str = "archive/",
+    output: str | None = None,
+) -> DataFrame:
+    """Plan the copy of all objects that match a wildcard to a folder of their bucket.
+
+    Writes one row per object, saying whether its copy is created, overwrites an object, or is
+    refused as unsafe because its path could lead out of the folder.
+    """
+    listing = load(spark, data_dir, "storage_objects")
+    copies = live_objects(listing.where(matches_glob("object_path", pattern)), "size_bytes").select(
+        "bucket_name",
+        F.col("object_path").alias("source_path"),
+        joined_path(F.lit(destination), F.col("object_path")).alias("destination_path"),
+        "size_bytes",
+    )
+    in_destination = listing.where(starts_with_any("object_path", [destination.rstrip("/")]))
+    present = live_objects(in_destination, "site").withColumnRenamed("object_path", "destination_path")
+    outcome = first_label({"unsafe": is_unsafe("destination_path"), "overwritten": exists("revision")}, "created")
+    plan = copies.join(present, ["bucket_name", "destination_path"], "left")
+    return publish(plan.select(*copies.columns, outcome.alias("outcome")), output_folder(spark, output)).read()
+
+
 @job
 def object_put_metadata(
     spark: SparkSession,

@@ -61,8 +61,9 @@ def registry_extract(
     reasons = {"unreadable_body": F.col("fields").isNull(), "invalid_start_date": is_unconverted("start_date")}
     locations = parse_locations(load(spark, data_dir, "registry_records")).withColumn("reason", first_label(reasons))
     is_kept = F.col("reason").isNull()
+    relevant = locations.where(is_wanted(sector_prefix, opened_after) | ~is_kept)
     relevant, totals = checkpointed_with_totals(
-        locations.where(is_wanted(sector_prefix, opened_after) | ~is_kept),
+        relevant.withColumn("body", F.when(~is_kept, F.col("body"))),
         kept=F.count_if(is_kept),
         quarantined=F.count("reason"),
     )

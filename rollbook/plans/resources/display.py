@@ -1,6 +1,7 @@
 """The readable columns that listings derive from a single resource."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rollbook.functions.arrays import first_where, list_text, or_empty, sorted_b
 from rollbook.functions.certificates import served_endpoints
 from rollbook.functions.expressions import first_label, holds, record
 from rollbook.functions.maps import to_pairs
-from rollbook.functions.predicates import equals, exists
+from rollbook.functions.predicates import equals, exists, selected
 from rollbook.functions.text import first_of, non_empty, template, with_trailing_dot, yes_no
 from rollbook.operators.reshape import stacked
 from rollbook.plans.catalog import job
@@ -105,8 +106,13 @@ def collection_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def region_zone_fan_out(spark: SparkSession, data_dir: str, *, region: str | None = None) -> DataFrame:
-    """Expand all regions, or one, into a row per zone, classifying each location and labelling its racks."""
+def region_zone_fan_out(
+    spark: SparkSession, data_dir: str, *, region: str | None = None, location_classes: Sequence[str] = ()
+) -> DataFrame:
+    """Expand all regions, or one, into a row per zone, classifying each location and labelling its racks.
+
+    Naming location classes, such as zone or region, lists only those.
+    """
 
     def rack_label(rack: Column) -> Column:
         labelled = template("{0} ({1})", rack["key"], rack["value"])
@@ -116,12 +122,13 @@ def region_zone_fan_out(spark: SparkSession, data_dir: str, *, region: str | Non
     if region is not None:
         regions = regions.where(equals("region", region))
     zones = regions.select("name", "region", F.posexplode("zones").alias("position", "zone"))
-    return zones.where(exists("zone.zone_id")).select(
+    location_class = paths.location_class("zone.zone_id")
+    return zones.where(exists("zone.zone_id") & selected(location_class, location_classes)).select(
         "name",
         (F.col("position") + 1).alias("zone_no"),
         "region",
         "zone.zone_id",
-        paths.location_class("zone.zone_id").alias("location_class"),
+        location_class.alias("location_class"),
         paths.zone_region("zone.zone_id").alias("zone_region"),
         or_empty(F.transform(to_pairs("zone.rack_types"), rack_label)).alias("racks"),
     )

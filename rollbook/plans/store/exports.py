@@ -9,9 +9,8 @@ from rollbook.functions.predicates import selected
 from rollbook.functions.times import Instant
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import live_rows
-from rollbook.sources.inputs import load
+from rollbook.sources.inputs import ROW_KEY, load
 from rollbook.sources.tables import KeyedTable, Table
-from rollbook.streaming.replica import ROW_KEY
 from rollbook.workspace import concurrently, output_folder
 
 SNAPSHOT_TIME = "2024-03-15T00:00:00Z"

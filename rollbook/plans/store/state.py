@@ -7,7 +7,7 @@ from rollbook.functions.expressions import bind
 from rollbook.functions.json_text import declared_fields
 from rollbook.functions.times import Instant, parse_zulu
 from rollbook.operators.versions import live_as_of
-from rollbook.streaming.replica import CHANGE_ORDER, ROW_KEY
+from rollbook.sources.inputs import CHANGE_ORDER, ROW_KEY
 
 
 def live_rows(changes: DataFrame, as_of: Instant | None = None) -> DataFrame:

@@ -14,9 +14,8 @@ from rollbook.operators.reshape import computed_once
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import expiry_of, live_rows
-from rollbook.sources.inputs import load
+from rollbook.sources.inputs import ROW_KEY, load
 from rollbook.sources.tables import publish
-from rollbook.streaming.replica import ROW_KEY
 from rollbook.workspace import output_folder
 
 

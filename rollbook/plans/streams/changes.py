@@ -12,13 +12,13 @@ from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import expiry_of
 from rollbook.plans.streams.intake import open_source
-from rollbook.sources.inputs import load, spread
+from rollbook.sources.inputs import ROW_KEY, load, spread
 from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import every, play
 from rollbook.streaming.expiry import RowExpiry
 from rollbook.streaming.monitor import ManagedStream, state_report
-from rollbook.streaming.replica import ROW_KEY, Replica, SourceObjects
+from rollbook.streaming.replica import Replica, SourceObjects
 from rollbook.streaming.sinks import MAX_ROTATION_SECONDS, RotatingFiles, start_appending
 from rollbook.workspace import concurrently, output_folder
 

@@ -11,9 +11,8 @@ from rollbook.functions.predicates import compares, compares_time, contains, equ
 from rollbook.functions.times import HOUR, MINUTE, Instant, shifted
 from rollbook.operators.reshape import chained, routed
 from rollbook.plans.catalog import job
-from rollbook.plans.metrics.monitoring import SERIES
 from rollbook.plans.streams.intake import open_source
-from rollbook.sources.inputs import load
+from rollbook.sources.inputs import SERIES, load
 from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
 from rollbook.sources.tables import Table, publish
 from rollbook.streaming.asset_feed import AssetFeed

@@ -32,9 +32,9 @@ LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
-    # One class loader for all streams lets them share compiled code.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of compressed JSON is a second of work, which is worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 # Throughput over short pauses, and room for the code that many different queries generate.
 LOCAL_JAVA_OPTIONS = (

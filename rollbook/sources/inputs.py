@@ -106,6 +106,12 @@ SCHEMAS = {
     """,
 }
 
+# What identifies a source row and a time series, and what orders a row's changes and an asset's versions.
+ROW_KEY = ("db_name", "table_name", "row_key")
+SERIES = ("resource_name", "metric_type")
+CHANGE_ORDER = ("source_ts", "change_seq")
+VERSION_ORDER = ("update_time", "version_id")
+
 # Parquet is split only between row groups, which are usually this large.
 ROW_GROUP_BYTES = 128 * 2**20
 

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.expressions import first_label
 from rollbook.operators.ordering import max_before, scan
 from rollbook.operators.reshape import chained
+from rollbook.sources.inputs import VERSION_ORDER
 from rollbook.sources.tables import KeyedTable, Table
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
 
-VERSION_ORDER = ("update_time", "version_id")
-
 _NEWEST = "asset_name string, update_time timestamp, version_id bigint, deleted boolean"
 _NOTICES = "version_id bigint, asset_name string, notice string, prior_version_id bigint"
 

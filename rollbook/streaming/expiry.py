@@ -8,9 +8,9 @@ from rollbook.functions.expressions import first_label, holds
 from rollbook.functions.times import Instant, instant
 from rollbook.operators.ordering import following, scan
 from rollbook.operators.reshape import chained
+from rollbook.sources.inputs import CHANGE_ORDER
 from rollbook.sources.tables import KeyedTable, Table
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
-from rollbook.streaming.replica import CHANGE_ORDER
 from rollbook.workspace import checkpointed
 
 _ROW = ("db_name", "row_key")

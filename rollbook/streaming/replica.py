@@ -11,12 +11,10 @@ from rollbook.functions.expressions import first_label
 from rollbook.functions.json_text import without_keys
 from rollbook.functions.predicates import one_of, selected
 from rollbook.operators.versions import live_as_of
+from rollbook.sources.inputs import CHANGE_ORDER, ROW_KEY
 from rollbook.sources.tables import KeyedTable, Table
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
 
-ROW_KEY = ("db_name", "table_name", "row_key")
-CHANGE_ORDER = ("source_ts", "change_seq")
-
 _BACKFILL = "backfill"
 _ROWS = """
     db_name string, table_name string, row_key string, change_seq bigint, source_ts timestamp,

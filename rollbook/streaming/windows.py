@@ -10,6 +10,7 @@ from rollbook.functions.times import period_start
 from rollbook.session import overriding
 from rollbook.sources.tables import KeyedTable
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
+from rollbook.workspace import is_single_machine
 
 # An aggregate that also merges its own results (sum, min or max), and what it aggregates.
 Total = tuple[Callable[[Column], Column], Column]
@@ -53,8 +54,13 @@ class WindowedTotals:
 
     def start(self, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
         """Start counting."""
+        spark = self._parts.sparkSession
         # Totals are written as they change, so a batch without input would have nothing to write.
-        with overriding(self._parts.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if is_single_machine(spark):
+            # Partitions of state are never coalesced, and each writes its own files in every batch.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with overriding(spark, settings):
             return start_batches(self._parts, self._table.upsert, self._folder, trigger)
 
     def read(self) -> DataFrame:

@@ -15,6 +15,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     made_here = tempfile.mkdtemp(prefix="rollbook-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)

@@ -173,6 +173,21 @@ def test_manifest_job_deletes_and_quarantines(spark, tmp_path, run, written):
     assert written("quarantine", "line_no", "line") == [(4, "b")]
 
 
+def test_copy_marks_overwrites_and_unsafe_paths(spark, tmp_path, run):
+    objects(tmp_path, *[{"object_path": path} for path in ("a/new", "a/old", "a/../x", "to/a/old")])
+    planned = run("object_copy_matching", tmp_path, pattern="a/**", destination="to//")
+    outcomes = {"to/a/new": "created", "to/a/old": "overwritten", "to/a/../x": "unsafe"}
+    assert {row[2]: row[4] for row in planned} == outcomes
+
+
+def test_deleting_a_log_keeps_other_logs_projects_and_unnamed_entries(spark, tmp_path, run, written):
+    names = [("p", "projects/p/logs/a%2Fb"), ("p", "projects/p/logs/a"), ("q", "projects/q/logs/a%2Fb"), ("p", None)]
+    entries = [{"entry_id": i, "project_id": project, "log_name": name} for i, (project, name) in enumerate(names)]
+    write_table(tmp_path, "log_entries", [entries[0], *entries])
+    assert run("log_delete", tmp_path, log_id="a/b", projects=["p"]) == [("p", 1)]
+    assert written("", "entry_id") == [(1,), (2,), (3,)]
+
+
 def test_metadata_job_leaves_other_objects_unchanged(spark, tmp_path, run, written):
     objects(tmp_path, *[{"object_path": path, "metadata": {"x-meta-a": "1"}} for path in ("images/a", "other")])
     run("object_put_metadata", tmp_path, settings={"k": "v"})
@@ -221,11 +236,11 @@ def test_list_options(spark, tmp_path):
     assert sorted(tuples(chosen)) == [(1, True), (2, False), (3, False)]
 
 
-def test_fan_out_of_one_region(spark, tmp_path):
-    resources(
-        tmp_path, *[{"kind": "locations", "name": f"l/{r}", "zones": [{"zone_id": f"{r}-a"}]} for r in ("x-1", "x-10")]
-    )
-    assert tuples(JOBS["region_zone_fan_out"](spark, str(tmp_path), region="x-1").select("zone_id")) == [("x-1-a",)]
+def test_fan_out_of_one_regions_true_zones(spark, tmp_path):
+    zones = {region: [{"zone_id": f"{region}-a"}, {"zone_id": region}] for region in ("x-1", "x-10")}
+    resources(tmp_path, *[{"kind": "locations", "name": f"l/{region}", "zones": zones[region]} for region in zones])
+    listed = JOBS["region_zone_fan_out"](spark, str(tmp_path), region="x-1", location_classes=["zone"])
+    assert tuples(listed.select("zone_id")) == [("x-1-a",)]
 
 
 def test_each_kind_is_listed_with_only_the_columns_it_uses(spark, tmp_path, run, out):

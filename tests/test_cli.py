@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from rollbook import cli
@@ -14,6 +17,11 @@ def test_every_job_is_offered_with_its_purpose(parser):
     assert all(name in parser.format_help() for name in all_jobs())
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == list(all_jobs())
+
+
 @pytest.mark.parametrize(
     ("arguments", "expected"),
     [
@@ -26,6 +34,7 @@ def test_every_job_is_offered_with_its_purpose(parser):
         ),
         ("sensitive_text_scan d --no-include-quote", {"include_quote": False, "min_likelihood": "POSSIBLE"}),
         ('asset_sql_query d --parameters {"n":1}', {"parameters": {"n": 1}}),
+        ("log_copy_window d --start= --end=", {"start": None, "end": None}),
         ("metric_threshold_incidents d --threshold 0.5", {"threshold": 0.5}),
     ],
 )
