@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
-from rollbook.operators.joins import lookup
-from rollbook.workspace import checkpointed, checkpointed_with_totals
+from rollbook.functions.expressions import sum_or_zero
+from rollbook.operators.joins import broadcast_if_small, lookup
+from rollbook.workspace import checkpointed_with_totals
 
 # Joins between two checkpoints. With three, chains grow fourfold in each pass.
 _JOINS_PER_PASS = 3
+# What a link takes in memory besides the text of its name and kind.
+_LINK_BYTES = 128
 
 
 def ancestor_chains(nodes: DataFrame) -> DataFrame:
@@ -20,17 +23,23 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     someone's parent take part; the leaves, by far the most, are attached in one last join.
     """
     first_links = {"names": F.array("name"), "kinds": F.array("kind"), "next": F.col("parent")}
-    chains = checkpointed(nodes.withColumns(first_links).select("name", *first_links))
-    inner = chains.join(chains.select(F.col("next").alias("name")).distinct(), "name", "left_semi")
-    unfinished = True
-    while unfinished:
-        inner, totals = checkpointed_with_totals(_extended(inner, inner, _JOINS_PER_PASS), open=F.count("next"))
-        unfinished = totals["open"] > 0
+    chains, totals = _stored(nodes.withColumns(first_links).select("name", *first_links))
+    parents = chains.select(F.col("next").alias("name")).distinct()
+    inner = chains.join(broadcast_if_small(parents, totals["size"]), "name", "left_semi")
+    while totals["unfinished"]:
+        inner, totals = _stored(_extended(inner, inner, totals["size"], _JOINS_PER_PASS))
+    complete = _extended(chains, inner, totals["size"], times=1)
     chain = F.arrays_zip(F.col("names").alias("name"), F.col("kinds").alias("kind"))
-    return _extended(chains, inner, 1).select("name", F.col("kinds")[0].alias("kind"), chain.alias("chain"))
+    return complete.select("name", F.col("kinds")[0].alias("kind"), chain.alias("chain"))
 
 
-def _extended(chains: DataFrame, known: DataFrame, times: int) -> DataFrame:
+def _stored(chains: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    text_bytes = F.octet_length(F.col("names").cast("string")) + F.octet_length(F.col("kinds").cast("string"))
+    size = sum_or_zero(text_bytes + F.size("names").cast("long") * _LINK_BYTES)
+    return checkpointed_with_totals(chains, unfinished=F.count("next"), size=size)
+
+
+def _extended(chains: DataFrame, known: DataFrame, known_bytes: int, times: int) -> DataFrame:
     """Append to each chain the known chain of its ``next`` node. A repeated name means a cycle has closed."""
     above = known.select(F.col("name").alias("next"), F.struct("names", "kinds", "next").alias("above"))
     walked = F.concat("names", or_empty("above.names"))
@@ -41,5 +50,5 @@ def _extended(chains: DataFrame, known: DataFrame, times: int) -> DataFrame:
         F.when(F.size(names) == F.size(walked), F.col("above.next")).alias("next"),
     ]
     for _ in range(times):
-        chains = lookup(chains, above, ["next"]).select("name", *longer)
+        chains = lookup(chains, broadcast_if_small(above, known_bytes), ["next"]).select("name", *longer)
     return chains

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
 from rollbook.functions.expressions import all_of
+from rollbook.workspace import checkpointed_with_totals
 
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What an entry of one hash and one number takes in a join's hash table.
+_HASH_ENTRY_BYTES = 80
 
 
 def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,9 +27,9 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     return many.join(one.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())
 
 
-def broadcast_if_few(narrow_rows: DataFrame, counted: int) -> DataFrame:
-    """Mark counted rows of bounded width for broadcast if they are few, so that the other side isn't shuffled."""
-    return F.broadcast(narrow_rows) if counted <= MAX_BROADCAST_ROWS else narrow_rows
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark rows for broadcast if their measured size allows it. Otherwise the join shuffles."""
+    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def attach_children(parents: DataFrame, children: DataFrame, key: str, child: Column, name: str) -> DataFrame:
@@ -40,12 +43,12 @@ def attach_children(parents: DataFrame, children: DataFrame, key: str, child: Co
 
 
 def first_ending_with(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each ``scope`` and ``fragment`` wanted, the least ``match`` whose ``text`` ends with the fragment."""
+    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` ends with its ``fragment``."""
     return _first_with_fragment(wanted, candidates, lambda text, length: F.array(F.length(text) - length + 1))
 
 
 def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each ``scope`` and ``fragment`` wanted, the least ``match`` whose ``text`` holds the fragment."""
+    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` holds its ``fragment``."""
     return _first_with_fragment(
         wanted, candidates, lambda text, length: F.sequence(F.lit(1), F.length(text) - length + 1)
     )
@@ -54,21 +57,28 @@ def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
 def _first_with_fragment(
     wanted: DataFrame, candidates: DataFrame, starts: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Turn a substring search within scopes into an equality join.
+    """Turn a substring search within scopes into an equality join. An empty fragment matches nothing.
 
     Testing every fragment against every text of its scope is quadratic in a busy scope. Instead
     each text offers its own pieces, of just those lengths that its scope is asked for, so its work
-    depends on its length and not on the number of requests. Fragments without a match give no row.
+    depends on its length and not on the number of requests. Pieces are sifted by hash, which keeps
+    the requests small enough to be broadcast up to a point; the final join compares them exactly.
     """
-    fragments = wanted.where(F.length("fragment") > 0).select("scope", "fragment").distinct()
-    lengths = fragments.groupBy("scope").agg(F.collect_set(F.length("fragment")).alias("lengths"))
+    scope_hash = F.xxhash64("scope").alias("scope_hash")
+    piece_hash = F.xxhash64("scope", "fragment").alias("piece_hash")
     text, length = F.col("text"), F.col("length")
+    asked = wanted.select(scope_hash, piece_hash, F.length("fragment").alias("length")).where(length > 0)
+    asked, totals = checkpointed_with_totals(asked.distinct(), size=F.count("*") * _HASH_ENTRY_BYTES)
+
+    lengths = asked.groupBy("scope_hash").agg(F.collect_set("length").alias("lengths"))
     pieces = (
-        lookup(candidates, lengths, ["scope"], "inner")
+        lookup(candidates.select("*", scope_hash), broadcast_if_small(lengths, totals["size"]), ["scope_hash"], "inner")
         .select("scope", "text", "match", F.explode("lengths").alias("length"))
         .where(length <= F.length(text))
         .withColumn("start", F.explode(starts(text, length)))
-        .select("scope", "match", F.substring(text, F.col("start"), length).alias("fragment"))
+        .withColumn("fragment", F.substring(text, F.col("start"), length))
+        .select("scope", "fragment", "match", piece_hash)
     )
-    found = lookup(pieces, fragments, ["scope", "fragment"], "left_semi")
-    return found.groupBy("scope", "fragment").agg(F.min("match").alias("match"))
+    sifted = lookup(pieces, broadcast_if_small(asked.select("piece_hash"), totals["size"]), ["piece_hash"], "left_semi")
+    firsts = sifted.groupBy("scope", "fragment").agg(F.min("match").alias("match"))
+    return lookup(wanted, firsts, ["scope", "fragment"])

@@ -19,6 +19,9 @@ from rollbook.functions.expressions import ColumnOrName, aliased, as_column, rec
 from rollbook.operators.joins import lookup
 from rollbook.workspace import checkpointed, checkpointed_with_totals
 
+# Up to this many first rows, each task's best are merged in one place; beyond it the table is sorted.
+MAX_TOP_K = 1_000
+
 _SLICE, _POSITION = "_slice", "_position"
 _BEFORE = (Window.unboundedPreceding, -1)
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
@@ -28,15 +31,27 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number a whole table without gaps, in one shuffle. Only one count per slice leaves the executors."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The low 33 bits of this id count the rows of a partition.
-    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    slices = checkpointed(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+    slices = checkpointed(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: _position_in_partition()}))
     sizes = dict(slices.groupBy(_SLICE).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_SLICE)]
     return slices.withColumn(name, first_of_slice + F.col(_POSITION)).drop(_SLICE, _POSITION)
 
 
+def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None, name: str) -> DataFrame:
+    """The first rows in an order, or all of them, numbered from 1."""
+    if limit is not None and limit <= MAX_TOP_K:
+        top = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+        return top.withColumn(name, (_position_in_partition() + 1).cast("int"))
+    ranked = numbered(rows, order, name)
+    return ranked if limit is None else ranked.where(F.col(name) <= limit)
+
+
+def _position_in_partition() -> Column:
+    # The low 33 bits of this id count the rows of a partition.
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function in the four steps that let it be evaluated slice by slice."""

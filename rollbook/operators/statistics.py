@@ -26,18 +26,18 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percenti
     ``percentile`` holds all distinct values of a group in one task's memory. Here equal values are
     counted first, and a running total over the counts tells which value holds each wanted rank.
     """
-    counts = rows.groupBy(*by, value.cast("double").alias("value")).agg(F.count("*").alias("rows"))
-    value = F.col("value")
-    through = F.col("through")
-    total = F.col("total")
-    weight = F.when(value.isNotNull(), F.col("rows")).otherwise(0)
+    counts = rows.groupBy(*by, value.cast("double").alias("_value")).agg(F.count("*").alias("_rows"))
+    value = F.col("_value")
+    through = F.col("_through")
+    total = F.col("_total")
+    weight = F.when(value.isNotNull(), F.col("_rows")).otherwise(0)
     ranked = scan(
         counts,
         by,
-        ["value"],
-        through=running_sum(weight),
-        total=group_sum(weight),
-        value_sum=group_sum(F.coalesce(value * weight, F.lit(0.0))),
+        ["_value"],
+        _through=running_sum(weight),
+        _total=group_sum(weight),
+        _value_sum=group_sum(F.coalesce(value * weight, F.lit(0.0))),
     )
 
     def value_at(rank: Column) -> Column:
@@ -49,11 +49,11 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percenti
         above = value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    mean = F.try_divide("value_sum", total)
+    mean = F.try_divide("_value_sum", total)
     squares = F.sum(weight * (value - mean) * (value - mean))
     statistics = {
         "non_null": F.sum(weight),
-        "missing": F.sum(F.col("rows") - weight),
+        "missing": F.sum(F.col("_rows") - weight),
         "mean": F.max(mean),
         "std": F.sqrt(F.try_divide(squares, F.sum(weight) - 1)),
         "minimum": F.min(value),

@@ -25,7 +25,7 @@ def resource_lookup_alt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("list_pos", "name").alias("match"),
     )
     named = candidates.where(~is_empty("display_name")).groupBy("scope", "display_name")
-    answered = lookup(requests, first_ending_with(requests, candidates), ["scope", "fragment"])
+    answered = first_ending_with(requests, candidates)
     answered = lookup(answered, named.agg(F.min("match").alias("namesake")), ["scope", "display_name"])
     first = answered.select("request_id", F.least("match", "namesake").alias("first"))
     return first.select("request_id", first_label({"found": exists("first")}, "not_found").alias("outcome"), "first.*")
@@ -49,8 +49,7 @@ def login_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         record(list_pos=F.col("list_pos"), fingerprint=basename("name")).alias("match"),
     )
     fingerprints = keys.select("scope", "match.fingerprint").distinct().withColumn("is_known", F.lit(True))
-    answered = lookup(requests, fingerprints, ["scope", "fingerprint"])
-    answered = lookup(answered, first_containing(answered.where(~exists("is_known")), keys), ["scope", "fragment"])
+    answered = lookup(first_containing(requests, keys), fingerprints, ["scope", "fingerprint"])
     return answered.select(
         "request_id",
         first_label({"fingerprint": exists("is_known"), "content": exists("match")}, "none").alias("matched_by"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import as_condition, record
+from rollbook.functions.expressions import as_condition, record, sum_or_zero
 from rollbook.functions.maps import TEXT_MAP, entry_texts, to_pairs
 from rollbook.functions.paths import basename, segment
 from rollbook.functions.predicates import (
@@ -23,7 +23,7 @@ from rollbook.functions.predicates import (
 )
 from rollbook.functions.sizes import mib_as_gib
 from rollbook.functions.times import DAY, Instant
-from rollbook.operators.joins import broadcast_if_few, lookup
+from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.operators.listing import columns_in_use, list_records, search_words
 from rollbook.operators.reshape import chained, routed
 from rollbook.plans import NOW
@@ -128,9 +128,10 @@ def resource_optional_columns(spark: SparkSession, data_dir: str, *, output: str
     """
     resources = listed_resources(spark, data_dir)
     optional = [name for name in resources.columns if name not in REQUIRED_COLUMNS]
-    usage, totals = checkpointed_with_totals(columns_in_use(resources, ["kind"], optional), kinds=F.count("*"))
+    flag_bytes = sum_or_zero(F.octet_length("kind") + 8 * len(resources.columns))
+    usage, totals = checkpointed_with_totals(columns_in_use(resources, ["kind"], optional), size=flag_bytes)
     is_shown = record(**{name: F.array_contains("shown_columns", name) for name in optional})
-    flags = broadcast_if_few(usage.select("kind", is_shown.alias("is_shown")), totals["kinds"])
+    flags = broadcast_if_small(usage.select("kind", is_shown.alias("is_shown")), totals["size"])
     listings = lookup(spread(resources, "kind"), flags, ["kind"])
     shown = [F.when(F.col(f"is_shown.{name}"), F.col(name)).alias(name) for name in optional]
     publish(listings.select(*REQUIRED_COLUMNS, *shown), output_folder(spark, output), json_lines(), ["kind"])

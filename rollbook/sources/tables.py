@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.expressions import as_condition
+from rollbook.operators.joins import lookup
 from rollbook.operators.versions import latest_by
 from rollbook.sources import folders
 from rollbook.sources.formats import PARQUET, FileFormat
@@ -137,14 +138,16 @@ class Table:
     def _stored(self, commits: Sequence[Commit], **selection: Sequence[str]) -> DataFrame:
         from_paths = [StructField(name, StringType()) for name in ("commit", *self._folder_of.values())]
         schema = StructType([*self.schema, *from_paths])
-        base = {"basePath": self.path} if commits else {}
-        rows = self.file_format.read(self.spark, [commit.folder for commit in commits], schema, **base)
+        if not commits:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        rows = self.file_format.read(self.spark, [commit.folder for commit in commits], schema, basePath=self.path)
         for column, values in selection.items():
             if values:
                 folder = F.coalesce(self._folder_of[column], F.lit(""))
                 in_folders = folder.isin(*[value[:_FOLDER_NAME_LENGTH] for value in values])
                 rows = rows.where(in_folders & F.col(column).isin(*values))
-        return rows if commits else rows.limit(0)
+        return rows
 
 
 class KeyedTable(Table):
@@ -174,7 +177,7 @@ class KeyedTable(Table):
         Both may use only columns that never change for a key.
         """
         stored = self._stored(self.current_commits()).where(as_condition(where))
-        return self._resolved(stored.join(wanted.distinct(), wanted.columns, "left_semi")).select(*self.schema.names)
+        return self._resolved(lookup(stored, wanted.distinct(), wanted.columns, "left_semi")).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> bool:
         """Set rows by key. Without an ``order``, the rows must hold each key once."""

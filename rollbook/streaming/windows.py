@@ -1,5 +1,6 @@
 """Totals per period of event time that count every event once, however late it is."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from rollbook.workspace import is_single_machine
 # An aggregate that also merges its own results (sum, min or max), and what it aggregates.
 Total = tuple[Callable[[Column], Column], Column]
 
+# A query takes its settings from the session as it starts, so two must not change them at once.
+_STARTING = threading.Lock()
+
 
 class WindowedTotals:
     """Keeps totals per key and ``period_start`` in a table, updated after every batch.
@@ -60,10 +64,15 @@ class WindowedTotals:
         if is_single_machine(spark):
             # Partitions of state are never coalesced, and each writes its own files in every batch.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with overriding(spark, settings):
-            return start_batches(self._parts, self._table.upsert, self._folder, trigger)
+        with _STARTING, overriding(spark, settings):
+            return start_batches(self._parts, self._store, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Every period's totals so far, periods that are still open included."""
         merged = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in self._totals.items()]
         return self._table.read().groupBy(*self._group).agg(*merged)
+
+    def _store(self, parts: DataFrame, tag: str) -> None:
+        if not self._table.upsert(parts, tag):
+            # An earlier try wrote this batch, but Spark's state only moves on if the batch is computed.
+            parts.write.format("noop").mode("append").save()

@@ -137,6 +137,7 @@ class _Maker(random.Random):
             business_name=[*TEXTS, {"a": [1, "é"]}],
             street_address=TEXTS,
             always_null=[None],
+            NAIC_CODE=["51"],
         )
         return {"record_no": number, "fetched_at": self.time(), "body": self.json(tree)}
 

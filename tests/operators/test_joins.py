@@ -24,7 +24,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_side(spark, many_p
 
 
 @pytest.mark.parametrize(("search", "test"), [(first_ending_with, str.endswith), (first_containing, str.__contains__)])
-def test_fragment_searches_equal_trying_every_pair(spark, search, test):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_fragment_searches_equal_trying_every_pair(spark, many_partitions, monkeypatch, search, test, broadcast_bytes):
+    monkeypatch.setattr("rollbook.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(2)
 
     def text(most):
@@ -41,10 +43,13 @@ def test_fragment_searches_equal_trying_every_pair(spark, search, test):
         spark.createDataFrame(wanted, "scope string, fragment string"),
         spark.createDataFrame(candidates, "scope string, text string, match int"),
     )
-    assert_same_rows(found, [(*key, number) for key, number in expected.items()])
+    assert_same_rows(found, [(*request, expected.get(request)) for request in wanted])
+    assert ("Broadcast" in final_plan(found)) == bool(broadcast_bytes)
 
 
-def test_chains_have_no_depth_limit_and_end_at_cycles(spark):
+def test_chains_have_no_depth_limit_and_end_at_cycles(spark, monkeypatch):
+    # The chains outgrow this on the way, so that both ways of joining take part.
+    monkeypatch.setattr("rollbook.operators.joins.MAX_BROADCAST_BYTES", 2**20)
     parents = {n: n + 1 for n in range(-1000, 150)} | {150: 140, 200: 200, 300: 999, 400: None}
     nodes = spark.createDataFrame(
         [(name, "folders", up) for name, up in parents.items()], "name int, kind string, parent int"
