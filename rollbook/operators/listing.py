@@ -4,25 +4,14 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import (
-    ColumnOrName,
-    all_of,
-    as_condition,
-    first_label,
-    floor_div,
-    record,
-    true_labels,
-)
+from rollbook.functions.expressions import all_of, as_condition, first_label, floor_div, record, true_labels
 from rollbook.functions.predicates import has_value, mentions
-from rollbook.operators.ordering import numbered
+from rollbook.operators.ordering import first_rows, numbered
 from rollbook.operators.reshape import chained, stacked
 
-# Up to this many rows, each task's best rows are merged in one place; beyond it the table is sorted.
-MAX_TOP_K = 10_000
-
 
 def sort_order(keys: Sequence[str]) -> list[Column]:
     """Sort keys, possibly nested, where a leading ``~`` or ``-`` means descending. Nulls come last."""
@@ -46,15 +35,7 @@ def list_records(
         raise ValueError("a listing needs at least one sort key")
     sort_columns = sorted({key.lstrip("~-").split(".")[0] for key in sort_by})
     passing = rows.where(all_of(map(as_condition, filters))).select(*sort_columns, record(**columns).alias("_shown"))
-    return _first_rows(passing, sort_order(sort_by), limit).select("row_no", "_shown.*")
-
-
-def _first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None) -> DataFrame:
-    """The first rows in an order, or all of them, with their ``row_no``."""
-    if limit is not None and limit <= MAX_TOP_K:
-        return rows.orderBy(*order).limit(limit).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
-    ranked = numbered(rows, order, "row_no")
-    return ranked if limit is None else ranked.where(F.col("row_no") <= limit)
+    return first_rows(passing, sort_order(sort_by), limit, "row_no").select("row_no", "_shown.*")
 
 
 def paged(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
@@ -102,8 +83,8 @@ class Pager:
         begin, end = (F.timestamp_micros(F.lit(self._earliest + span * self._width)) for span in (first, after))
         time, skipped = F.col(self._order[0]), self._rows_before[first]
         nearby = self._rows.where((time >= begin) & (time < end)).dropDuplicates(self._order)
-        ranked = _first_rows(nearby, self._order, start + limit - skipped)
-        indexed = ranked.withColumn("row_index", F.col("row_no").cast("long") - 1 + skipped).drop("row_no")
+        ranked = first_rows(nearby, self._order, start + limit - skipped, "_rank")
+        indexed = ranked.withColumn("row_index", F.col("_rank").cast("long") - 1 + skipped).drop("_rank")
         return indexed.where(F.col("row_index") >= start)
 
 

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 from rollbook.operators.hierarchy import ancestor_chains
 from rollbook.operators.joins import first_containing, first_ending_with, lookup
 from rollbook.operators.removals import remove_once
+from rollbook.plans.requests import updates
 from rollbook.session import overriding
+from tests import by_hand
 from tests.support import assert_same_rows, final_plan, tuples
 
 
@@ -72,3 +75,9 @@ def test_removals_do_not_depend_on_the_size_of_waves(spark, wave_size):
     assert sorted(tuples(removals.remaining)) == [("s", ["d1"]), ("t", [])]
     missing = {0: ["x"], 3: ["b"], 5: ["b"], 6: ["x"], 8: ["a"], 9: ["c"], 20: ["a"]}
     assert dict(tuples(removals.rejected.drop("name"))) == missing
+
+
+def test_many_waves_over_odd_rows_equal_applying_requests_one_by_one(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(updates, "remove_once", partial(remove_once, wave_size=2))
+    result = updates.share_clients_remove_once(spark, awkward_dir)
+    assert_same_rows(result, by_hand.share_clients_remove_once(awkward_dir))
