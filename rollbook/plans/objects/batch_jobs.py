@@ -64,7 +64,7 @@ def object_copy_matching(
     spark: SparkSession,
     data_dir: str,
     *,
-    pattern: str = "logs/**",
+    pattern: str = "**",
     destination: str = "archive/",
     output: str | None = None,
 ) -> DataFrame:

@@ -4,7 +4,6 @@ WITH live AS (
     SELECT bucket_name, object_path AS source_path,
            'archive/' || ltrim(object_path, '/') AS destination_path, size_bytes
     FROM live
-    WHERE starts_with(object_path, 'logs/')
 )
 SELECT copies.*,
        CASE WHEN regexp_matches(destination_path, '/\.+(/|$)') THEN 'unsafe'
