@@ -5,6 +5,7 @@ import json
 import logging
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.plans.catalog import all_jobs
@@ -111,6 +112,28 @@ def test_running_twice_equals_running_once(awkward_dir, run, name):
     assert_same_rows(run(name, awkward_dir), run(name, awkward_dir))
 
 
+def test_bulk_delete_leaves_all_other_rows_unchanged(spark, awkward_dir, run, out):
+    run("store_bulk_delete", awkward_dir, databases=["shop_eu"], tables=[])
+    before = JOBS["store_export_snapshot"](spark, awkward_dir, snapshot_time="2100-01-01", databases=(), tables=())
+    assert_same_rows(read_published(spark, f"{out}/store"), tuples(before.where("db_name <> 'shop_eu'")))
+    with pytest.raises(ValueError, match="name the databases"):
+        run("store_bulk_delete", awkward_dir, databases=[], tables=[])
+
+
+def test_cached_names_are_stored_in_order_of_their_table(awkward_dir, run, out):
+    run("name_cache_refresh", awkward_dir)
+    files = sorted(out.glob("*/*.parquet"))
+    stored = [table for path in files for table in pq.ParquetFile(path).read()["cache_table"].to_pylist()]
+    assert stored == sorted(stored) and len(set(stored)) > 1
+
+
+def test_exports_take_a_separator_and_a_marker_and_include_a_plain_list(spark, tmp_path, run, out):
+    resources(tmp_path, {"kind": "k", "name": "n", "description": "d"})
+    run("resource_export_formats", tmp_path, separator="|", null_marker="NULL", header=False)
+    assert next(out.glob("csv/*/*.csv")).read_text() == "0|n|NULL|d|NULL\n"
+    assert next(out.glob("list/*/*.txt")).read_text() == " - description: d\n   list_pos: 0\n   name: n\n"
+
+
 def test_copy_without_a_filter_completes_an_earlier_partial_one(awkward_dir, run):
     run("log_copy_window", awkward_dir)
     copied = run("log_copy_window", awkward_dir, start=None, end=None, severities=())
@@ -206,6 +229,20 @@ def test_configs_are_json_lines_per_type_and_export_to_themselves(awkward_dir, t
     assert_same_rows(run("asset_config_export", tmp_path), configs)
 
 
+def test_assets_are_written_with_their_outcome_and_versions_with_their_verdict(spark, tmp_path, run, written):
+    history = [("kept", '{"kind": 1}'), ("gone", '{"odd_key": 1}'), ("gone", None), ("never", None), ("cut", "{")]
+    versions = [
+        {"version_id": i, "asset_name": name, "update_time": at("2024-03-01"), "deleted": body is None, "body": body}
+        for i, (name, body) in enumerate(history)
+    ]
+    write_table(tmp_path, "asset_versions", versions)
+    run("asset_undelete", tmp_path)
+    outcomes = {"kept": "current", "cut": "current", "gone": "restored", "never": "nothing_to_restore"}
+    assert dict(written("", "asset_name", "outcome")) == outcomes
+    assert run("asset_unknown_fields", tmp_path) == [(1, "oddKey")]
+    assert written("", "version_id", "verdict") == [(0, "accepted"), (1, "rejected"), (4, "unreadable")]
+
+
 def test_sql_takes_parameters(spark, sample_dir):
     statement = """
         SELECT DISTINCT resource:kind::string FROM current_assets WHERE asset_type = :wanted AND tier IS NOT NULL
@@ -261,6 +298,18 @@ def test_conflicts_and_bare_images_are_reported(spark, tmp_path, run, written, c
     assert [record.levelname for record in caplog.records] == ["ERROR", "ERROR"]
 
 
+def test_alignment_takes_period_interval_filter_and_aligner(spark, tmp_path):
+    readings = [("a", "00:00", 1.0), ("a", "00:59", 3.0), ("a", "02:00", 9.0), ("b", "00:00", 7.0)]
+    points = [
+        {"point_id": i, "resource_name": name, "point_time": at(f"2024-03-01T00:{time}"), "reading": reading}
+        for i, (name, time, reading) in enumerate(readings)
+    ]
+    options = {"period_seconds": 60, "start": None, "end": "2024-03-01T00:02", "where": "resource_name = 'a'"}
+    data_dir = write_table(tmp_path, "metric_points", points)
+    aligned = JOBS["metric_align_series"](spark, data_dir, aligners=["max"], **options)
+    assert tuples(aligned) == [("a", None, at("2024-03-01"), 3.0)]
+
+
 def test_silent_sources_warn_without_failing(spark, tmp_path, caplog):
     resources(tmp_path, {"kind": "instances", "name": "i", "labels": {"monitored": "true"}})
     write_table(tmp_path, "metric_points", [])
