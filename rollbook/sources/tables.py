@@ -25,8 +25,8 @@ DISPOSITIONS = ("WRITE_EMPTY", "WRITE_TRUNCATE", "WRITE_APPEND")
 
 # For example commit=0000000007-append-3fa85f64-batch-6.100.250, with a tag and a range of ids.
 _COMMIT = re.compile(
-    r"(?P<folder>.*/commit=(?P<number>\d+)-(?P<kind>append|replace)-\w{8}-?(?P<tag>[\w-]*)"
-    r"(?:\.(?P<lowest>-?\d+)\.(?P<highest>-?\d+))?)/_SUCCESS"
+    r".*/commit=(?P<number>\d+)-(?P<kind>append|replace)-\w{8}-?(?P<tag>[\w-]*)"
+    r"(?:\.(?P<lowest>-?\d+)\.(?P<highest>-?\d+))?"
 )
 # File systems limit names to 255 bytes. The files hold the whole value, so cutting loses nothing.
 _FOLDER_NAME_LENGTH = 56
@@ -68,18 +68,21 @@ class Table:
         self.file_format = file_format
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._folder_of = {column: f"by_{column}" for column in partition_by}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        commits = []
-        for marker in folders.matching(self.spark, f"{self.path}/commit=*/_SUCCESS"):
-            if name := _COMMIT.fullmatch(marker):
-                ids = (int(name["lowest"]), int(name["highest"])) if name["lowest"] else None
-                commits.append(Commit(int(name["number"]), name["kind"], name["tag"], ids, name["folder"]))
-        return commits
+        """All finished writes, oldest first. After the first call only newer ones are looked for."""
+        known = self._known
+        if known and folders.exists(self.spark, known[-1].folder):
+            while newer := self._finished(f"{known[-1].number + 1:010d}"):
+                known = known + newer
+        else:
+            known = self._finished("*")
+        self._known = known
+        return list(known)
 
     def current_commits(self) -> list[Commit]:
-        """The writes that make up the table now. Its other commit folders may be cleared away."""
+        """The writes that make up the table now. Its other commit folders may be cleared away, oldest first."""
         commits = self.commits()
         start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
         return commits[start:]
@@ -121,6 +124,14 @@ class Table:
             return False
         return self.append(rows) if disposition == "WRITE_APPEND" else self.replace(rows)
 
+    def _finished(self, number_pattern: str) -> list[Commit]:
+        commits = []
+        for marker in folders.matching(self.spark, f"{self.path}/commit={number_pattern}-*/_SUCCESS"):
+            if name := _COMMIT.fullmatch(marker.removesuffix("/_SUCCESS")):
+                ids = (int(name["lowest"]), int(name["highest"])) if name["lowest"] else None
+                commits.append(Commit(int(name["number"]), name["kind"], name["tag"], ids, folder=name[0]))
+        return commits
+
     def _commit(self, rows: DataFrame, kind: str, tag: str, ids: IdRange | None = None) -> bool:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"a tag holds letters, digits, hyphens and underscores, not {tag!r}")

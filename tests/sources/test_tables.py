@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -50,6 +52,20 @@ def test_a_tag_is_taken_once(spark, table):
     assert ids(table) == [0, 0]
 
 
+def test_a_reader_sees_later_writes_also_after_old_commits_are_cleared(spark, table, tmp_path):
+    reader = Table(spark, table.path, table.schema)
+    table.append(spark.range(1))
+    assert ids(reader) == [0]
+    table.append(spark.range(1, 2))
+    table.append(spark.range(2, 3))
+    assert ids(reader) == [0, 1, 2]
+    table.append(spark.range(3, 4))
+    table.replace(spark.range(9, 10))
+    for superseded in sorted(tmp_path.glob("*/commit=*"))[:-1]:
+        shutil.rmtree(superseded)
+    assert ids(reader) == [9]
+
+
 def test_only_new_ids_are_appended(spark, table):
     for batch in (spark.range(3), spark.range(0), spark.range(1, 5).union(spark.range(1, 5))):
         table.append_new(batch, "id")
