@@ -31,7 +31,7 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number a whole table without gaps, in one shuffle. Only one count per slice leaves the executors."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slices = checkpointed(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: _position_in_partition()}))
+    slices = checkpointed(ranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position_in_partition()}))
     sizes = dict(slices.groupBy(_SLICE).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[F.col(_SLICE)]
@@ -42,13 +42,13 @@ def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None
     """The first rows in an order, or all of them, numbered from 1."""
     if limit is not None and limit <= MAX_TOP_K:
         top = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
-        return top.withColumn(name, (_position_in_partition() + 1).cast("int"))
+        return top.withColumn(name, (position_in_partition() + 1).cast("int"))
     ranked = numbered(rows, order, name)
     return ranked if limit is None else ranked.where(F.col(name) <= limit)
 
 
-def _position_in_partition() -> Column:
-    # The low 33 bits of this id count the rows of a partition.
+def position_in_partition() -> Column:
+    """A row's place in its partition, from 0, which is the low 33 bits of Spark's increasing id."""
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 

@@ -1,8 +1,15 @@
 """The few folder operations that Spark has no API for, on any storage that Hadoop can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(location: str) -> str:
+    """A glob that matches just this location. Spark's readers take every path as a glob."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     storage, path = _locate(spark, pattern)
@@ -21,6 +28,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return storage.getContentSummary(path).getLength()
 
 
+def make(spark: SparkSession, location: str) -> str:
+    """Create a folder and its parents, and give its location with the storage's scheme."""
+    storage, path = _locate(spark, location)
+    storage.mkdirs(path)
+    return storage.makeQualified(path).toString()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a folder, creating the destination's parent if needed."""
     storage, target = _locate(spark, destination)
