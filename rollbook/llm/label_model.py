@@ -6,8 +6,10 @@ import numpy as np
 
 from rollbook.llm.labellers import BAD, GOOD
 
-# Before any evidence, a labeller is taken to have been right in this share of so many votes.
-PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 5
+# Before any evidence, a labeller is taken to pass nearly all good texts and to catch only some kinds of bad
+# ones. That belief weighs as much as so many votes.
+PRIOR_ACCURACY = {GOOD: 0.95, BAD: 0.5}
+PRIOR_VOTES = 5
 MAX_ITERATIONS, TOLERANCE = 500, 1e-9
 
 
@@ -30,8 +32,7 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation over the distinct patterns of votes and the number of texts with each."""
-        prior = np.full(patterns.shape[1], PRIOR_ACCURACY)
-        model = cls(0.5, prior, prior)
+        model = cls(0.5, *[np.full(patterns.shape[1], PRIOR_ACCURACY[label]) for label in (GOOD, BAD)])
         posterior = model.posterior(patterns)
         for _ in range(MAX_ITERATIONS):
             good, bad = counts * posterior, counts * (1 - posterior)
@@ -52,4 +53,4 @@ class LabelModel:
 
 def _accuracy(patterns: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
     right, cast = weights @ (patterns == label), weights @ np.isin(patterns, (GOOD, BAD))
-    return (right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES)
+    return (right + PRIOR_ACCURACY[label] * PRIOR_VOTES) / (cast + PRIOR_VOTES)

@@ -32,6 +32,7 @@ _CLASS_OF = bytes(
     next((bit for bit, members in _CLASS_MEMBERS.items() if code in members), _SYMBOL * (code > 32))
     for code in range(256)
 )
+_RECENT_WORDS = 4
 _SHARE_STEPS = 10
 
 
@@ -51,7 +52,8 @@ LABELLERS = {
     "stop_words": Labeller(good=0.1, bad=0.03, min_words=25),
     "sentence_ends": Labeller(good=0.02, bad=0.005, min_words=50),
     "commonest_word": Labeller(good=0.2, bad=0.3, min_words=20),
-    "distinct_words": Labeller(good=0.2, bad=0.05, min_words=20),
+    "echoed_words": Labeller(good=0.1, bad=0.3, min_words=10),
+    "recently_used_words": Labeller(good=0.3, bad=0.45, min_words=15),
     "distinct_pairs": Labeller(good=0.7, bad=0.4, min_words=10),
 }
 
@@ -69,9 +71,11 @@ class Profile:
         classes = np.frombuffer(words.data.tobytes().translate(_CLASS_OF), np.uint8)
         held, lengths = np.bitwise_or.reduceat(classes, words.starts), words.ends - words.starts
         last, before_last = classes[words.ends - 1], classes[np.maximum(words.ends - 2, words.starts)]
-        echoes = np.zeros(len(hashes), bool)
-        echoes[1:] = (hashes[1:] == hashes[:-1]) & (np.diff(owners(words.bounds)) == 0)
-        traits = [held, last, before_last, np.minimum(lengths // 3, 5), echoes]
+        # Row d tells which words equal the one d + 1 places before them in their text.
+        repeats, keyed = np.zeros((_RECENT_WORDS, len(hashes)), bool), hashes + owners(words.bounds).astype(np.uint64)
+        for distance, row in enumerate(repeats, 1):
+            row[distance:] = keyed[distance:] == keyed[:-distance]
+        traits = [held, last, before_last, np.minimum(lengths // 3, 5), repeats[0]]
         self._shapes = reduce(lambda shape, trait: shape << 8 | trait.astype(np.uint64), traits, np.uint64(1))
 
         ends_like_a_word = (last | before_last) & (_SMALL | _DIGIT) > 0
@@ -81,13 +85,14 @@ class Profile:
             "plain_words": (held & (_SMALL | _DIGIT | _SYMBOL) == _SMALL) & ends_like_a_word,
             "stop_words": np.isin(hashes, Words.of(pa.array(STOP_WORDS)).hashes()),
             "sentence_ends": (last == _SENTENCE_MARK) & ends_like_a_word,
+            "echoed_words": repeats[0],
+            "recently_used_words": repeats.any(axis=0),
         }
         _, vocabulary_bounds, uses = self._vocabulary
         commonest = np.zeros(len(texts), np.int64)
         np.maximum.at(commonest, owners(vocabulary_bounds), uses)
         counts = {name: count_runs(flagged, words.bounds) for name, flagged in flags.items()} | {
             "commonest_word": commonest,
-            "distinct_words": np.diff(vocabulary_bounds),
             "distinct_pairs": np.diff(tally(*ngrams(hashes, words.bounds, 2))[1]),
         }
         self._shares = np.column_stack([counts[name] / np.maximum(self.word_counts, 1) for name in LABELLERS])
