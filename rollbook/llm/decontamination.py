@@ -113,7 +113,8 @@ def _rare_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> D
     """The items' n-grams that are no stock phrases of the corpus, with the number of seeds ``needed``.
 
     Commonness is the number of different pairs of words around an n-gram. Unlike a count of occurrences, it
-    stays low for an item that was copied a million times. An item always keeps the rarer half of its n-grams.
+    stays low for an item that was copied a million times. It also does inside a long stock phrase, which is
+    then left to the alignment to reject. An item always keeps the rarer half of its n-grams.
     """
     surroundings = _occurrences(texts, item_ngrams, seed_words).select("ngram", "context").distinct()
     counted = lookup(item_ngrams, surroundings.groupBy("ngram").count(), ["ngram"]).fillna({"count": 0})

@@ -91,12 +91,12 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output: str | None = N
         F.when(is_revisit, stated_digest).otherwise(F.col("payload_sha1")).alias("payload_digest"),
         fields["warc-type"].alias("record_type"),
         page_id_of(fields["warc-refers-to"]).alias("refers_to"),
-        "uri",
+        "path",
         "start",
         "end",
         "problem",
     )
-    return quarantine_gaps(stretches, f"{folder}/quarantine").drop("uri", "start", "end")
+    return quarantine_gaps(stretches, f"{folder}/quarantine").drop("path", "start", "end")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate tables and binary files on storage that all executors share."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,29 +35,34 @@ def join_side(rows: DataFrame, further_bytes: Column | int = 0) -> DataFrame:
 
 
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``uri`` and ``size`` of the files under a folder, but for empty and hidden ones. None is opened."""
+    """The ``path`` and ``size`` of the files under a folder, but for empty and hidden ones. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders.literal(folder))
-    return files.select(F.col("path").alias("uri"), F.col("length").alias("size"))
+    return files.select("path", F.col("length").alias("size"))
 
 
-def new_folder_uri(spark: SparkSession, folder: str) -> str:
-    """Make a folder that must not exist yet, and give the URI by which tasks reach it."""
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder that must not exist yet, and give the full path by which tasks reach it."""
     if folders.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    return quote(folders.make(spark, folder), safe=":/@")
+    return folders.make(spark, folder)
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    storage, path = FileSystem.from_uri(uri)
-    return storage.open_input_file(path)
+def open_file(path: str) -> pa.NativeFile:
+    """In a task, open a file for reading at any offset."""
+    storage, inner_path = _locate(path)
+    return storage.open_input_file(inner_path)
 
 
 @contextmanager
-def created_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+def created_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is complete, so a task that is lost leaves only a hidden one."""
-    storage, folder = FileSystem.from_uri(folder_uri)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    storage, inner_path = _locate(folder)
+    draft = f"{inner_path}/.{name}.{uuid.uuid4().hex}"
     with storage.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
-    storage.move(draft, f"{folder}/{name}")
+    storage.move(draft, f"{inner_path}/{name}")
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's view of a path as Hadoop writes it, which has no escapes and another name for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))

@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import slices
-from rollbook.llm.storage import created_file, files_in, join_side, new_folder_uri, open_file, stored
+from rollbook.llm.storage import created_file, files_in, join_side, new_folder, open_file, stored
 from rollbook.llm.tokens import ENCODE_SLICE_BYTES, SharedEncoder
 from rollbook.operators.ordering import max_before, running_sum, scan
 from rollbook.workspace import checkpointed_with_totals
 
 _BLOCKS_PER_TASK = 16
-_DOCUMENT_ENDS = "uri string, block bigint, file_tokens bigint, ends array<bigint>"
+_DOCUMENT_ENDS = "path string, block bigint, file_tokens bigint, ends array<bigint>"
 
 
 def count_document_tokens(
     spark: SparkSession, folder: str, separator: int, *, id_bytes: int = 2, block_tokens: int = 2**22
 ) -> DataFrame:
-    """One row per document of the files under a folder: ``uri``, ``ordinal``, ``start``, ``n_tokens``, ``terminated``.
+    """One row per document of the files under a folder: ``path``, ``ordinal``, ``start``, ``n_tokens``, ``terminated``.
 
     Ordinal and start count documents and tokens within the file, from 0. The separator isn't counted, so two
     in a row enclose a document of no tokens. Tokens after a file's last separator make a document that isn't
@@ -40,7 +40,7 @@ def count_document_tokens(
             for row, block in enumerate(batch.to_pylist()):
                 first = block["block"] * block_tokens
                 count = min(block_tokens, block["file_tokens"] - first)
-                with open_file(block["uri"]) as file:
+                with open_file(block["path"]) as file:
                     ids = np.frombuffer(file.read_at(count * id_bytes, first * id_bytes), f"<u{id_bytes}")
                 ends = first + np.flatnonzero(ids == separator)
                 if first + count == block["file_tokens"] and ids[-1] != separator:
@@ -49,14 +49,14 @@ def count_document_tokens(
                     yield batch.slice(row, 1).append_column("ends", pa.array([ends]))
 
     found = stored(blocks.mapInArrow(separator_scan, _DOCUMENT_ENDS))
-    summaries = found.select("uri", "block", F.size("ends").alias("count"), F.array_max("ends").alias("last_end"))
-    carries = scan(summaries, ["uri"], ["block"], through=running_sum("count"), end_before=max_before("last_end"))
+    summaries = found.select("path", "block", F.size("ends").alias("count"), F.array_max("ends").alias("last_end"))
+    carries = scan(summaries, ["path"], ["block"], through=running_sum("count"), end_before=max_before("last_end"))
     start = F.coalesce(F.get("ends", F.col("index") - 1), "end_before", F.lit(-1)) + 1
     return (
-        found.join(join_side(carries, F.octet_length("uri")), ["uri", "block"])
+        found.join(join_side(carries, F.octet_length("path")), ["path", "block"])
         .select("*", F.posexplode("ends").alias("index", "end"))
         .select(
-            "uri",
+            "path",
             (F.col("through") - F.col("count") + F.col("index")).alias("ordinal"),
             start.alias("start"),
             (F.col("end") - start).alias("n_tokens"),
@@ -75,11 +75,11 @@ def write_token_files(
     """
     spark = documents.sparkSession
     encoder = SharedEncoder(spark, tokenizer_path, special_strings_as_text=True)
-    folder_uri = new_folder_uri(spark, folder)
+    folder = new_folder(spark, folder)
 
     def write_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, written = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
-        with created_file(folder_uri, name) as file:
+        with created_file(folder, name) as file:
             for batch in batches:
                 for part in slices(batch["text"], ENCODE_SLICE_BYTES):
                     ids, bounds = encoder.encode(batch["text"][part])
@@ -97,8 +97,8 @@ def write_token_files(
 def _blocks(spark: SparkSession, folder: str, id_bytes: int, block_tokens: int) -> DataFrame:
     """One row per block of each file, dealt out evenly however the sizes of the files differ."""
     tokens = F.col("file_tokens")
-    files = files_in(spark, folder).select("uri", F.floor(F.col("size") / id_bytes).alias("file_tokens"))
+    files = files_in(spark, folder).select("path", F.floor(F.col("size") / id_bytes).alias("file_tokens"))
     numbers = F.explode(F.sequence(F.lit(0), F.floor((tokens - 1) / block_tokens)))
-    blocks = files.where(tokens > 0).select("uri", numbers.alias("block"), tokens)
+    blocks = files.where(tokens > 0).select("path", numbers.alias("block"), tokens)
     blocks, totals = checkpointed_with_totals(blocks, count=F.count("*"))
     return blocks.repartition(max(spark.sparkContext.defaultParallelism, totals["count"] // _BLOCKS_PER_TASK))

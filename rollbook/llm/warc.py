@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.batches import slices
-from rollbook.llm.storage import created_file, files_in, join_side, new_folder_uri, open_file
+from rollbook.llm.storage import created_file, files_in, join_side, new_folder, open_file
 from rollbook.llm.warc_records import Stretch, encode_record, salvage, sha1_base32
 from rollbook.operators.joins import lookup
 from rollbook.sources.tables import publish
@@ -23,7 +23,7 @@ from rollbook.workspace import checkpointed, checkpointed_with_totals
 PAGE_URN = "urn:page:"
 _BATCH_BYTES = 2**23
 _STRETCHES = pa.schema({
-    "uri": pa.string(),
+    "path": pa.string(),
     "start": pa.int64(),
     "end": pa.int64(),
     "problem": pa.string(),
@@ -46,7 +46,7 @@ def write_archives(
     ``about:blank``. A repeated row is written again, and a row without an id ranks below all others. A
     task begins a new file when it has reached ``max_file_bytes``. No pages give no files.
     """
-    folder_uri = new_folder_uri(pages.sparkSession, folder)
+    folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     # Colliding SHA-1 digests can be made at will, so they don't decide what is equal.
     content = F.unhex(F.sha2(payload, 256)).alias("content")
@@ -61,7 +61,7 @@ def write_archives(
             name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc"
             name += "" if compression_level is None else ".gz"
             size = 0
-            with created_file(folder_uri, name) as file:
+            with created_file(folder, name) as file:
                 for record in itertools.chain([first], records):
                     size += file.write(record)
                     if size >= max_file_bytes:
@@ -73,7 +73,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, *, max_record_bytes: int = 2**28) -> DataFrame:
-    """Every sound record of the files under a folder, and every gap between them, by ``uri``, ``start`` and ``end``.
+    """Every sound record of the files under a folder, and every gap between them, by ``path``, ``start`` and ``end``.
 
     A record has its header ``fields`` by lower-case name, ``http_headers``, the ``payload`` and that
     payload's ``payload_sha1`` in base32. A gap has only the ``problem`` with which it began. Checked are
@@ -83,8 +83,8 @@ def read_archives(spark: SparkSession, folder: str, *, max_record_bytes: int = 2
 
     def salvage_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
-            with io.BufferedReader(open_file(archive["uri"]), 2**20) as file:
-                yield from _batched(archive["uri"], salvage(file, archive["size"], max_record_bytes))
+            with io.BufferedReader(open_file(archive["path"]), 2**20) as file:
+                yield from _batched(archive["path"], salvage(file, archive["size"], max_record_bytes))
 
     return files_in(spark, folder).mapInArrow(salvage_records, from_arrow_schema(_STRETCHES))
 
@@ -94,7 +94,7 @@ def quarantine_gaps(stretches: DataFrame, table: str) -> DataFrame:
     is_gap = F.col("problem").isNotNull()
     lost = F.sum(F.when(is_gap, F.col("end") - F.col("start")))
     stretches, totals = checkpointed_with_totals(stretches, gaps=F.count_if(is_gap), lost=lost)
-    publish(stretches.where(is_gap).select("uri", "start", "end", "problem"), table)
+    publish(stretches.where(is_gap).select("path", "start", "end", "problem"), table)
     if totals["gaps"]:
         log.warning("%d bytes in %d gaps could not be read, see %s", totals["lost"], totals["gaps"], table)
     return stretches.where(~is_gap).drop("problem")
@@ -126,10 +126,10 @@ def _page_record(page: dict, captured_at: str) -> tuple[dict[str, str], bytes]:
     return fields | revisit, head.encode()
 
 
-def _batched(uri: str, stretches: Iterable[Stretch]) -> Iterator[pa.RecordBatch]:
+def _batched(path: str, stretches: Iterable[Stretch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for stretch in stretches:
-        row = {"uri": uri, "start": stretch.start, "end": stretch.end, "problem": stretch.problem}
+        row = {"path": path, "start": stretch.start, "end": stretch.end, "problem": stretch.problem}
         if record := stretch.record:
             row |= {"fields": record.fields, "http_headers": record.http_headers.decode("latin-1")}
             row |= {"payload": record.payload, "payload_sha1": sha1_base32(record.payload)}
