@@ -1,6 +1,7 @@
 """The few folder operations that Spark has no API for, on any storage that Hadoop can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,13 @@ def make(spark: SparkSession, location: str) -> str:
     return storage.makeQualified(path).toString()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which must not exist yet, without running a Spark job."""
+    storage, path = _locate(spark, location)
+    with closing(storage.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a folder, creating the destination's parent if needed."""
     storage, target = _locate(spark, destination)

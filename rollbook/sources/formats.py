@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.sources.folders import literal
+
 # By default Spark writes times to the millisecond only, and in the session's zone.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# With this as its null marker, Spark reads only unquoted empty CSV fields as null.
+NO_NULL_MARKER = "\x00no marker\x00"
+# A session may have turned the marker off, but readers rely on it.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -20,12 +26,13 @@ class FileFormat:
     options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-        """Write to a folder that must not exist yet."""
-        rows.write.format(self.source).options(**self.options).partitionBy(*partition_by).save(path)
+        """Write to a folder that must not exist yet, and mark it with ``_SUCCESS``."""
+        rows.write.format(self.source).options(**self.options, **_MARK_SUCCESS).partitionBy(*partition_by).save(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         """Read folders that :meth:`write` made."""
-        return spark.read.format(self.source).schema(schema).load(list(paths), **{**self.options, **options})
+        reader = spark.read.format(self.source).schema(schema)
+        return reader.load([literal(path) for path in paths], **{**self.options, **options})
 
 
 class Csv(FileFormat):
@@ -35,9 +42,6 @@ class Csv(FileFormat):
     before it, because Spark would read it as null even in quotes.
     """
 
-    # With this as its null marker, Spark reads only unquoted empty fields as null.
-    _NO_MARKER = "\x00no marker\x00"
-
     def __init__(self, separator: str = ",", null_marker: str = "", header: bool = True):
         options = {
             "sep": separator,
@@ -56,7 +60,7 @@ class Csv(FileFormat):
         super().write(escaped, path, partition_by)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
-        rows = super().read(spark, paths, schema, nullValue=self.options["nullValue"] or self._NO_MARKER, **options)
+        rows = super().read(spark, paths, schema, nullValue=self.options["nullValue"] or NO_NULL_MARKER, **options)
         return self._rewrite_lookalikes(rows, lambda text: F.substr(text, F.lit(2)))
 
     def _rewrite_lookalikes(self, rows: DataFrame, rewrite: Callable[[Column], Column]) -> DataFrame:

@@ -6,6 +6,7 @@ only once Spark has marked it with ``_SUCCESS``. The table is its last replacing
 appends since. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Sequence
@@ -28,8 +29,8 @@ _COMMIT = re.compile(
     r".*/commit=(?P<number>\d+)-(?P<kind>append|replace)-\w{8}-?(?P<tag>[\w-]*)"
     r"(?:\.(?P<lowest>-?\d+)\.(?P<highest>-?\d+))?"
 )
-# File systems limit names to 255 bytes. The files hold the whole value, so cutting loses nothing.
-_FOLDER_NAME_LENGTH = 56
+# File systems limit names to 255 bytes. A longer value than this gets a name that ends in a hash of all of it.
+_FOLDER_NAME_LENGTH, _HASH_LENGTH = 56, 24
 
 IdRange = tuple[int, int]
 
@@ -95,6 +96,10 @@ class Table:
         """The table's rows. Naming values of partition columns reads only their folders."""
         return self._stored(self.current_commits(), **selection).select(*self.schema.names)
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows of the write that has this tag."""
+        return self._stored([commit for commit in self.commits() if commit.tag == tag]).select(*self.schema.names)
+
     def append(self, rows: DataFrame, tag: str = "") -> bool:
         """Add rows, leaving the existing files alone."""
         return self._commit(rows, "append", tag)
@@ -106,10 +111,11 @@ class Table:
         are read. Where ids grow with time, the work therefore doesn't grow with the table.
         """
         lowest, highest = rows.agg(F.zeroifnull(F.min(id_column)), F.zeroifnull(F.max(id_column))).first()
-        fresh = rows.dropDuplicates([id_column, *self._folder_of])
+        identity = [id_column, *self._folder_of]
+        fresh = rows.dropDuplicates(identity)
         if overlapping := [commit for commit in self.current_commits() if commit.may_hold(lowest, highest)]:
-            seen = self._stored(overlapping).select(id_column).where(F.col(id_column).between(lowest, highest))
-            fresh = fresh.join(seen, id_column, "left_anti")
+            seen = self._stored(overlapping).select(*identity).where(F.col(id_column).between(lowest, highest))
+            fresh = lookup(fresh, seen, identity, "left_anti")
         return self._commit(fresh, "append", tag, (lowest, highest))
 
     def replace(self, rows: DataFrame, tag: str = "") -> bool:
@@ -126,7 +132,8 @@ class Table:
 
     def _finished(self, number_pattern: str) -> list[Commit]:
         commits = []
-        for marker in folders.matching(self.spark, f"{self.path}/commit={number_pattern}-*/_SUCCESS"):
+        markers = f"{folders.literal(self.path)}/commit={number_pattern}-*/_SUCCESS"
+        for marker in folders.matching(self.spark, markers):
             if name := _COMMIT.fullmatch(marker.removesuffix("/_SUCCESS")):
                 ids = (int(name["lowest"]), int(name["highest"])) if name["lowest"] else None
                 commits.append(Commit(int(name["number"]), name["kind"], name["tag"], ids, folder=name[0]))
@@ -144,6 +151,8 @@ class Table:
         subfolders = [folder_name(column).alias(folder) for column, folder in self._folder_of.items()]
         columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
         self.file_format.write(rows.select(*columns, *subfolders), f"{self.path}/{name}", [*self._folder_of.values()])
+        if not any(commit.folder.endswith(name) for commit in self.commits()):
+            raise OSError(f"{self.path}/{name} was written, but can't be found as a finished write")
         return True
 
     def _stored(self, commits: Sequence[Commit], **selection: Sequence[str]) -> DataFrame:
@@ -156,7 +165,7 @@ class Table:
         for column, values in selection.items():
             if values:
                 folder = F.coalesce(self._folder_of[column], F.lit(""))
-                in_folders = folder.isin(*[value[:_FOLDER_NAME_LENGTH] for value in values])
+                in_folders = folder.isin(*map(_folder_name_of, values))
                 rows = rows.where(in_folders & F.col(column).isin(*values))
         return rows
 
@@ -166,22 +175,33 @@ class KeyedTable(Table):
 
     Rewriting a large table for every small batch would cost far more than the batch. An upsert is
     therefore stored beside the table and resolved on reading. The table is rewritten only once the
-    upserts weigh as much as it does, or are very many.
+    upserts weigh as much as it does, or are very many. A rewrite sorts each file by ``sorted_by``, so that
+    filters on those columns skip most of it.
     """
 
     MAX_PENDING_UPSERTS = 256
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        sorted_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
-        self.keys, self.order = keys, order
+        self.keys, self.order, self.sorted_by = keys, order, sorted_by
 
     def read(self, **selection: Sequence[str]) -> DataFrame:
         commits = self.current_commits()
         rows = self._stored(commits, **selection)
         return (self._resolved(rows) if len(commits) > 1 else rows).select(*self.schema.names)
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows that pass a filter on columns that never change for a key. The filter reaches the files."""
+        return self._resolved(self._stored(self.current_commits()).where(condition)).select(*self.schema.names)
+
     def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted`` and pass the filter, without resolving the others.
 
@@ -196,7 +216,8 @@ class KeyedTable(Table):
         if self._is_due_for_rewrite(commits):
             # Commit names start with digits, so this one sorts after them all.
             newest = rows.select(*self.schema.names, F.lit("new").alias("commit"))
-            return self.replace(self._resolved(self._stored(commits).unionByName(newest)), tag)
+            merged = self._resolved(self._stored(commits).unionByName(newest))
+            return self.replace(merged.sortWithinPartitions(*self.sorted_by) if self.sorted_by else merged, tag)
         return self.append(latest_by(rows, self.keys, self.order) if self.order else rows, tag)
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
@@ -211,7 +232,15 @@ class KeyedTable(Table):
 
 def folder_name(column: str) -> Column:
     """The name of the subfolder for a column's value."""
-    return F.substring(column, 1, _FOLDER_NAME_LENGTH)
+    value = F.col(column).cast("string")
+    start, digest = F.substring(value, 1, _FOLDER_NAME_LENGTH - _HASH_LENGTH), F.sha2(value, 256)
+    shortened = F.concat_ws("~", start, F.substring(digest, 1, _HASH_LENGTH))
+    return F.when(F.length(value) > _FOLDER_NAME_LENGTH, shortened).otherwise(value)
+
+
+def _folder_name_of(value: str) -> str:
+    start, digest = value[: _FOLDER_NAME_LENGTH - _HASH_LENGTH], hashlib.sha256(value.encode()).hexdigest()
+    return f"{start}~{digest[:_HASH_LENGTH]}" if len(value) > _FOLDER_NAME_LENGTH else value
 
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> Table:
@@ -234,7 +263,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
     A :class:`KeyedTable` must be read through its own class, which knows its keys.
     """
-    current = [commit.folder for commit in Table(spark, path, StructType()).current_commits()]
+    current = [folders.literal(commit.folder) for commit in Table(spark, path, StructType()).current_commits()]
     if not current:
         raise FileNotFoundError(f"no finished write under {path}")
     return spark.read.option("recursiveFileLookup", True).parquet(*current)

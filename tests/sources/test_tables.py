@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rollbook.session import overriding
 from rollbook.sources.tables import KeyedTable, Table, publish, read_published
 from tests.support import tuples
 
@@ -72,6 +73,30 @@ def test_only_new_ids_are_appended(spark, table):
     assert ids(table) == [0, 1, 2, 3, 4]
 
 
+def test_one_id_can_reach_several_subfolders(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint, sink string", partition_by=["sink"])
+    for sink in ("a", "b", None, "a", None):
+        table.append_new(spark.range(1).withColumn("sink", F.lit(sink).cast("string")), "id")
+    assert sorted(tuples(table.read()), key=repr) == [(0, "a"), (0, "b"), (0, None)]
+
+
+@pytest.mark.parametrize("name", ["out[1]", "{a,b}*?", "back\\slash"])
+def test_a_path_is_never_taken_for_a_glob(spark, tmp_path, name):
+    assert ids(publish(spark.range(2), f"{tmp_path}/{name}")) == [0, 1]
+    assert read_published(spark, f"{tmp_path}/{name}").count() == 2
+
+
+def test_a_session_without_success_markers_reads_what_it_wrote(spark, table):
+    with overriding(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert table.append(spark.range(2)) and ids(table) == [0, 1]
+
+
+def test_a_write_that_cannot_be_found_again_is_an_error(spark, table, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.folders.matching", lambda *_: [])
+    with pytest.raises(OSError, match="finished write"):
+        table.append(spark.range(2))
+
+
 def test_appending_does_not_read_commits_whose_ids_cannot_recur(spark, table, tmp_path):
     table.append_new(spark.range(-5, 0, numPartitions=1), "id")
     # The damage is made up for the test: reading this commit would fail.
@@ -85,6 +110,7 @@ def test_any_value_can_name_a_folder_and_only_chosen_folders_are_read(spark, tmp
         spark.createDataFrame([(value,) for value in values], "k string"), str(tmp_path), partition_by=["k"]
     )
     assert {row.k for row in table.read().collect()} == set(values)
+    assert len(list(tmp_path.glob("*/by_k=🙂*"))) == 2
     # The damage is made up for the test: reading this folder would fail.
     next(tmp_path.glob("*/by_k=other/*.parquet")).write_bytes(b"damaged")
     assert sorted(tuples(table.read(k=["007", "", "🙂" * 200]))) == [("",), ("007",), ("🙂" * 200,)]
