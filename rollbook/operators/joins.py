@@ -1,16 +1,16 @@
 """Equality joins that survive hot keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
-from rollbook.functions.expressions import all_of
-from rollbook.workspace import checkpointed_with_totals
+from rollbook.functions.expressions import all_of, sum_or_zero
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-# What an entry of one hash and one number takes in a join's hash table.
+# What a row takes in a join's hash table besides its values.
 _HASH_ENTRY_BYTES = 80
 
 
@@ -32,6 +32,13 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and mark them for broadcast only if they turn out small enough."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES
+    stored, totals = checkpointed_with_totals(rows.withColumn("_bytes", row_bytes), size=sum_or_zero("_bytes"))
+    return broadcast_if_small(stored.drop("_bytes"), totals["size"])
+
+
 def attach_children(parents: DataFrame, children: DataFrame, key: str, child: Column, name: str) -> DataFrame:
     """Each parent with the sorted list of its children's ``child`` values, empty if it has none.
 
@@ -43,42 +50,53 @@ def attach_children(parents: DataFrame, children: DataFrame, key: str, child: Co
 
 
 def first_ending_with(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` ends with its ``fragment``."""
-    return _first_with_fragment(wanted, candidates, lambda text, length: F.array(F.length(text) - length + 1))
-
+    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` ends with its non-empty ``fragment``.
 
-def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` holds its ``fragment``."""
-    return _first_with_fragment(
-        wanted, candidates, lambda text, length: F.sequence(F.lit(1), F.length(text) - length + 1)
-    )
+    Testing every fragment against every text of its scope is quadratic in a busy scope. Instead each text
+    offers its endings of just those lengths that its scope is asked for. They are sifted by hash, which
+    keeps the requests small enough to be broadcast up to a point; the final join compares them exactly.
+    """
+    piece_hash = F.xxhash64("scope", "fragment").alias("piece_hash")
+    asked = wanted.select("scope", piece_hash, F.length("fragment").alias("length")).where(F.col("length") > 0)
+    asked = measured(asked.distinct())
+    endings = _with_lengths_asked(candidates, asked).withColumn("fragment", F.right("text", "length"))
+    sifted = lookup(endings.select("scope", "fragment", "match", piece_hash), asked, ["piece_hash"], "left_semi")
+    firsts = sifted.groupBy("scope", "fragment").agg(F.min("match").alias("match"))
+    return lookup(wanted, firsts, ["scope", "fragment"])
 
 
-def _first_with_fragment(
-    wanted: DataFrame, candidates: DataFrame, starts: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Turn a substring search within scopes into an equality join. An empty fragment matches nothing.
+def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Give each wanted row the least ``match`` in its ``scope`` whose ``text`` holds its non-empty ``fragment``.
 
-    Testing every fragment against every text of its scope is quadratic in a busy scope. Instead
-    each text offers its own pieces, of just those lengths that its scope is asked for, so its work
-    depends on its length and not on the number of requests. Pieces are sifted by hash, which keeps
-    the requests small enough to be broadcast up to a point; the final join compares them exactly.
+    A fragment is looked up by one anchor, its longest ending whose length is a power of two. So however many
+    lengths are asked for, a text offers the hashes of its pieces in only a few. A text meets just the fragments
+    whose anchor it holds, and only then is searched. A match must name a single text of its scope.
     """
-    scope_hash = F.xxhash64("scope").alias("scope_hash")
-    piece_hash = F.xxhash64("scope", "fragment").alias("piece_hash")
     text, length = F.col("text"), F.col("length")
-    asked = wanted.select(scope_hash, piece_hash, F.length("fragment").alias("length")).where(length > 0)
-    asked, totals = checkpointed_with_totals(asked.distinct(), size=F.count("*") * _HASH_ENTRY_BYTES)
-
-    lengths = asked.groupBy("scope_hash").agg(F.collect_set("length").alias("lengths"))
+    asked = measured(
+        wanted.where(F.length("fragment") > 0)
+        .select("scope", "fragment")
+        .distinct()
+        .withColumn("length", F.pow(2, F.length(F.bin(F.length("fragment"))) - 1).cast("int"))
+        .withColumn("anchor", F.xxhash64("scope", F.right("fragment", length)))
+    )
+    candidates = checkpointed(lookup(candidates, asked.select("scope"), ["scope"], "left_semi"))
     pieces = (
-        lookup(candidates.select("*", scope_hash), broadcast_if_small(lengths, totals["size"]), ["scope_hash"], "inner")
+        _with_lengths_asked(candidates, asked)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
+        .select("match", F.xxhash64("scope", F.substring(text, F.col("start"), length)).alias("anchor"))
+    )
+    anchored = lookup(pieces, asked, ["anchor"], "inner").select("scope", "fragment", "match").distinct()
+    confirmed = F.when(text.contains(F.col("fragment")), F.col("match"))
+    searched = lookup(anchored, candidates, ["scope", "match"], "inner").groupBy("scope", "fragment")
+    return lookup(wanted, searched.agg(F.min(confirmed).alias("match")), ["scope", "fragment"])
+
+
+def _with_lengths_asked(candidates: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each text once for every ``length`` that its scope is asked for and that it can offer."""
+    lengths = asked.groupBy("scope").agg(F.collect_set("length").alias("lengths"))
+    return (
+        lookup(candidates, lengths, ["scope"], "inner")
         .select("scope", "text", "match", F.explode("lengths").alias("length"))
-        .where(length <= F.length(text))
-        .withColumn("start", F.explode(starts(text, length)))
-        .withColumn("fragment", F.substring(text, F.col("start"), length))
-        .select("scope", "fragment", "match", piece_hash)
+        .where(F.col("length") <= F.length("text"))
     )
-    sifted = lookup(pieces, broadcast_if_small(asked.select("piece_hash"), totals["size"]), ["piece_hash"], "left_semi")
-    firsts = sifted.groupBy("scope", "fragment").agg(F.min("match").alias("match"))
-    return lookup(wanted, firsts, ["scope", "fragment"])

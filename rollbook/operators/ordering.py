@@ -1,11 +1,10 @@
-"""Row numbers, neighbours and running totals without sending a whole group through one task.
+"""Row numbers, neighbours and running totals without sending a large group through one task.
 
-A window function sorts each group in a single task. Here the rows are instead range-partitioned
-by group and order, which cuts a large group into consecutive slices. Each slice is evaluated on its
-own and then corrected with a summary of the others. The slices are checkpointed, because a range
-partitioning is sampled and would come out differently for the summary and for the rows.
+A window function sorts each group in a single task. Here a sample of the rows first tells which groups are
+too large for that, and where to cut them into consecutive slices. All rows are then shuffled once, by group and
+slice, into a plain window. Only the slices of large groups are corrected, each with a summary of the others.
 
-Select only the columns you need first: all of them are shuffled and stored.
+Select only the columns you need first: all of them are shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName, aliased, as_column, record
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, measured
 from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 # Up to this many first rows, each task's best are merged in one place; beyond it the table is sorted.
 MAX_TOP_K = 1_000
+# A slice holds about this many rows, or a fraction of a shuffle partition's share if that is more.
+MIN_SLICE_ROWS, _SLICES_PER_TASK = 250_000, 4
+# A slice spans this many rows of the sample, which makes slices even.
+_SAMPLES_PER_SLICE = 32
 
 _SLICE, _POSITION = "_slice", "_position"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -42,7 +45,7 @@ def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None
     """The first rows in an order, or all of them, numbered from 1."""
     if limit is not None and limit <= MAX_TOP_K:
         top = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
-        return top.withColumn(name, (position_in_partition() + 1).cast("int"))
+        return top.withColumn(name, position_in_partition() + 1)
     ranked = numbered(rows, order, name)
     return ranked if limit is None else ranked.where(F.col(name) <= limit)
 
@@ -52,6 +55,19 @@ def position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
+def with_count_up_to(rows: DataFrame, name: str, ascending: str, value: Column, max_size: int) -> DataFrame:
+    """Add how many elements of an ascending list are at most the value.
+
+    The binary search is unrolled. A lambda would leave generated code, and copy a joined list for every row.
+    """
+    count = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(max_size.bit_length())):
+        further = count + 2**power
+        rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(count))
+    return rows
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function in the four steps that let it be evaluated slice by slice."""
@@ -62,37 +78,61 @@ class Measure:
     combine: Callable[[Column, Column], Column]
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add measures over each group's rows in ascending order, nulls first. The order must have no ties."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    slices, totals = checkpointed_with_totals(ranged, last_slice=F.max(_SLICE))
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    own = {name: measure.within_slice(within) for name, measure in measures.items()}
-    if totals["last_slice"]:
-        # Each slice keeps a task to itself; hashing would let several of a hot group's slices collide.
-        placed = slices.repartitionById(totals["last_slice"] + 1, _SLICE).withColumns(own)
-        corrected = lookup(placed, F.broadcast(_corrections(slices, keys, order, measures)), [*keys, _SLICE])
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, from_files: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add measures over each group's rows in ascending order, nulls first. The order must have no ties.
+
+    The rows are read more than once, so they are stored first unless they come straight ``from_files``.
+    """
+    if not keys:
+        whole = rows.withColumn("_whole", F.lit(0))
+        return scan(whole, ["_whole"], order, from_files=from_files, **measures).drop("_whole")
+    if from_files:
+        totals = {"size": rows.count()}
     else:
-        corrected = slices.withColumns(own | {f"_{name}": F.lit(None) for name in measures})
+        rows, totals = checkpointed_with_totals(rows, size=F.count("*"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(MIN_SLICE_ROWS, totals["size"] // (_SLICES_PER_TASK * tasks))
+    cuts = _cuts(rows, keys, order, slice_rows) if totals["size"] > slice_rows else None
+    most_cuts = cuts and cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if not most_cuts:
+        in_group = Window.partitionBy(*keys).orderBy(*order)
+        whole = {name: each.combine(each.within_slice(in_group), F.lit(None)) for name, each in measures.items()}
+        return rows.select(*rows.columns, *aliased(whole))
+
+    slices = with_count_up_to(lookup(rows, cuts, keys), _SLICE, "_cuts", F.struct(*order), most_cuts).drop("_cuts")
+    # A group's slices go to consecutive tasks; hashing them would let several collide.
+    placed = slices.withColumn("_task", F.pmod(F.hash(*keys), F.lit(tasks)) + F.col(_SLICE))
+    in_slice = Window.partitionBy("_task", *keys).orderBy(*order)
+    own = {name: measure.within_slice(in_slice) for name, measure in measures.items()}
+    evaluated = placed.repartitionById(tasks, "_task").withColumns(own)
+    corrected = lookup(evaluated, _corrections(slices, cuts, keys, order, measures), [*keys, _SLICE])
     results = {name: measure.combine(F.col(name), F.col(f"_{name}")) for name, measure in measures.items()}
     return corrected.select(*rows.columns, *aliased(results))
 
 
-def _corrections(
-    slices: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """What each part of a cut group needs from its other parts.
+def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+    """The large groups, each with the positions at which its slices begin.
 
-    A group that is cut is the last one of some slice. So there is at most one such group per slice,
-    and there are at most two corrections per slice, which makes both safe to broadcast.
+    The sample has a few dozen rows per shuffle partition, however large the table or one group is.
     """
-    if keys:
-        last_groups = slices.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("group")).select("group.*")
-        slices = lookup(slices, F.broadcast(last_groups), keys, "left_semi")
+    spacing = max(1, slice_rows // _SAMPLES_PER_SLICE)
+    sample = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(spacing)) == 0)
+    positions = F.sort_array(F.collect_list(F.struct(*order)))
+    cuts = F.filter(positions, lambda _, index: (index > 0) & (index % (slice_rows // spacing) == 0))
+    return measured(sample.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0))
+
+
+def _corrections(
+    slices: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """What each slice of a large group needs from its other slices."""
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     summaries = {name: measure.slice_summary(F.struct(*order)) for name, measure in measures.items()}
     carried = {f"_{name}": measure.from_other_slices(F.col(name), across) for name, measure in measures.items()}
-    return slices.groupBy(*keys, _SLICE).agg(*aliased(summaries)).select(*keys, _SLICE, *aliased(carried))
+    summarised = lookup(slices, cuts, keys, "left_semi").groupBy(*keys, _SLICE).agg(*aliased(summaries))
+    return measured(summarised.select(*keys, _SLICE, *aliased(carried)))
 
 
 def row_number() -> Measure:
@@ -111,13 +151,18 @@ def running_sum(amount: ColumnOrName) -> Measure:
 
 
 def group_sum(amount: ColumnOrName) -> Measure:
-    """The sum of an amount, which is never null, over the row's whole group."""
-    return Measure(
-        within_slice=lambda rows: F.sum(amount).over(rows.rowsBetween(*_WHOLE)),
-        slice_summary=lambda order: F.sum(amount),
-        from_other_slices=lambda total, slices: F.sum(total).over(slices.rowsBetween(*_WHOLE)),
-        combine=lambda own, of_all_slices: F.coalesce(of_all_slices, own),
-    )
+    """The sum of an amount over the row's whole group."""
+    return _over_group(F.sum, amount)
+
+
+def group_min(value: ColumnOrName) -> Measure:
+    """The least value in the row's whole group."""
+    return _over_group(F.min, value)
+
+
+def group_max(value: ColumnOrName) -> Measure:
+    """The greatest value in the row's whole group."""
+    return _over_group(F.max, value)
 
 
 def max_before(value: ColumnOrName) -> Measure:
@@ -140,6 +185,15 @@ def following(value: ColumnOrName) -> Measure:
     return _neighbour(value, F.lead, F.min_by)
 
 
+def _over_group(aggregate: Callable, value: ColumnOrName) -> Measure:
+    return Measure(
+        within_slice=lambda rows: aggregate(value).over(rows.rowsBetween(*_WHOLE)),
+        slice_summary=lambda order: aggregate(value),
+        from_other_slices=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(*_WHOLE)),
+        combine=lambda own, of_all_slices: F.coalesce(of_all_slices, own),
+    )
+
+
 def _neighbour(value: ColumnOrName, step: Callable, at_edge: Callable) -> Measure:
     # The box tells a neighbour whose value is null from a neighbour that lies in another slice.
     boxed = record(value=as_column(value))

@@ -1,26 +1,32 @@
 """All-or-nothing requests that each remove the first remaining match of their keys from a list.
 
-Whether a request succeeds depends on all earlier ones, so this can't be a plain aggregate. But a
-list can satisfy only as many requests as it has items. Requests are therefore applied in waves of
-bounded size, and between waves all requests that can no longer succeed are set aside in parallel.
+Whether a request succeeds depends on the earlier ones, but only through the stock of each key. A request for
+a single key takes one if any is left, so its place among the takers settles it. A request for several keys
+is settled as soon as each key would outlast all that might come before it, or one is used up by those that
+surely do. That is a running sum per key, done in parallel. Only the requests that still compete after that
+are replayed in order, against a counter per key.
 
 Owners hold each ``name`` once, with ``items``. Requests have ``name``, ``request_id`` and ``keys``.
 """
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import count_of, or_empty, sorted_set
-from rollbook.functions.expressions import record
+from rollbook.functions.arrays import or_empty, sorted_set
+from rollbook.functions.expressions import holds
 from rollbook.operators.joins import lookup
-from rollbook.operators.reshape import chained
-from rollbook.workspace import checkpointed
+from rollbook.operators.ordering import running_sum, scan
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
-# Up to this rank, Spark applies a limit per group before the shuffle.
-WAVE_SIZE = 1_000
+# The first pass finds the requests that surely succeed, the second those that they leave nothing for.
+SCREENING_PASSES = 2
+
+_KEY = ["name", "key"]
 
 
 class Removals(NamedTuple):
@@ -31,69 +37,69 @@ class Removals(NamedTuple):
 
 
 def remove_once(
-    owners: DataFrame, requests: DataFrame, key_of: Callable[[Column], Column], wave_size: int = WAVE_SIZE
+    owners: DataFrame, requests: DataFrame, key_of: Callable[[Column], Column], passes: int = SCREENING_PASSES
 ) -> Removals:
     """Apply requests in order. Null lists are empty, null elements are dropped and repeated keys count once."""
-
-    def as_slot(item: Column) -> Column:
-        return record(item=item, key=key_of(item), removed_by=F.lit(None).cast("long"))
-
-    requests = requests.select("name", "request_id", sorted_set("keys").alias("keys")).where(F.size("keys") > 0)
-    unsettled = owners.select("name", F.transform(F.array_compact(or_empty("items")), as_slot).alias("slots"))
-    pending, settled = requests, []
-    while True:
-        applied = checkpointed(_after_wave(unsettled, pending, wave_size))
-        settled.append(applied.where(F.col("resume_after").isNull()))
-        unsettled = applied.where(F.col("resume_after").isNotNull())
-        if unsettled.isEmpty():
-            break
-        later = lookup(pending, unsettled.select("name", "resume_after"), ["name"], "inner")
-        later = later.where(F.col("request_id") > F.col("resume_after")).drop("resume_after")
-        pending = checkpointed(later.join(_rejected(later, unsettled), "request_id", "left_anti"))
-
-    final = chained(settled)
-    items = F.filter("slots", lambda slot: slot["removed_by"].isNull())["item"]
-    addressed = lookup(requests, final.select("name"), ["name"], "left_semi")
-    return Removals(final.select("name", items.alias("items")), _rejected(addressed, final))
-
-
-def _after_wave(owners: DataFrame, pending: DataFrame, wave_size: int) -> DataFrame:
-    """Apply each owner's first requests. ``resume_after`` is set where the wave was full."""
-    turn = F.row_number().over(Window.partitionBy("name").orderBy("request_id"))
-    waves = (
-        pending.withColumn("turn", turn)
-        .where(F.col("turn") <= wave_size)
+    owners = checkpointed(owners.select("name", F.array_compact(or_empty("items")).alias("items")))
+    items = owners.select("name", F.posexplode("items").alias("place", "item")).withColumn("key", key_of(F.col("item")))
+    stock = items.groupBy(*_KEY).agg(F.count("*").alias("stock"), F.min("place").alias("key_no"))
+    addressed = lookup(requests, owners.select("name"), ["name"], "left_semi").withColumn("keys", sorted_set("keys"))
+    # A claim is one key of a request. Whether it takes an item, if one is left, is null while that is open.
+    is_single = F.when(F.size("keys") == 1, True).alias("takes")
+    claims = addressed.select("name", "request_id", is_single, F.explode("keys").alias("key"))
+    claims, is_open = _counted(lookup(claims, stock, _KEY).fillna({"stock": 0}))
+    for settle in [*[_screened] * passes, _replayed]:
+        if is_open:
+            decided = claims.join(settle(claims.where(F.col("takes").isNull())), "request_id", "left")
+            claims, is_open = _counted(decided.withColumn("takes", F.coalesce("takes", "accepted")))
+
+    missing = claims.where(F.col("left_at_most") <= 0).groupBy("name", "request_id")
+    takers = claims.groupBy(*_KEY).agg(F.count_if("takes").alias("takers"))
+    turn = F.row_number().over(Window.partitionBy(*_KEY).orderBy("place"))
+    kept = (
+        lookup(items.withColumn("turn", turn), takers, _KEY)
+        .where(F.col("turn") > F.zeroifnull("takers"))
         .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("request_id", "keys"))).alias("wave"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("kept"))
     )
-    return owners.join(waves, "name", "left").select(
-        "name",
-        F.aggregate(or_empty("wave"), F.col("slots"), _after_request).alias("slots"),
-        F.when(count_of("wave") == wave_size, F.array_max("wave.request_id")).alias("resume_after"),
+    return Removals(
+        owners.join(kept, "name", "left").select("name", or_empty("kept").alias("items")),
+        missing.agg(F.sort_array(F.collect_list("key")).alias("missing_keys")),
     )
 
 
-def _after_request(slots: Column, request: Column) -> Column:
-    free_keys = F.transform(slots, lambda slot: F.when(slot["removed_by"].isNull(), slot["key"]))
-    positions = F.transform(request["keys"], lambda key: F.array_position(free_keys, key) - 1)
-
-    def taken(current: Column, position: Column) -> Column:
-        def marked(slot: Column, i: Column) -> Column:
-            return F.when(i == position, slot.withField("removed_by", request["request_id"])).otherwise(slot)
-
-        return F.transform(current, marked)
-
-    return F.when(F.array_min(positions) >= 0, F.aggregate(positions, slots, taken)).otherwise(slots)
-
-
-def _rejected(requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """The requests with a key that the list never had, or whose last match an earlier request removed."""
-    stock = (
-        owners.select("name", F.inline("slots"))
-        .groupBy("name", "key")
-        .agg(F.bool_or(F.col("removed_by").isNull()).alias("in_stock"), F.max("removed_by").alias("last_taker"))
-    )
-    wanted = lookup(requests.select("name", "request_id", F.explode("keys").alias("key")), stock, ["name", "key"])
-    gone = ~F.col("in_stock") & (F.col("last_taker") < F.col("request_id"))
-    missing = wanted.where(F.col("in_stock").isNull() | gone)
-    return missing.groupBy("name", "request_id").agg(F.sort_array(F.collect_list("key")).alias("missing_keys"))
+def _counted(claims: DataFrame) -> tuple[DataFrame, bool]:
+    """Each claim with the most and the least that can be left of its key, and whether any claim is open."""
+    surely, maybe = holds(F.col("takes")).cast("int"), F.coalesce("takes", F.lit(True)).cast("int")
+    claims = claims.select(*_KEY, "request_id", "takes", "stock", "key_no")
+    counted = scan(claims, _KEY, ["request_id"], surely=running_sum(surely), maybe=running_sum(maybe)).withColumns({
+        "left_at_most": F.col("stock") - F.col("surely") + surely,
+        "left_at_least": F.col("stock") - F.col("maybe") + maybe,
+    })
+    counted, totals = checkpointed_with_totals(counted, open=F.count_if(F.col("takes").isNull()))
+    return counted, totals["open"] > 0
+
+
+def _screened(claims: DataFrame) -> DataFrame:
+    accepted = F.when(F.min("left_at_most") <= 0, False).when(F.min("left_at_least") > 0, True)
+    return claims.groupBy("request_id").agg(accepted.alias("accepted"))
+
+
+def _replayed(claims: DataFrame) -> DataFrame:
+    """Settle each owner's open requests one by one. They stream by; only a count per key of the list is held."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner, taken = None, Counter()
+        for batch in batches:
+            accepted = []
+            for name, wanted in zip(batch["name"].to_pylist(), batch["wanted"].to_pylist()):
+                if name != owner:
+                    owner, taken = name, Counter()
+                accepted.append(all(taken[claim["key_no"]] < claim["left_at_most"] for claim in wanted))
+                if accepted[-1]:
+                    taken.update(claim["key_no"] for claim in wanted)
+            yield pa.record_batch({"request_id": batch["request_id"], "accepted": pa.array(accepted, pa.bool_())})
+
+    wanted = F.collect_list(F.struct("key_no", "left_at_most")).alias("wanted")
+    in_order = claims.groupBy("name", "request_id").agg(wanted).repartition("name")
+    return in_order.sortWithinPartitions("name", "request_id").mapInArrow(replay, "request_id bigint, accepted boolean")

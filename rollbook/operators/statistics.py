@@ -19,14 +19,18 @@ TRACKED_VALUES = 768
 SKETCH_MERGE_GROUPS = 256
 
 
-def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percentiles: Sequence[int]) -> DataFrame:
+def describe_numbers(
+    rows: DataFrame, by: Sequence[str], value: Column, percentiles: Sequence[int], identity: Sequence[str] = ()
+) -> DataFrame:
     """Per group: ``non_null``, ``missing``, ``mean``, ``std``, ``minimum``, exact ``pNN`` and ``maximum``.
 
     Percentiles interpolate linearly at position p/100*(n-1) of the sorted values. Spark's own
     ``percentile`` holds all distinct values of a group in one task's memory. Here equal values are
     counted first, and a running total over the counts tells which value holds each wanted rank.
+    Copies, which agree in the ``identity`` columns too, count once, at no further shuffle.
     """
-    counts = rows.groupBy(*by, value.cast("double").alias("_value")).agg(F.count("*").alias("_rows"))
+    size = F.lit(1) if identity else F.count("*")
+    counts = rows.groupBy(*by, value.cast("double").alias("_value"), *identity).agg(size.alias("_rows"))
     value = F.col("_value")
     through = F.col("_through")
     total = F.col("_total")
@@ -34,7 +38,7 @@ def describe_numbers(rows: DataFrame, by: Sequence[str], value: Column, percenti
     ranked = scan(
         counts,
         by,
-        ["_value"],
+        ["_value", *identity],
         _through=running_sum(weight),
         _total=group_sum(weight),
         _value_sum=group_sum(F.coalesce(value * weight, F.lit(0.0))),

@@ -71,9 +71,8 @@ def request_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
         load(spark, data_dir, "log_entries")
         .where(F.col("http_request").isNotNull())
         .select("entry_id", "project_id", "service", F.when(is_finite(latency), latency).alias("latency"))
-        .distinct()
     )
-    return describe_numbers(requests, ["project_id", "service"], F.col("latency"), PERCENTILES).select(
+    return describe_numbers(requests, ["project_id", "service"], F.col("latency"), PERCENTILES, ["entry_id"]).select(
         "project_id",
         "service",
         (F.col("non_null") + F.col("missing")).alias("requests"),

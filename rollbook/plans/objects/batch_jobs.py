@@ -44,7 +44,9 @@ def object_delete_by_manifest(
     is_entry = holds(~F.array_contains(fields, ""))
     named = lines.where(is_entry).select(fields[0].alias("bucket_name"), fields[1].alias("object_path"))
     entries = named.groupBy(*OBJECT_KEY).agg(F.count("*").alias("mentions"))
-    outcomes = entries.join(live_objects(listing, "size_bytes"), OBJECT_KEY, "left").select(
+    objects = checkpointed(live_objects(listing).join(entries, OBJECT_KEY, "full"))
+    is_named = F.col("mentions").isNotNull()
+    outcomes = objects.where(is_named).select(
         *OBJECT_KEY,
         "mentions",
         first_label({"deleted": F.col("revision").isNotNull()}, "not_found").alias("outcome"),
@@ -53,7 +55,7 @@ def object_delete_by_manifest(
     log, *_ = concurrently(
         spark,
         lambda: publish(outcomes, f"{output}/log"),
-        lambda: publish(live_objects(listing).join(entries, OBJECT_KEY, "left_anti"), f"{output}/listing"),
+        lambda: publish(objects.where(~is_named).drop("mentions"), f"{output}/listing"),
         lambda: publish(lines.where(~is_entry).drop("fields"), f"{output}/quarantine"),
     )
     return log.read()

@@ -10,6 +10,7 @@ from rollbook.operators.joins import first_containing, first_ending_with, lookup
 from rollbook.plans.catalog import job
 from rollbook.plans.requests.commands import load_requests
 from rollbook.plans.resources.inventory import current_resources, listed_resources
+from rollbook.workspace import checkpointed
 
 
 @job
@@ -49,7 +50,9 @@ def login_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         record(list_pos=F.col("list_pos"), fingerprint=basename("name")).alias("match"),
     )
     fingerprints = keys.select("scope", "match.fingerprint").distinct().withColumn("is_known", F.lit(True))
-    answered = lookup(first_containing(requests, keys), fingerprints, ["scope", "fingerprint"])
+    unsettled = F.when(~exists("is_known"), F.col("fragment"))
+    requests = checkpointed(lookup(requests, fingerprints, ["scope", "fingerprint"]).withColumn("fragment", unsettled))
+    answered = first_containing(requests, keys)
     return answered.select(
         "request_id",
         first_label({"fingerprint": exists("is_known"), "content": exists("match")}, "none").alias("matched_by"),

@@ -14,7 +14,7 @@ from rollbook.operators.ordering import numbered, row_number, scan
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources, listed_resources
 from rollbook.sources.tables import publish
-from rollbook.workspace import checkpointed_with_totals, output_folder
+from rollbook.workspace import checkpointed, checkpointed_with_totals, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def instance_node_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def services_and_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The listed services, and each version's ``version_id``, both with the ``service_name``."""
-    listed = current_resources(spark, data_dir, ["services", "versions"], "kind", "parent")
+    listed = checkpointed(current_resources(spark, data_dir, ["services", "versions"], "kind", "parent"))
     services = listed.where(F.col("kind") == "services").select(F.col("name").alias("service_name"))
     versions = listed.where(F.col("kind") == "versions").select(
         F.col("parent").alias("service_name"), basename("name").alias("version_id")

@@ -29,8 +29,9 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep tiny tables in several partitions and out of broadcasts, as large ones would be."""
+def many_partitions(spark, monkeypatch):
+    """Keep tiny tables in several partitions and slices and out of broadcasts, as large ones would be."""
+    monkeypatch.setattr("rollbook.operators.ordering.MIN_SLICE_ROWS", 1)
     settings = {
         "spark.sql.shuffle.partitions": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

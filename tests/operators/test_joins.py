@@ -1,9 +1,12 @@
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators import joins
+from rollbook.operators import removals as removals_module
 from rollbook.operators.hierarchy import ancestor_chains
 from rollbook.operators.joins import first_containing, first_ending_with, lookup
 from rollbook.operators.removals import remove_once
@@ -63,21 +66,50 @@ def test_chains_have_no_depth_limit_and_end_at_cycles(spark, monkeypatch):
     assert [chains[name] for name in (200, 300, 400)] == [[200], [300], [400]]
 
 
-@pytest.mark.parametrize("wave_size", [2, 1000])
-def test_removals_do_not_depend_on_the_size_of_waves(spark, wave_size):
+@pytest.mark.parametrize("passes", [0, 2])
+def test_removals_do_not_depend_on_the_passes_before_the_replay(spark, passes):
     owners = spark.createDataFrame(
         [("s", ["a1", "b1", "a2", None, "c1", "d1"]), ("t", None)], "name string, items array<string>"
     )
     keys = [["a", "x"], ["a", "a"], ["b"], ["a", "b"], None, ["b"], ["x"], ["c", "a"], ["a"], ["c", "d"]]
     sent = [("s", number, wanted) for number, wanted in enumerate(keys)] + [("t", 20, ["a"]), ("unknown", 21, ["a"])]
     requests = spark.createDataFrame(sent, "name string, request_id long, keys array<string>")
-    removals = remove_once(owners, requests, lambda item: F.substring(item, 1, 1), wave_size)
+    removals = remove_once(owners, requests, lambda item: F.substring(item, 1, 1), passes)
     assert sorted(tuples(removals.remaining)) == [("s", ["d1"]), ("t", [])]
     missing = {0: ["x"], 3: ["b"], 5: ["b"], 6: ["x"], 8: ["a"], 9: ["c"], 20: ["a"]}
     assert dict(tuples(removals.rejected.drop("name"))) == missing
 
 
-def test_many_waves_over_odd_rows_equal_applying_requests_one_by_one(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(updates, "remove_once", partial(remove_once, wave_size=2))
+def test_a_replay_of_odd_rows_equals_applying_requests_one_by_one(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(updates, "remove_once", partial(remove_once, passes=0))
     result = updates.share_clients_remove_once(spark, awkward_dir)
     assert_same_rows(result, by_hand.share_clients_remove_once(awkward_dir))
+
+
+def test_a_chain_of_competing_removals_is_settled_in_order(spark):
+    owners = spark.range(1).select(F.lit("s").alias("name"), F.sequence(F.lit(0), F.lit(3000)).alias("items"))
+    keys = F.array("id", F.col("id") + 1).cast("array<int>").alias("keys")
+    requests = spark.range(3000).select(F.lit("s").alias("name"), F.col("id").alias("request_id"), keys)
+    removals = remove_once(owners, requests, lambda item: item)
+    assert tuples(removals.remaining) == [("s", [3000])]
+    assert sorted(tuples(removals.rejected)) == [("s", number, [number]) for number in range(1, 3000, 2)]
+
+
+def test_single_key_removals_take_one_pass_however_many_there_are(spark, monkeypatch):
+    passes = Mock(wraps=removals_module._counted)
+    monkeypatch.setattr(removals_module, "_counted", passes)
+    owners = spark.range(1).selectExpr("'s' AS name", "transform(sequence(0L, 99999L), n -> n DIV 2) AS items")
+    requests = spark.range(100_000).selectExpr("'s' AS name", "id AS request_id", "array(id DIV 4) AS keys")
+    removals = remove_once(owners, requests, lambda item: item)
+    assert removals.remaining.first()["items"] == [number // 2 for number in range(50_000, 100_000)]
+    assert removals.rejected.count() == 50_000 and passes.call_count == 1
+
+
+def test_a_text_offers_few_lengths_however_many_are_asked_for(spark, monkeypatch):
+    offers = Mock(wraps=joins._with_lengths_asked)
+    monkeypatch.setattr(joins, "_with_lengths_asked", offers)
+    text = "".join(random.Random(3).choices("abcdefgh", k=700))
+    wanted = spark.createDataFrame([("x", text[9:end]) for end in range(100, 500)], "scope string, fragment string")
+    found = first_containing(wanted, spark.createDataFrame([("x", text, 1)], "scope string, text string, match int"))
+    assert {row.match for row in found.collect()} == {1}
+    assert {row.length for row in offers.call_args.args[1].collect()} == {64, 128, 256}

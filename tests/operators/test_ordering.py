@@ -1,6 +1,7 @@
 """Sliced evaluation gives what a plain window gives, without a hot group ever sitting in one task."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,9 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollbook.operators import ordering
-from rollbook.operators.listing import Pager, list_records, paged, plurality_of
+from rollbook.operators.listing import Pager, list_records, paged
 from rollbook.operators.statistics import describe_numbers
-from rollbook.session import overriding
 from tests.support import assert_same_rows, final_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -23,10 +23,10 @@ def rows(spark):
     return spark.createDataFrame(made, "key string, position int, value int")
 
 
-@pytest.fixture(params=["1", "7"], ids=["one slice", "many slices"])
-def slicing(request, spark, many_partitions):
-    with overriding(spark, {"spark.sql.shuffle.partitions": request.param}):
-        yield
+@pytest.fixture(params=[(10**6, 2**20), (1, 2**20), (1, 0)], ids=["one slice", "many slices", "nothing broadcast"])
+def slicing(request, many_partitions, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", request.param[0])
+    monkeypatch.setattr("rollbook.operators.joins.MAX_BROADCAST_BYTES", request.param[1])
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -61,6 +61,13 @@ def test_a_single_huge_group_is_spread_over_tasks(spark):
     assert all(size < 1500 and offset == 1 for _, size, offset in per_task)
 
 
+@pytest.mark.parametrize("key", ["id DIV 9", "least(id, 3000)"], ids=["ordinary keys", "a hot key among them"])
+def test_rows_are_shuffled_once(spark, key):
+    rows = spark.range(7000).selectExpr("id", f"{key} AS key")
+    plan = final_plan(ordering.scan(rows, ["key"], ["id"], from_files=True, before=ordering.previous("id")))
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == 1
+
+
 def test_numbering_follows_any_order_and_uses_no_single_partition(rows):
     numbered = ordering.numbered(rows, [F.desc("position")], "n")
     assert all(row.n == 600 - row.position for row in numbered.collect())
@@ -91,10 +98,7 @@ def test_listings_sort_nulls_last_and_limit_after_filtering(rows, limit):
     passing = [row for row in rows.collect() if row.position < 50]
     ranked = sorted(passing, key=lambda row: (row.value is None, -(row.value or 0), row.position))[:limit]
     assert sorted(tuples(listed)) == [(number, row.position) for number, row in enumerate(ranked, 1)]
-
-
-def test_plurality(spark):
-    assert [plurality_of(spark.range(size)) for size in (0, 1, 9)] == ["none", "one", "many"]
+    assert listed.dtypes[0] == ("row_no", "bigint")
 
 
 def test_statistics_equal_numpys(rows):
