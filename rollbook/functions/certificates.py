@@ -17,12 +17,6 @@ def pem_blocks(chain: Column) -> Column:
     return F.when(is_chain, F.transform(blocks, lambda block: F.concat(block, F.lit("\n"))))
 
 
-def pem_chain(blocks: Column) -> Column:
-    """Certificates joined into one chain, each ending in one LF."""
-    white_space = F.lit(" \t\n\r\v\f")
-    return F.array_join(F.transform(blocks, lambda pem: F.concat(F.btrim(pem, white_space), F.lit("\n"))), "")
-
-
 def served_endpoints(targets: Column) -> Column:
     """Every ``address:port`` of a list of load-balancer targets; null if a target's configs are unknown."""
 

@@ -3,32 +3,64 @@
 A record is readable only if it is one complete JSON object. Spark's parsers stop after the first
 value and so would accept ``{"a":1} junk``. The text is therefore parsed as the first element of a
 list that ends in a marker: the marker comes second only if nothing followed the object.
+
+The parsers also respell numbers, ``1.50`` as ``1.5``. A record that has such a number is parsed with
+the number wrapped in a marked string, and the marks are removed from the results.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName, as_column, bind, record
+from rollbook.functions.json_trees import folded
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parsers give up at this many levels.
+PARSER_DEPTH = 1_000
+
+# The marks are new in every process, so that no record can forge them.
+_MARK = f"~{uuid.uuid4().hex[:12]}"
+_END, _OPEN, _CLOSE = f"{_MARK}.", f"{_MARK}<", f"{_MARK}>"
+_STAND_INS = {'"': f"{_MARK}q", "\\": f"{_MARK}b"}
 
-_END = "~end~"
+_MAY_BE_RESPELT = r"[:,\[]\s*+(?:-0|-?+\d++(?:[.eE]|(?<=\d{19})))"
+_UP_TO_RESPELT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+)
 
 
 def object_fields(text: ColumnOrName) -> Column:
     """A record's top-level keys as a map of texts, or null if the record is unreadable.
 
-    Strings are unquoted, JSON null is null, and anything else is compact JSON.
+    Strings are unquoted, JSON null is null, and anything else is compact JSON with its numbers as written.
     """
-    return _parse_object(text, "map<string,string>")
+    return F.transform_values(_parse_object(text, "map<string,string>"), lambda _, value: _unmarked(value))
 
 
 def declared_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Like :func:`object_fields`, but a struct of the given keys only; the others are skipped undecoded."""
+
+    def unmarked(found: Column) -> Column:
+        return F.when(found.isNotNull(), record(**{key: _unmarked(found[key]) for key in keys}))
+
     fields = ", ".join(f"`{key.replace('`', '``')}`: string" for key in (*keys, _END))
-    return _parse_object(text, f"struct<{fields}>")
+    return bind(_parse_object(text, f"struct<{fields}>"), unmarked)
+
+
+def within_parser_depth(text: ColumnOrName) -> Column:
+    """A record in a form that the functions here can read however deep it is.
+
+    Paths reach its upper hundred levels, and the rest comes back in their texts. Only a record with
+    enough brackets to be too deep leaves the JVM.
+    """
+    text = as_column(text)
+    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+    is_suspect = (F.octet_length(text) >= PARSER_DEPTH) & (brackets >= PARSER_DEPTH // 2)
+    return F.coalesce(folded(F.when(is_suspect, text), PARSER_DEPTH // 10, _OPEN, _CLOSE, _STAND_INS), text)
 
 
 def typed_fields(text: ColumnOrName) -> Column:
@@ -40,15 +72,19 @@ def typed_fields(text: ColumnOrName) -> Column:
     )
 
 
-def object_tree(text: ColumnOrName) -> Column:
-    """A record as a variant for reaching nested values, or null if it is unreadable."""
+def object_tree(text: ColumnOrName, numbers_as_written: bool = False) -> Column:
+    """A record as a variant for reaching nested values, or null if it is unreadable.
+
+    A tree with its ``numbers_as_written`` is meant for :func:`values_along`: some of them are held as strings.
+    """
 
     def first_element(elements: Column) -> Column:
         complete = F.try_variant_get(elements, f'$[1]["{_END}"]', "int").isNotNull()
         return F.when(complete, F.try_variant_get(elements, "$[0]", "variant"))
 
     is_object = as_column(text).rlike(r"\A\s*\{")
-    return F.when(is_object, bind(F.try_parse_json(_with_end_marker(text)), first_element))
+    listed = _with_end_marker(_with_marked_numbers(text) if numbers_as_written else text)
+    return F.when(is_object, bind(F.try_parse_json(listed), first_element))
 
 
 def members(node: Column, path: str = "$") -> Column:
@@ -98,12 +134,26 @@ def values_along(tree: Column, keys: Sequence[str]) -> Column:
     reached = F.array(tree)
     for key in keys:
         reached = step(reached, key)
-    return reached.cast("array<string>")
+    return F.transform(reached.cast("array<string>"), _unmarked)
 
 
 def without_keys(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A record's JSON less some top-level keys, or null if it is unreadable."""
-    return F.to_json(F.map_filter(members(object_tree(text)), lambda key, _: ~key.isin(*keys)))
+    kept = F.map_filter(members(object_tree(text, numbers_as_written=True)), lambda key, _: ~key.isin(*keys))
+    return bind(F.to_json(kept), _unmarked)
+
+
+def _with_marked_numbers(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    marked = F.regexp_replace(text, _UP_TO_RESPELT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+    return F.when(text.rlike(_MAY_BE_RESPELT), marked).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_OPEN}|{_CLOSE}"?', "")
+    for character, stand_in in _STAND_INS.items():
+        restored = F.replace(restored, F.lit(stand_in), F.lit(character))
+    return F.when(text.contains(_MARK), restored).otherwise(text)
 
 
 def _with_end_marker(text: ColumnOrName) -> Column:
@@ -111,5 +161,5 @@ def _with_end_marker(text: ColumnOrName) -> Column:
 
 
 def _parse_object(text: ColumnOrName, schema: str) -> Column:
-    parsed = F.from_json(_with_end_marker(text), f"array<{schema}>", STRICT_JSON)
+    parsed = F.from_json(_with_end_marker(_with_marked_numbers(text)), f"array<{schema}>", STRICT_JSON)
     return bind(parsed, lambda found: F.when(F.get(found, 1)[_END].isNotNull(), F.get(found, 0)))

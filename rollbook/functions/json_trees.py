@@ -3,11 +3,10 @@
 Spark's expressions can't recurse and its parsers rewrite numbers, so these run as Arrow UDFs.
 """
 
-import json
+import codecs
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from json.encoder import encode_basestring
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,12 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName, first_label
+from rollbook.functions.json_values import as_text, children, compact, encodable, parse, string_slots
 
 # The helpers travel with the UDFs, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
-_CONSTANTS = {None: "null", True: "true", False: "false"}
 _LEAVES = pa.list_(pa.struct([("path", pa.string()), ("leaf_json", pa.string())]))
 _SIGNED_LEAVES = pa.list_(pa.struct([*_LEAVES.value_type, ("sign", pa.string())]))
 
@@ -71,7 +70,7 @@ def canonical_json(text: ColumnOrName, without: Sequence[Sequence[str]] = ()) ->
                 owner = owner.get(parent) if isinstance(owner, dict) else None
             if isinstance(owner, dict):
                 owner.pop(key, None)
-        return _compact(tree)
+        return compact(tree, sort_keys=True)
 
     @F.arrow_udf("string")
     def json_canonical(texts: pa.Array) -> pa.Array:
@@ -80,6 +79,57 @@ def canonical_json(text: ColumnOrName, without: Sequence[Sequence[str]] = ()) ->
     return json_canonical(text)
 
 
+def folded(text: ColumnOrName, depth: int, opening: str, closing: str, stand_ins: Mapping[str, str]) -> Column:
+    """A record whose branches at a depth have become strings: their JSON, between marks and with some stand-ins."""
+    replacements = str.maketrans(dict(stand_ins))
+
+    def fold(tree: dict) -> str:
+        slots = [([tree], 0)]
+        for _ in range(depth):
+            level = [owner[step] for owner, step in slots]
+            slots = [(node, step) for node in level for step, child in children(node).items() if children(child)]
+        for owner, step in slots:
+            owner[step] = opening + compact(owner[step], sort_keys=True).translate(replacements) + closing
+        return compact(tree)
+
+    @F.arrow_udf("string")
+    def json_folded(texts: pa.Array) -> pa.Array:
+        return pa.array([None if tree is None else fold(tree) for tree in _objects(texts)], pa.string())
+
+    return json_folded(text)
+
+
+def strings_by_key(text: ColumnOrName) -> Column:
+    """A record's strings at any depth, each as its ``text`` and the top-level ``key`` above it; null if unreadable."""
+    pairs = pa.list_(pa.struct([("key", pa.string()), ("text", pa.string())]))
+
+    def strings(tree: dict) -> list[tuple[str, str]]:
+        return [(encodable(key), encodable(owner[step])) for key in tree for owner, step in string_slots(tree, key)]
+
+    @F.arrow_udf("array<struct<key: string, text: string>>")
+    def json_strings(texts: pa.Array) -> pa.Array:
+        return pa.array([None if tree is None else strings(tree) for tree in _objects(texts)], pairs)
+
+    return json_strings(text)
+
+
+def listed_records(text: ColumnOrName) -> Column:
+    """The records of a JSON list as maps of texts, or null unless it is a complete list of objects in UTF-8."""
+    maps = pa.list_(pa.map_(pa.string(), pa.string()))
+
+    def records(content: bytes | None) -> list[dict] | None:
+        listed = parse((content or b"").removeprefix(codecs.BOM_UTF8))
+        if not isinstance(listed, list) or not all(isinstance(tree, dict) for tree in listed):
+            return None
+        return [{encodable(key): as_text(value) for key, value in tree.items()} for tree in listed]
+
+    @F.arrow_udf("array<map<string, string>>")
+    def json_records(contents: pa.Array) -> pa.Array:
+        return pa.array([records(content.as_py()) for content in contents.cast(pa.large_binary())], maps)
+
+    return json_records(text)
+
+
 def leaf_type(leaf_json: Column) -> Column:
     """The JSON type of a leaf: string, number, boolean, null, array or object."""
     first = F.substring(leaf_json, 1, 1)
@@ -96,63 +146,34 @@ def leaf_text(leaf_json: Column) -> Column:
     )
 
 
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
 def _objects(texts: pa.Array) -> Iterator[dict | None]:
-    # Numbers are held as the bytes of their text, which tells them apart from strings.
-    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
-    for text in texts.to_pylist():
-        try:
-            tree = decoder.decode(text or "")
-        except (ValueError, RecursionError):
-            tree = None
-        yield tree if isinstance(tree, dict) else None
-
-
-def _encodable(text: str) -> str:
-    """JSON can spell half a surrogate pair, which UTF-8 can't hold; it stays an escape."""
-    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
-
-
-def _compact(node) -> str:
-    if isinstance(node, str):
-        return _encodable(encode_basestring(node))
-    if isinstance(node, bytes):
-        return node.decode()
-    if isinstance(node, dict):
-        return "{" + ",".join([f"{_compact(key)}:{_compact(node[key])}" for key in sorted(node)]) + "}"
-    if isinstance(node, list):
-        return "[" + ",".join([_compact(element) for element in node]) + "]"
-    return _CONSTANTS[node]
+    trees = map(parse, texts.cast(pa.large_binary()).to_pylist())
+    return (tree if isinstance(tree, dict) else None for tree in trees)
 
 
 def _flatten(tree: dict, unless_in: dict | None = None) -> list[tuple[str, str]]:
-    """The tree's leaves, less those that another tree has too. Branches they share are never walked."""
-    found, branches = [], [("", tree, unless_in)]
+    """The tree's leaves, less those that another tree has too. Shared branches are skipped if they can be compared."""
+    found, branches, compare_branches = [], [("", tree, unless_in)], True
     while branches:
         path, node, other = branches.pop()
-        shared = _children(other)
-        for step, child in _children(node).items():
-            if step in shared and shared[step] == child:
-                continue
-            if child and isinstance(child, (dict, list)):
+        shared = children(other)
+        for step, child in children(node).items():
+            is_branch = child and isinstance(child, (dict, list))
+            try:
+                if step in shared and (compare_branches or not is_branch) and shared[step] == child:
+                    continue
+            except RecursionError:
+                compare_branches = False
+            if is_branch:
                 branches.append((_extended(path, step), child, shared.get(step)))
             else:
-                found.append((_extended(path, step), _compact(child)))
+                found.append((_extended(path, step), compact(child)))
     return found
 
 
-def _children(node) -> dict:
-    if isinstance(node, list):
-        return dict(enumerate(node))
-    return node if isinstance(node, dict) else {}
-
-
 def _extended(path: str, step: str | int) -> str:
     if isinstance(step, int):
         return f"{path}[{step}]"
     if _PLAIN_KEY.fullmatch(step):
         return f"{path}.{step}" if path else step
-    return f"{path}['{_encodable(step)}']"
+    return f"{path}['{encodable(step)}']"

@@ -1,0 +1,132 @@
+"""JSON as Python values, for use inside Arrow UDFs: of any depth, and with numbers exactly as they were written.
+
+A number is held as the bytes of its text, which tells it apart from a string.
+"""
+
+import json
+import re
+import sys
+from collections.abc import Iterator
+from json.encoder import encode_basestring
+
+from pyspark import cloudpickle
+
+# These helpers travel with the UDFs, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CONSTANTS = {None: "null", True: "true", False: "false"}
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|[^ \t\r\n]', re.ASCII | re.DOTALL)
+_CLOSING = {dict: "}", list: "]"}
+
+
+def parse(content: bytes | None):
+    """The value that the content spells, or None unless it is complete JSON in UTF-8."""
+    if not content:
+        return None
+    try:
+        return _decode(content.decode())
+    except ValueError:
+        return None
+
+
+def compact(node, sort_keys: bool = False) -> str:
+    """A value as JSON without white space."""
+    if not isinstance(node, (dict, list)):
+        return _scalar(node)
+    # What is left to write, last first. Bytes are finished text, as numbers are.
+    pieces, pending = [], [node]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, dict):
+            pieces.append("{")
+            pending.append(b"}")
+            for key in sorted(node, reverse=True) if sort_keys else reversed(node):
+                pending += (node[key], b":", key, b",")
+        elif isinstance(node, list):
+            pieces.append("[")
+            pending.append(b"]")
+            for element in reversed(node):
+                pending += (element, b",")
+        else:
+            pieces.append(_scalar(node))
+            continue
+        if node:
+            pending.pop()
+    return "".join(pieces)
+
+
+def as_text(node) -> str | None:
+    """A value for a cell: a string unquoted, JSON null as None, and anything else as compact JSON."""
+    if node is None:
+        return None
+    return encodable(node) if isinstance(node, str) else compact(node)
+
+
+def encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 can't hold; it stays an escape."""
+    return text if text.isascii() else text.encode(errors="backslashreplace").decode()
+
+
+def children(node) -> dict:
+    """What a value holds, by key or position."""
+    if isinstance(node, list):
+        return dict(enumerate(node))
+    return node if isinstance(node, dict) else {}
+
+
+def string_slots(owner: dict | list, step: str | int) -> Iterator[tuple[dict | list, str | int]]:
+    """The places of all strings at or under ``owner[step]``, in the order they were written."""
+    slots = [(owner, step)]
+    while slots:
+        owner, step = slots.pop()
+        if isinstance(node := owner[step], str):
+            yield owner, step
+        else:
+            slots += [(node, inner) for inner in reversed(children(node))]
+
+
+def _scalar(node) -> str:
+    if isinstance(node, str):
+        return encodable(encode_basestring(node))
+    return node.decode() if isinstance(node, bytes) else _CONSTANTS[node]
+
+
+def _refuse_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _decode(text: str):
+    try:
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
+    except RecursionError:
+        return _decode_without_recursion(text)
+
+
+def _decode_without_recursion(text: str):
+    """Keep the open containers on a stack, and leave strings and numbers to the ordinary decoder."""
+    tokens = ["", *reversed(_TOKEN.findall(text))]
+
+    def taken(token: str) -> bool:
+        return tokens[-1] == token and bool(tokens.pop())
+
+    root = []
+    containers = [root]
+    while not root or len(containers) > 1:
+        owner = containers[-1]
+        if owner is not root and taken(_CLOSING[type(owner)]):
+            containers.pop()
+            continue
+        if owner and not taken(","):
+            raise ValueError("a comma is missing")
+        if isinstance(owner, dict) and not (isinstance(key := _decode(tokens.pop()), str) and taken(":")):
+            raise ValueError("a key is missing")
+        value = {} if taken("{") else [] if taken("[") else _decode(tokens.pop())
+        if isinstance(owner, dict):
+            owner[key] = value
+        else:
+            owner.append(value)
+        if isinstance(value, (dict, list)):
+            containers.append(value)
+    if tokens != [""]:
+        raise ValueError("something follows the value")
+    return root[0]

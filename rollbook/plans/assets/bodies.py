@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import sorted_set
 from rollbook.functions.expressions import first_label
-from rollbook.functions.json_text import object_tree, values_along
+from rollbook.functions.json_text import object_tree, values_along, within_parser_depth
 from rollbook.functions.json_trees import canonical_json, changed_leaves, leaf_text, leaf_type, leaves
 from rollbook.operators.conformance import Shape, unknown_paths
 from rollbook.operators.ordering import previous, scan
@@ -76,7 +76,7 @@ def asset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the leaves that changed from each version to the next, as removed and added rows."""
     body = F.when(~F.col("deleted"), F.col("body")).alias("body")
     versions = load(spark, data_dir, "asset_versions").select("asset_name", *VERSION_ORDER, body)
-    pairs = scan(versions, ["asset_name"], VERSION_ORDER, earlier=previous("body"))
+    pairs = scan(versions, ["asset_name"], VERSION_ORDER, from_files=True, earlier=previous("body"))
     changes = pairs.where(F.col("earlier") != F.col("body")).select(
         "version_id", "asset_name", F.inline(changed_leaves("earlier", "body"))
     )
@@ -102,7 +102,8 @@ def asset_path_collect(
 
     A lone dot is the written form of the empty value. A path that runs into a scalar is an error.
     """
-    assets = computed_once(assets_as_of(spark, data_dir), tree=object_tree("body")).where(F.col("tree").isNotNull())
+    assets = assets_as_of(spark, data_dir).withColumn("body", within_parser_depth("body"))
+    assets = computed_once(assets, tree=object_tree("body", numbers_as_written=True)).where(F.col("tree").isNotNull())
     along = {path: values_along(F.col("tree"), path.split(".")) for path in paths}
     values = F.col("values")
     found = sorted_set(F.transform(values, lambda value: F.when(value == ".", "").otherwise(value)))
@@ -124,7 +125,7 @@ def asset_unknown_fields(spark: SparkSession, data_dir: str, *, output: str | No
     tree = F.col("tree")
     verdict = first_label({"unreadable": tree.isNull(), "rejected": F.size("unknown") > 0}, "accepted")
     verdicts = (
-        computed_once(versions, tree=object_tree("body"))
+        computed_once(versions.withColumn("body", within_parser_depth("body")), tree=object_tree("body"))
         .withColumn("unknown", sorted_set(unknown_paths(tree, ASSET_SHAPE)))
         .select("version_id", "asset_name", verdict.alias("verdict"), "unknown")
     )

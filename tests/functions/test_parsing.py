@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.functions import json_text, json_trees
-from rollbook.functions.certificates import pem_blocks, pem_chain
+from rollbook.functions import json_text, json_trees, json_values
+from rollbook.functions.certificates import pem_blocks
 from rollbook.functions.csv_text import csv_fields
 from rollbook.functions.detectors import findings
 from rollbook.functions.html_cards import page_cards
@@ -30,6 +30,30 @@ def test_only_one_complete_object_is_readable(spark, read):
     assert evaluate(spark, read("v").isNull(), [*broken, " {}\n"]) == [True] * len(broken) + [False]
 
 
+@pytest.mark.parametrize("read", [json_text.object_fields, lambda text: json_text.object_tree(text, True)])
+def test_marks_cannot_be_forged_and_marking_mends_no_broken_number(spark, read):
+    numbers = [f'{{"a":1.5,"b":{number}}}' for number in ("01.5", "1.", ".5", "1e", "1.2.3")]
+    broken = ['{"a":"x"},{"~end~":0}', '{"a":1.5,2.5:1}', *numbers]
+    assert evaluate(spark, read("v").isNull(), broken) == [True] * len(broken)
+
+
+def test_fields_keep_numbers_as_written(spark):
+    numbers = ["12345678.90", "1.500", "1e2", "5.1E+1", "-0", "-0.0", "80", "-7", "9" * 19, "1" * 1200]
+    bodies = [f'{{"s": "\\" [1.50", "n": {number}, "deep": [0, {{"k": {number} }}]}}' for number in numbers]
+    expected = [{"s": '" [1.50', "n": number, "deep": f'[0,{{"k":{number}}}]'} for number in numbers]
+    assert evaluate(spark, json_text.object_fields("v"), bodies) == expected
+    assert evaluate(spark, json_text.declared_fields("v", ["s", "n", "deep"]), bodies) == expected
+    assert evaluate(spark, json_text.without_keys("v", ["s", "deep"]), bodies) == [f'{{"n":{n}}}' for n in numbers]
+
+
+def test_json_deeper_than_any_parser_goes_is_read_and_written_back():
+    deep = '{"a":[1.50,"]\\"",' * 10_000 + "{}" + "]}" * 10_000
+    assert json_values.compact(json_values.parse(f" {deep}\n".encode())) == deep
+    for inner in ("", "{,}", "[1,]", "[1 2]", '{"k" 1}', "{1:1}", "[}", "NaN", '"'):
+        assert json_values.parse(deep.replace("{}", inner).encode()) is None
+    assert json_values.parse(deep[:-1].encode()) is json_values.parse(f"{deep}]".encode()) is None
+
+
 def test_fields_tell_strings_from_lookalikes(spark):
     (fields,) = evaluate(spark, json_text.typed_fields("v"), ['{"a": "1", "A": 1, "b": [true, "é"]}'])
     assert {key: tuple(value.values()) for key, value in fields.items()} == {
@@ -87,7 +111,7 @@ def test_bad_options_are_refused(spark):
 
 def test_certificates_join_back_into_their_chain(spark):
     chain = (PEM.format("QQ==\r\nQg==\n") + "\n") * 2
-    assert evaluate(spark, pem_chain(pem_blocks(F.col("v"))), [chain, " " + chain]) == [chain, None]
+    assert evaluate(spark, F.array_join(pem_blocks(F.col("v")), ""), [chain, " " + chain]) == [chain, None]
 
 
 def test_very_long_texts_are_processed_whole(spark):
