@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from rollbook.functions.json_text import object_fields
 from rollbook.functions.predicates import compares_time
 from rollbook.functions.times import Instant
+from rollbook.operators.reshape import chained
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import expiry_of
-from rollbook.plans.streams.intake import open_source
-from rollbook.sources.inputs import ROW_KEY, load, spread
-from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
+from rollbook.plans.streams.intake import open_source, resumable_folder
+from rollbook.sources.inputs import ROW_KEY, load
+from rollbook.sources.replay import DEFAULT_DELIVERIES
 from rollbook.sources.tables import Table
-from rollbook.streaming.batches import every, play
+from rollbook.streaming.batches import CONTINUOUSLY, every, play
 from rollbook.streaming.expiry import RowExpiry
-from rollbook.streaming.monitor import ManagedStream, state_report
+from rollbook.streaming.monitor import ALL_DATABASES, play_recorded, recorded_events, stream_states, with_progress
 from rollbook.streaming.replica import Replica, SourceObjects
 from rollbook.streaming.sinks import MAX_ROTATION_SECONDS, RotatingFiles, start_appending
-from rollbook.workspace import concurrently, output_folder
+from rollbook.workspace import concurrently
 
 PRIVATE_COLUMNS = {"accounts": ("tel_home", "tel_work")}
 
@@ -36,11 +37,11 @@ def cdc_merge_replica(
     output: str | None = None,
 ) -> DataFrame:
     """Keep a replica equal to its source by merging the change stream into it, within a freshness bound."""
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "merge", landing)
     trigger = every(freshness_seconds)
     source = open_source(spark, data_dir, "row_changes", landing, batches, output)
     replica = Replica(spark, f"{output}/replica")
-    play(source, replica.start(source.stream(), trigger))
+    play_recorded(source, lambda changes: replica.start(changes, trigger), output)
     return replica.read().drop("origin")
 
 
@@ -54,12 +55,15 @@ def cdc_append_history(
     output: str | None = None,
 ) -> DataFrame:
     """Keep every change once, deletes included, in an append-only folder per source table."""
-    output = output_folder(spark, output)
+
+    def targeted(changes: DataFrame) -> DataFrame:
+        target_table = F.concat_ws("_", "db_name", "table_name").alias("target_table")
+        return changes.select("change_seq", target_table, "row_key", "change_type", "source_ts", "payload")
+
+    output = resumable_folder(spark, output, "history", landing)
     source = open_source(spark, data_dir, "row_changes", landing, batches, output)
-    target_table = F.concat_ws("_", "db_name", "table_name").alias("target_table")
-    changes = source.stream().select("change_seq", target_table, "row_key", "change_type", "source_ts", "payload")
-    history = Table(spark, f"{output}/history", changes.schema, partition_by=["target_table"])
-    play(source, start_appending(changes, history, "change_seq"))
+    history = Table(spark, f"{output}/history", targeted(source.stream()).schema, partition_by=["target_table"])
+    play_recorded(source, lambda changes: start_appending(targeted(changes), history, "change_seq"), output)
     return history.read()
 
 
@@ -81,8 +85,9 @@ def cdc_backfill_then_stream(
 
     Returns each row's origin and the columns that are stored for it.
     """
-    output = output_folder(spark, output)
-    objects = SourceObjects(databases, excluded_tables, excluded_columns)
+    selection = (databases, excluded_tables, excluded_columns)
+    output = resumable_folder(spark, output, "backfill", landing, backfill_time, selection, not_backfilled)
+    objects = SourceObjects(*selection)
     is_later = compares_time("source_ts", ">", backfill_time)
 
     def later_changes(changes: DataFrame) -> DataFrame:
@@ -113,21 +118,15 @@ def cdc_file_sink_rotation(
 ) -> DataFrame:
     """Land every delivered change in gzip JSON files per database, table and day, and read them back.
 
-    Catching up doesn't wait out the rotation interval: each batch closes its files at once.
+    Files from a landing folder are closed once per rotation interval. A replay of history doesn't wait
+    for that: each of its batches closes its files at once.
     """
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "files", landing)
+    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
     table = ["db_name", "table_name"]
-    files = RotatingFiles(f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
-    source = open_source(spark, data_dir, "row_changes", landing, batches, output, lambda rows: spread(rows, *table))
-    changes = source.stream()
-    source.deliver()
-    while True:
-        files.start(changes, catch_up=True).awaitTermination()
-        if not source.deliver():
-            break
-    return files.read(spark, changes.schema).select(
-        "change_seq", "folder", "row_key", "change_type", "source_ts", "received_at", "payload"
-    )
+    files = RotatingFiles(source.stream(), f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
+    play(source, files.start(None if landing else CONTINUOUSLY))
+    return files.read().select("change_seq", "folder", "row_key", "change_type", "source_ts", "received_at", "payload")
 
 
 @job
@@ -144,7 +143,7 @@ def stream_row_ttl(
 ) -> DataFrame:
     """Expire a table's rows on the stream when their expiry field passes, and list every expiry.
 
-    A row written with an expiry in the past expires at the moment it is written.
+    A row written with an expiry in the past expires at the moment it is written. A rerun may set a later end.
     """
 
     def with_expiry(changes: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def stream_row_ttl(
             .drop("expiry")
         )
 
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "expiry", landing, table, expiry_field)
     source = open_source(spark, data_dir, "row_changes", landing, batches, output, with_expiry)
     state = RowExpiry(spark, f"{output}/state")
     play(source, state.start(source.stream(), until=end))
@@ -164,48 +163,18 @@ def stream_row_ttl(
 
 
 @job
-def stream_state_report(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run: Sequence[str] = ("shop_eu", "shop_us", "shop_apac"),
-    pause: Sequence[str] = ("shop_us",),
-    drain: Sequence[str] = ("shop_apac",),
-    maintenance_time: Instant = "2024-03-20T00:00:00Z",
-    output: str | None = None,
-) -> DataFrame:
-    """Run one change stream per chosen database, and report every database's state, progress and lag.
+def stream_state_report(spark: SparkSession, data_dir: str, *, job_outputs: Sequence[str] = ()) -> DataFrame:
+    """Report each change stream's state, progress and lag from its control events. No stream is started.
 
-    When the source reaches the maintenance time, some streams are paused and some are drained.
+    The events are those of the table ``stream_events``, and those that ``cdc_merge_replica`` and
+    ``cdc_append_history`` noted under the given output folders.
     """
-    if not run or not {*pause, *drain} <= set(run):
-        raise ValueError("run at least one stream, and pause or drain only streams that run")
-    output = output_folder(spark, output)
-    changes = load(spark, data_dir, "row_changes")
-    replay = Replay(changes, f"{output}/source", cuts=[maintenance_time])
-
-    def stream_of(database: str) -> ManagedStream:
-        target = Table(spark, f"{output}/streams/{database}", changes.schema)
-        return ManagedStream(replay.stream().where(F.col("db_name") == database), target, "change_seq")
-
-    def settle() -> None:
-        for stream in streams.values():
-            stream.settle()
-
-    streams = {database: stream_of(database) for database in run}
-    try:
-        replay.deliver(before=1)
-        for stream in streams.values():
-            stream.run()
-        settle()
-        for database in pause:
-            streams[database].pause()
-        for database in drain:
-            streams[database].drain()
-        settle()
-        replay.deliver()
-        settle()
-        return state_report(changes.withColumnRenamed("db_name", "stream"), streams, "change_seq")
-    finally:
-        for stream in streams.values():
-            stream.pause()
+    events = [load(spark, data_dir, "stream_events"), *[recorded_events(spark, folder) for folder in job_outputs]]
+    databases = F.array("db_name", F.lit(ALL_DATABASES)) if job_outputs else F.array("db_name")
+    arrivals = (
+        load(spark, data_dir, "row_changes")
+        .withColumn("db_name", F.explode(databases))
+        .groupBy("db_name", "received_at")
+        .agg(F.count_distinct("change_seq").alias("changes"))
+    )
+    return with_progress(stream_states(chained(events)), arrivals)

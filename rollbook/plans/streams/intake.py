@@ -1,17 +1,34 @@
-"""Choosing a streaming job's source."""
+"""Choosing a streaming job's folder and source."""
 
+import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.sources import folders
 from rollbook.sources.files import read_stream
 from rollbook.sources.inputs import SCHEMAS, load
 from rollbook.sources.replay import LiveSource, Replay, Source
+from rollbook.workspace import output_folder
 
 # Bounds the work that a failure makes a stream repeat, however far behind it is.
 MAX_BATCH_BYTES = 64 * 2**30
 
 
+def resumable_folder(spark: SparkSession, output: str | None, *options: object) -> str:
+    """A job's output folder, which only runs with the same result-shaping options may share."""
+    folder = output_folder(spark, output)
+    stated = json.dumps(options, default=str, sort_keys=True)
+    name = f"_options-{hashlib.sha256(stated.encode()).hexdigest()[:16]}.json"
+    earlier = folders.matching(spark, f"{folders.literal(folder)}/_options-*.json")
+    if not earlier:
+        folders.write_text(spark, f"{folder}/{name}", stated)
+    elif not earlier[0].endswith(name):
+        raise ValueError(f"this output was built with other options than {stated}; see {earlier[0]}")
+    return folder
+
+
 def open_source(
     spark: SparkSession,
     data_dir: str,

@@ -11,16 +11,16 @@ from rollbook.functions.predicates import compares, compares_time, contains, equ
 from rollbook.functions.times import HOUR, MINUTE, Instant, shifted
 from rollbook.operators.reshape import chained, routed
 from rollbook.plans.catalog import job
-from rollbook.plans.streams.intake import open_source
-from rollbook.sources.inputs import SERIES, load
-from rollbook.sources.replay import DEFAULT_DELIVERIES, Replay
+from rollbook.plans.streams.intake import open_source, resumable_folder
+from rollbook.sources.inputs import SERIES
+from rollbook.sources.replay import DEFAULT_DELIVERIES
 from rollbook.sources.tables import Table, publish
 from rollbook.streaming.asset_feed import AssetFeed
-from rollbook.streaming.batches import draining, feed, play
+from rollbook.streaming.batches import play
 from rollbook.streaming.sinks import start_appending
 from rollbook.streaming.subscription import Subscription
 from rollbook.streaming.windows import WindowedTotals
-from rollbook.workspace import concurrently, output_folder
+from rollbook.workspace import concurrently
 
 
 def standard_sinks() -> dict[str, Column]:
@@ -44,7 +44,7 @@ def stream_log_route(
     output: str | None = None,
 ) -> DataFrame:
     """Deliver each whole log entry once to the folder of every sink whose filter it passes."""
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "route", landing, sinks)
     source = open_source(spark, data_dir, "log_entries", landing, batches, output)
     filters = {name: as_condition(condition) for name, condition in (sinks or standard_sinks()).items()}
     entries = routed(source.stream(), filters, "sink")
@@ -73,7 +73,7 @@ def stream_drain_log_counts(
         before_drain = entries.where(compares_time("received_at", "<=", drain_time))
         return before_drain.select("entry_id", "project_id", "logged_at", "received_at", "severity")
 
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "drain", landing, drain_time)
     source = open_source(spark, data_dir, "log_entries", landing, batches, output, taken_in)
     counts = WindowedTotals(
         source.stream(),
@@ -104,7 +104,7 @@ def stream_metric_align(
     def gauges(points: DataFrame) -> DataFrame:
         return points.where(equals("metric_kind", "GAUGE") & is_finite("reading"))
 
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "align", landing, period_seconds, lateness_seconds)
     source = open_source(spark, data_dir, "metric_points", landing, batches, output, gauges)
     points, reading = source.stream(), F.col("reading")
     is_late = F.col("received_at") > shifted("point_time", lateness_seconds)
@@ -131,22 +131,25 @@ def stream_seek_replay(
     seek_time: Instant = "2024-03-20T00:00:00Z",
     snapshot_time: Instant = "2024-03-25T00:00:00Z",
     snapshot_name: str = "before-release",
+    landing: str | None = None,
+    batches: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Read the log as a subscription, then rewind it to a time and to a snapshot, replaying each to its end.
 
-    The subscriber acknowledges all entries but errors, and saves the snapshot once it has read
-    everything published before the snapshot time. Each replay has its own folder in ``replays``.
+    The subscriber acknowledges all entries but errors. The snapshot is its position after everything
+    published before the snapshot time. Each replay has its own folder in ``replays``.
     """
-    output = output_folder(spark, output)
-    messages = load(spark, data_dir, "log_entries").select("entry_id", "project_id", "received_at", "severity")
-    topic = Replay(messages, f"{output}/topic", cuts=[snapshot_time])
-    subscription = Subscription(topic.stream(), f"{output}/subscription", "entry_id")
-    subscriber = subscription.start(acknowledged=~equals("severity", "ERROR"))
-    with draining(subscriber):
-        feed(topic, subscriber, before=1)
-        subscription.save_snapshot(snapshot_name)
-        feed(topic, subscriber)
+
+    def as_messages(entries: DataFrame) -> DataFrame:
+        return entries.select("entry_id", "project_id", "received_at", "severity")
+
+    output = resumable_folder(spark, output, "seek", landing, seek_time, snapshot_time, snapshot_name)
+    topic = open_source(spark, data_dir, "log_entries", landing, batches, output, as_messages)
+    messages = topic.stream()
+    subscription = Subscription(messages, f"{output}/subscription", "entry_id")
+    play(topic, subscription.start(acknowledged=~equals("severity", "ERROR")))
+    subscription.save_snapshot(snapshot_name, before=snapshot_time)
 
     replays = {kind: Table(spark, f"{output}/replays/{kind}", messages.schema) for kind in ("time", "snapshot")}
     concurrently(
@@ -175,7 +178,7 @@ def stream_asset_feed(
     def followed(versions: DataFrame) -> DataFrame:
         return versions.where(selected("asset_type", asset_types)).drop("body")
 
-    output = output_folder(spark, output)
+    output = resumable_folder(spark, output, "feed", landing, asset_types)
     source = open_source(spark, data_dir, "asset_versions", landing, batches, output, followed)
     asset_feed = AssetFeed(spark, f"{output}/feed")
     play(source, asset_feed.start(source.stream()))

@@ -104,6 +104,13 @@ SCHEMAS = {
         md5_hex string, mtime bigint, posix struct<uid: int, gid: int, file_mode: string>,
         metadata map<string, string>, content string
     """,
+    # Times in which alert policies are silenced; a snooze's highest revision is the current one.
+    "alert_snoozes": """
+        revision bigint, snooze_name string, display_name string, policies array<string>,
+        resource_filter struct<zone: string, instance_id: string>, start_time timestamp, end_time timestamp
+    """,
+    # Control events of change streams: create, start, pause, drain, fail and update.
+    "stream_events": "event_id bigint, stream_name string, event_time timestamp, action string, db_name string",
 }
 
 # What identifies a source row and a time series, and what orders a row's changes and an asset's versions.

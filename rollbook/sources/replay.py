@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import Instant, epoch_micros
 from rollbook.sources import folders
 from rollbook.sources.files import read_stream
+from rollbook.sources.formats import PARQUET
 from rollbook.sources.tables import Table
+from rollbook.workspace import checkpointed
 
 DEFAULT_DELIVERIES = 3
 
@@ -19,7 +21,8 @@ class Replay:
     The rows are written once, without a shuffle, into one folder per delivery. Deliveries are
     either of about equal size or begin at the given ``cuts``. Delivering renames a folder into the
     stream's inbox, so the storage must rename atomically, as it must for stream checkpoints. A new
-    replay on the same folder carries on where the last one stopped.
+    replay on the same folder carries on where the last one stopped, and then delivers the rows that
+    have been added since.
     """
 
     def __init__(
@@ -31,26 +34,34 @@ class Replay:
         arrival: str = "received_at",
     ):
         self._spark, self._inbox = rows.sparkSession, f"{folder}/inbox"
+        self._delivered = f"{folders.literal(self._inbox)}/*"
         self._waiting = Table(self._spark, f"{folder}/waiting", rows.schema, partition_by=["delivery"])
-        if not self._waiting.commits():
-            timed = rows.withColumn("_arrival", F.unix_micros(arrival))
-            starts = [epoch_micros(cut) for cut in cuts] or _equal_shares(timed, deliveries)
-            delivery = sum(((F.col("_arrival") >= start).cast("int") for start in starts), F.lit(0))
-            self._waiting.replace(timed.withColumn("delivery", delivery))
+        if self._waiting.commits():
+            rows = checkpointed(rows.exceptAll(self._staged()))
+            if rows.isEmpty():
+                return
+        timed = rows.withColumn("_arrival", F.unix_micros(arrival))
+        starts = [epoch_micros(cut) for cut in cuts] or _equal_shares(timed, deliveries)
+        delivery = sum(((F.col("_arrival") >= start).cast("int") for start in starts), F.lit(0))
+        self._waiting.append(timed.withColumn("delivery", delivery))
 
     def stream(self) -> DataFrame:
         """A stream of everything that has been or will be delivered."""
-        return read_stream(self._spark, f"{self._inbox}/*", self._waiting.schema)
+        return read_stream(self._spark, self._delivered, self._waiting.schema)
+
+    def deliver(self) -> bool:
+        """Make the next delivery, unless none is left."""
+        for commit in self._waiting.commits():
+            paths = folders.matching(self._spark, f"{folders.literal(commit.folder)}/by_delivery=*")
+            if waiting := {int(path.rpartition("=")[2]): path for path in paths}:
+                folders.move(self._spark, waiting[min(waiting)], f"{self._inbox}/{commit.number}-{min(waiting)}")
+                return True
+        return False
 
-    def deliver(self, before: int | None = None) -> bool:
-        """Make the next delivery, unless none is left or its number, from 0, has reached ``before``."""
-        paths = folders.matching(self._spark, f"{self._waiting.current_commits()[0].folder}/by_delivery=*")
-        waiting = {int(path.rpartition("=")[2]): path for path in paths}
-        number = min(waiting, default=None)
-        if number is None or (before is not None and number >= before):
-            return False
-        folders.move(self._spark, waiting[number], f"{self._inbox}/{number}")
-        return True
+    def _staged(self) -> DataFrame:
+        """The rows that earlier replays took in, delivered or not."""
+        delivered = folders.matching(self._spark, self._delivered)
+        return self._waiting.read().unionByName(PARQUET.read(self._spark, delivered, self._waiting.schema))
 
 
 class LiveSource:
@@ -63,7 +74,7 @@ class LiveSource:
         """The stream."""
         return self._stream
 
-    def deliver(self, before: int | None = None) -> bool:
+    def deliver(self) -> bool:
         """Nothing is held back, so there is never anything to deliver."""
         return False
 

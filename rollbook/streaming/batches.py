@@ -1,7 +1,6 @@
 """Starting, feeding and draining streams."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,40 +30,18 @@ def start_batches(
     def apply_tagged(rows: DataFrame, number: int) -> None:
         apply(rows, f"batch-{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_tagged)
+    writer = stream.writeStream.foreachBatch(apply_tagged)
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
-@contextmanager
-def draining(*queries: StreamingQuery) -> Iterator[None]:
-    """When the block ends, have the queries finish what has arrived. Stop them in any case."""
+def play(source: Source, *queries: StreamingQuery) -> None:
+    """Make a source's deliveries, each as a batch of its own, and finish what has arrived. Then stop the queries."""
     try:
-        yield
-        for query in queries:
-            query.processAllAvailable()
-            _refuse_dropped_rows(query)
+        while True:
+            for query in queries:
+                query.processAllAvailable()
+            if not source.deliver():
+                return
     finally:
         for query in queries:
             query.stop()
-
-
-def feed(source: Source, *queries: StreamingQuery, before: int | None = None) -> None:
-    """Make a source's deliveries, each as a batch of its own, and wait until all are processed."""
-    while True:
-        for query in queries:
-            query.processAllAvailable()
-        if not source.deliver(before):
-            return
-
-
-def play(source: Source, *queries: StreamingQuery) -> None:
-    """Feed all that a source has to running queries, then drain them."""
-    with draining(*queries):
-        feed(source, *queries)
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        raise RuntimeError(f"{dropped} rows were delivered too far out of arrival order and are not counted")

@@ -1,21 +1,23 @@
 """Expiry of rows that a change stream keeps writing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.expressions import first_label, holds
-from rollbook.functions.times import Instant, instant
+from rollbook.functions.times import Instant, epoch_micros
 from rollbook.operators.ordering import following, scan
 from rollbook.operators.reshape import chained
 from rollbook.sources.inputs import CHANGE_ORDER
-from rollbook.sources.tables import KeyedTable, Table
+from rollbook.sources.tables import KeyedTable
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
-from rollbook.workspace import checkpointed
 
 _ROW = ("db_name", "row_key")
 _CHANGE = (*_ROW, *CHANGE_ORDER, "expired_at")
 _CHANGE_SCHEMA = "db_name string, row_key string, source_ts timestamp, change_seq bigint, expired_at timestamp"
+# The tag of each write of the held rows ends in the clock, in microseconds, after this.
+_CLOCK_MARK = "-clock-"
+_BEFORE_ALL = epoch_micros("0001-01-01T00:00:00")
 
 
 class RowExpiry:
@@ -27,12 +29,16 @@ class RowExpiry:
     A late change can show that a row was rewritten in time after all. Every change therefore leaves
     a verdict without its payload: current, expired or, finally, overwritten. The verdicts live in a
     table instead of Spark's state store, where a busy row's whole history would sit in one task.
+
+    A batch writes only the rows and verdicts that it changes. It reads no payloads, and of the verdicts
+    only those whose times it could affect, which lets it skip the older files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", f"{_CHANGE_SCHEMA}, verdict string", ["change_seq"])
-        self._held = Table(spark, f"{folder}/held", f"{_CHANGE_SCHEMA}, payload string")
+        verdicts, held = f"{_CHANGE_SCHEMA}, verdict string", f"{_CHANGE_SCHEMA}, payload string, gone boolean"
+        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", verdicts, ["change_seq"], sorted_by=["expired_at"])
+        self._held = KeyedTable(spark, f"{folder}/held", held, _ROW, [*CHANGE_ORDER, "gone"])
 
     def start(
         self, changes: DataFrame, until: Instant | None = None, trigger: Trigger = CONTINUOUSLY
@@ -40,47 +46,58 @@ class RowExpiry:
         """Follow a stream. Its clock is the latest arrival seen, but never passes ``until``."""
 
         def apply(batch: DataFrame, tag: str) -> None:
-            span = batch.agg(F.unix_micros(F.min("source_ts")), F.unix_micros(F.max("received_at"))).first()
-            if None not in span:
-                oldest, clock = (F.timestamp_micros(F.lit(micros)) for micros in span)
-                self._apply(batch, oldest, clock if until is None else F.least(clock, instant(until)), tag)
+            oldest, newest = batch.agg(F.unix_micros(F.min("source_ts")), F.unix_micros(F.max("received_at"))).first()
+            if oldest is not None:
+                written = batch.select(*_CHANGE, "payload", (F.col("change_type") == "DELETE").alias("gone"))
+                self._apply(written, oldest, newest if until is None else min(newest, epoch_micros(until)), tag)
 
         return start_batches(changes, apply, self._folder, trigger)
 
     def advance(self, now: Instant) -> None:
         """Let time pass while the stream is stopped."""
-        held = self._held.read()
-        is_due = holds(F.col("expired_at") <= instant(now))
-        if not held.where(is_due).isEmpty():
-            self._verdicts.upsert(held.where(is_due).withColumn("verdict", F.lit("expired")))
-            self._held.replace(held.where(~is_due))
+        if (clock := epoch_micros(now)) > (before := self._clock()):
+            due = self._due(before, clock).withColumn("verdict", F.lit("expired"))
+            self._record(due, [], f"advance{_CLOCK_MARK}{clock}")
 
     def held_rows(self) -> DataFrame:
         """The rows that are live and haven't expired."""
-        return self._held.read()
+        return self._held.read().where(~F.col("gone")).drop("gone")
 
     def expiries(self) -> DataFrame:
         """The changes that have expired."""
         return self._verdicts.read().where(F.col("verdict") == "expired").drop("verdict")
 
-    def _apply(self, batch: DataFrame, oldest: Column, clock: Column, tag: str) -> None:
-        held, expired_at = self._held.read(), F.col("expired_at")
-        affected = chained([batch, held.where(expired_at <= clock)]).select(*_ROW).distinct()
-        # What was over before the batch's oldest change can't be overturned, so its files are skipped.
-        recent = self._verdicts.read_matching(affected, (F.col("source_ts") >= oldest) | (expired_at >= oldest))
-        known = chained([recent, held.join(affected, list(_ROW), "left_semi"), batch])
-        changes = known.groupBy(*_CHANGE).agg(F.max("verdict").alias("earlier"))
+    def _clock(self) -> int:
+        commits = self._held.commits()
+        return int(commits[-1].tag.partition(_CLOCK_MARK)[2]) if commits else _BEFORE_ALL
+
+    def _due(self, before: int, clock: int) -> DataFrame:
+        """The changes that were current when their time came, between two readings of the clock."""
+        since, through = F.timestamp_micros(F.lit(before + 1)), F.timestamp_micros(F.lit(clock))
+        passed = self._verdicts.read_where(F.col("expired_at").between(since, through))
+        return passed.where(F.col("verdict") == "current")
+
+    def _apply(self, written: DataFrame, oldest: int, clock: int, tag: str) -> None:
+        before, expired_at = self._clock(), F.col("expired_at")
+        clock = max(clock, before)
+        affected = chained([written, self._due(before, clock)]).select(*_ROW)
+        # What was over before both the batch's oldest change and the last clock can't be overturned.
+        settled = F.timestamp_micros(F.lit(min(oldest, before)))
+        recent = self._verdicts.read_matching(affected, (F.col("source_ts") >= settled) | (expired_at >= settled))
+        changes = chained([recent, written]).groupBy(*_CHANGE).agg(F.max("verdict").alias("earlier"))
 
         earlier, next_change = F.col("earlier"), F.col("next_change")
         verdicts = {
             "overwritten": (earlier == "overwritten") | (next_change.isNotNull() & ~holds(expired_at < next_change)),
-            "expired": (earlier == "expired") | next_change.isNotNull() | (expired_at <= clock),
+            "expired": (earlier == "expired") | next_change.isNotNull() | (F.unix_micros(expired_at) <= clock),
         }
         timeline = scan(changes, _ROW, CHANGE_ORDER, next_change=following("source_ts"))
-        timeline = checkpointed(timeline.withColumn("verdict", first_label(verdicts, "current")))
-
-        # Verdicts go first: were a row dropped before its expiry is recorded, a retry would miss it.
-        self._verdicts.upsert(timeline.where(~earlier.eqNullSafe(F.col("verdict"))), tag)
-        written = chained([held, batch.where(F.col("change_type") != "DELETE").select(*held.columns)]).distinct()
-        ended = timeline.where(F.col("verdict") != "current").select("change_seq")
-        self._held.replace(written.join(ended, "change_seq", "left_anti"), tag)
+        timeline = timeline.withColumn("verdict", first_label(verdicts, "current"))
+        self._record(timeline.where(~earlier.eqNullSafe(F.col("verdict"))), [written], f"{tag}{_CLOCK_MARK}{clock}")
+
+    def _record(self, verdicts: DataFrame, written: list[DataFrame], tag: str) -> None:
+        """Store new verdicts, and then the rows that follow from them, so that a retry can finish the job."""
+        self._verdicts.upsert(verdicts, tag)
+        expired = self._verdicts.read_tagged(tag).where(F.col("verdict") == "expired")
+        markers = expired.select(*_CHANGE, F.lit(None).cast("string").alias("payload"), F.lit(True).alias("gone"))
+        self._held.upsert(chained([*written, markers]), tag)

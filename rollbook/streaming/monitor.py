@@ -1,102 +1,144 @@
-"""Running, pausing and draining streams, and reporting how each is doing."""
+"""Recording what happens to streams, and reporting from that record how each is doing."""
 
-from collections.abc import Mapping
+import json
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.functions.expressions import first_label, holds
 from rollbook.functions.times import MICROS_PER_SECOND, micros_until
+from rollbook.operators.joins import lookup
+from rollbook.operators.ordering import group_max, group_min, group_sum, max_before, running_sum, scan
 from rollbook.operators.reshape import chained
-from rollbook.sources.tables import Table
-from rollbook.streaming.batches import CATCH_UP, CONTINUOUSLY, Trigger
-from rollbook.streaming.sinks import start_appending
-
-
-class ManagedStream:
-    """A stream into an append-only table that an operator can run, pause and drain."""
-
-    def __init__(self, messages: DataFrame, target: Table, id_column: str):
-        self._messages = messages
-        self.target = target
-        self._id = id_column
-        self._query: StreamingQuery | None = None
-        self._trigger = CONTINUOUSLY
-
-    @property
-    def state(self) -> str:
-        """NOT_STARTED, RUNNING, DRAINING, PAUSED or FAILED. A stream that another process ran is paused."""
-        if self._query is None:
-            return "PAUSED" if self.target.commits() else "NOT_STARTED"
-        if self.error:
-            return "FAILED"
-        if self._query.isActive:
-            return "DRAINING" if self._trigger is CATCH_UP else "RUNNING"
-        return "PAUSED"
-
-    @property
-    def error(self) -> str | None:
-        """The first line of what made the stream fail."""
-        failure = self._query and self._query.exception()
-        return str(failure).partition("\n")[0] if failure else None
-
-    def run(self, trigger: Trigger = CONTINUOUSLY) -> None:
-        """Start, or resume after a pause or failure."""
-        self.pause()
-        self._query = start_appending(self._messages, self.target, self._id, trigger)
-        self._trigger = trigger
-
-    def drain(self) -> None:
-        """Take in nothing that arrives from now on, finish the rest and then pause."""
-        self.run(CATCH_UP)
-
-    def pause(self) -> None:
-        """Stop now. A batch that was under way is done again on resuming."""
-        if self._query is not None:
-            self._query.stop()
-
-    def settle(self) -> str:
-        """Wait until the stream has nothing left to do or has failed, and give its state."""
-        try:
-            if self.state == "DRAINING":
-                self._query.awaitTermination()
-            elif self.state == "RUNNING":
-                self._query.processAllAvailable()
-        except StreamingQueryException:
-            return "FAILED"
-        return self.state
-
-
-def state_report(source: DataFrame, streams: Mapping[str, ManagedStream], id_column: str) -> DataFrame:
-    """Each stream's state, progress and lag behind its part of the source.
-
-    ``source`` names each message's ``stream`` and has its ``received_at``. A part that no stream
-    reads is reported as not started. Progress is measured on the targets, so it survives restarts.
+from rollbook.sources import folders
+from rollbook.sources.files import UNREADABLE, read_json_records
+from rollbook.sources.inputs import SCHEMAS
+from rollbook.sources.replay import Source
+from rollbook.streaming.batches import play
+from rollbook.workspace import checkpointed
+
+# The database of a stream that copies them all.
+ALL_DATABASES = "*"
+
+_JOURNAL_SCHEMA = f"{SCHEMAS['stream_events']}, error string, reached_micros bigint"
+
+
+def play_recorded(source: Source, start: Callable[[DataFrame], StreamingQuery], output: str) -> None:
+    """Run a stream of all databases until it has caught up, and note its start and its end in ``output/journal``.
+
+    The last note has the newest arrival that was applied and, after a failure, its cause.
+    """
+    changes = source.stream().observe("progress", F.unix_micros(F.max("received_at")).alias("reached"))
+
+    def note(action: str, **details) -> None:
+        event = {"stream_name": output, "event_time": datetime.now(timezone.utc).isoformat(), "action": action}
+        location = f"{output}/journal/{action}-{uuid.uuid4().hex}.json"
+        folders.write_text(changes.sparkSession, location, json.dumps(event | details))
+
+    def reached() -> int | None:
+        seen = [progress.observedMetrics.get("progress") for progress in query.recentProgress] if query else []
+        return max((row["reached"] for row in seen if row and row["reached"] is not None), default=None)
+
+    query = None
+    note("start", db_name=ALL_DATABASES)
+    try:
+        query = start(changes)
+        play(source, query)
+    except Exception as failure:
+        note("fail", reached_micros=reached(), error=str(failure))
+        raise
+    note("pause", reached_micros=reached())
+
+
+def recorded_events(spark: SparkSession, output: str) -> DataFrame:
+    """The control events that the runs of a job noted under its output folder."""
+    journal = f"{folders.literal(output.rstrip('/'))}/journal"
+    events = read_json_records(spark, journal, _JOURNAL_SCHEMA, F.col(UNREADABLE).isNull())
+    return events.withColumns({"reached": F.timestamp_micros("reached_micros"), "is_recorded": F.lit(True)})
+
+
+def stream_states(events: DataFrame) -> DataFrame:
+    """Each stream's ``db_name`` and ``state``, the time it has been in it ``since``, and when its intake stopped.
+
+    Only what follows the last start counts, in any case of letters. The first pause or failure ends a run;
+    stopping a stopped stream changes nothing. A drain ends the intake, and lasts until such a stop.
+    """
+    extras = {"error": "string", "reached": "timestamp", "is_recorded": "boolean"}
+    events = events.withColumns({name: F.lit(None).cast(extras[name]) for name in extras.keys() - events.columns})
+    event = F.struct("event_time", "event_id", F.lower("action").alias("action"), "error")
+
+    def among(*actions: str) -> Column:
+        return F.when(F.lower("action").isin(*actions), event)
+
+    streams = events.groupBy("stream_name").agg(
+        F.min_by("db_name", F.when(F.col("db_name").isNotNull(), event)).alias("db_name"),
+        F.min("event_time").alias("first_seen"),
+        F.max(among("start")).alias("start"),
+        F.max("reached").alias("reached"),
+        F.bool_or("is_recorded").alias("is_recorded"),
+    )
+    last_runs = (
+        lookup(events, streams.select("stream_name", "start"), ["stream_name"])
+        .where(event > F.col("start"))
+        .groupBy("stream_name")
+        .agg(F.min(among("pause", "fail")).alias("stop"), F.min(among("drain")).alias("drain"))
+    )
+    states = {
+        "NOT_STARTED": F.col("start").isNull(),
+        "FAILED": F.col("stop.action") == "fail",
+        "PAUSED": F.col("stop").isNotNull(),
+        "DRAINING": F.col("drain").isNotNull(),
+    }
+    return streams.join(last_runs, "stream_name", "left").select(
+        "stream_name",
+        "db_name",
+        first_label(states, "RUNNING").alias("state"),
+        F.coalesce("stop.event_time", "drain.event_time", "start.event_time", "first_seen").alias("since"),
+        F.least("stop.event_time", "drain.event_time").alias("intake_stopped"),
+        "stop.error",
+        "reached",
+        "is_recorded",
+    )
+
+
+def with_progress(states: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add each stream's ``applied`` and ``pending`` changes, the newest it has applied, and its ``lag_seconds``.
+
+    ``arrivals`` counts the ``changes`` per ``db_name`` and ``received_at``. A stream has reached what it
+    recorded or, if it records nothing, what had arrived when its intake stopped. The lag runs from the newest
+    change applied, or else from the database's first, to the database's last.
     """
-    available = source.groupBy("stream").agg(
-        F.count_distinct(id_column).alias("total"),
-        F.min("received_at").alias("oldest"),
-        F.max("received_at").alias("newest"),
+    start_of_time, end_of_time = (F.timestamp_micros(F.lit(micros)) for micros in (-(2**62), 2**62))
+    position = (
+        F.when(holds(F.col("is_recorded")) | (F.col("state") == "NOT_STARTED"), F.coalesce("reached", start_of_time))
+        .otherwise(F.coalesce("intake_stopped", end_of_time))
     )
-    applied = chained(
-        stream.target.read().agg(
-            F.lit(name).alias("stream"),
-            F.lit(stream.state).alias("state"),
-            F.lit(stream.error).cast("string").alias("error"),
-            F.lit(len(stream.target.commits())).alias("batches"),
-            F.count("*").alias("applied"),
-            F.max("received_at").alias("applied_through"),
-        )
-        for name, stream in streams.items()
+    states = checkpointed(states.withColumn("received_at", position))
+    # A position takes part as a row that sorts behind the arrivals of its own time.
+    probes = states.select("db_name", "received_at", F.lit(0).alias("changes"), F.lit(True).alias("is_probe"))
+    arrival = F.when(F.col("changes") > 0, F.col("received_at"))
+    timeline = scan(
+        chained([arrivals, probes.distinct()]),
+        ["db_name"],
+        ["received_at", "is_probe"],
+        applied=running_sum("changes"),
+        total=group_sum("changes"),
+        applied_through=max_before(arrival),
+        oldest=group_min(arrival),
+        newest=group_max(arrival),
     )
     lag = micros_until(F.coalesce("applied_through", "oldest"), F.col("newest")) / MICROS_PER_SECOND
-    return available.join(applied, "stream", "full").select(
-        "stream",
-        F.coalesce("state", F.lit("NOT_STARTED")).alias("state"),
-        F.zeroifnull("batches").alias("batches"),
-        F.zeroifnull("applied").alias("applied"),
-        (F.zeroifnull("total") - F.zeroifnull("applied")).alias("pending"),
+    return lookup(states, timeline.where("is_probe"), ["db_name", "received_at"]).select(
+        "stream_name",
+        "db_name",
+        "state",
+        "since",
+        "applied",
+        (F.col("total") - F.col("applied")).alias("pending"),
         "applied_through",
         F.zeroifnull(lag).alias("lag_seconds"),
         "error",

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from rollbook.functions.expressions import floor_div
 from rollbook.functions.times import time_text
-from rollbook.sources.formats import json_lines
-from rollbook.sources.tables import Table, folder_name
-from rollbook.streaming.batches import CATCH_UP, CONTINUOUSLY, Trigger, every, start_batches
+from rollbook.operators.ordering import running_sum, scan
+from rollbook.sources.formats import EXACT_TIMES, json_lines
+from rollbook.sources.tables import Table
+from rollbook.streaming.batches import CONTINUOUSLY, Trigger, every, start_batches
 
 # The shortest and the longest time for which a landing file may stay open.
 MIN_ROTATION_SECONDS, MAX_ROTATION_SECONDS = 15, 60
@@ -28,44 +29,57 @@ def start_appending(stream: DataFrame, table: Table, id_column: str, trigger: Tr
 class RotatingFiles:
     """JSON-lines files in one folder per key and UTC day, closed after an interval or at a size.
 
-    Every delivered row is written. Spark closes files by number of records, so the size is turned
-    into one with the expected uncompressed ``record_bytes``.
+    Every delivered row is written. The size is that of a file's lines before compression, and only a
+    file of a single line can exceed it.
     """
 
     def __init__(
         self,
+        stream: DataFrame,
         folder: str,
         keys: Sequence[str],
         time_column: str,
         rotation_seconds: int = MAX_ROTATION_SECONDS,
         rotation_mb: float = 50,
-        record_bytes: int = 512,
         compression: str = "gzip",
     ):
         if not MIN_ROTATION_SECONDS <= rotation_seconds <= MAX_ROTATION_SECONDS:
             raise ValueError(f"files rotate every {MIN_ROTATION_SECONDS} to {MAX_ROTATION_SECONDS} seconds")
-        self._folder = folder
+        self._stream = stream
         self._keys = keys
-        self._time_column = time_column
-        self._rotation_seconds = rotation_seconds
-        self._format = json_lines(compression)
-        self._records_per_file = max(1, int(rotation_mb * 2**20 / record_bytes))
+        self._day = time_text(time_column, "%Y-%m-%d")
+        self._interval = every(rotation_seconds)
+        self._max_bytes = max(1, int(rotation_mb * 2**20))
+        self._files = Table(stream.sparkSession, folder, stream.schema, json_lines(compression), [*keys, "day"])
 
-    def start(self, stream: DataFrame, catch_up: bool = False) -> StreamingQuery:
-        """Write a batch of files per interval or, to catch up, write what has arrived and stop."""
-        subfolders = {f"by_{key}": folder_name(key) for key in self._keys}
-        subfolders["day"] = time_text(self._time_column, "%Y-%m-%d")
-        return (
-            stream.withColumns(subfolders)
-            .writeStream.format(self._format.source)
-            .options(**self._format.options, maxRecordsPerFile=self._records_per_file)
-            .option("checkpointLocation", f"{self._folder}/_checkpoint")
-            .partitionBy(*subfolders)
-            .trigger(**(CATCH_UP if catch_up else every(self._rotation_seconds)))
-            .start(f"{self._folder}/files")
-        )
+    def start(self, trigger: Trigger | None = None) -> StreamingQuery:
+        """Write a batch of files per rotation interval, or as another trigger says."""
+        return start_batches(self._stream, self._land, self._files.path, trigger or self._interval)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read(self) -> DataFrame:
         """The rows of all finished batches, each with the ``folder`` that holds it."""
-        rows = self._format.read(spark, [f"{self._folder}/files"], StructType([*schema]).add("day", "string"))
-        return rows.withColumn("folder", F.concat_ws("/", *self._keys, "day")).select(*schema.names, "folder")
+        return self._files.read().withColumn("folder", F.concat_ws("/", *self._keys, self._day))
+
+    def _land(self, batch: DataFrame, tag: str) -> None:
+        """Number each folder's files by the running size of its lines, and give no task two of one folder."""
+        size, end = F.col("_bytes"), F.col("_end")
+        lines = batch.withColumns({
+            "day": self._day,
+            "_folder": F.xxhash64(*[F.coalesce(F.col(key).cast("string"), F.lit("")) for key in self._keys], self._day),
+            "_bytes": F.octet_length(F.to_json(F.struct(*batch.columns), EXACT_TIMES)) + 1,
+            "_line": F.monotonically_increasing_id(),
+        })
+        # A file takes the lines that begin within its stride. The rest of its size is for the last of them;
+        # a line that overruns even that gets the odd number, and so a file of its own.
+        stride = self._max_bytes - self._max_bytes // 8
+        number = floor_div(end - size, stride)
+        file = 2 * number + (end > number * stride + self._max_bytes).cast("int")
+        (largest,) = lines.groupBy("_folder").agg(F.sum(size).alias("bytes")).agg(F.max("bytes")).first()
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
+        if (largest or 0) > self._max_bytes:
+            lines = scan(lines, ["_folder"], ["_line"], _end=running_sum(size))
+            tasks = max(tasks, 2 * (largest // stride + 1))
+        else:
+            file = F.lit(0)
+        task = (F.pmod("_folder", F.lit(tasks)) + file).cast("int")
+        self._files.append(lines.repartitionById(tasks, task), tag)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.expressions import holds
-from rollbook.functions.times import Instant, instant
+from rollbook.functions.times import Instant, epoch_micros, instant
 from rollbook.operators.reshape import chained
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import CATCH_UP, CONTINUOUSLY, Trigger, start_batches
@@ -38,9 +38,14 @@ class Subscription:
 
         return start_batches(self._topic, receive, self._position.path, trigger)
 
-    def save_snapshot(self, name: str) -> bool:
-        """Save the present position under a name, unless that name is taken."""
-        return self._snapshot(name).replace(self._position.read(), tag="saved")
+    def save_snapshot(self, name: str, before: Instant | None = None) -> bool:
+        """Save a position under a name, unless that name is taken: the present one, or that just before a time."""
+        position = self._position.read()
+        if before is not None:
+            published, last = F.col(self._published), F.timestamp_micros(F.lit(epoch_micros(before) - 1))
+            position = position.where(published.isNotNull() & (F.col(self._id).isNull() | (published <= last)))
+            position = position.withColumn(self._published, F.least(published, last))
+        return self._snapshot(name).replace(position, tag="saved")
 
     def seek(self, output: Table, *, time: Instant | None = None, snapshot: str | None = None) -> StreamingQuery:
         """Replay into ``output``, each message once, up to the topic's present end.

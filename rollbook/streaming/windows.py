@@ -1,6 +1,5 @@
 """Totals per period of event time that count every event once, however late it is."""
 
-import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,29 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.times import period_start
-from rollbook.session import overriding
-from rollbook.sources.tables import KeyedTable
+from rollbook.sources.tables import Table
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
-from rollbook.workspace import is_single_machine
 
 # An aggregate that also merges its own results (sum, min or max), and what it aggregates.
 Total = tuple[Callable[[Column], Column], Column]
 
-# A query takes its settings from the session as it starts, so two must not change them at once.
-_STARTING = threading.Lock()
-
 
 class WindowedTotals:
     """Keeps totals per key and ``period_start`` in a table, updated after every batch.
 
-    A watermark on event time would drop late events, and a single clock running ahead would make
-    all others late. The watermark is therefore on arrival time, which only moves forward. Totals
-    are kept per period and window of arrival: their state is freed when that window has passed,
-    and a late event just opens a new part, which reading adds to the others.
-
-    ``horizon`` is how long after a message its redelivery may still come.
+    Any watermark would drop what comes too late, so there is none. The events that have been counted are
+    stored by id instead, and a batch adds the totals of those that are new as a part of its own. Reading
+    adds up the parts, which are merged when they have become many.
     """
 
+    MAX_PARTS = 256
+
     def __init__(
         self,
         stream: DataFrame,
@@ -41,38 +34,33 @@ class WindowedTotals:
         event_time: str,
         period_seconds: int,
         totals: Mapping[str, Total],
-        arrival: str = "received_at",
-        horizon: str = "1 day",
     ):
         self._folder = folder
+        self._id = id_column
         self._group = [*keys, "period_start"]
         self._totals = totals
-        self._parts = (
-            stream.withWatermark(arrival, horizon)
-            .dropDuplicatesWithinWatermark([id_column])
-            .groupBy(*keys, period_start(event_time, period_seconds).alias("period_start"), F.window(arrival, horizon))
-            .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()])
-            .select(*self._group, F.col("window.start").alias("arrived"), *totals)
-        )
-        self._table = KeyedTable(stream.sparkSession, folder, self._parts.schema, [*self._group, "arrived"])
+        period = period_start(event_time, period_seconds).alias("period_start")
+        values = [value.alias(name) for name, (_, value) in totals.items()]
+        self._events = stream.select(id_column, *keys, period, *values)
+        self._counted = Table(stream.sparkSession, f"{folder}/counted", self._events.schema)
+        self._parts = Table(stream.sparkSession, f"{folder}/parts", self._merged(self._events).schema)
 
     def start(self, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
         """Start counting."""
-        spark = self._parts.sparkSession
-        # Totals are written as they change, so a batch without input would have nothing to write.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if is_single_machine(spark):
-            # Partitions of state are never coalesced, and each writes its own files in every batch.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _STARTING, overriding(spark, settings):
-            return start_batches(self._parts, self._store, self._folder, trigger)
+        return start_batches(self._events, self._count, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Every period's totals so far, periods that are still open included."""
-        merged = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in self._totals.items()]
-        return self._table.read().groupBy(*self._group).agg(*merged)
+        return self._merged(self._parts.read())
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        totals = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in self._totals.items()]
+        return rows.groupBy(*self._group).agg(*totals)
 
-    def _store(self, parts: DataFrame, tag: str) -> None:
-        if not self._table.upsert(parts, tag):
-            # An earlier try wrote this batch, but Spark's state only moves on if the batch is computed.
-            parts.write.format("noop").mode("append").save()
+    def _count(self, events: DataFrame, tag: str) -> None:
+        self._counted.append_new(events, self._id, tag)
+        part = self._merged(self._counted.read_tagged(tag))
+        if len(self._parts.current_commits()) < self.MAX_PARTS:
+            self._parts.append(part, tag)
+        else:
+            self._parts.replace(self._merged(self._parts.read().unionByName(part)), tag)

@@ -2,21 +2,27 @@
 
 import gzip
 import json
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rollbook.plans.streams.changes import cdc_backfill_then_stream, cdc_merge_replica, stream_state_report
+from rollbook.plans.streams.changes import (
+    cdc_backfill_then_stream,
+    cdc_file_sink_rotation,
+    cdc_merge_replica,
+    stream_state_report,
+)
 from rollbook.sources.inputs import SCHEMAS
 from rollbook.sources.tables import Table
-from rollbook.streaming.batches import CATCH_UP
+from rollbook.streaming import sinks
+from rollbook.streaming.batches import CATCH_UP, play
 from rollbook.streaming.expiry import RowExpiry
-from rollbook.streaming.monitor import ManagedStream
 from rollbook.streaming.replica import Replica
 from rollbook.streaming.sinks import RotatingFiles, start_appending
-from tests.support import assert_same_rows, at, table_rows, tuples
+from tests.support import assert_same_rows, at, tuples, write_table
 
 
 def day(number):
@@ -27,6 +33,12 @@ def change(seq, key, written, kind="UPDATE", arrived=None):
     return seq, "db", "t", key, kind, day(written), day(arrived or written), f"payload {seq}"
 
 
+def stored_changes(folder, *changes):
+    names = [column.split()[0] for column in SCHEMAS["row_changes"].split(",")]
+    write_table(folder, "stream_events", [])
+    return write_table(folder, "row_changes", [dict(zip(names, values)) for values in changes])
+
+
 @pytest.fixture
 def inbox(inbox_of):
     return inbox_of(SCHEMAS["row_changes"])
@@ -56,6 +68,15 @@ def test_a_job_catches_up_with_a_landing_folder_each_time_it_runs(spark, inbox,
     assert caught_up() == [("b", 2)]
 
 
+def test_a_rerun_takes_in_the_rows_added_to_the_table_and_refuses_other_options(spark, tmp_path):
+    output, changes = f"{tmp_path}/out[1]", [change(1, "a", 5), change(1, "a", 5), change(2, "b", 1)]
+    for count in (1, 3, 3):
+        landed = cdc_file_sink_rotation(spark, stored_changes(tmp_path, *changes[:count]), batches=1, output=output)
+        assert sorted(row.change_seq for row in landed.collect()) == [1, 1, 2][:count]
+    with pytest.raises(ValueError, match="other options"):
+        cdc_file_sink_rotation(spark, str(tmp_path), landing="elsewhere", output=output)
+
+
 def test_a_redelivery_is_never_appended_and_old_files_stay(spark, inbox, target):
     history, files = Table(spark, target, inbox.stream.schema, partition_by=["row_key"]), []
     for batch in (
@@ -85,22 +106,37 @@ def test_a_backfill_is_done_once_and_stores_nothing_excluded(spark, sample_dir,
     }
 
 
-def test_files_rotate_by_size_and_a_restart_adds_no_copy(spark, inbox, target):
-    files = RotatingFiles(target, ["table_name"], "source_ts", rotation_mb=1, record_bytes=2**19)
-    inbox.send(*[change(1, "a", 1)] * 5)
+def test_files_rotate_by_size_and_a_restart_adds_no_copy(inbox, target):
+    chance, files = random.Random(1), RotatingFiles(inbox.stream, target, ["table_name"], "source_ts", rotation_mb=0.25)
+    sizes = [10_000] * 100 + [10] * 500 + [100_000, 100_000, 200_000]
+    inbox.send(*[(*change(1, "a", 1)[:-1], chance.randbytes(size).hex()) for size in chance.sample(sizes, len(sizes))])
     for _ in range(2):
-        files.start(inbox.stream, catch_up=True).awaitTermination()
-    landed = [
-        gzip.decompress(path.read_bytes()).splitlines() for path in Path(target).glob("files/*/day=2024-03-01/*.gz")
-    ]
-    assert sorted(map(len, landed)) == [1, 2, 2] and json.loads(landed[0][0])["row_key"] == "a"
-    assert tuples(files.read(spark, inbox.stream.schema).select("folder")) == [("t/2024-03-01",)] * 5
+        files.start(CATCH_UP).awaitTermination()
+    landed = [gzip.decompress(path.read_bytes()) for path in Path(target).glob("*/*=t/by_day=2024-03-01/*.json.gz")]
+    assert [content.count(b"\n") for content in landed if len(content) > 2**18] == [1]
+    assert len(landed) < 18 and json.loads(landed[0].splitlines()[0])["row_key"] == "a"
+    assert tuples(files.read().select("folder")) == [("t/2024-03-01",)] * len(sizes)
+
+
+def test_files_from_a_landing_folder_are_closed_once_per_interval(spark, inbox, target, tmp_path, monkeypatch):
+    def play_with_later_arrivals(source, query):
+        query.processAllAvailable()
+        inbox.send(change(2, "a", 1))
+        play(source, query)
+        starts.extend(at(progress.timestamp) for progress in query.recentProgress if progress.numInputRows)
+
+    starts = []
+    monkeypatch.setattr(sinks, "MIN_ROTATION_SECONDS", 4)
+    monkeypatch.setattr("rollbook.plans.streams.changes.play", play_with_later_arrivals)
+    inbox.send(change(1, "a", 1))
+    landed = cdc_file_sink_rotation(spark, "unused", rotation_seconds=4, landing=f"{tmp_path}/inbox", output=target)
+    assert landed.count() == len(starts) == 2 and starts[1].timestamp() % 4 < 0.2
 
 
 @pytest.mark.parametrize("seconds", [14, 61])
-def test_rotation_interval_is_bounded(target, seconds):
+def test_rotation_interval_is_bounded(inbox, target, seconds):
     with pytest.raises(ValueError, match="15 to 60"):
-        RotatingFiles(target, [], "source_ts", seconds)
+        RotatingFiles(inbox.stream, target, [], "source_ts", seconds)
 
 
 def test_rows_expire_with_the_clock_and_a_late_rewrite_withdraws_the_expiry(spark, inbox_of, target, fail_once):
@@ -114,7 +150,7 @@ def test_rows_expire_with_the_clock_and_a_late_rewrite_withdraws_the_expiry(spar
     assert caught_up() == [[1, 2], []]
 
     inbox.send((*change(4, "c", 6), None))
-    fail_once(Table, "replace")
+    fail_once(Table, "read_tagged")
     with pytest.raises(StreamingQueryException):
         caught_up()
     assert caught_up() == [[2, 4], [1]]
@@ -125,39 +161,27 @@ def test_rows_expire_with_the_clock_and_a_late_rewrite_withdraws_the_expiry(spar
     assert caught_up() == [[4], [2]]
 
 
-def test_a_stream_goes_through_its_states(spark, inbox, target, fail_once):
-    def managed():
-        return ManagedStream(inbox.stream, Table(spark, target, inbox.stream.schema), "change_seq")
+def test_a_small_batch_does_not_rewrite_the_live_rows(spark, inbox_of, target):
+    inbox, state = inbox_of(SCHEMAS["row_changes"] + ", expired_at timestamp"), RowExpiry(spark, target)
+    for numbers in (range(2000), [2000]):
+        inbox.send(*[(*change(number, f"key {number}", 1), day(20)) for number in numbers])
+        state.start(inbox.stream, trigger=CATCH_UP).awaitTermination()
+    written = [spark.read.parquet(str(commit)).count() for commit in sorted(Path(target).glob("*/commit=*"))]
+    assert written == [2000, 1] * 2 and state.held_rows().count() == 2001
 
-    stream = managed()
-    assert stream.state == "NOT_STARTED"
-    inbox.send(change(1, "a", 1))
-    fail_once(Table, "append_new")
-    stream.run()
-    assert stream.settle() == stream.state == "FAILED" and stream.error
-    stream.run()
-    assert stream.settle() == "RUNNING"
-    stream.pause()
-    assert stream.state == managed().state == "PAUSED"
-    inbox.send(change(2, "a", 2))
-    stream.drain()
-    assert (stream.state, stream.settle()) == ("DRAINING", "PAUSED")
-    assert stream.target.read().count() == 2
-
-
-def test_the_report_shows_how_far_each_stream_got(spark, awkward_dir):
-    report = {row.stream: row for row in stream_state_report(spark, awkward_dir).collect()}
-    changes = {row["change_seq"]: row for row in table_rows(awkward_dir, "row_changes")}.values()
-    reached = {
-        "shop_eu": ("RUNNING", "2025-01-01"),
-        "shop_us": ("PAUSED", "2024-03-20"),
-        "sandbox": ("NOT_STARTED", "2000-01-01"),
-    }
-    for database, (state, stopped) in reached.items():
-        arrivals = [row["received_at"] for row in changes if row["db_name"] == database]
-        applied = [time for time in arrivals if time < at(stopped)]
-        lag = max(arrivals) - max(applied, default=min(arrivals))
-        found = report[database]
-        assert (found.state, found.applied, found.pending) == (state, len(applied), len(arrivals) - len(applied))
-        assert found.lag_seconds == pytest.approx(lag.total_seconds())
-    assert not spark.streams.active
+
+def test_the_report_shows_how_an_earlier_run_ended_and_starts_nothing(spark, tmp_path, target, fail_once, monkeypatch):
+    def reported():
+        with monkeypatch.context() as patch:
+            patch.delattr("pyspark.sql.streaming.DataStreamWriter.start")
+            (row,) = stream_state_report(spark, str(tmp_path), job_outputs=[target]).collect()
+        return row.state, row.applied, row.pending, row.lag_seconds, "lost" in (row.error or "")
+
+    cdc_merge_replica(spark, stored_changes(tmp_path, change(1, "a", 1)), batches=1, output=target)
+    data_dir = stored_changes(tmp_path, change(1, "a", 1), change(2, "b", 3))
+    fail_once(Replica, "merge")
+    with pytest.raises(StreamingQueryException):
+        cdc_merge_replica(spark, data_dir, batches=1, output=target)
+    assert reported() == ("FAILED", 1, 1, 2 * 86_400, True)
+    cdc_merge_replica(spark, data_dir, batches=1, output=target)
+    assert reported() == ("PAUSED", 2, 0, 0, False)

@@ -15,6 +15,7 @@ JOBS = [
     changes.cdc_merge_replica,
     changes.cdc_append_history,
     changes.cdc_backfill_then_stream,
+    changes.cdc_file_sink_rotation,
     changes.stream_row_ttl,
     messages.stream_log_route,
     messages.stream_drain_log_counts,
@@ -30,7 +31,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
     def commit_then_die(table, rows, kind, tag, *more):
         written = commit(table, rows, kind, tag, *more)
         name = table.path.removeprefix(f"{tmp_path}/").partition("/")[0]
-        if tag == "batch-1" and name in doomed:
+        if tag.startswith("batch-1") and name in doomed:
             doomed.discard(name)
             raise OSError("lost")
         return written
