@@ -27,12 +27,6 @@ def sorted_set(items: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(or_empty(items))))
 
 
-@transform
-def set_union(items: Column, added: Column) -> Column:
-    """The sorted set of the elements of both lists."""
-    return sorted_set(F.concat(or_empty(items), or_empty(added)))
-
-
 @transform
 def set_difference(items: Column, removed: Column) -> Column:
     """The sorted set of the elements that are not in ``removed``."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import running_sums
-from rollbook.functions.expressions import ColumnOrName, as_column, first_label, matches_whole, record
+from rollbook.functions.expressions import ColumnOrName, as_column, bind, first_label, matches_whole, record
 
 LIKELIHOODS = ("VERY_UNLIKELY", "UNLIKELY", "POSSIBLE", "LIKELY", "VERY_LIKELY")
 
@@ -93,6 +93,41 @@ def findings(
     return F.sort_array(F.filter(candidates, lambda finding: finding["likelihood"].isin(*accepted)))
 
 
+def sensitive_stretches(text: ColumnOrName, info_types: Sequence[str] = ()) -> Column:
+    """A text's findings, merged where they overlap, as ``start``, exclusive ``end`` and ``info_type``.
+
+    A stretch has the type of its earliest finding; ties go to the longest, and then to the first detector.
+    """
+
+    def ranked(finding: Column) -> Column:
+        rank = F.array_position(F.lit(list(DETECTORS)), finding["info_type"])
+        end = finding["start_pos"] + F.length(finding["quote"])
+        return record(start=finding["start_pos"], longest=-end, rank=rank, end=end, info_type=finding["info_type"])
+
+    def merged(so_far: Column, span: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        widened = last.withField("end", F.greatest(last["end"], span["end"]))
+        joined = F.array_append(F.slice(so_far, 1, F.size(so_far) - 1), widened)
+        return F.when(span["start"] < last["end"], joined).otherwise(F.array_append(so_far, span))
+
+    in_order = F.sort_array(F.transform(findings(text, info_types), ranked))
+    return bind(in_order, lambda spans: F.aggregate(spans, F.slice(spans, 1, 0), merged))
+
+
+def redacted(text: Column, stretches: Column) -> Column:
+    """The text with each of its stretches replaced by the name of the type in square brackets."""
+
+    def end_of(index: Column) -> Column:
+        return F.zeroifnull(F.get(stretches, index)["end"])
+
+    def up_to_and_with(stretch: Column, index: Column) -> Column:
+        before = F.substring(text, end_of(index - 1) + 1, stretch["start"] - end_of(index - 1))
+        return F.concat(before, F.lit("["), stretch["info_type"], F.lit("]"))
+
+    rest = F.substr(text, end_of(F.size(stretches) - 1) + 1)
+    return F.concat(F.array_join(F.transform(stretches, up_to_and_with), ""), rest)
+
+
 def _candidates(text: Column, detectors: Mapping[str, Detector]) -> Column:
     def matches(name: str) -> Column:
         quotes = F.regexp_extract_all(text, F.lit(detectors[name].pattern), 0)

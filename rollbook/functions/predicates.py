@@ -76,11 +76,6 @@ def one_of(value: ColumnOrName, operands: Iterable) -> Column:
     return value.isNotNull() & value.isin(*operands)
 
 
-def differs_from_any(value: ColumnOrName, operands: Iterable) -> Column:
-    """``!=`` with a list of operands: true if any of them differs. For "none of", negate :func:`one_of`."""
-    return any_of(~equals(value, operand) for operand in operands)
-
-
 def selected(value: ColumnOrName, choices: Sequence) -> Column:
     """An include list: like :func:`one_of`, but an empty list selects everything."""
     return one_of(value, choices) if choices else F.lit(True)
@@ -151,13 +146,6 @@ def has_value(value: ColumnOrName, data_type: T.DataType) -> Column:
     return exists(value)
 
 
-def is_truthy(value: ColumnOrName, data_type: T.DataType) -> Column:
-    """Like :func:`has_value`, but false and 0 don't count either."""
-    if isinstance(data_type, T.BooleanType | T.NumericType):
-        return holds(as_column(value).cast("boolean"))
-    return has_value(value, data_type)
-
-
 def mentions(value: ColumnOrName, data_type: T.DataType, term: str) -> Column:
     """A string or integer anywhere inside the value holds the term, ignoring ASCII case."""
     searched = (T.StringType, T.IntegralType) if re.fullmatch(r"-?[0-9]*", term) else (T.StringType,)

@@ -19,7 +19,7 @@ from rollbook.operators.reshape import computed_once
 Shape = Mapping[str, "Shape | list[Shape] | None"]
 
 _SPARK_TYPES = {"bigint": T.LongType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType()}
-_MAX_PRECISION, _DEFAULT_SCALE = 38, 18
+WIDEST_DECIMAL = T.DecimalType(38, 18)
 
 
 def with_violations(messages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,5 +124,5 @@ def _spark_type(column: Row) -> T.DataType:
     if column.data_type != "decimal":
         return _SPARK_TYPES.get(column.data_type, T.StringType())
     if column.num_scale is None:
-        return T.DecimalType(_MAX_PRECISION, _DEFAULT_SCALE)
-    return T.DecimalType(column.num_precision or _MAX_PRECISION, column.num_scale)
+        return WIDEST_DECIMAL
+    return T.DecimalType(column.num_precision or WIDEST_DECIMAL.precision, column.num_scale)

@@ -10,7 +10,7 @@ Resources hold each ``name`` once. Requests have a ``request_id`` and their targ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import count_of, or_empty, sorted_set
+from rollbook.functions.arrays import count_of, or_empty, set_difference, sorted_set
 from rollbook.functions.expressions import holds, record
 from rollbook.operators.joins import attach_children, lookup
 from rollbook.operators.reshape import chained
@@ -64,7 +64,7 @@ def edit_members(groups: DataFrame, requests: DataFrame, removes: Column) -> Dat
         requests.select("name", "request_id", F.explode(sorted_set("names")).alias("key"), removes.alias("removed")),
     )
     before, after = sorted_set("members"), F.col("_members")
-    changes = {"added": F.size(F.array_except(after, before)), "removed": F.size(F.array_except(before, after))}
+    changes = {"added": F.size(set_difference(after, before)), "removed": F.size(set_difference(before, after))}
     edited = attach_children(groups, members, "name", F.col("key"), "_members")
     return edited.withColumns(changes).withColumn("members", after).drop("_members")
 

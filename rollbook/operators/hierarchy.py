@@ -1,12 +1,12 @@
 """Ancestry in a table where each node names its parent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
-from rollbook.functions.expressions import sum_or_zero
+from rollbook.functions.expressions import record, sum_or_zero
 from rollbook.operators.joins import broadcast_if_small, lookup
-from rollbook.workspace import checkpointed_with_totals
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 # Joins between two checkpoints. With three, chains grow fourfold in each pass.
 _JOINS_PER_PASS = 3
@@ -33,6 +33,34 @@ def ancestor_chains(nodes: DataFrame) -> DataFrame:
     return complete.select("name", F.col("kinds")[0].alias("kind"), chain.alias("chain"))
 
 
+def inherited_settings(nodes: DataFrame) -> DataFrame:
+    """Per ``name`` and ``setting``, the nearest non-null value on the node's chain, where it is set and how far up.
+
+    ``nodes`` are as for :func:`ancestor_chains`, with a map of ``settings``. Chains are built only for parents,
+    whose resolved settings then meet all nodes in a single join.
+    """
+    nodes = checkpointed(nodes.withColumn("settings", F.map_filter("settings", lambda _, value: value.isNotNull())))
+    parents = checkpointed(nodes.join(nodes.select(F.col("parent").alias("name")).distinct(), "name", "left_semi"))
+    links = ancestor_chains(parents).select("name", F.posexplode("chain.name").alias("depth", "set_on"))
+    values = parents.select(F.col("name").alias("set_on"), F.explode("settings").alias("setting", "effective_value"))
+    nearest = F.min(F.struct((F.col("depth") + 1).alias("depth"), "effective_value", "set_on"))
+    handed_down = (
+        lookup(links, values, ["set_on"], "inner")
+        .groupBy(F.col("name").alias("parent"), "setting")
+        .agg(nearest.alias("source"))
+        .groupBy("parent")
+        .agg(F.map_from_entries(F.collect_list(F.struct("setting", "source"))).alias("inherited"))
+    )
+
+    def resolved(_: Column, own: Column, inherited: Column) -> Column:
+        here = record(depth=F.lit(0), effective_value=own, set_on=F.col("name"))
+        return F.when(own.isNotNull(), here).otherwise(inherited)
+
+    both = F.map_zip_with(*[F.coalesce(name, F.create_map()) for name in ("settings", "inherited")], resolved)
+    settings = lookup(nodes, handed_down, ["parent"]).select("name", F.explode(both).alias("setting", "source"))
+    return settings.select("name", "setting", "source.effective_value", "source.set_on", "source.depth")
+
+
 def _stored(chains: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     text_bytes = F.octet_length(F.col("names").cast("string")) + F.octet_length(F.col("kinds").cast("string"))
     size = sum_or_zero(text_bytes + F.size("names").cast("long") * _LINK_BYTES)

@@ -1,7 +1,9 @@
 """What every list command does: filter, sort, limit, page and choose columns."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +11,39 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import all_of, as_condition, first_label, floor_div, record, true_labels
 from rollbook.functions.predicates import has_value, mentions
+from rollbook.functions.registry import apply_transform
 from rollbook.operators.ordering import first_rows, numbered
 from rollbook.operators.reshape import chained, stacked
+from rollbook.operators.versions import latest_by
+
+# A step that a listing's records pass through before they are shown.
+Hook = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Shown:
+    """A column of a listing: a field, or the whole record, passed through registered transforms in turn.
+
+    A step is a transform's name, or that name followed by its arguments. ``undefined`` is shown for null.
+    """
+
+    field: str | None = None
+    steps: Sequence[str | Sequence] = ()
+    undefined: object = None
+
+    def column(self) -> Column:
+        """The column's value. An unknown transform raises here, before any data is read."""
+        value = F.struct("*") if self.field is None else F.col(self.field)
+        for step in self.steps:
+            name, *arguments = [step] if isinstance(step, str) else step
+            value = apply_transform(name, value, *arguments)
+        return value if self.undefined is None else F.coalesce(value, F.lit(self.undefined))
+
+
+def run_listing(rows: DataFrame, hooks: Sequence[Hook], columns: Mapping[str, Shown]) -> DataFrame:
+    """Apply each hook to the result of the one before, and show the labelled columns."""
+    records = reduce(lambda so_far, hook: hook(so_far), hooks, rows)
+    return records.select(*[shown.column().alias(label) for label, shown in columns.items()])
 
 
 def sort_order(keys: Sequence[str]) -> list[Column]:
@@ -26,15 +59,19 @@ def list_records(
     sort_by: Sequence[str],
     filters: Sequence[Column | str | None] = (),
     limit: int | None = None,
+    versions: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The labelled columns of the rows that pass all filters, with ``row_no`` giving their order.
 
-    The limit counts only rows that pass.
+    The limit counts only rows that pass. With ``versions``, a key and an order column, only each key's
+    last row is listed. It is chosen after the projection, so that no other column is read or shuffled.
     """
     if not sort_by:
         raise ValueError("a listing needs at least one sort key")
-    sort_columns = sorted({key.lstrip("~-").split(".")[0] for key in sort_by})
-    passing = rows.where(all_of(map(as_condition, filters))).select(*sort_columns, record(**columns).alias("_shown"))
+    needed = sorted({key.lstrip("~-").split(".")[0] for key in sort_by}.union(versions or ()))
+    passes = all_of(map(as_condition, filters))
+    shaped = rows.select(*needed, passes.alias("_passes"), record(**columns).alias("_shown"))
+    passing = (latest_by(shaped, versions[:1], versions[1:]) if versions else shaped).where("_passes")
     return first_rows(passing, sort_order(sort_by), limit, "row_no").select("row_no", "_shown.*")
 
 
@@ -84,7 +121,7 @@ class Pager:
         time, skipped = F.col(self._order[0]), self._rows_before[first]
         nearby = self._rows.where((time >= begin) & (time < end)).dropDuplicates(self._order)
         ranked = first_rows(nearby, self._order, start + limit - skipped, "_rank")
-        indexed = ranked.withColumn("row_index", F.col("_rank").cast("long") - 1 + skipped).drop("_rank")
+        indexed = ranked.withColumn("row_index", F.col("_rank") - 1 + skipped).drop("_rank")
         return indexed.where(F.col("row_index") >= start)
 
 
@@ -93,11 +130,6 @@ def plurality(count: Column) -> Column:
     return first_label({"none": count == 0, "one": count == 1}, "many")
 
 
-def plurality_of(rows: DataFrame) -> str:
-    """Whether there are ``none``, ``one`` or ``many`` rows, reading no more than it takes to tell."""
-    return ("none", "one", "many")[len(rows.select(F.lit(1)).take(2))]
-
-
 def columns_in_use(rows: DataFrame, by: Sequence[str], optional: Sequence[str]) -> DataFrame:
     """Per group, the rows ``listed`` and the sorted ``shown_columns`` in which at least one has a value."""
     schema = rows.schema

@@ -1,19 +1,23 @@
 """Aligning series, evaluating alerts and noticing silent sources."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import as_condition, sum_or_zero
+from rollbook.functions.expressions import as_condition, matches_whole, record, sum_or_zero
+from rollbook.functions.paths import segment
 from rollbook.functions.predicates import during, equals, field
 from rollbook.functions.times import HOUR, MINUTE, Instant
+from rollbook.operators.intervals import covers_of, uncovered
 from rollbook.operators.series import ALIGNERS, aligned, counter_rates, threshold_runs
+from rollbook.operators.versions import latest_by
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
 from rollbook.sources.inputs import SERIES, load
-from rollbook.workspace import checkpointed_with_totals
+from rollbook.workspace import checkpointed, checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +60,44 @@ def metric_threshold_incidents(
     return threshold_runs(points, ["resource_name"], threshold, max_gap_seconds, min_seconds)
 
 
+@job
+def metric_incidents_snoozed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: str = "cpu-high",
+    metric_type: str = "cpu/utilization",
+    threshold: float = 0.9,
+) -> DataFrame:
+    """Find when an alert policy really sounded: its incidents less the stretches that a snooze covers.
+
+    A snooze's scope is a project and perhaps a zone or an instance, so an instance lies in four scopes.
+    """
+    incident = ["resource_name", "started_at", "ended_at"]
+    found = metric_threshold_incidents(spark, data_dir, metric_type=metric_type, threshold=threshold)
+    span = {"start": F.col("started_at"), "end": F.col("ended_at")}
+    incidents = checkpointed(found.select(*incident).withColumns(span))
+    project, zone, instance = (segment("resource_name", index) for index in (1, 3, 5))
+    unrestricted = F.lit(None).cast("string")
+    scopes = [
+        record(project=project, zone=in_zone, instance_id=on_instance)
+        for in_zone in (zone, unrestricted)
+        for on_instance in (instance, unrestricted)
+    ]
+    is_instance = matches_whole(F.col("resource_name"), "projects/[^/]*/zones/[^/]*/instances/[^/]*")
+    scoped = incidents.where(is_instance).select("*", F.inline(F.array(*scopes)))
+
+    snoozes = (
+        latest_by(load(spark, data_dir, "alert_snoozes").drop("display_name"), ["snooze_name"], ["revision"])
+        .withColumn("policy", F.explode("policies"))
+        .where(matches_whole(F.col("policy"), f"projects/[^/]*/alertPolicies/{re.escape(policy)}"))
+        .withColumnsRenamed({"start_time": "start", "end_time": "end"})
+        .select(segment("policy", 1).alias("project"), "resource_filter.*", "start", "end")
+    )
+    covers = covers_of(scoped, snoozes, ["project", "zone", "instance_id"])
+    return uncovered(incidents, covers, incident).withColumnsRenamed({"start": "alert_from", "end": "alert_to"})
+
+
 @job
 def metric_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise monitoring per project, naming and warning of the monitored instances that sent nothing."""

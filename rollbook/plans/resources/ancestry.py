@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import sum_or_zero
 from rollbook.functions.log_text import is_error
-from rollbook.operators.hierarchy import ancestor_chains
+from rollbook.operators.hierarchy import ancestor_chains, inherited_settings
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
 from rollbook.sources.inputs import load
@@ -32,6 +32,13 @@ def project_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def resource_effective_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve every resource's labels, its own and those inherited from its ancestors, and name where each is set."""
+    settings = F.col("labels").alias("settings")
+    return inherited_settings(current_resources(spark, data_dir, [], "kind", "parent", settings))
+
+
 @job
 def hierarchy_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up projects, log entries and errors under every folder and organization.

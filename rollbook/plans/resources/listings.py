@@ -10,6 +10,7 @@ from rollbook.functions.maps import TEXT_MAP, entry_texts, to_pairs
 from rollbook.functions.paths import basename, segment
 from rollbook.functions.predicates import (
     compares_time,
+    during,
     equals,
     exists,
     field,
@@ -21,15 +22,17 @@ from rollbook.functions.predicates import (
     matches_wildcard,
     one_of,
 )
+from rollbook.functions.registry import transform
 from rollbook.functions.sizes import mib_as_gib
-from rollbook.functions.times import DAY, Instant
+from rollbook.functions.times import DAY, Instant, from_epoch_micros, time_text
 from rollbook.operators.joins import broadcast_if_small, lookup
-from rollbook.operators.listing import columns_in_use, list_records, search_words
+from rollbook.operators.listing import Shown, columns_in_use, list_records, run_listing, search_words
 from rollbook.operators.reshape import chained, routed
+from rollbook.operators.versions import latest_by
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
-from rollbook.plans.resources.inventory import current_resources, listed_resources
-from rollbook.sources.formats import TEXT, Csv, as_field_list, json_lines
+from rollbook.plans.resources.inventory import listed_resources
+from rollbook.sources.formats import TEXT, Csv, as_bare_values, as_field_list, json_lines
 from rollbook.sources.inputs import spread
 from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed_with_totals, concurrently, output_folder
@@ -38,18 +41,14 @@ INSTANCE_VIEWS = {
     "basic": ("name", "instance_id", "zone"),
     "detailed": ("name", "instance_id", "zone", "cpus", "memory_gb", "deprecated_state"),
 }
-# What filters, sort keys and columns of an instance listing may refer to, besides the name.
-INSTANCE_FIELDS = (
-    "parent",
-    "display_name",
-    "description",
-    "state",
-    "deprecated",
-    "soft_deleted",
-    "create_time",
-    "labels",
-    "machine",
-)
+LOGIN_KEY_FIELDS = ("list_pos", "name", "parent", "soft_deleted", "create_time", "expire_usec", "content")
+LOGIN_KEY_COLUMNS = {
+    "name": Shown("name"),
+    "user_id": Shown("parent", [("segment", 1), "non_empty"], undefined="-"),
+    "fingerprint": Shown("name", ["basename", "non_empty"], undefined="-"),
+    "key_type": Shown("key_type"),
+    "expiry": Shown(steps=["expiry"], undefined="-"),
+}
 # Other spellings of filter keys, in lower case.
 KEY_ALIASES = {"lifecycle_state": "state", "lifecyclestate": "state", "createtime": "create_time"}
 REQUIRED_COLUMNS = ("list_pos", "name", "kind", "feed")
@@ -82,8 +81,34 @@ def resource_list_report(
     }
     shown = {name: derived[name] if name in derived else F.col(name) for name in columns or INSTANCE_VIEWS[view]}
     filters = [~equals("deprecated.state", "OBSOLETE"), None if show_deleted else ~equals("soft_deleted", True), where]
-    instances = current_resources(spark, data_dir, ["instances"], *INSTANCE_FIELDS)
-    return list_records(instances, shown, [*sort_by, "name"], filters, limit)
+    instances = listed_resources(spark, data_dir, ["instances"])
+    listed = list_records(instances, shown, [*sort_by, "name"], filters, limit, versions=("name", "list_pos"))
+    return listed.withColumn("row_no", F.col("row_no").cast("int"))
+
+
+@transform
+def expiry(resource: Column) -> Column:
+    """When a whole resource expires, to the second; undefined if never, or outside the years 1 to 9999."""
+    time = from_epoch_micros(resource["expire_usec"])
+    return F.when(during(time, "0001-01-01T00:00:00", "9999-12-31T23:59:59.999999"), time_text(time))
+
+
+@job
+def login_keys_listing(
+    spark: SparkSession, data_dir: str, *, columns: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """List all users' public keys with their expiry, through response hooks and named transforms.
+
+    Further ``columns`` are given by label, such as ``{"folder": {"field": "name", "steps": ["dirname"]}}``.
+    """
+    hooks = [
+        lambda keys: latest_by(keys, ["name"], ["list_pos"]),
+        lambda keys: keys.where(~equals("soft_deleted", True)),
+        lambda keys: keys.withColumn("key_type", F.regexp_substr("content", F.lit(r"\S+"))),
+    ]
+    further = {label: Shown(**parts) for label, parts in (columns or {}).items()}
+    keys = listed_resources(spark, data_dir, ["sshPublicKeys"]).select(*LOGIN_KEY_FIELDS)
+    return run_listing(keys, hooks, LOGIN_KEY_COLUMNS | further)
 
 
 def saved_filters(now: Instant) -> dict[str, Column]:
@@ -150,7 +175,7 @@ def resource_export_formats(
 ) -> DataFrame:
     """Export the listings as CSV, JSON lines and Parquet, and return what each export reads back as.
 
-    Also writes a plain ``list`` for people to read.
+    Also writes a plain ``list`` for people to read, and the bare ``names`` for shell scripts.
     """
     output = output_folder(spark, output)
     rows = listed_resources(spark, data_dir).select("list_pos", "name", "display_name", "description", "labels")
@@ -170,6 +195,11 @@ def resource_export_formats(
     labels_text = F.array_join(entry_texts("labels"), ",")
     exports = {"csv": through_csv, "json": through_json, "parquet": through_parquet}
     readable = as_field_list(rows.withColumn("labels", labels_text))
-    *read_back, _ = concurrently(spark, *exports.values(), lambda: publish(readable, f"{output}/list", TEXT))
+    *read_back, _, _ = concurrently(
+        spark,
+        *exports.values(),
+        lambda: publish(readable, f"{output}/list", TEXT),
+        lambda: publish(as_bare_values(rows.select("list_pos", "name")), f"{output}/names", TEXT),
+    )
     both = chained(part.select(F.lit(name).alias("file_format"), "*") for name, part in zip(exports, read_back))
     return both.withColumn("labels_text", labels_text).drop("labels")

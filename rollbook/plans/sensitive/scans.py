@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.detectors import findings
-from rollbook.functions.predicates import during
+from rollbook.functions.detectors import DETECTORS, findings
+from rollbook.functions.expressions import any_of, record
+from rollbook.functions.json_trees import strings_by_key
+from rollbook.functions.predicates import during, selected
 from rollbook.functions.times import Instant
 from rollbook.operators.classify import precision_recall
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
-from rollbook.sources.inputs import load, spread
+from rollbook.plans.store.state import live_rows
+from rollbook.sources.inputs import ROW_KEY, load, spread
 from rollbook.sources.tables import publish, write_result
-from rollbook.workspace import output_folder
+from rollbook.workspace import checkpointed, output_folder
 
 
 @job
@@ -74,6 +77,41 @@ def sensitive_table_scan(
     return saved
 
 
+@job
+def sensitive_store_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = (),
+    start: Instant | None = None,
+    end: Instant | None = None,
+    info_types: Sequence[str] = ("EMAIL_ADDRESS", "PHONE_NUMBER"),
+    min_likelihood: str = "POSSIBLE",
+    include_quote: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Inspect every string of the live rows last written in a time range, and count the findings per field.
+
+    A payload that is no JSON object is scanned whole, as the field with the empty name. Writes the
+    ``findings``, each with its row key and field.
+    """
+    found = findings("text", info_types, min_likelihood)
+    rows = live_rows(load(spark, data_dir, "row_changes").where(selected("table_name", tables)))
+    # Only a payload with a detector's clue, or an escape that might spell one, needs to be taken apart.
+    clues = {"\\u", *[DETECTORS[name].clue for name in info_types or DETECTORS]}
+    suspects = rows.where(during("source_ts", start, end) & any_of(map(F.col("payload").contains, sorted(clues))))
+    texts = F.coalesce(strings_by_key("payload"), F.array(record(key=F.lit(""), text=F.col("payload"))))
+    cells = suspects.select(*ROW_KEY, F.inline(texts).alias("column_name", "text"))
+    scanned = checkpointed(cells.select(*ROW_KEY, "column_name", F.inline(found)))
+    quote = F.when(F.lit(include_quote), F.col("quote"))
+    publish(scanned.withColumn("quote", quote), f"{output_folder(spark, output)}/findings")
+    return scanned.groupBy("db_name", "table_name", "column_name", "info_type", "likelihood").agg(
+        F.count("*").alias("findings"),
+        F.count_distinct("row_key").alias("rows_affected"),
+        F.count_distinct("quote").alias("distinct_quotes"),
+    )
+
+
 @job
 def annotation_evaluate(
     spark: SparkSession,

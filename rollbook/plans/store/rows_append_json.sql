@@ -2,7 +2,7 @@ SELECT change_seq, db_name,
        doc ->> '$.id' AS id,
        doc ->> '$.status' AS status,
        try_cast(doc ->> '$.parcels' AS BIGINT) AS parcels,
-       try_cast(doc ->> '$.weight_kg' AS DECIMAL(8, 3)) AS weight_kg,
+       try_cast(doc ->> '$.weight_kg' AS DECIMAL(38, 18)) AS weight_kg,
        try_cast(doc ->> '$.insured' AS BOOLEAN) AS insured,
        doc ->> '$.address' AS address,
        doc ->> '$.tel' AS tel

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from rollbook.functions.expressions import first_label, matches_whole
 from rollbook.functions.json_text import declared_fields
-from rollbook.operators.conformance import declared_schema, with_violations
+from rollbook.operators.conformance import WIDEST_DECIMAL, declared_schema, with_violations
 from rollbook.operators.mutations import DELETE, INSERT, UPDATE, apply_mutations
 from rollbook.operators.reshape import computed_once
 from rollbook.plans.catalog import job
@@ -47,7 +47,7 @@ def rows_append_json(
     """Create a typed table from its declared columns, load its first rows and append the inserted ones.
 
     Writes the ``rows``, and ``quarantine`` with the rejected records and their violations. Running
-    it again appends only records that are new.
+    it again appends only records that are new. The result shows decimals in one type, whatever is declared.
     """
     output = output_folder(spark, output)
     catalog = load(spark, data_dir, "column_catalog")
@@ -69,7 +69,8 @@ def rows_append_json(
 
     rejected = checked.where(~is_fit).select("change_seq", "db_name", "violations", "payload")
     concurrently(spark, load_then_append, lambda: publish(rejected, f"{output}/quarantine"))
-    return target.read()
+    decimals = [column.name for column in declared if isinstance(column.dataType, DecimalType)]
+    return target.read().withColumns({name: F.col(name).cast(WIDEST_DECIMAL) for name in decimals})
 
 
 @job

@@ -7,6 +7,7 @@ from rollbook.functions.expressions import as_condition
 from rollbook.functions.json_text import STRICT_JSON
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import numbered
+from rollbook.sources.formats import NO_NULL_MARKER
 
 UNREADABLE = "unreadable"
 
@@ -14,7 +15,9 @@ UNREADABLE = "unreadable"
 def read_csv(spark: SparkSession, path: str, schema: str, null_marker: str = "") -> DataFrame:
     """Header CSV files with a declared schema, which the headers must match.
 
-    A line that doesn't fit keeps the fields that do, and has its raw text in the column ``unreadable``.
+    Quoted fields may hold line breaks, so each file is read by one task. An unquoted empty field is null and
+    a quoted one is empty. A record that doesn't fit keeps the fields that do, and has its raw text in the
+    column ``unreadable``.
     """
     return spark.read.csv(
         path,
@@ -22,7 +25,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, null_marker: str = "")
         header=True,
         enforceSchema=False,
         escape='"',
-        nullValue=null_marker,
+        multiLine=True,
+        nullValue=null_marker or NO_NULL_MARKER,
         columnNameOfCorruptRecord=UNREADABLE,
     )
 

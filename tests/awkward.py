@@ -74,12 +74,15 @@ def write_awkward_tables(folder: str, seed: int = 0) -> str:
         "asset_versions": 400,
         "cloud_operations": 300,
         "storage_objects": 400,
+        "alert_snoozes": 60,
+        "stream_events": 300,
     }
     for name, size in sizes.items():
         rows = [getattr(maker, name)(number) for number in range(-3, size)]
         if name in ("log_entries", "metric_points", "row_changes"):
             rows += maker.sample(rows, size // 5) + [maker.choice(rows)] * (size // 3)
         maker.shuffle(rows)
+        rows += {"metric_points": _busy_instances, "row_changes": _notes}.get(name, lambda _: [])(_Maker(seed))
         write_table(folder, name, rows)
     columns = [
         {"table_name": table, "column_name": name, "ordinal_position": position, "is_nullable": True} | rule
@@ -89,6 +92,30 @@ def write_awkward_tables(folder: str, seed: int = 0) -> str:
     return write_table(folder, "column_catalog", columns)
 
 
+def _busy_instances(maker):
+    """Long stretches of high readings, on names that snoozes can apply to."""
+    names = [f"projects/{p}/zones/{z}/instances/{i}" for p in "pq" for z in "yz" for i in ("a", "b", "a/x")]
+    times = [at("2024-03-02") + timedelta(minutes=minute) for minute in range(0, 600, 5)]
+    point = {"metric_type": "cpu/utilization", "metric_kind": "GAUGE"}
+    return [
+        point | {"point_id": 10_000 + number, "resource_name": name, "point_time": time, "received_at": time}
+        | {"reading": maker.pick(0.5, *[1.0] * 15)}
+        for number, (name, time) in enumerate((name, time) for name in names for time in times)
+    ]
+
+
+def _notes(maker):
+    """Rows with contact data at several depths, in keys, and in payloads that are cut off."""
+
+    def payload():
+        text = maker.joined(SENSITIVE, [" ", "", "\n"], 6)
+        tree = maker.members(note=[text], HOLDER=[None, "", 1.5, {"a": "x"}], more=[[1, {"a@b.c": [text, None]}], text])
+        return maker.pick(*[maker.json(tree)] * 5, json.dumps(tree)[:-1], json.dumps(tree).replace("@", r"\u0040"))
+
+    note = {"table_name": "case_notes", "change_type": "UPDATE"}
+    return [maker.row_changes(number) | note | {"payload": payload()} for number in range(10_000, 10_200)]
+
+
 class _Maker(random.Random):
     """Has one method per table, which makes the row with a given id."""
 
@@ -242,6 +269,28 @@ class _Maker(random.Random):
             "payload": self.json(tree | ({"ID": None} if self.random() < 0.05 else {})),
         }
 
+    def alert_snoozes(self, number):
+        start = at("2024-03-02") + timedelta(minutes=5 * self.randint(-5, 120), microseconds=self.pick(0, 0, 1))
+        policies = [f"projects/{project}/alertPolicies/{name}" for project in "pq" for name in ("cpu-high",) * 3]
+        return {
+            "revision": number,
+            "snooze_name": f"s{self.randint(0, 80)}",
+            "policies": self.some([*policies, "projects/p/alertPolicies/cpu-high\n", "cpu-high"]),
+            "resource_filter": self.struct(zone=["y", "", None, None], instance_id=["a", "A", None, None]),
+            "start_time": self.maybe(start),
+            "end_time": self.maybe(start + timedelta(minutes=self.pick(-5, 0, 1, 5, 5, 30, 90))),
+        }
+
+    def stream_events(self, number):
+        action = self.pick("create", "start", "start", "START", "pause", "drain", "fail", "update", None)
+        return {
+            "event_id": number,
+            "stream_name": self.pick("hot", f"s{self.randint(0, 40)}", f"s{self.randint(0, 40)}"),
+            "event_time": self.time(),
+            "action": action,
+            "db_name": self.pick("shop_eu", "shop_us", "unknown", None) if action == "create" else None,
+        }
+
     def row_key(self):
         return self.pick("store1#0", "store1#0", "store23#", "store12#1", "", f"store1#{self.randint(0, 25)}")
 

@@ -6,11 +6,14 @@ Each function has its job's name, takes the folder of input tables and gives the
 import json
 import re
 from collections import defaultdict
+from datetime import timezone
 from decimal import Decimal
 from html.parser import HTMLParser
 from itertools import pairwise
 
-from tests.support import at, table_rows
+from rollbook.plans.catalog import expected_sql
+from rollbook.plans.metrics.monitoring import metric_threshold_incidents
+from tests.support import at, run_sql, table_rows, tuples
 
 
 def _latest(rows, key, *order):
@@ -43,16 +46,16 @@ def _json_object(text):
     return tree if isinstance(tree, dict) else None
 
 
-def _json_text(node):
+def _json_text(node, order=sorted):
     if isinstance(node, dict):
-        return "{%s}" % ",".join(f"{_json_text(key)}:{_json_text(node[key])}" for key in sorted(node))
+        return "{%s}" % ",".join(f"{_json_text(key)}:{_json_text(node[key], order)}" for key in order(node))
     if isinstance(node, list):
-        return "[%s]" % ",".join(map(_json_text, node))
+        return "[%s]" % ",".join(_json_text(element, order) for element in node)
     return str(node) if isinstance(node, _Number) else json.dumps(node, ensure_ascii=False)
 
 
-def _as_text(node):
-    return node if node is None or type(node) is str else _json_text(node)
+def _as_text(node, order=sorted):
+    return node if node is None or type(node) is str else _json_text(node, order)
 
 
 def _leaves(node, path=""):
@@ -249,6 +252,95 @@ def sensitive_table_scan(data_dir):
             yield entry["entry_id"], number, entry["project_id"], column, info_type, start, quote
 
 
+def sensitive_text_redact(data_dir):
+    order = ["EMAIL_ADDRESS", "PHONE_NUMBER", "IP_ADDRESS", "CREDIT_CARD_NUMBER", "AUTH_TOKEN"]
+    found = defaultdict(list)
+    for doc_id, info_type, start, _, quote in sensitive_text_scan(data_dir):
+        found[doc_id].append((start, -len(quote), order.index(info_type)))
+    for document in table_rows(data_dir, "documents"):
+        text, covered, stretches = document["text"], set(), 0
+        characters = list(text or "")
+        for start, negated_length, rank in sorted(found[document["doc_id"]]):
+            for position in set(range(start, start - negated_length)) - covered:
+                characters[position] = f"[{order[rank]}]" if position == start else ""
+                stretches += position == start
+                covered.add(position)
+        yield document["doc_id"], text and "".join(characters), stretches, len(covered)
+
+
+def _live_rows(data_dir):
+    changes = table_rows(data_dir, "row_changes")
+    rows = _latest(changes, lambda row: (row["db_name"], row["table_name"], row["row_key"]), "source_ts", "change_seq")
+    return [(key, row["payload"]) for key, row in rows.items() if row["change_type"] != "DELETE"]
+
+
+def store_deidentify(data_dir):
+    def without_mail(node):
+        if isinstance(node, dict):
+            return {key: without_mail(child) for key, child in node.items()}
+        if isinstance(node, list):
+            return list(map(without_mail, node))
+        return re.sub(_EMAIL, "[EMAIL_ADDRESS]", node) if type(node) is str else node
+
+    masks = {b"holder": "[PERSON_NAME]", b"address": "[STREET_ADDRESS]"}
+    masks |= dict.fromkeys([b"tel", b"tel_home", b"tel_work"], "[PHONE_NUMBER]")
+    for key, payload in _live_rows(data_dir):
+        for name, value in (_json_object(payload) or {}).items():
+            if value is not None and (mask := masks.get(name.encode().lower())):
+                yield *key, name, mask, True
+            else:
+                yield *key, name, _as_text(without_mail(value), list), without_mail(value) != value
+
+
+def sensitive_store_scan(data_dir):
+    found = defaultdict(list)
+    for (*table, row_key), payload in _live_rows(data_dir):
+        tree = _json_object(payload)
+        for name, value in ({"": payload} if tree is None else tree).items():
+            for text in [leaf for _, leaf in _leaves(value, "top") if type(leaf) is str]:
+                for info_type, pattern in (("EMAIL_ADDRESS", _EMAIL), ("PHONE_NUMBER", r"(\+1 )?" + _PHONE)):
+                    for match in re.finditer(pattern, text):
+                        likelihood = "LIKELY" if match[0].startswith("(") else "VERY_LIKELY"
+                        found[*table, name, info_type, likelihood].append((row_key, match[0]))
+    return [(*group, len(own), *[len(set(part)) for part in zip(*own)]) for group, own in found.items()]
+
+
+def metric_incidents_snoozed(data_dir):
+    snoozes = _latest(table_rows(data_dir, "alert_snoozes"), lambda row: row["snooze_name"], "revision").values()
+    snoozes = [row for row in snoozes if row["start_time"] and row["end_time"] and row["start_time"] < row["end_time"]]
+    for name, *span, _, _ in tuples(run_sql(expected_sql(metric_threshold_incidents), data_dir)):
+        stretches = [tuple(time.replace(tzinfo=time.tzinfo or timezone.utc) for time in span)]
+        parts = re.fullmatch("projects/([^/]*)/zones/([^/]*)/instances/([^/]*)", name)
+        for snooze in snoozes if parts else []:
+            only = snooze["resource_filter"] or {}
+            applies = only.get("zone") in (None, parts[2]) and only.get("instance_id") in (None, parts[3])
+            if applies and f"projects/{parts[1]}/alertPolicies/cpu-high" in (snooze["policies"] or []):
+                before = [(start, min(end, snooze["start_time"])) for start, end in stretches]
+                after = [(max(start, snooze["end_time"]), end) for start, end in stretches]
+                stretches = [(start, end) for start, end in before + after if start < end]
+        yield from ((name, *span, *stretch) for stretch in stretches)
+
+
+def stream_state_report(data_dir):
+    moves = {"start": "RUNNING", "drain": "DRAINING", "pause": "PAUSED", "fail": "FAILED"}
+    allowed = {"RUNNING": moves, "DRAINING": ["start", "pause", "fail"]}
+    arrivals, streams = defaultdict(list), {}
+    for change in {row["change_seq"]: row for row in table_rows(data_dir, "row_changes")}.values():
+        arrivals[change["db_name"]].append(change["received_at"])
+    for event in sorted(table_rows(data_dir, "stream_events"), key=lambda row: (row["event_time"], row["event_id"])):
+        time, action = event["event_time"], (event["action"] or "").lower()
+        database, state, since, stopped = streams.get(event["stream_name"], (None, "NOT_STARTED", time, None))
+        if action in allowed.get(state, ["start"]):
+            state, since, stopped = moves[action], time, None if action == "start" else stopped or time
+        streams[event["stream_name"]] = (event["db_name"] if database is None else database, state, since, stopped)
+    for name, (database, state, since, stopped) in streams.items():
+        own = arrivals[database]
+        applied = [] if state == "NOT_STARTED" else [time for time in own if not stopped or time <= stopped]
+        through = max(applied, default=None)
+        lag = (max(own) - (through or min(own))).total_seconds() if own else 0.0
+        yield name, database, state, since, len(applied), len(own) - len(applied), through, lag, None
+
+
 def resource_word_search(data_dir):
     def holds(value, term):
         if isinstance(value, dict | list):

@@ -34,7 +34,6 @@ def test_negative_terms_keep_missing_values(spark):
     assert evaluate(spark, terms.compares("v", "!=", "a"), values) == [False, True, True]
     assert evaluate(spark, terms.is_empty("v"), values) == [False, True, True]
     assert evaluate(spark, ~terms.one_of("v", ["a", "b"]), values) == [False, True, True]
-    assert evaluate(spark, terms.differs_from_any("v", ["a", "b"]), values) == [True, True, True]
 
 
 def test_time_terms_compare_in_utc(spark):
@@ -50,8 +49,8 @@ def test_time_terms_compare_in_utc(spark):
 
 @pytest.mark.parametrize(
     ("data_type", "values"),
-    [("string", [" ", ""]), ("int", [-1, 0]), ("boolean", [True, False]), ("array<int>", [[None], []])],
+    [("string", [" ", ""]), ("int", [0, None]), ("boolean", [False, None]), ("array<int>", [[None], []])],
 )
-def test_truthiness_depends_on_the_type(spark, data_type, values):
-    truthy = terms.is_truthy("v", DataType.fromDDL(data_type))
-    assert evaluate(spark, truthy, [*values, None], data_type) == [True, False, False]
+def test_having_a_value_depends_on_the_type(spark, data_type, values):
+    has_value = terms.has_value("v", DataType.fromDDL(data_type))
+    assert evaluate(spark, has_value, [*values, None], data_type) == [True, False, False]

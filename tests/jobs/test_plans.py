@@ -36,9 +36,34 @@ def test_a_narrow_job_reads_only_its_columns_of_the_wide_inventory(plan_of):
     ]
 
 
+def test_a_listing_reads_only_the_fields_that_it_names(plan_of):
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan_of("resource_list_report")))
+    assert scanned == "list_pos,name,kind,state,deprecated,soft_deleted,machine"
+
+
+def test_services_and_versions_come_from_one_pass_over_the_inventory(plan_of):
+    assert not re.search("FileScan|max_by", plan_of("service_versions_attach"))
+
+
+def test_only_each_tasks_newest_versions_are_shuffled_by_parent(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("version_cleanup_policy"))
+
+
+@pytest.mark.parametrize("name", ["store_subset_view", "sensitive_text_scan"])
+def test_ordinary_records_stay_in_the_jvm(plan_of, name):
+    assert "Python" not in plan_of(name)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("resource_filter_terms", 0), ("flag_tokenize", 0), ("operation_status_report", 1), ("listing_crawl_report", 1)],
+    [
+        ("resource_filter_terms", 0),
+        ("flag_tokenize", 0),
+        ("operation_status_report", 1),
+        ("listing_crawl_report", 1),
+        ("asset_version_diff", 1),
+        ("login_keys_listing", 1),
+    ],
 )
 def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange ") == shuffles

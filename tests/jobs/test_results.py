@@ -1,23 +1,29 @@
-"""Every job with an exact result gives that of its SQL, or of its plain Python version."""
+"""Every job gives its promised columns and, if its result is exact, that of its SQL or plain Python version."""
 
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from rollbook.plans.catalog import all_jobs, expected_sql
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows
 
 JOBS = all_jobs()
-# These have no single right result. test_estimates.py and the streaming tests check their promises.
-INEXACT = {"log_profile_approx", "request_latency_percentiles_approx", "stream_state_report", "text_category_classify"}
+# These have no single right result. test_estimates.py checks their promises.
+INEXACT = {"log_profile_approx", "request_latency_percentiles_approx", "text_category_classify"}
+PROMISES = ConfigParser()
+PROMISES.read(Path(__file__).with_name("result_columns.ini"))
 
 
 def check(spark, name, data_dir):
     result, statement = JOBS[name](spark, data_dir), expected_sql(JOBS[name])
+    assert result.schema.simpleString() == StructType.fromDDL(PROMISES["columns"][name]).simpleString()
     if statement:
         assert_matches_sql(result, statement, data_dir)
-    else:
+    elif name not in INEXACT:
         assert_same_rows(result, getattr(by_hand, name)(data_dir))
 
 
@@ -31,7 +37,7 @@ def checks(request, spark, sample_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - INEXACT))
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_job_gives_the_expected_rows(checks, name, tables):
     checks[name, tables].result()
