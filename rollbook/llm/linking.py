@@ -8,17 +8,17 @@ who are. Only the strays that remain are then compared with the rest of their gr
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import sorted_groups
-from rollbook.llm.storage import NARROW_ROW_BYTES, join_side
-from rollbook.operators.joins import broadcast_if_small, lookup
-from rollbook.workspace import checkpointed, checkpointed_with_totals
+from rollbook.llm.storage import join_side
+from rollbook.operators.joins import lookup
+from rollbook.workspace import checkpointed_with_totals
 
 # Groups are cut as soon as they exceed the least block, to use more tasks. The other limits bound a task's memory.
 MIN_BLOCK_MEMBERS = 128
@@ -29,8 +29,6 @@ MAX_BLOCK_BYTES = 2**24
 Comparison = Callable[[int, np.ndarray], np.ndarray]
 Comparer = Callable[[pa.Array], Comparison]
 
-_TILES_PER_BATCH = 256
-
 
 def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     """Rows of ``id`` and ``other`` that connect just those members whom chains of similar ones in a group connect.
@@ -42,24 +40,23 @@ def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     centre = F.min_by("id", F.struct(-F.col("centrality"), "id"))
     groups = members.groupBy("group").agg(_block_count(F.lit(True), tasks).alias("blocks"), centre.alias("centre"))
-    large, size = checkpointed_with_totals(groups.where(F.col("blocks") > 1), bytes=F.count("*") * NARROW_ROW_BYTES)
-    large = broadcast_if_small(large, size["bytes"])
-
     is_centre, blocks = F.col("id").eqNullSafe(F.col("centre")), F.coalesce("blocks", F.lit(1))
     tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    dealt = lookup(members, large, ["group"]).withColumn("leads", is_centre)
-    forests = checkpointed(_forests(dealt, tiles, comparer, tasks))
-    if size["bytes"]:
-        settled = lookup(forests.where("settled"), large, ["group"], "left_semi").select("group", "id", "settled")
-        crowds = lookup(members, large, ["group"], "left_semi")
-        crowds = crowds.join(join_side(settled.distinct()), ["group", "id"], "left")
-        forests = forests.union(_stray_forests(crowds, comparer, tasks))
+    large = join_side(groups.where(F.col("blocks") > 1))
+    dealt = lookup(members, large, ["group"]).withColumn("tile", F.explode(tiles))
+    # Each member of a large group comes back once with its payload, so the rest needs no second look at all members.
+    returns = (blocks > 1) & (F.col("tile") == _block_among(blocks))
+    forests = _forests(dealt.withColumns({"leads": is_centre, "returns": returns}), comparer, tasks)
+    in_crowd = F.col("payload").isNotNull()
+    forests, totals = checkpointed_with_totals(forests, strays=F.count_if(in_crowd & ~F.col("settled")))
+    if totals["strays"]:
+        forests = forests.union(_stray_forests(forests.where(in_crowd), comparer, tasks))
     return forests.where(F.col("id") != F.col("other")).select("id", "other")
 
 
 def _stray_forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFrame:
     """Let every block of strays meet every other block of its group. The strays' blocks are numbered first."""
-    is_stray = F.col("settled").isNull()
+    is_stray = ~F.col("settled")
     layout = members.groupBy("group").agg(
         _block_count(is_stray, tasks).alias("stray_blocks"), _block_count(~is_stray, tasks).alias("settled_blocks")
     )
@@ -67,6 +64,7 @@ def _stray_forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFr
     dealt = lookup(members, join_side(layout.where(strays > 0)), ["group"], "inner").withColumns({
         "block": F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled)),
         "leads": F.lit(False),
+        "returns": F.lit(False),
     })
 
     def tile_with(partner: Column) -> Column:
@@ -75,7 +73,8 @@ def _stray_forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFr
         return low * (strays + settled) + high - F.shiftright((low + 1) * (low + 2), 1)
 
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
-    return _forests(dealt, F.transform(F.array_remove(partners, own), tile_with), comparer, tasks)
+    tiles = F.transform(F.array_remove(partners, own), tile_with)
+    return _forests(dealt.withColumn("tile", F.explode(tiles)), comparer, tasks)
 
 
 def _block_count(counts: Column, tasks: int) -> Column:
@@ -89,25 +88,33 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks)
 
 
-def _forests(members: DataFrame, tiles: Column, comparer: Comparer, tasks: int) -> DataFrame:
-    """Each member of each tile with the root of its tree as ``other``; ``settled`` if that is the tile's first row."""
+def _forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFrame:
+    """Each member of each tile with the root of its tree as ``other``; ``settled`` if that one ``leads`` the tile."""
 
     def spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forests = (_forest(tile, comparer) for tile in sorted_groups(batches, ["group", "tile"]))
-        while some := list(islice(forests, _TILES_PER_BATCH)):
-            yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], ["group", "id", "other", "settled"])
+        tiles, roots = [], []
+        for tile in sorted_groups(batches, ["group", "tile"]):
+            tiles.append(tile)
+            roots += (len(roots) + _roots(comparer(tile["payload"]), len(tile))).tolist()
+            if len(roots) >= MIN_BLOCK_MEMBERS:
+                yield _rooted(pa.concat_batches(tiles), roots)
+                tiles, roots = [], []
+        if tiles:
+            yield _rooted(pa.concat_batches(tiles), roots)
 
-    tiled = members.select("group", F.explode(tiles).alias("tile"), "leads", "id", "payload")
     # The tiles of a group go to consecutive tasks; hashing them would heap some on one.
     task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
-    in_order = tiled.repartitionById(tasks, task).sortWithinPartitions("group", "tile", F.desc("leads"), "id")
-    return in_order.mapInArrow(spanning_forests, "group bigint, id bigint, other bigint, settled boolean")
+    return (
+        members.select("group", "tile", "leads", "returns", "id", "payload")
+        .repartitionById(tasks, task)
+        .sortWithinPartitions("group", "tile", F.desc("leads"), "id")
+        .mapInArrow(spanning_forests, "group bigint, id bigint, other bigint, settled boolean, payload binary")
+    )
 
 
-def _forest(tile: pa.RecordBatch, comparer: Comparer) -> tuple[np.ndarray, ...]:
+def _roots(similar: Comparison, size: int) -> np.ndarray:
     """Search outward from each member not yet reached. No member is compared again once it has been reached."""
-    similar = comparer(tile["payload"])
-    roots, unreached = np.arange(len(tile)), np.arange(len(tile))
+    roots, unreached = np.arange(size), np.arange(size)
     while len(unreached):
         frontier, unreached = [unreached[0]], unreached[1:]
         while frontier and len(unreached):
@@ -116,5 +123,14 @@ def _forest(tile: pa.RecordBatch, comparer: Comparer) -> tuple[np.ndarray, ...]:
             roots[unreached[is_similar]] = roots[member]
             frontier.extend(unreached[is_similar])
             unreached = unreached[~is_similar]
-    ids = tile["id"].to_numpy().copy()
-    return tile["group"].to_numpy().copy(), ids, ids[roots], roots == 0
+    return roots
+
+
+def _rooted(members: pa.RecordBatch, roots: list[int]) -> pa.RecordBatch:
+    return pa.record_batch({
+        "group": members["group"],
+        "id": members["id"],
+        "other": members["id"].take(roots),
+        "settled": members["leads"].take(roots),
+        "payload": pc.if_else(members["returns"], members["payload"], None),
+    })
