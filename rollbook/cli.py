@@ -13,9 +13,9 @@ from rollbook.session import cluster_session
 from rollbook.sources.tables import publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show its first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     name = options.pop("job")
     data_dir = options.pop("data_dir")
