@@ -8,11 +8,12 @@ have any degree. The number of edges never grows, and that of passes is about lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.storage import NARROW_ROW_BYTES
 from rollbook.operators.joins import broadcast_if_small, lookup
 from rollbook.workspace import checkpointed_with_totals
 
 EDGES_PER_TASK = 2**19
+# What a node takes in a join's hash table.
+_NODE_BYTES = 96
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.distinct()
     while True:
         edges, size = checkpointed_with_totals(edges, edges=F.count("*"))
-        tasks, node_bytes = size["edges"] // EDGES_PER_TASK + 1, 2 * size["edges"] * NARROW_ROW_BYTES
+        tasks, node_bytes = size["edges"] // EDGES_PER_TASK + 1, 2 * size["edges"] * _NODE_BYTES
         edges = edges.coalesce(tasks)
         upward = edges.select(other.alias("id"), node.alias("other"))
         # In a finished star, a node that has a smaller neighbour has no other.

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.alignment import MATCH, local_alignment
 from rollbook.llm.batches import slices, struct_array, text_function
-from rollbook.llm.storage import join_side, stored
+from rollbook.llm.storage import stored
 from rollbook.llm.words import GOLDEN_GAMMA, Words, ngrams
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, measured
+from rollbook.operators.reshape import chained
 from rollbook.workspace import checkpointed
 
 FILTER_BYTES = 2**24
 # An n-gram is rare while it has at most this many contexts, and one more for every so many documents.
 RARE_CONTEXTS, DOCUMENTS_PER_CONTEXT = 64, 10_000
+# An n-gram that the items use more often than this belongs to their template.
+RARE_USES = 16
 # A passage needs two seeds of an item that has more n-grams than this, and one of a shorter item.
 SHORT_ITEM_NGRAMS = 20
 
@@ -59,7 +62,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
     item_ngrams = distinct_items.select("item", F.posexplode("ngrams").alias("item_position", "ngram"))
     seeds = checkpointed(_rare_ngrams(texts, checkpointed(item_ngrams), matching.seed_words))
 
-    hits = lookup(_occurrences(texts, seeds, matching.seed_words), join_side(seeds), ["ngram"], "inner")
+    hits = lookup(_occurrences(texts, seeds, matching.seed_words), measured(seeds), ["ngram"], "inner")
     # A diagonal is where the item would begin in the document. There are no more of them than words in both.
     diagonals = F.sort_array(F.collect_set(F.col("position") - F.col("item_position")))
     candidates = (
@@ -67,8 +70,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
         .agg(diagonals.alias("diagonals"), F.count("*").alias("seeds"))
         .where(F.col("seeds") >= F.col("needed"))
     )
-    candidates = lookup(candidates, distinct_items.select("item", "words"), ["item"], "inner")
-    candidates = join_side(candidates, 8 * (F.size("diagonals") + F.size("words")))
+    candidates = measured(lookup(candidates, distinct_items.select("item", "words"), ["item"], "inner"))
     align = text_function(_best_alignments, "score bigint, word_start bigint, word_end bigint")
     aligned = lookup(texts, candidates, ["doc_id"], "inner").select(
         "doc_id", "item", align("text", "words", "diagonals").alias("best"), (MATCH * F.size("words")).alias("perfect")
@@ -85,7 +87,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
 def drop_contaminated(documents: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep the documents that hold no copy of any item, with all their columns. Rows that share an id go together."""
     contaminated = find_contamination(documents, items, matching).select("doc_id")
-    return lookup(documents, join_side(contaminated), ["doc_id"], "left_anti")
+    return lookup(documents, measured(contaminated), ["doc_id"], "left_anti")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,18 +112,21 @@ def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _rare_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:
-    """The items' n-grams that are no stock phrases of the corpus, with the number of seeds ``needed``.
+    """The items' n-grams that are stock phrases neither of the corpus nor of the items, and the seeds ``needed``.
 
-    Commonness is the number of different pairs of words around an n-gram. Unlike a count of occurrences, it
-    stays low for an item that was copied a million times. It also does inside a long stock phrase, which is
-    then left to the alignment to reject. An item always keeps the rarer half of its n-grams.
+    In the corpus, what counts is the number of different pairs of words around an n-gram. Unlike a count of
+    occurrences, it stays low for an item that was copied a million times. It also does inside a long stock
+    phrase, which is then left to the alignment to reject. An item always keeps the rarer half of its n-grams.
     """
     surroundings = _occurrences(texts, item_ngrams, seed_words).select("ngram", "context").distinct()
-    counted = lookup(item_ngrams, surroundings.groupBy("ngram").count(), ["ngram"]).fillna({"count": 0})
+    counts = chained([surroundings, item_ngrams]).groupBy("ngram")
+    rare_contexts = RARE_CONTEXTS + texts.count() / DOCUMENTS_PER_CONTEXT
+    commonness = F.greatest(F.count("context") / rare_contexts, F.count("item") / RARE_USES, F.lit(1))
     item = Window.partitionBy("item")
-    limit = F.greatest(F.median("count").over(item), F.lit(RARE_CONTEXTS + texts.count() / DOCUMENTS_PER_CONTEXT))
-    needed = F.when(F.count("*").over(item) > SHORT_ITEM_NGRAMS, 2).otherwise(1)
-    rated = counted.withColumns({"is_rare": F.col("count") <= limit, "needed": needed})
+    rated = lookup(item_ngrams, counts.agg(commonness.alias("commonness")), ["ngram"]).withColumns({
+        "is_rare": F.col("commonness") <= F.median("commonness").over(item),
+        "needed": F.when(F.count("*").over(item) > SHORT_ITEM_NGRAMS, 2).otherwise(1),
+    })
     return rated.where("is_rare").select("ngram", "item", "item_position", "needed")
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import sorted_groups
-from rollbook.llm.storage import join_side
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, measured
 from rollbook.workspace import checkpointed_with_totals
 
 # Groups are cut as soon as they exceed the least block, to use more tasks. The other limits bound a task's memory.
@@ -42,7 +41,7 @@ def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     groups = members.groupBy("group").agg(_block_count(F.lit(True), tasks).alias("blocks"), centre.alias("centre"))
     is_centre, blocks = F.col("id").eqNullSafe(F.col("centre")), F.coalesce("blocks", F.lit(1))
     tiles = F.when(is_centre, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    large = join_side(groups.where(F.col("blocks") > 1))
+    large = measured(groups.where(F.col("blocks") > 1))
     dealt = lookup(members, large, ["group"]).withColumn("tile", F.explode(tiles))
     # Each member of a large group comes back once with its payload, so the rest needs no second look at all members.
     returns = (blocks > 1) & (F.col("tile") == _block_among(blocks))
@@ -61,7 +60,7 @@ def _stray_forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFr
         _block_count(is_stray, tasks).alias("stray_blocks"), _block_count(~is_stray, tasks).alias("settled_blocks")
     )
     strays, settled, own = F.col("stray_blocks"), F.col("settled_blocks"), F.col("block")
-    dealt = lookup(members, join_side(layout.where(strays > 0)), ["group"], "inner").withColumns({
+    dealt = lookup(members, measured(layout.where(strays > 0)), ["group"], "inner").withColumns({
         "block": F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(settled)),
         "leads": F.lit(False),
         "returns": F.lit(False),

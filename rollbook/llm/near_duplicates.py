@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import binary_array, bounds_of, flat_bytes, ranges, struct_array, text_function
 from rollbook.llm.components import connected_components
 from rollbook.llm.linking import Comparison, spanning_links
-from rollbook.llm.storage import join_side, stored
+from rollbook.llm.storage import stored
 from rollbook.llm.words import Words, mixed, ngrams, tally
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, measured
 
 # Signatures pass if their agreement is at most this many standard errors below the threshold.
 SIGNATURE_TOLERANCE = 5
@@ -122,17 +122,17 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), *first_copy)
     )
 
-    families = join_side(_families(classes, method))
+    families = measured(_families(classes, method))
     sets = texts.join(families, "id").withColumn("payload", text_function(method.shingle_sets, "binary")("text"))
     linked = connected_components(spanning_links(stored(sets.drop("text").distinct()), method.compare_sets))
 
     grouped = (
-        classes.join(join_side(linked), "id", "left")
+        classes.join(measured(linked), "id", "left")
         .where((F.col("copies") > 1) | F.col("component").isNotNull())
         .select("digest", F.coalesce("component", "id").alias("component"))
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return lookup(sketches, join_side(grouped, F.length("digest")), ["digest"]).select(
+    return lookup(sketches, measured(grouped), ["digest"]).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
@@ -143,7 +143,7 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Keep the rows of each group's least id, with all their columns."""
     dropped = near_duplicate_groups(documents, method).where(~F.col("kept")).select("doc_id")
-    return lookup(documents, join_side(dropped), ["doc_id"], "left_anti")
+    return lookup(documents, measured(dropped), ["doc_id"], "left_anti")
 
 
 def _families(classes: DataFrame, method: MinHash) -> DataFrame:
@@ -154,7 +154,7 @@ def _families(classes: DataFrame, method: MinHash) -> DataFrame:
     banded = classes.select("id", F.explode("bands").alias("group"))
     shared = banded.groupBy("group").count().where(F.col("count") > 1)
     buckets = (
-        lookup(banded, join_side(shared), ["group"], "inner")
+        lookup(banded, measured(shared), ["group"], "inner")
         .groupBy("id")
         .agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
     )

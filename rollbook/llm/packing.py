@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import binary_array, bounds_of, owners, ranges, slices
-from rollbook.llm.bin_completion import complete_bins
+from rollbook.llm.bin_completion import Bin, complete_bins
 from rollbook.llm.storage import stored
 from rollbook.llm.tokens import ENCODE_SLICE_BYTES, SharedEncoder
+from rollbook.operators.reshape import chained
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -47,35 +48,35 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int, en
 def pack_pieces(pieces: DataFrame, *, capacity: int, pool_size: int = 2**14, steps_per_piece: int = 64) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to pieces with a ``length`` from 1 to the capacity.
 
-    Pieces are dealt in turn into pools of about ``pool_size``, whatever their values, so every pool has the
-    same mix of lengths and none is hot. A task packs one pool at a time by bin completion, searching for at
-    most ``steps_per_piece``; that limits how hard it tries, never which pieces are placed. The other columns
-    travel with the pieces. No pieces give no rows.
+    Every piece starts as a sequence of its own. Sequences are dealt at random into pools of about
+    ``pool_size`` pieces, so all pools have the same mix of lengths and none is hot. A task repacks one pool at
+    a time by bin completion, searching for at most ``steps_per_piece``; that limits how hard it tries, never
+    which pieces are placed. Sequences with room left then meet in new pools, for as long as that halves the
+    number of pools. The other columns travel with the pieces. No pieces give no rows.
     """
-    carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    kept = stored(pieces.select(F.struct(*carried).alias("piece"), F.monotonically_increasing_id().alias("serial")))
-    pools = max(1, math.ceil(kept.count() / pool_size))
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "ascending"), ("serial", "ascending")])
-        lengths = pool["length"].fill_null(0).to_pylist()
+    def repack(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("length", "ascending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+        lengths, ids = pool["length"].fill_null(0).to_pylist(), np.unique(pool["sequence_id"])
         if not 0 < min(lengths) <= max(lengths) <= capacity:
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
-        bins = complete_bins(lengths, capacity, steps_per_piece * max(len(lengths), pool_size))
-        placed, bounds = np.concatenate(bins), bounds_of([len(filled) for filled in bins])
-        sequence, before = owners(bounds), bounds_of(placed)
-        offsets = before[:-1] - before[bounds[sequence]]
-        by_length = np.argsort(placed, kind="stable")
-        sequence_ids = sequence[by_length] * pools + pool["pool"][0].as_py()
-        return pa.table({"piece": pool["piece"], "sequence_id": sequence_ids, "offset": offsets[by_length]})
-
-    # Each partition starts dealing at another pool.
-    turn = F.col("serial") + F.hash(F.shiftright("serial", 33))
-    pooled = kept.withColumns({"pool": F.pmod(turn, F.lit(pools)).cast("int"), "length": F.col("piece.length")})
-    placed_type = kept.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, placed_type)
-    return packed.select("piece.*", "sequence_id", "offset")
+        bins = complete_bins(lengths, capacity, steps_per_piece * pool_size)
+        places = _places(bins, ids) if len(bins) <= len(ids) else {}
+        return pa.table({name: pool[name] for name in pool.column_names if name != "pool"} | places)
+
+    carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+    length = F.col("length").cast("long")
+    alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"), "filled": length}
+    unfinished = stored(pieces.select(F.struct(*carried).alias("piece"), length).withColumns(alone))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finished, most_pools = [], math.inf
+    while 0 < (pools := math.ceil(unfinished.count() / pool_size)) <= most_pools:
+        pool = F.pmod(F.xxhash64("sequence_id", F.lit(pools)), F.lit(pools)).cast("int")
+        pooled = unfinished.withColumn("pool", pool).repartitionById(min(pools, tasks), "pool")
+        packed = stored(pooled.groupBy("pool").applyInArrow(repack, unfinished.schema))
+        finished.append(packed.where(F.col("filled") == capacity))
+        unfinished, most_pools = packed.where(F.col("filled") < capacity), pools // 2
+    return chained([*finished, unfinished]).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -84,3 +85,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     members = [F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")]
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", joined.alias("ids"), *members)
+
+
+def _places(bins: list[Bin], ids: np.ndarray) -> dict[str, np.ndarray]:
+    """For the items in order of size: their bin's id, their offset in it, and how far it is ``filled``."""
+    placed, bounds = np.concatenate(bins), bounds_of([len(sizes) for sizes in bins])
+    by_size, before = np.argsort(placed, kind="stable"), bounds_of(placed)
+    own_bin = owners(bounds)[by_size]
+    start, end = before[bounds[own_bin]], before[bounds[own_bin + 1]]
+    return {"sequence_id": ids[own_bin], "offset": before[by_size] - start, "filled": end - start}

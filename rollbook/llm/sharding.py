@@ -11,11 +11,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.storage import stored
-from rollbook.operators.ordering import position_in_partition
+from rollbook.operators.ordering import position_in_partition, with_count_up_to
 
 # Partitions are merged until the matrix has at most this many cells, which bounds its broadcast.
 MAX_MATRIX_CELLS = 2**20
@@ -39,13 +39,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         .sortWithinPartitions("draw")
         .select(*names, F.spark_partition_id().alias("block"), position_in_partition().alias("position"))
     )
-    dealt = blocks.join(F.broadcast(_cuts(blocks, shards, seed)), "block").select(
-        *names,
-        _count_not_above(F.col("cuts"), F.col("position"), shards).alias("shard"),
-        F.xxhash64(F.lit(seed), "block", "position").alias("draw"),
-        "block",
-        "position",
-    )
+    with_cuts = blocks.join(F.broadcast(_cuts(blocks, shards, seed)), "block")
+    dealt = with_count_up_to(with_cuts, "shard", "cuts", F.col("position"), shards)
+    dealt = dealt.withColumn("draw", F.xxhash64(F.lit(seed), "block", "position"))
     carried = [F.col(alias).alias(name) for alias, name in names.items() if name.lower() not in ("shard", "slot")]
     return _with_slots(dealt, shards).select(*carried, "shard", "slot")
 
@@ -92,14 +88,6 @@ def _cuts(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return blocks.sparkSession.range(0, 1, 1, 1).select(F.posexplode(literal).alias("block", "cuts"))
 
 
-def _count_not_above(ascending: Column, value: Column, size: int) -> Column:
-    """A binary search."""
-    steps = F.array(*[F.lit(1 << power) for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step - 1) <= value, at + step).otherwise(at)
-    )
-
-
 def _with_slots(dealt: DataFrame, shards: int) -> DataFrame:
     """Order each shard by its rows' draws, in buckets, so that no shard passes through a single task.
 

@@ -3,21 +3,17 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import sum_or_zero
-from rollbook.operators.joins import broadcast_if_small
 from rollbook.sources import folders
-from rollbook.workspace import checkpointed_with_totals, output_folder
+from rollbook.workspace import output_folder
 
-# What a row of a few numbers takes in a join's hash table.
-NARROW_ROW_BYTES = 96
+_DRAFT_OF = "-draft-of-"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -28,12 +24,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folders.literal(folder))
 
 
-def join_side(rows: DataFrame, further_bytes: Column | int = 0) -> DataFrame:
-    """Compute rows once, and mark them for broadcast only if their measured size allows it."""
-    kept, totals = checkpointed_with_totals(rows, size=sum_or_zero(F.lit(NARROW_ROW_BYTES) + further_bytes))
-    return broadcast_if_small(kept, totals["size"])
-
-
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``size`` of the files under a folder, but for empty and hidden ones. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders.literal(folder))
@@ -53,14 +43,36 @@ def open_file(path: str) -> pa.NativeFile:
     return storage.open_input_file(inner_path)
 
 
-@contextmanager
-def created_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when it is complete, so a task that is lost leaves only a hidden one."""
-    storage, inner_path = _locate(folder)
-    draft = f"{inner_path}/.{name}.{uuid.uuid4().hex}"
-    with storage.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
-    storage.move(draft, f"{inner_path}/{name}")
+def draft_name(name: str) -> str:
+    """A hidden name, unique to one attempt of a task, for a file that is to be called ``name``."""
+    return f".{uuid.uuid4().hex}{_DRAFT_OF}{name}"
+
+
+def create_file(path: str) -> pa.NativeFile:
+    """In a task, open a new file for writing."""
+    storage, inner_path = _locate(path)
+    return storage.open_output_stream(inner_path, compression=None, buffer_size=2**20)
+
+
+def publish_drafts(written: DataFrame, folder: str) -> DataFrame:
+    """Run the tasks that write files, and give the files their names. Each row's ``draft`` becomes its ``file``.
+
+    Spark keeps the rows of just one attempt per task, so whatever a lost or speculative attempt wrote stays hidden.
+    """
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, inner_path = _locate(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                draft, target = f"{inner_path}/{row['draft']}", f"{inner_path}/{row['file']}"
+                if not storage.get_file_info(target).is_file:
+                    storage.move(draft, target)
+            yield batch
+
+    written = stored(written).withColumn("file", F.substring_index("draft", _DRAFT_OF, -1))
+    names = written.select("draft", "file").distinct()
+    names.mapInArrow(rename, names.schema).write.format("noop").mode("append").save()
+    return written.drop("draft")
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import slices
-from rollbook.llm.storage import created_file, files_in, join_side, new_folder, open_file, stored
+from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts, stored
 from rollbook.llm.tokens import ENCODE_SLICE_BYTES, SharedEncoder
+from rollbook.operators.joins import measured
 from rollbook.operators.ordering import max_before, running_sum, scan
 from rollbook.workspace import checkpointed_with_totals
 
@@ -53,7 +54,7 @@ def count_document_tokens(
     carries = scan(summaries, ["path"], ["block"], through=running_sum("count"), end_before=max_before("last_end"))
     start = F.coalesce(F.get("ends", F.col("index") - 1), "end_before", F.lit(-1)) + 1
     return (
-        found.join(join_side(carries, F.octet_length("path")), ["path", "block"])
+        found.join(measured(carries), ["path", "block"])
         .select("*", F.posexplode("ends").alias("index", "end"))
         .select(
             "path",
@@ -78,20 +79,20 @@ def write_token_files(
     folder = new_folder(spark, folder)
 
     def write_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, written = f"tokens-{TaskContext.get().partitionId():06d}.bin", 0
-        with created_file(folder, name) as file:
+        draft, written = draft_name(f"tokens-{TaskContext.get().partitionId():06d}.bin"), 0
+        with create_file(f"{folder}/{draft}") as file:
             for batch in batches:
                 for part in slices(batch["text"], ENCODE_SLICE_BYTES):
                     ids, bounds = encoder.encode(batch["text"][part])
                     if (ids == separator).any() or ids.max(initial=separator) >= 256**id_bytes:
                         raise ValueError(f"ids must differ from the separator and fit in {id_bytes} bytes")
                     file.write(np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], separator).tobytes())
-                places = {"file": pa.repeat(name, len(batch)), "ordinal": written + np.arange(len(batch))}
+                places = {"draft": pa.repeat(draft, len(batch)), "ordinal": written + np.arange(len(batch))}
                 yield pa.record_batch({"doc_id": batch["doc_id"], **places})
                 written += len(batch)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return stored(texts.mapInArrow(write_tokens, "doc_id bigint, file string, ordinal bigint"))
+    return publish_drafts(texts.mapInArrow(write_tokens, "doc_id bigint, draft string, ordinal bigint"), folder)
 
 
 def _blocks(spark: SparkSession, folder: str, id_bytes: int, block_tokens: int) -> DataFrame:

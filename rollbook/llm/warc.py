@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.batches import slices
-from rollbook.llm.storage import created_file, files_in, join_side, new_folder, open_file
+from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts
 from rollbook.llm.warc_records import Stretch, encode_record, salvage, sha1_base32
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, measured
 from rollbook.sources.tables import publish
-from rollbook.workspace import checkpointed, checkpointed_with_totals
+from rollbook.workspace import checkpointed_with_totals
 
 PAGE_URN = "urn:page:"
 _BATCH_BYTES = 2**23
@@ -37,39 +37,45 @@ log = logging.getLogger(__name__)
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: str, *, max_file_bytes: int = 2**30, compression_level: int | None = 4
+    pages: DataFrame,
+    folder: str,
+    captured_at: str,
+    *,
+    min_revisit_bytes: int = 0,
+    max_file_bytes: int = 2**30,
+    compression_level: int | None = 4,
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into a new folder; give each ``file`` and its size.
 
-    Of pages with equal payloads, the one with the largest id is a response, and the others are revisits that
-    refer to it and keep only their HTTP headers. Null html is an empty payload, and a null URL is
-    ``about:blank``. A repeated row is written again, and a row without an id ranks below all others. A
-    task begins a new file when it has reached ``max_file_bytes``. No pages give no files.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a response,
+    and the others are revisits that refer to it and keep only their HTTP headers. Null html is an empty
+    payload, and a null URL is ``about:blank``. A repeated row is written again, and a row without an id ranks
+    below all others. A task begins a new file when it has reached ``max_file_bytes``. No pages give no files.
     """
     folder = new_folder(pages.sparkSession, folder)
+    ending = ".warc" if compression_level is None else ".warc.gz"
     payload = F.coalesce("html", F.lit("")).cast("binary")
     # Colliding SHA-1 digests can be made at will, so they don't decide what is equal.
     content = F.unhex(F.sha2(payload, 256)).alias("content")
     captures = pages.select("page_id", F.col("url").cast("binary"), payload.alias("payload"), content)
-    copies = captures.groupBy("content").agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
-    captures = lookup(captures, join_side(copies.where(F.col("copies") > 1), F.length("content")), ["content"])
+    large = captures.where(F.length("payload") >= min_revisit_bytes)
+    copies = large.groupBy("content").agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
+    captures = lookup(captures, measured(copies.where(F.col("copies") > 1)), ["content"])
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
         records = (encode_record(*_page_record(row, captured_at), compression_level) for row in rows)
         for number, first in enumerate(records):
-            name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc"
-            name += "" if compression_level is None else ".gz"
-            size = 0
-            with created_file(folder, name) as file:
+            draft, size = draft_name(f"pages-{TaskContext.get().partitionId():06d}-{number:03d}{ending}"), 0
+            with create_file(f"{folder}/{draft}") as file:
                 for record in itertools.chain([first], records):
                     size += file.write(record)
                     if size >= max_file_bytes:
                         break
-            yield pa.record_batch({"file": [name], "size": [size]})
+            yield pa.record_batch({"draft": [draft], "size": [size]})
 
     captures = captures.select("page_id", "url", "payload", "response_id")
-    return checkpointed(captures.mapInArrow(write_records, "file string, size bigint"))
+    return publish_drafts(captures.mapInArrow(write_records, "draft string, size bigint"), folder)
 
 
 def read_archives(spark: SparkSession, folder: str, *, max_record_bytes: int = 2**28) -> DataFrame:
