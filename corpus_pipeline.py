@@ -27,8 +27,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mask and bring ``n_chars`` up to date. No document is dropped."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a mask, and change ``n_chars`` by as much as the text. No document is dropped."""
+    stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    return redact_secrets(docs.withColumn("n_chars", stated - length)).withColumn("n_chars", stated + length)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
