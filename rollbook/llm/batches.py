@@ -39,7 +39,8 @@ def text_function(
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and bytes that aren't UTF-8 become U+FFFD."""
-    return [text.decode(errors="replace") if text else "" for text in texts.cast(pa.large_binary()).to_pylist()]
+    contents = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [content.decode(errors="replace") if content else "" for content in contents]
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

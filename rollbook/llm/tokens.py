@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ from rollbook.llm.batches import bounds_of, strings
 WORD_BPE = "word_bpe_49k.json"
 # Text is encoded in slices of this size. Each one costs a pass over the remembered words.
 ENCODE_SLICE_BYTES = 2**22
-MAX_REMEMBERED_WORDS = 2**19
+MAX_REMEMBERED_PIECES = 2**19
 MAX_REMEMBERED_BYTES = 2**26
 
 # The pre-tokenizer pattern of word-level BPE vocabularies. No match of it holds or looks at white space.
@@ -26,8 +28,13 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+# That pattern cuts Latin-1 letters followed by these marks into just those two pieces.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.translate(str.maketrans("", "", "'<"))
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_MARKS)}]*$"
 _IDS = pa.list_(pa.uint32())
-_TEXTS_PER_CALL = 256
+_PIECES_AT_ONCE = 4096
 
 
 def tokenizer_file(name: str = WORD_BPE) -> str:
@@ -38,8 +45,9 @@ def tokenizer_file(name: str = WORD_BPE) -> str:
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Then each distinct word is
-    encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space, a text's ids are those of its words. A plain word is cut into its
+    letters and its marks here, and these go straight to the tokenizer's model. Each distinct piece is
+    encoded once and remembered. That is many times faster.
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool = False):
@@ -50,40 +58,56 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _drops_white_space(json.loads(definition))
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        self._uses = np.zeros(0, np.int64)
+        self._pieces, self._piece_ids, self._uses = pa.array([], pa.string()), pa.array([], _IDS), np.zeros(0, np.int64)
+        if self._by_word:
+            spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's. Null has none."""
         if not self._by_word:
-            ids = self._encoded(texts)
+            ids = pa.array([self._ids_of_text(text) for text in strings(texts)], _IDS)
             return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
         words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-        ids = self._ids_of_words(words.flatten())
+        distinct = words.flatten().dictionary_encode()
+        ids = self._ids_of_words(distinct.dictionary).take(distinct.indices)
         word_bounds = bounds_of(words.value_lengths().to_numpy())
         return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())[word_bounds]
 
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers = numbered.indices[known:]
-        word_ids = pa.concat_arrays([self._word_ids, self._encoded(numbered.dictionary[known:])])
-        uses = np.bincount(numbers.to_numpy(), minlength=len(word_ids))
+        """Every word is two pieces: its letters and its marks, or else itself and nothing."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words, "")
+        firsts = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), words)
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        ids = self._remembered(pa.concat_arrays([firsts, pc.utf8_ltrim(plain, _LETTERS)]).take(in_turn))
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _remembered(self, pieces: pa.Array) -> pa.Array:
+        known = len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices[known:]
+        new = [distinct.slice(start, _PIECES_AT_ONCE) for start in range(known, len(distinct), _PIECES_AT_ONCE)]
+        ids = pa.concat_arrays([self._piece_ids, *map(self._learn, new)])
+        uses = np.bincount(numbers.to_numpy(), minlength=len(ids))
         uses[:known] += self._uses
 
-        most_used = np.argsort(-uses, kind="stable")[:MAX_REMEMBERED_WORDS]
-        sizes = pc.binary_length(numbered.dictionary).to_numpy() + 4 * word_ids.value_lengths().to_numpy()
+        most_used = np.argsort(-uses, kind="stable")[:MAX_REMEMBERED_PIECES]
+        sizes = pc.binary_length(distinct).to_numpy() + 4 * ids.value_lengths().to_numpy()
         kept = most_used[np.cumsum(sizes[most_used]) <= MAX_REMEMBERED_BYTES]
-        self._words, self._word_ids, self._uses = numbered.dictionary.take(kept), word_ids.take(kept), uses[kept]
-        return word_ids.take(numbers)
+        self._pieces, self._piece_ids, self._uses = distinct.take(kept), ids.take(kept), uses[kept]
+        return ids.take(numbers)
 
-    def _encoded(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = strings(texts[start : start + _TEXTS_PER_CALL])
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        tokenize, flags = self._tokenizer.model.tokenize, np.array(pc.match_substring_regex(pieces, _PLAIN_WORD))
+        ids = [
+            [token.id for token in tokenize(piece.translate(self._spelling))] if is_plain else self._ids_of_text(piece)
+            for piece, is_plain in zip(strings(pieces), flags)
+        ]
+        return pa.array(ids, _IDS)
 
 
 class SharedEncoder:
@@ -104,10 +128,6 @@ class SharedEncoder:
 
 def _drops_white_space(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
-    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    return (
-        normalizers == _WORD_NORMALIZERS
-        and splitters[:1] == [_WORD_SPLIT]
-        and all(splitter["type"] == "ByteLevel" for splitter in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
-    )
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers")
+    specials_stand_out = all(re.fullmatch(r"<\S+", token["content"]) for token in definition["added_tokens"])
+    return normalizers == _WORD_NORMALIZERS and splitters == [_WORD_SPLIT, _BYTE_SPELLING] and specials_stand_out
