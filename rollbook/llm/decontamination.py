@@ -29,6 +29,8 @@ RARE_CONTEXTS, DOCUMENTS_PER_CONTEXT = 64, 10_000
 RARE_USES = 16
 # A passage needs two seeds of an item that has more n-grams than this, and one of a shorter item.
 SHORT_ITEM_NGRAMS = 20
+# Alignment is quadratic, so a longer item than this is matched in parts that overlap by half.
+ITEM_PART_WORDS = 512
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
@@ -40,26 +42,33 @@ class Matching:
     """What counts as a copy of an item. Words are runs of letters and digits, in any case.
 
     An alignment must earn ``min_similarity`` of what the item earns against itself, and at least as much as
-    ``min_words`` matching words; a shorter item must match wholly. The defaults find a copy with up to 40
-    percent of its words replaced, if runs of ``seed_words`` survive in it.
+    ``min_words`` matching words; a shorter item must match wholly. As much as ``enough_words`` is a copy
+    however long the item is. The defaults find a copy with up to 40 percent of its words replaced, if runs
+    of ``seed_words`` survive in it.
     """
 
     seed_words: int = 3
     min_similarity: float = 0.4
     min_words: int = 8
+    enough_words: int = 13
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item it holds a copy of: ``doc_id``, ``item_id`` and their best alignment.
 
     The alignment is its ``score``, its ``similarity`` from 0 to 1, and the document's words from ``word_start``
-    up to ``word_end``. Null texts, and texts or items shorter than a seed, match nothing. Rows that share an
-    id, null included, are reported once. If either table is empty, so is the result.
+    up to ``word_end``; for a very long item, those of its best part. Null texts, and texts or items shorter
+    than a seed, match nothing. Rows that share an id, null included, are reported once. If either table is
+    empty, so is the result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     listed = stored(_hashed_items(items, matching.seed_words))
     distinct_items = listed.dropDuplicates(["item"])
-    item_ngrams = distinct_items.select("item", F.posexplode("ngrams").alias("item_position", "ngram"))
+    item_ngrams = (
+        distinct_items.select("item", F.posexplode("ngrams").alias("position", "ngram"))
+        .groupBy("item", "ngram")
+        .agg(F.min("position").alias("item_position"))
+    )
     seeds = checkpointed(_rare_ngrams(texts, checkpointed(item_ngrams), matching.seed_words))
 
     hits = lookup(_occurrences(texts, seeds, matching.seed_words), measured(seeds), ["ngram"], "inner")
@@ -79,6 +88,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
     score, perfect = F.col("best.score"), F.col("perfect")
     similarity = score / perfect
     is_copy = (similarity >= matching.min_similarity) & (score >= F.least(perfect, F.lit(MATCH * matching.min_words)))
+    is_copy |= score >= MATCH * matching.enough_words
     best = F.max(F.struct(score, similarity.alias("similarity"), "best.word_start", "best.word_end"))
     copies = aligned.where(is_copy).join(listed.select("item", "item_id").distinct(), "item")
     return copies.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
@@ -96,7 +106,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
-    """Each ``item_id`` with its ``words`` and ``ngrams``. Equally worded ones have the same ``item``."""
+    """Each part of each ``item_id`` with its ``words`` and ``ngrams``. Equally worded ones have the same ``item``."""
 
     def item_words(texts: pa.Array) -> pa.Array:
         words, bounds = _word_hashes(texts)
@@ -108,7 +118,14 @@ def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
 
     hashed = text_function(item_words, "words array<bigint>, ngrams array<bigint>")(F.make_valid_utf8("text"))
     listed = items.select("item_id", hashed.alias("hashed")).select("item_id", "hashed.*")
-    return listed.where(F.size("words") >= seed_words).withColumn("item", F.xxhash64("words"))
+    stride = ITEM_PART_WORDS // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
+    parts = listed.where(F.size("words") >= seed_words).withColumn("start", F.explode(starts)).select(
+        "item_id",
+        F.slice("words", F.col("start"), ITEM_PART_WORDS).alias("words"),
+        F.slice("ngrams", F.col("start"), ITEM_PART_WORDS - seed_words + 1).alias("ngrams"),
+    )
+    return parts.withColumn("item", F.xxhash64("words"))
 
 
 def _rare_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:

@@ -52,12 +52,25 @@ def test_seeding_finds_what_aligning_all_pairs_finds(spark, many_partitions):
         for rate in [0, 0.1, 0.2, 0.3, 0.5, 0.8] * 12
     ]
     scores = [(d, i, best_score(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
-    expected = [(d, i, score) for d, i, score in scores if score >= max(16, 0.8 * len(items[i]) - 1e-9)]
+    expected = [(d, i, score) for d, i, score in scores if score >= max(16, min(4 * len(items[i]) / 5, 26))]
     assert 40 < len(expected) < 65
     found = find_contamination(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def test_a_long_enough_excerpt_of_a_long_item_is_a_copy(spark):
+    item = words(random.Random(4), 500)
+    excerpts = documents(spark, [" ".join(item[200 : 200 + size]) for size in (12, 13)])
+    assert tuples(find_contamination(excerpts, benchmark(spark, [" ".join(item)]))) == [(1, 0, 26, 0.026, 0, 13)]
+
+
+def test_very_long_and_repetitive_items_are_matched_to_their_end(spark):
+    long = words(random.Random(5), 5000)
+    texts, items = [" ".join(long[-20:]), "ab " * 20_000], [" ".join(long), "ab " * 20_000]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert sorted(tuples(found.select("doc_id", "item_id", "score"))) == [(0, 0, 40), (1, 1, 1024)]
+
+
 def test_stock_phrases_seed_nothing_but_a_much_copied_item_is_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "RARE_CONTEXTS", 5)
     chance, stock = random.Random(2), "which of the following"
