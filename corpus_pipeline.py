@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences. Each stage is written as Parquet and read by the next."""
+"""From raw documents to packed training sequences. Each stage is written as Parquet and read by the next.
+
+Every stage takes whole texts of any length and gives no rows for no documents. All but the last hand on the
+columns they were given, whatever their names, and look only at ``doc_id`` and ``text``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,28 +16,40 @@ from rollbook.llm.storage import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the weak-label classifier on the documents, and drop those that it rejects."""
+    """Train the weak-label classifier on the documents, and drop those that it rejects.
+
+    Texts that are null or have no words are rejected. Equal texts share their fate, whatever their ids.
+    """
     return drop_low_quality(docs, fit_quality_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by an overlap of 80 percent in five-word shingles, keep the one with the least id."""
+    """Of documents linked by an overlap of 80 percent in five-word shingles, keep the one with the least id.
+
+    Texts without words and rows without an id all stay, and so do repeats of a row that stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an exact or edited copy of a benchmark item."""
+    """Drop the documents that hold an exact or edited copy of a benchmark item.
+
+    Null and empty texts stay. Rows that share an id, or lack one, stay or go together.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mask, and change ``n_chars`` by as much as the text. No document is dropped."""
+    """Replace secrets by a mask, and change ``n_chars`` by as much as the text. All rows stay, and nulls stay null."""
     stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
     return redact_secrets(docs.withColumn("n_chars", stated - length)).withColumn("n_chars", stated + length)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
+    """Tokenise the documents and give each piece its place in a training sequence.
+
+    Every row is packed, also one that repeats or lacks its id. A null or empty text is just the end token.
+    """
     return packing_plan(docs)
 
 
