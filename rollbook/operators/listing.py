@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import all_of, as_condition, first_label, floor_div, record, true_labels
 from rollbook.functions.predicates import has_value, mentions
 from rollbook.functions.registry import apply_transform
-from rollbook.operators.ordering import first_rows, numbered
+from rollbook.operators.ordering import first_rows, numbered, with_count_up_to
 from rollbook.operators.reshape import chained, stacked
 from rollbook.operators.versions import latest_by
 
@@ -89,20 +89,23 @@ class Pager:
 
     ``OFFSET n`` would pull the first n rows through a single task, and numbering all rows would sort
     the table. Instead the ids are counted per span of time, which tells which few spans hold a page
-    and how many rows come before them. Only those spans are read again and sorted.
+    and how many rows come before them. Only those spans are read again and sorted. Spans begin at
+    estimated quantiles, so they are about equally full however the times are spread.
     """
 
-    SPANS = 10_000
+    SPANS = 1_000
 
     def __init__(self, rows: DataFrame, time_column: str, id_column: str):
         self._rows = rows
         self._order = [time_column, id_column]
-        micros = F.unix_micros(time_column)
-        self._earliest, latest = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-        self._width = (latest - self._earliest) // self.SPANS + 1
-        spans = rows.groupBy(floor_div(micros - self._earliest, self._width)).agg(F.count_distinct(id_column))
-        sizes = dict(spans.collect())
-        self._rows_before = list(accumulate((sizes.get(span, 0) for span in range(self.SPANS)), initial=0))
+        timed = rows.select(id_column, F.unix_micros(time_column).alias("_micros"))
+        shares = [span / self.SPANS for span in range(1, self.SPANS)]
+        cuts = sorted({int(cut) for cut in timed.approxQuantile("_micros", shares, 1 / self.SPANS)})
+        listed = timed.withColumn("_cuts", F.from_json(F.lit(str(cuts)), "array<bigint>"))
+        spans = with_count_up_to(listed, "_span", "_cuts", F.col("_micros"), len(cuts))
+        sizes = dict(spans.groupBy("_span").agg(F.count_distinct(id_column)).collect())
+        self._edges = [-(2**62), *cuts, 2**62]
+        self._rows_before = list(accumulate((sizes.get(span, 0) for span in range(len(cuts) + 1)), initial=0))
 
     def row_count(self) -> int:
         """The number of distinct rows in the table."""
@@ -116,8 +119,8 @@ class Pager:
 
     def _page(self, start: int, limit: int) -> DataFrame:
         first = bisect_right(self._rows_before, start) - 1
-        after = bisect_left(self._rows_before, start + limit)
-        begin, end = (F.timestamp_micros(F.lit(self._earliest + span * self._width)) for span in (first, after))
+        after = bisect_left(self._rows_before, min(start + limit, self.row_count()))
+        begin, end = (F.timestamp_micros(F.lit(self._edges[span])) for span in (first, after))
         time, skipped = F.col(self._order[0]), self._rows_before[first]
         nearby = self._rows.where((time >= begin) & (time < end)).dropDuplicates(self._order)
         ranked = first_rows(nearby, self._order, start + limit - skipped, "_rank")

@@ -86,6 +86,17 @@ def threshold_runs(
     )
 
 
+def silences(points: DataFrame, series: Sequence[str], longer_than_seconds: int) -> DataFrame:
+    """The long gaps between a series' neighbouring points, from ``silent_from`` to ``silent_to``."""
+    # No such gap fits within one period of that length, so only each period's first and last point are shuffled.
+    periods = points.groupBy(*series, period_start("point_time", longer_than_seconds).alias("period")).agg(
+        F.min("point_time").alias("silent_to"), F.max("point_time").alias("last")
+    )
+    gaps = scan(periods, series, ["period"], silent_from=previous("last"))
+    is_long = micros_until("silent_from", F.col("silent_to")) > longer_than_seconds * MICROS_PER_SECOND
+    return gaps.where(is_long).select(*series, "silent_from", "silent_to")
+
+
 def _one_reading_per_time(points: DataFrame, series: Sequence[str]) -> DataFrame:
     """Of a series' finite readings at one time, the one with the highest id."""
     finite = points.where(is_finite("reading"))

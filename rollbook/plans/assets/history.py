@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import first_label
-from rollbook.functions.json_text import integer_at, object_tree, string_at
+from rollbook.functions.json_text import integer_at, object_tree, string_at, within_parser_depth
 from rollbook.functions.paths import project_id
 from rollbook.functions.times import Instant
 from rollbook.operators.versions import alive_during, live_as_of, with_last_kept
@@ -88,6 +88,7 @@ def asset_sql_query(
         "tier": string_at(resource, "$.spec.tier"),
         "replicas": integer_at(resource, "$.spec.replicas"),
     }
-    assets = assets_as_of(spark, data_dir).withColumn("resource", object_tree("body")).withColumns(derived)
+    assets = assets_as_of(spark, data_dir).withColumn("resource", within_parser_depth("body"))
+    assets = assets.withColumn("resource", object_tree("resource")).withColumns(derived)
     assets.createOrReplaceTempView("current_assets")
     return spark.sql(statement, dict(parameters or {}))

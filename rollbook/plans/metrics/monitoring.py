@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import as_condition, matches_whole, record, sum_or_zero
 from rollbook.functions.paths import segment
 from rollbook.functions.predicates import during, equals, field
-from rollbook.functions.times import HOUR, MINUTE, Instant
+from rollbook.functions.times import HOUR, MINUTE, Instant, instant
 from rollbook.operators.intervals import covers_of, uncovered
-from rollbook.operators.series import ALIGNERS, aligned, counter_rates, threshold_runs
+from rollbook.operators.joins import lookup
+from rollbook.operators.series import ALIGNERS, aligned, counter_rates, silences, threshold_runs
 from rollbook.operators.versions import latest_by
+from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources
 from rollbook.sources.inputs import SERIES, load
@@ -98,15 +100,39 @@ def metric_incidents_snoozed(
     return uncovered(incidents, covers, incident).withColumnsRenamed({"start": "alert_from", "end": "alert_to"})
 
 
+def monitored_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``name`` and ``parent`` of the instances that are expected to send points."""
+    monitored = field("labels.monitored").alias("monitored")
+    return current_resources(spark, data_dir, ["instances"], "parent", monitored).where(equals("monitored", "true"))
+
+
+@job
+def metric_absence_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    longer_than_seconds: int = HOUR,
+    start: Instant = "2024-03-01T00:00:00Z",
+    end: Instant = NOW,
+) -> DataFrame:
+    """Evaluate an absence condition over history: find every long stretch in which a monitored instance sent nothing.
+
+    Stretches are cut at the interval's ends, so an instance that never reported gives one row for all of it.
+    """
+    expected = checkpointed(monitored_instances(spark, data_dir).select(F.col("name").alias("resource_name")))
+    points = load(spark, data_dir, "metric_points").where(during("point_time", start, end))
+    edges = expected.withColumn("point_time", F.explode(F.array(instant(start), instant(end))))
+    found = silences(edges.union(points.select(*edges.columns)), ["resource_name"], longer_than_seconds)
+    return lookup(found, expected, ["resource_name"], "left_semi")
+
+
 @job
 def metric_missing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise monitoring per project, naming and warning of the monitored instances that sent nothing."""
-    monitored = field("labels.monitored").alias("monitored")
-    instances = current_resources(spark, data_dir, ["instances"], "parent", monitored)
     points = load(spark, data_dir, "metric_points")
     sent = points.groupBy(F.col("resource_name").alias("name")).agg(F.count_distinct("point_id").alias("points"))
     summary = (
-        instances.where(equals("monitored", "true"))
+        monitored_instances(spark, data_dir)
         .join(sent, "name", "left")
         .groupBy("parent")
         .agg(

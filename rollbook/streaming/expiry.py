@@ -44,6 +44,8 @@ class RowExpiry:
         self, changes: DataFrame, until: Instant | None = None, trigger: Trigger = CONTINUOUSLY
     ) -> StreamingQuery:
         """Follow a stream. Its clock is the latest arrival seen, but never passes ``until``."""
+        if until is not None and epoch_micros(until) < self._clock():
+            raise ValueError(f"rows have already been expired beyond {until}")
 
         def apply(batch: DataFrame, tag: str) -> None:
             oldest, newest = batch.agg(F.unix_micros(F.min("source_ts")), F.unix_micros(F.max("received_at"))).first()

@@ -2,12 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from configparser import ConfigParser
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from rollbook.plans.catalog import all_jobs, expected_sql
+from rollbook.workspace import concurrently
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -31,7 +33,7 @@ def check(spark, name, data_dir):
 def checks(request, spark, sample_dir, awkward_dir):
     """The selected checks, several running at a time: on tiny tables a job mostly waits for Spark to plan."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(p["name"], p["tables"]): pool.submit(check, spark, p["name"], folders[p["tables"]]) for p in selected}
     pool.shutdown(cancel_futures=True)
@@ -41,3 +43,12 @@ def checks(request, spark, sample_dir, awkward_dir):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_job_gives_the_expected_rows(checks, name, tables):
     checks[name, tables].result()
+
+
+def test_cutting_groups_into_slices_changes_no_result(spark, awkward_dir, many_partitions):
+    names = """
+        asset_history_window asset_version_diff country_numeric_profile firewall_rule_order metric_counter_rates
+        metric_incidents_snoozed request_latency_percentiles rows_apply_mutations share_clients_remove_once
+        store_split_points stream_state_report
+    """
+    concurrently(spark, *[partial(check, spark, name, awkward_dir) for name in names.split()])

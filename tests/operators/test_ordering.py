@@ -92,6 +92,13 @@ def test_pages_at_an_offset_count_each_id_once(spark, rows_per_second):
     assert sorted(tuples(pages)) == [(page, n, n) for page, n in zip("aabbc", (0, 1, 19_999, 20_000, 29_999))]
 
 
+def test_one_far_off_time_does_not_make_a_page_sort_the_table(spark, monkeypatch):
+    monkeypatch.delattr(ordering, "numbered")
+    seconds = F.when(F.col("id") == 29_999, 10**11).otherwise(F.col("id"))
+    pager = Pager(spark.range(30_000).withColumn("time", F.timestamp_seconds(seconds)), "time", "id")
+    assert tuples(pager.pages({"deep": 20_000}, limit=1).select("row_index", "id")) == [(20_000, 20_000)]
+
+
 @pytest.mark.parametrize("limit", [5, 20_000, None])
 def test_listings_sort_nulls_last_and_limit_after_filtering(rows, limit):
     listed = list_records(rows, {"at": F.col("position")}, ["~value", "position"], ["position < 50"], limit)
