@@ -6,14 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The intermediate arrays of this much text still fit a processor's cache.
 SLICE_BYTES = 2**19
+BATCH_BYTES = 2**21
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session hand texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default of 64 MB leaves hundreds of megabytes of buffers in each executor, outside its heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return rows
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of about ``max_bytes`` of text. No text is cut, and there is at least one run."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import in_small_batches
 from rollbook.llm.decontamination import find_contamination
 from rollbook.llm.near_duplicates import MinHash, near_duplicate_groups
 from rollbook.llm.packing import pack_pieces, token_pieces
@@ -63,7 +64,7 @@ NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations``."""
-    return spark.read.parquet(literal(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return in_small_batches(spark.read.parquet(literal(f"{data_dir.rstrip('/')}/{name}.parquet")))
 
 
 def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from rollbook.llm.batches import bounds_of, strings
 
 WORD_BPE = "word_bpe_49k.json"
 # Text is encoded in slices of this size. Each one costs a pass over the remembered words.
-ENCODE_SLICE_BYTES = 2**22
-MAX_REMEMBERED_PIECES = 2**19
-MAX_REMEMBERED_BYTES = 2**26
+ENCODE_SLICE_BYTES = 3 * 2**20
+MAX_REMEMBERED_PIECES = 2**18
+MAX_REMEMBERED_BYTES = 2**24
 
 # The pre-tokenizer pattern of word-level BPE vocabularies. No match of it holds or looks at white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -123,7 +123,9 @@ class SharedEncoder:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"], self._special_strings_as_text)
-        return state["encoder"].encode(texts)
+        encoded = state["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
+        return encoded
 
 
 def _drops_white_space(definition: dict) -> bool:

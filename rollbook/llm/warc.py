@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.llm.batches import slices
+from rollbook.llm.batches import BATCH_BYTES, slices
 from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts
 from rollbook.llm.warc_records import Stretch, encode_record, salvage, sha1_base32
 from rollbook.operators.joins import lookup, measured
@@ -21,7 +21,6 @@ from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed_with_totals
 
 PAGE_URN = "urn:page:"
-_BATCH_BYTES = 2**23
 _STRETCHES = pa.schema({
     "path": pa.string(),
     "start": pa.int64(),
@@ -141,7 +140,7 @@ def _batched(path: str, stretches: Iterable[Stretch]) -> Iterator[pa.RecordBatch
             row |= {"payload": record.payload, "payload_sha1": sha1_base32(record.payload)}
         rows.append(row)
         size += len(row.get("payload", b"")) + 1024
-        if size >= _BATCH_BYTES:
+        if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _STRETCHES)
             rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _STRETCHES)
