@@ -7,6 +7,7 @@ columns they were given, whatever their names, and look only at ``doc_id`` and `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.batches import in_small_batches
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.near_duplicates import drop_near_duplicates
 from rollbook.llm.quality import drop_low_quality, fit_quality_model
@@ -20,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts that are null or have no words are rejected. Equal texts share their fate, whatever their ids.
     """
-    return drop_low_quality(docs, fit_quality_model(docs))
+    return drop_low_quality(docs, fit_quality_model(in_small_batches(docs)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words and rows without an id all stay, and so do repeats of a row that stays.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +37,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay. Rows that share an id, or lack one, stay or go together.
     """
-    return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_small_batches(docs), corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mask, and change ``n_chars`` by as much as the text. All rows stay, and nulls stay null."""
     stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
-    return redact_secrets(docs.withColumn("n_chars", stated - length)).withColumn("n_chars", stated + length)
+    masked = redact_secrets(in_small_batches(docs).withColumn("n_chars", stated - length))
+    return masked.withColumn("n_chars", stated + length)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row is packed, also one that repeats or lacks its id. A null or empty text is just the end token.
     """
-    return packing_plan(docs)
+    return packing_plan(in_small_batches(docs))
 
 
 STAGES = [
