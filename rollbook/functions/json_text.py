@@ -26,7 +26,9 @@ _MARK = f"~{uuid.uuid4().hex[:12]}"
 _END, _OPEN, _CLOSE = f"{_MARK}.", f"{_MARK}<", f"{_MARK}>"
 _STAND_INS = {'"': f"{_MARK}q", "\\": f"{_MARK}b"}
 
-_MAY_BE_RESPELT = r"[:,\[]\s*+(?:-0|-?+\d++(?:[.eE]|(?<=\d{19})))"
+# The last digit of a value that has a sign, fraction or exponent, or too many digits for 64 bits.
+_MAY_BE_RESPELT = r"\d(?=\s*+[,}\]])(?<=[.eE+-]\d{1,18}|\d{19})"
+# Strings, plain integers and all else since the last match, and then any other number that is no key.
 _UP_TO_RESPELT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+)'
     r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
