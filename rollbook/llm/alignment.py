@@ -5,6 +5,8 @@ import numpy as np
 # What a matching word earns, and what a replaced word and an added or missing word cost.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
+_BLOCK_BITS = 2**14
+
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score of any part of the item against any part of the passage, and that part's start and end.
@@ -16,6 +18,26 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return score, end - length, end
 
 
+def common_length(first: list[int], second: list[int]) -> int:
+    """The length of the longest common subsequence. No alignment has more matches than that.
+
+    A row of the table is the bits of an integer (Crochemore et al., 2001), taken in blocks to bound the memory.
+    """
+    length, carries = 0, [0] * len(second)
+    for start in range(0, len(first), _BLOCK_BITS):
+        block, places = first[start : start + _BLOCK_BITS], {}
+        for place, value in enumerate(block):
+            places[value] = places.get(value, 0) | 1 << place
+        row = ones = (1 << len(block)) - 1
+        for index, value in enumerate(second):
+            if value in places or carries[index]:
+                matches = row & places.get(value, 0)
+                total = row + matches + carries[index]
+                row, carries[index] = (total | (row ^ matches)) & ones, total >> len(block)
+        length += len(block) - row.bit_count()
+    return length
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score and the first lengths of item and passage at which it is reached."""
     best = (0, 0, 0)

@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where words were replaced, added or left out.
 
-The corpus is read once to learn which of the items' n-grams are rare in it, and again to join those seeds to
-the passages that hold them. Only such passages are aligned with their items. Texts meet the benchmark through
-a bit filter of fixed size and equality joins, so the benchmark may be of any size.
+Every n-gram of an item is a seed. The corpus is read once to find the passages that hold a seed, and again to
+align them with their items, so whether a copy is found doesn't depend on how many others there are. Texts meet
+the benchmark through a bit filter of fixed size and equality joins, so the benchmark may be of any size.
 """
 
 from collections.abc import Iterator
@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.alignment import MATCH, local_alignment
-from rollbook.llm.batches import slices, struct_array, text_function
+from rollbook.llm.alignment import MATCH, common_length, local_alignment
+from rollbook.llm.batches import bounds_of, owners, slices, struct_array, text_function
 from rollbook.llm.storage import stored
 from rollbook.llm.words import GOLDEN_GAMMA, Words, ngrams
 from rollbook.operators.joins import lookup, measured
@@ -27,14 +27,18 @@ FILTER_BYTES = 2**24
 RARE_CONTEXTS, DOCUMENTS_PER_CONTEXT = 64, 10_000
 # An n-gram that the items use more often than this belongs to their template.
 RARE_USES = 16
-# A passage needs two seeds of an item that has more n-grams than this, and one of a shorter item.
+# A passage is distinctive with two rare seeds of an item that has more n-grams than this, or one of a shorter item.
 SHORT_ITEM_NGRAMS = 20
+# Any other passage is a mere stock phrase if it earns less than this many matching words, and than the whole item.
+STOCK_PHRASE_WORDS = 8
 # Alignment is quadratic, so a longer item than this is matched in parts that overlap by half.
 ITEM_PART_WORDS = 512
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _FILTER_PAGE_BYTES = 2**16
+_ITEMS_PER_ROW = 2**10
+_ALIGNMENTS = "array<struct<item: bigint, perfect: bigint, score: bigint, word_start: bigint, word_end: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class Matching:
     An alignment must earn ``min_similarity`` of what the item earns against itself, and at least as much as
     ``min_words`` matching words; a shorter item must match wholly. As much as ``enough_words`` is a copy
     however long the item is. The defaults find a copy with up to 40 percent of its words replaced, if runs
-    of ``seed_words`` survive in it.
+    of ``seed_words`` survive in it. Stock phrases of under ``STOCK_PHRASE_WORDS`` don't count at any threshold.
     """
 
     seed_words: int = 3
@@ -69,28 +73,29 @@ def find_contamination(documents: DataFrame, items: DataFrame, matching: Matchin
         .groupBy("item", "ngram")
         .agg(F.min("position").alias("item_position"))
     )
-    seeds = checkpointed(_rare_ngrams(texts, checkpointed(item_ngrams), matching.seed_words))
+    seeds = checkpointed(item_ngrams)
+    is_distinctive = F.lit(True)
+    # Higher thresholds reject stock phrases by themselves, which saves a pass over the corpus.
+    if min(matching.min_words, matching.enough_words) < STOCK_PHRASE_WORDS:
+        seeds = checkpointed(_rated_ngrams(texts, seeds, matching.seed_words))
+        is_distinctive = F.count_if("is_rare") >= F.max("needed")
 
     hits = lookup(_occurrences(texts, seeds, matching.seed_words), measured(seeds), ["ngram"], "inner")
     # A diagonal is where the item would begin in the document. There are no more of them than words in both.
     diagonals = F.sort_array(F.collect_set(F.col("position") - F.col("item_position")))
-    candidates = (
-        hits.groupBy("doc_id", "item", "needed")
-        .agg(diagonals.alias("diagonals"), F.count("*").alias("seeds"))
-        .where(F.col("seeds") >= F.col("needed"))
-    )
-    candidates = measured(lookup(candidates, distinct_items.select("item", "words"), ["item"], "inner"))
-    align = text_function(_best_alignments, "score bigint, word_start bigint, word_end bigint")
-    aligned = lookup(texts, candidates, ["doc_id"], "inner").select(
-        "doc_id", "item", align("text", "words", "diagonals").alias("best"), (MATCH * F.size("words")).alias("perfect")
-    )
-
-    score, perfect = F.col("best.score"), F.col("perfect")
-    similarity = score / perfect
-    is_copy = (similarity >= matching.min_similarity) & (score >= F.least(perfect, F.lit(MATCH * matching.min_words)))
-    is_copy |= score >= MATCH * matching.enough_words
-    best = F.max(F.struct(score, similarity.alias("similarity"), "best.word_start", "best.word_end"))
-    copies = aligned.where(is_copy).join(listed.select("item", "item_id").distinct(), "item")
+    pairs = hits.groupBy("doc_id", "item").agg(diagonals.alias("diagonals"), is_distinctive.alias("is_distinctive"))
+    pairs = lookup(pairs, distinct_items.select("item", "words"), ["item"], "inner")
+    # A text is split into words once for a whole page of items, and the pages keep the rows small.
+    page = F.pmod("item", F.lit(listed.count() // _ITEMS_PER_ROW + 1)).alias("page")
+    candidate = F.struct("item", "words", "diagonals", _least_score(matching).alias("least"))
+    candidates = pairs.groupBy("doc_id", page).agg(F.collect_list(candidate).alias("candidates"))
+    align = text_function(_best_alignments, _ALIGNMENTS)
+    # The candidates grow with the corpus, so they are never broadcast.
+    aligned = lookup(texts, candidates.hint("merge"), ["doc_id"], "inner")
+    aligned = aligned.select("doc_id", align("text", "candidates").alias("found")).select("doc_id", F.inline("found"))
+
+    best = F.max(F.struct("score", (F.col("score") / F.col("perfect")).alias("similarity"), "word_start", "word_end"))
+    copies = aligned.join(listed.select("item", "item_id").distinct(), "item")
     return copies.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
@@ -100,6 +105,17 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, matching: Matching
     return lookup(documents, measured(contaminated), ["doc_id"], "left_anti")
 
 
+def _least_score(matching: Matching) -> Column:
+    """The score from which an alignment with an item's ``words`` is a copy."""
+    perfect = MATCH * F.size("words")
+    # The product may be rounded either way, so the quotient decides.
+    below = F.floor(perfect * F.lit(matching.min_similarity))
+    similar = F.when(below / perfect >= matching.min_similarity, below).otherwise(below + 1)
+    least = F.greatest(similar, F.least(perfect, F.lit(MATCH * matching.min_words)))
+    beyond_stock = F.when(~F.col("is_distinctive"), F.least(perfect, F.lit(MATCH * STOCK_PHRASE_WORDS)))
+    return F.greatest(F.least(least, F.lit(MATCH * matching.enough_words)), beyond_stock)
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
     return words.hashes(), words.bounds
@@ -128,12 +144,12 @@ def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
     return parts.withColumn("item", F.xxhash64("words"))
 
 
-def _rare_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:
-    """The items' n-grams that are stock phrases neither of the corpus nor of the items, and the seeds ``needed``.
+def _rated_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:
+    """Whether each n-gram ``is_rare`` in the corpus and among the items, and how many rare ones are ``needed``.
 
     In the corpus, what counts is the number of different pairs of words around an n-gram. Unlike a count of
     occurrences, it stays low for an item that was copied a million times. It also does inside a long stock
-    phrase, which is then left to the alignment to reject. An item always keeps the rarer half of its n-grams.
+    phrase, which is then left to the alignment to reject. The rarer half of an item always counts as rare.
     """
     surroundings = _occurrences(texts, item_ngrams, seed_words).select("ngram", "context").distinct()
     counts = chained([surroundings, item_ngrams]).groupBy("ngram")
@@ -144,7 +160,7 @@ def _rare_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> D
         "is_rare": F.col("commonness") <= F.median("commonness").over(item),
         "needed": F.when(F.count("*").over(item) > SHORT_ITEM_NGRAMS, 2).otherwise(1),
     })
-    return rated.where("is_rare").select("ngram", "item", "item_position", "needed")
+    return rated.select("ngram", "item", "item_position", "is_rare", "needed")
 
 
 def _occurrences(texts: DataFrame, wanted: DataFrame, seed_words: int) -> DataFrame:
@@ -195,16 +211,32 @@ def _bit_filter(wanted: DataFrame) -> np.ndarray:
     return whole.ravel()
 
 
-def _best_alignments(texts: pa.Array, items: pa.Array, diagonals: pa.Array) -> pa.Array:
-    """Align each item with the passages around its diagonals, which reach an item's length to either side."""
+def _best_alignments(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+    """For each text, the best alignment with each of its candidate items that earns the item's ``least`` score."""
     words, bounds = _word_hashes(texts)
-    best = np.zeros((3, len(texts)), np.int64)
-    for row, (item, starts) in enumerate(zip(items, diagonals)):
+    rows, pairs = owners(bounds_of(pc.list_value_length(candidates).to_numpy())), candidates.flatten()
+    least = pairs.field("least").to_numpy()
+    best = np.zeros((3, len(pairs)), np.int64)
+    for pair, (row, item, starts) in enumerate(zip(rows, pairs.field("words"), pairs.field("diagonals"))):
         document = words[bounds[row] : bounds[row + 1]].view(np.int64)
-        item, starts = item.values.to_numpy(), starts.values.to_numpy()
-        for close in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * len(item)) + 1):
-            first = max(close[0] - len(item), 0)
-            score, start, end = local_alignment(item, document[first : close[-1] + 2 * len(item)])
-            if score > best[0, row]:
-                best[:, row] = score, first + start, first + end
-    return struct_array(score=best[0], word_start=best[1], word_end=best[2])
+        best[:, pair] = _best_alignment(document, item.values.to_numpy(), starts.values.to_numpy(), least[pair])
+    is_copy = best[0] >= least
+    perfect = MATCH * pc.list_value_length(pairs.field("words")).to_numpy().astype(np.int64)
+    found = struct_array(item=pairs.field("item"), perfect=perfect, score=best[0], word_start=best[1], word_end=best[2])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[is_copy], np.arange(len(texts) + 1)), found.filter(is_copy))
+
+
+def _best_alignment(document: np.ndarray, item: np.ndarray, diagonals: np.ndarray, least: int) -> tuple[int, int, int]:
+    """Align an item with the passages around its diagonals, which reach an item's length to either side.
+
+    A passage is skipped only if it has too few of the item's words in order to earn the least score.
+    """
+    best = (0, 0, 0)
+    for close in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 3 * len(item)) + 1):
+        first = max(close[0] - len(item), 0)
+        passage = document[first : close[-1] + 2 * len(item)]
+        if MATCH * common_length(item.tolist(), passage.tolist()) >= least:
+            score, start, end = local_alignment(item, passage)
+            if score > best[0]:
+                best = (score, first + start, first + end)
+    return best

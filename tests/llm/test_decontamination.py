@@ -1,13 +1,14 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import decontamination
 from rollbook.llm.alignment import GAP, MATCH, MISMATCH, local_alignment
 from rollbook.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named, words
 from tests.support import assert_same_rows, tuples
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
@@ -58,6 +59,30 @@ def test_seeding_finds_what_aligning_all_pairs_finds(spark, many_partitions):
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+@pytest.mark.parametrize(("size", "replaced"), [(15, 4), (25, 8), (38, 15)])
+def test_thousands_of_edited_copies_do_not_hide_each_other(spark, size, replaced):
+    def trigrams(text):
+        return set(zip(text, text[1:], text[2:]))
+
+    chance = random.Random(size)
+    item = words(chance, size)
+    texts = [words(chance, 3) + edited(chance, " ".join(item), replaced).split() for _ in range(3000)]
+    scores = [(doc, best_score(item, text)) for doc, text in enumerate(texts) if trigrams(text) & trigrams(item)]
+    expected = [(doc, score) for doc, score in scores if score >= max(16, min(4 * size / 5, 26))]
+    found = find_contamination(documents(spark, map(" ".join, texts)), benchmark(spark, [" ".join(item)]))
+    found = sorted(tuples(found.select("doc_id", "score")))
+    assert len(found) == len(expected) > 2990
+    assert found == expected
+
+
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark):
+    chance = random.Random(6)
+    passage = words(chance, 14)
+    items, text = [passage + words(chance, 40) for _ in range(20)], words(chance, 9) + passage
+    found = find_contamination(documents(spark, [" ".join(text)]), benchmark(spark, map(" ".join, items)))
+    assert sorted(tuples(found.select("item_id", "score"))) == [*enumerate(best_score(item, text) for item in items)]
+
+
 def test_a_long_enough_excerpt_of_a_long_item_is_a_copy(spark):
     item = words(random.Random(4), 500)
     excerpts = documents(spark, [" ".join(item[200 : 200 + size]) for size in (12, 13)])
