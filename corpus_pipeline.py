@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import in_small_batches
 from rollbook.llm.decontamination import drop_contaminated
 from rollbook.llm.near_duplicates import drop_near_duplicates
+from rollbook.llm.packing import assemble_sequences
 from rollbook.llm.quality import drop_low_quality, fit_quality_model
-from rollbook.llm.queries import all_documents, corpus_table, packing_plan
+from rollbook.llm.queries import all_documents, corpus_table, placed_pieces
 from rollbook.llm.secret_scan import redact_secrets
 from rollbook.llm.storage import stored
 
@@ -48,11 +49,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence.
+    """Tokenise the documents and give each piece, with its token ``ids``, its place in a training sequence.
 
     Every row is packed, also one that repeats or lacks its id. A null or empty text is just the end token.
     """
-    return packing_plan(in_small_batches(docs))
+    return placed_pieces(in_small_batches(docs))
 
 
 STAGES = [
@@ -65,8 +66,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Their results are kept under ``spark.checkpoint.dir``."""
+    """Apply all stages to the table ``documents``, and join the placed pieces into one row per sequence.
+
+    A row has its ``sequence_id``, the token ``ids`` as little-endian 32-bit values, and its pieces' ``doc_ids`` and
+    ``lengths``. The sequences and the stages' results are kept under ``spark.checkpoint.dir``.
+    """
     docs = all_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return stored(assemble_sequences(docs))

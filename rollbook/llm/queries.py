@@ -10,8 +10,10 @@ from rollbook.llm.packing import pack_pieces, token_pieces
 from rollbook.llm.quality import fit_quality_model, score_quality
 from rollbook.llm.secret_scan import PATTERN_KINDS, find_secrets
 from rollbook.llm.sharding import shuffle_into_shards
+from rollbook.llm.storage import stored
 from rollbook.llm.tokens import tokenizer_file
 from rollbook.llm.warc import page_id_of, quarantine_gaps, read_archives, write_archives
+from rollbook.operators.joins import lookup, measured
 from rollbook.sources.folders import literal
 from rollbook.sources.inputs import spread
 from rollbook.workspace import output_folder
@@ -147,6 +149,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(all_documents(spark, data_dir))
 
 
+def placed_pieces(documents: DataFrame) -> DataFrame:
+    """Each piece's place among the sequences, with its token ``ids``. They wait in a table while lengths are packed."""
+    pieces = token_pieces(documents, tokenizer_file(), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
+    pieces = stored(pieces.withColumns({"ids_crc32": F.crc32("ids"), "piece_id": F.monotonically_increasing_id()}))
+    places = pack_pieces(pieces.select("piece_id", "length"), capacity=SEQUENCE_TOKENS).drop("length")
+    return lookup(pieces, measured(places), ["piece_id"], "inner").drop("piece_id")
+
+
 def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each piece's place among the sequences. A checksum stands for its ids, so no token is stored or shuffled."""
     path = tokenizer_path or tokenizer_file()
