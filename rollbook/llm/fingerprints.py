@@ -18,13 +18,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import ColumnOrName
-from rollbook.llm.batches import bounds_of, owners, strings, struct_array, text_function
+from rollbook.llm.alignment import common_length
+from rollbook.llm.batches import bounds_of, owners, ranges, strings, struct_array, text_function
 from rollbook.llm.words import GOLDEN_GAMMA, mixed
 
 # An anchor as stored: how far it ends after the one before, and its hash.
 _ANCHOR = np.dtype([("step", "u1"), ("hash", "<u4")])
 # Texts are padded with a code point that none can hold, so that their ends and short texts get anchors too.
 _PADDING = "\ud800"
+# Up to this many equal anchors for each, listing the pairs is the faster of two exact ways to match them.
+_FEW_PARTNERS = 4
 
 
 @dataclass(frozen=True)
@@ -126,17 +129,26 @@ def _decoded(fingerprint: str) -> np.ndarray:
 def _likeness(first: np.ndarray, second: np.ndarray) -> float:
     if not len(first) or not len(second):
         return float(len(first) == len(second))
-    _, in_first, in_second = np.intersect1d(_occurrences(first), _occurrences(second), True, return_indices=True)
-    return 2 * _longest_ascent(in_second[np.argsort(in_first)]) / (len(first) + len(second))
-
-
-def _occurrences(anchors: np.ndarray) -> np.ndarray:
-    """Each hash with the number of times it came before, so that repetitive texts match one to one."""
-    order = np.argsort(anchors["hash"], kind="stable")
-    ordered = anchors["hash"][order]
-    numbered = np.empty(len(order), np.int64)
-    numbered[order] = (np.arange(len(order)) - np.searchsorted(ordered, ordered)) << 32 | ordered
-    return numbered
+    return 2 * _matches_in_order(first["hash"], second["hash"]) / (len(first) + len(second))
+
+
+def _matches_in_order(first: np.ndarray, second: np.ndarray) -> int:
+    """The length of the longest common subsequence, in which a repeated hash may match any of its occurrences."""
+    head = _common_start(first, second)
+    tail = _common_start(first[head:][::-1], second[head:][::-1])
+    first, second = first[head : len(first) - tail], second[head : len(second) - tail]
+    order = np.argsort(second, kind="stable")
+    starts, ends = (np.searchsorted(second[order], first, side) for side in ("left", "right"))
+    partners = ends - starts
+    if partners.sum() > _FEW_PARTNERS * (len(first) + len(second)):
+        return head + tail + common_length(first[partners > 0].tolist(), second.tolist())
+    # An anchor's partners are listed last first, so an ascent takes at most one of them.
+    return head + tail + _longest_ascent(order[::-1][ranges(len(second) - ends, partners)])
+
+
+def _common_start(first: np.ndarray, second: np.ndarray) -> int:
+    shorter = min(len(first), len(second))
+    return int(np.append(first[:shorter] != second[:shorter], True).argmax())
 
 
 def _longest_ascent(positions: np.ndarray) -> int:

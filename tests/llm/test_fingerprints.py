@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from rollbook.llm.fingerprints import Syncmers, anchor_positions, likeness
+from rollbook.llm.fingerprints import Syncmers, _likeness, anchor_positions, likeness
 from rollbook.llm.words import GOLDEN_GAMMA
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named
 from tests.support import evaluate, tuples
@@ -53,6 +53,28 @@ def test_likeness_follows_the_share_that_is_kept_in_order(spark):
     assert tuples(rows.select(likeness(*map(Syncmers().fingerprint, "ba")))) == [(alike,) for alike in found]
 
 
+def test_losing_the_first_of_a_recurring_line_costs_only_that_line():
+    chance = random.Random(4)
+    line = prose(chance, 40)
+    text = "".join(f"{prose(chance, 40)}\n{line}\n" for _ in range(30))
+    assert _likeness(*Syncmers().anchors([text, text.replace(line, "", 1) + "The end."])) > 0.98
+
+
+@pytest.mark.parametrize("kinds", [2, 5, 40])
+def test_likeness_counts_the_longest_common_subsequence(kinds, monkeypatch):
+    monkeypatch.setattr("rollbook.llm.alignment._BLOCK_BITS", 7)
+    chance = random.Random(kinds)
+    for _ in range(100):
+        first, second = (chance.choices(range(kinds), k=chance.randint(1, 70)) for _ in range(2))
+        row = [0] * (len(second) + 1)
+        for code in first:
+            above, row = row, [0]
+            for column, other in enumerate(second):
+                row.append(max(above[column] + (code == other), above[column + 1], row[-1]))
+        anchors = [np.array(codes, [("hash", "<u4")]) for codes in (first, second)]
+        assert _likeness(*anchors) == 2 * row[-1] / (len(first) + len(second))
+
+
 def test_odd_rows(spark):
     prints = evaluate(spark, Syncmers().fingerprint("v"), ODD_TEXTS * 2)
     assert prints[: len(ODD_TEXTS)] == prints[len(ODD_TEXTS) :]
