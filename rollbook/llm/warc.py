@@ -82,7 +82,7 @@ def read_archives(spark: SparkSession, folder: str, *, max_record_bytes: int = 2
 
     A record has its header ``fields`` by lower-case name, ``http_headers``, the ``payload`` and that
     payload's ``payload_sha1`` in base32. A gap has only the ``problem`` with which it began. Checked are
-    gzip framing and checksums, the header, the length and the block digest; a record or member larger
+    gzip framing and checksums, the header, the length and the block digest; a single record larger
     than ``max_record_bytes`` is reported as a gap. Files are streamed, each by one task.
     """
 

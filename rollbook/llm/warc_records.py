@@ -4,8 +4,10 @@ import base64
 import hashlib
 import io
 import re
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -19,6 +21,10 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _POSSIBLE_START = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _LONGEST_START = len(b"WARC/0.18\r\n")
 _CHUNK_BYTES = 2**14
+# A member with more content than this is inflated twice: to check it, and to read it.
+_SMALL_MEMBER_BYTES = 2**22
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_LABELS = tuple(f"{algorithm}:" for algorithm in _DIGESTS)
 _GZIP = zlib.MAX_WBITS | 16
 
 
@@ -59,23 +65,90 @@ def encode_record(fields: Mapping[str, str], block: bytes, compression_level: in
 
 
 def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Stretch]:
-    """Account for every byte of a seekable file, compressed by record or plain, holding one record at a time.
+    """Account for every byte of a seekable file, plain or in gzip members of any size, holding one record at a time.
 
     After a failed check, the search for the next gzip member or version line starts one byte behind the
-    failed record's start, so a wrong length can't swallow the records that follow.
+    failed record's start, so a wrong length can't swallow the records that follow. A member's content is
+    searched in the same way. Its records, and one gap if any were lost, all have the member's start and end.
     """
+    return _stretches(file, size, max_record_bytes, _read_at)
+
+
+class _Member:
+    """The content of a gzip member, inflated on demand. Seeking forgets all that lies before the new position.
+
+    ``end`` is how far the file has been used, and ``problem`` why the content stopped short, if it did.
+    """
+
+    def __init__(self, file: BinaryIO, start: int):
+        self.end, self.problem = start, None
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP)
+        self._held, self._forgotten, self._taken = bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self._forgotten + self._taken
+
+    def seek(self, at: int) -> int:
+        while self._forgotten < at and (self._held or self._inflate(at - self._forgotten)):
+            count = min(at - self._forgotten, len(self._held))
+            del self._held[:count]
+            self._forgotten += count
+        self._taken = 0
+        return self._forgotten
+
+    def read(self, count: int) -> bytes:
+        while (missing := self._taken + count - len(self._held)) > 0 and self._inflate(missing):
+            pass
+        data = bytes(memoryview(self._held)[self._taken : self._taken + count])
+        self._taken += len(data)
+        return data
+
+    def readline(self, limit: int) -> bytes:
+        stop = self._taken + limit
+        while (found := self._held.find(b"\n", self._taken, stop)) < 0:
+            if len(self._held) >= stop or not self._inflate(_CHUNK_BYTES):
+                return self.read(limit)
+        return self.read(found + 1 - self._taken)
+
+    def _inflate(self, wanted: int) -> bool:
+        """Hold up to so many more bytes, unless the content has ended."""
+        if self._inflater.eof or self.problem:
+            return False
+        self._file.seek(self.end)
+        chunk = self._file.read(_CHUNK_BYTES)
+        while True:
+            inflater = self._inflater.copy()
+            try:
+                data = inflater.decompress(chunk, min(wanted, _SMALL_MEMBER_BYTES))
+                break
+            except zlib.error:
+                # A failed call gives nothing, so what precedes the fault is fetched in smaller steps.
+                if not (chunk := chunk[: len(chunk) // 2]):
+                    self.problem = "gzip member corrupt"
+                    return False
+        if not (chunk or data or inflater.eof):
+            self.problem = "gzip member cut short"
+        self._inflater = inflater
+        self._held += data
+        self.end += len(chunk) - len(inflater.unused_data or inflater.unconsumed_tail)
+        return True
+
+
+def _stretches(
+    file: BinaryIO, size: int, max_record_bytes: int, read_at: Callable[[BinaryIO, int, int], Iterator[Stretch]]
+) -> Iterator[Stretch]:
+    """No seek goes back behind an earlier one, so the file may be the content of a member."""
     at, gap_start, problem = 0, 0, None
     while at < size:
         try:
-            records, end = _read_at(file, at, max_record_bytes)
+            for stretch in read_at(file, at, max_record_bytes):
+                if problem:
+                    yield Stretch(gap_start, at, problem=problem)
+                yield stretch
+                at, gap_start, problem = stretch.end, stretch.end, None
         except Damage as damage:
             problem = problem or str(damage)
             at = _next_start(file, at + 1, size)
-            continue
-        if problem:
-            yield Stretch(gap_start, at, problem=problem)
-        yield from (Stretch(at, end, record) for record in records)
-        at, gap_start, problem = end, end, None
     if problem:
         yield Stretch(gap_start, size, problem=problem)
 
@@ -89,29 +162,52 @@ def _next_start(file: BinaryIO, at: int, size: int) -> int:
     return size
 
 
-def _read_at(file: BinaryIO, at: int, max_record_bytes: int) -> tuple[list[Record], int]:
-    """The plain record at an offset or the records of the gzip member there, and where they end."""
+def _read_at(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
+    """The plain record at an offset or the records of the gzip member there."""
     file.seek(at)
     is_member = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+    return (_read_member if is_member else _read_plain)(file, at, max_record_bytes)
+
+
+def _read_plain(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
     file.seek(at)
-    if not is_member:
-        return [_read_record(file, max_record_bytes)], file.tell()
+    record = _read_record(file, max_record_bytes)
+    yield Stretch(at, file.tell(), record)
 
-    inflater, content = zlib.decompressobj(_GZIP), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise Damage("gzip member cut short")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error:
-            raise Damage("gzip member corrupt") from None
-        if content.tell() > max_record_bytes:
-            raise Damage("record too large")
-    length, records = content.tell(), []
-    content.seek(0)
-    while not records or content.tell() < length:
-        records.append(_read_record(content, max_record_bytes))
-    return records, file.tell() - len(inflater.unused_data)
+
+def _read_member(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
+    member = _Member(file, at)
+    head, length = member.read(_SMALL_MEMBER_BYTES), member.seek(sys.maxsize)
+
+    def content() -> BinaryIO:
+        return io.BytesIO(head) if length <= len(head) else _Member(file, at)
+
+    if broken := member.problem:
+        length = _vouched_length(content(), max_record_bytes)
+        member = _Member(file, at)
+        member.seek(length)
+    has_records, problem = False, None
+    for inner in _stretches(content(), length, max_record_bytes, _read_plain):
+        problem = problem or inner.problem
+        if inner.record:
+            has_records = True
+            yield Stretch(at, member.end, inner.record)
+    if broken or not has_records:
+        raise Damage(broken or problem or "no version line")
+    if problem:
+        yield Stretch(at, member.end, problem=problem)
+
+
+def _vouched_length(content: BinaryIO, max_record_bytes: int) -> int:
+    """How far a broken member holds records that their own digests prove. A lone record falls with its member."""
+    length = 0
+    with suppress(Damage):
+        while _read_record(content, max_record_bytes).fields.get("warc-block-digest", "").lower().startswith(_LABELS):
+            end = content.tell()
+            if not length and not _VERSION_LINE.match(content.read(_LONGEST_START)):
+                break
+            length = content.seek(end)
+    return length
 
 
 def _read_record(file: BinaryIO, max_record_bytes: int) -> Record:
@@ -157,7 +253,7 @@ def _read_header(file: BinaryIO) -> dict[str, str]:
 def _has_digest(data: bytes, labelled: str) -> bool:
     """Whether the data has a digest, given in base32 or hex. An absent or unknown one can't be refuted."""
     algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()
     return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

@@ -6,6 +6,7 @@ import hashlib
 import io
 import logging
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import pytest
@@ -80,6 +81,35 @@ def test_a_member_may_hold_several_records_but_not_a_bomb():
     assert (payloads, problem) == ([b"b"], "record too large")
 
 
+def test_an_archive_in_one_member_is_streamed_and_limited_by_record():
+    content = gzip.compress(record(0, bytes(10**5), None) * 600, 1)
+    tracemalloc.start()
+    sizes = [len(found.record.payload) for found in salvage(io.BytesIO(content), len(content), 2**20) if found.record]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [10**5] * 600 and peak < 30 * 2**20
+
+
+@pytest.mark.parametrize("size", [50, 900_000])
+@pytest.mark.parametrize(
+    ("length", "problem"), [(b"500", "length wrong"), (b"99999999", "record too large"), (b"5", "block digest wrong")]
+)
+def test_a_bad_record_spares_the_others_in_its_member(size, length, problem):
+    blocks = [bytes([number]) * size for number in range(6)]
+    records = [record(number, block, None) for number, block in enumerate(blocks)]
+    bad = record(9, b"first", None).replace(b"first", b"fir5t").replace(b"Length: 5", b"Length: " + length)
+    member = gzip.compress(b"".join([bad, *records[:3], bad, *records[3:]]))
+    assert salvaged(member + record(7, b"next", 6)) == ([*blocks, b"next"], [(0, len(member), problem)])
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_that_is_cut_short_keeps_the_records_before_the_cut(level):
+    blocks = [random.Random(number).randbytes(3000) for number in range(6)]
+    member = gzip.compress(b"".join(record(number, block, None) for number, block in enumerate(blocks)), level)[:-1500]
+    payloads, [(_, end, _)] = salvaged(member + record(7, b"next", 6))
+    assert (payloads, end) == ([*blocks[:5], b"next"], len(member))
+
+
 def test_odd_pages_read_back_from_rotating_files(spark, tmp_path):
     long, folder = "é<p>" * 200_000, f"{tmp_path}/a [1] %20"
     rows = [(1, "http://a/é b\r\nX: y", "x"), (3, None, "x"), (3, None, "x"), (None, "u", "x")]
