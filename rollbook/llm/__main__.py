@@ -11,6 +11,9 @@ JOBS = (
     queries.near_duplicate_documents,
     queries.contaminated_documents,
     queries.packed_documents,
+    queries.document_loops,
+    queries.document_toxicity,
+    queries.fill_in_middle_examples,
 )
 
 if __name__ == "__main__":

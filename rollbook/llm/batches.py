@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # The intermediate arrays of this much text still fit a processor's cache.
 SLICE_BYTES = 2**19
@@ -34,7 +35,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_function(
-    kernel: Callable[..., pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
+    kernel: Callable[..., pa.Array], result_type: DataType | str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of its arguments, the first of which is a text.
 

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import in_small_batches
 from rollbook.llm.decontamination import find_contamination
+from rollbook.llm.fill_in_middle import FillInMiddle
+from rollbook.llm.frames import framed_sha256
 from rollbook.llm.near_duplicates import MinHash, near_duplicate_groups
 from rollbook.llm.packing import pack_pieces, token_pieces
+from rollbook.llm.periodic_runs import find_periodic_runs
 from rollbook.llm.quality import fit_quality_model, score_quality
 from rollbook.llm.secret_scan import PATTERN_KINDS, find_secrets
 from rollbook.llm.sharding import shuffle_into_shards
 from rollbook.llm.storage import stored
 from rollbook.llm.tokens import tokenizer_file
+from rollbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from rollbook.llm.warc import page_id_of, quarantine_gaps, read_archives, write_archives
 from rollbook.operators.joins import lookup, measured
 from rollbook.sources.folders import literal
@@ -108,14 +112,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     return find_secrets(all_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
-        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*PATTERN_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("secrets", "kind", "start", "end").alias("spans"),
         F.size(of_kind("private_key", "signed_token")).cast("long").alias("n_confirmed"),
     )
 
@@ -149,6 +150,54 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(all_documents(spark, data_dir))
 
 
+def document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, its longest one, and digests of them and of its collapsed text."""
+    return loop_report(all_documents(spark, data_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity and locate their offending sentences. A third of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = all_documents(spark, data_dir)
+    model = fit_toxicity_model(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("is_toxic").cast("int").alias("predicted"),
+        _listed("offending", "start", "end").alias("offending_spans"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str, *, seed: int = 7) -> DataFrame:
+    """Make each document a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    method = FillInMiddle(seed)
+    return method.examples(method.compress(all_documents(spark, data_dir))).select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        framed_sha256("output").alias("output_sha256"),
+        framed_sha256(method.restored("output", "form")).alias("restored_sha256"),
+    )
+
+
+def loop_report(documents: DataFrame) -> DataFrame:
+    """Sum up each document's runs. Of equally long ones, that with the least start and then period is the longest."""
+    runs, longest = F.col("runs"), F.col("longest")
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    first_longest = F.get(runs, F.array_position(runs["length"], F.array_max(runs["length"])).cast("int") - 1)
+    return find_periodic_runs(documents).withColumn("longest", first_longest).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def placed_pieces(documents: DataFrame) -> DataFrame:
     """Each piece's place among the sequences, with its token ``ids``. They wait in a table while lengths are packed."""
     pieces = token_pieces(documents, tokenizer_file(), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
@@ -162,3 +211,8 @@ def packing_plan(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     path = tokenizer_path or tokenizer_file()
     pieces = token_pieces(documents, path, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+
+
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """Each span's fields joined by colons, and the spans by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
