@@ -11,12 +11,13 @@ from rollbook.functions.expressions import bind, matches_whole
 from rollbook.functions.registry import transform
 
 # A field is either enclosed in quotes, with inner quotes doubled, or doesn't start with a quote.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_OPENED = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPENED}"|(?!")[^,]*+)'
 
 
 @transform
-def csv_fields(line: Column, count: int) -> Column:
-    """The unquoted fields of a line, or null unless it holds exactly ``count`` of them. Nothing is trimmed."""
+def csv_fields(line: Column, count: int | None = None) -> Column:
+    """The unquoted, untrimmed fields of a line; null if its quotes are broken or it doesn't hold ``count`` fields."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -26,7 +27,13 @@ def csv_fields(line: Column, count: int) -> Column:
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         matches_whole(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(written, unquoted)
     )
-    return bind(fields, lambda found: F.when(F.size(found) == count, found))
+    return fields if count is None else bind(fields, lambda found: F.when(F.size(found) == count, found))
+
+
+@transform
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote and doesn't close it."""
+    return matches_whole(line, f'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}')
 
 
 @transform

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL writes it, so that dots and backticks in it mean nothing."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def as_condition(condition: Column | str | None) -> Column:
     """A filter given as a column or as SQL text. No filter, or an empty one, passes every row."""
     if isinstance(condition, Column):

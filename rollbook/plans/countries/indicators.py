@@ -1,13 +1,18 @@
-"""Loading the indicator CSV files into one typed table."""
+"""Loading the indicator CSV files into typed tables, with a declared schema or without one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import csv_fields, without_final_cr
 from rollbook.functions.expressions import aliased, any_of, first_label, matches_whole
+from rollbook.operators.inference import MISSING_MARKERS
 from rollbook.operators.reshape import computed_once
 from rollbook.plans.catalog import job
+from rollbook.sources.csv_files import MAX_RECORD_LINES, read_records
 from rollbook.sources.files import read_lines
+from rollbook.sources.inferred import load_inferred
 from rollbook.sources.inputs import load
 from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed, concurrently, output_folder
@@ -78,3 +83,27 @@ def country_csv_load(
         lambda: publish(faulty, f"{output}/quarantine"),
     )
     return table.read()
+
+
+@job
+def csv_inferred_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
+    max_record_lines: int = MAX_RECORD_LINES,
+    output: str | None = None,
+) -> DataFrame:
+    """Load header CSV files without a schema, and report each column's type with the values that forced it.
+
+    Reads the object, folder or glob at ``csv_path``, where quoted fields may span lines, or else the landed lines.
+    Types come from all rows, so an odd value at the very end counts. Writes ``tables``, ``columns`` and ``quarantine``.
+    """
+    if csv_path:
+        records = read_records(spark, csv_path, max_record_lines)
+    else:
+        records = load(spark, data_dir, "country_lines").withColumn("line_no", F.col("line_id"))
+    return load_inferred(records, output_folder(spark, output), missing_markers).columns.select(
+        "file_name", "column_no", "column_name", "data_type", "present", "missing", "first_non_integer", "first_non_number"
+    )

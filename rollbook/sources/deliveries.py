@@ -11,7 +11,8 @@ from rollbook.functions.expressions import sum_or_zero
 from rollbook.functions.json_trees import listed_records
 from rollbook.operators.listing import paged
 from rollbook.operators.ordering import position_in_partition
-from rollbook.sources.files import UNREADABLE, read_csv
+from rollbook.sources.csv_files import read_csv
+from rollbook.sources.files import UNREADABLE
 from rollbook.sources.folders import literal
 from rollbook.sources.formats import Csv, FileFormat
 from rollbook.sources.tables import Table, publish

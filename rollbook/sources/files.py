@@ -1,36 +1,17 @@
 """Readers of files that other systems deliver. A path may be a folder, a glob or a bucket URL."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import as_condition
 from rollbook.functions.json_text import STRICT_JSON
-from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import numbered
-from rollbook.sources.formats import NO_NULL_MARKER
+from rollbook.operators.joins import lookup, measured
+from rollbook.operators.ordering import running_sum, scan
+from rollbook.workspace import stored
 
 UNREADABLE = "unreadable"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, null_marker: str = "") -> DataFrame:
-    """Header CSV files with a declared schema, which the headers must match.
-
-    Quoted fields may hold line breaks, so each file is read by one task. An unquoted empty field is null and
-    a quoted one is empty. A record that doesn't fit keeps the fields that do, and has its raw text in the
-    column ``unreadable``.
-    """
-    return spark.read.csv(
-        path,
-        schema=f"{schema}, {UNREADABLE} string",
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        nullValue=null_marker or NO_NULL_MARKER,
-        columnNameOfCorruptRecord=UNREADABLE,
-    )
-
-
 def read_json_records(
     spark: SparkSession, path: str, schema: str, where: Column | str | None = None, limit: int | None = None
 ) -> DataFrame:
@@ -47,18 +28,24 @@ def read_json_records(
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name``, ``line_no`` and ``line``, in order of file name.
 
-    Files are read in splits, so none has to fit in a task.
+    Files are read in splits, so none has to fit in a task, and lines are numbered from the splits' sizes without
+    being sorted. They are stored first, because Spark may split a file differently each time it reads it.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
+    split = ["file_name", "split_start"]
+    lines = stored(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line"),
+        )
     )
-    lines = numbered(lines, ["file_name", "split_start", "read_order"], "line_id")
-    starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id"))
-    line_no = F.col("line_id") - F.col("first_line_id") + 1
-    return lookup(lines, starts, ["file_name"]).select("line_id", "file_name", line_no.alias("line_no"), "line")
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+    ends = scan(sizes, [], split, last_id=running_sum("size"))
+    ends = ends.withColumn("last_no", F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start")))
+    from_end = F.col("last_read") - F.col("read_order")
+    numbers = {"line_id": F.col("last_id") - from_end, "line_no": F.col("last_no") - from_end}
+    return lookup(lines, measured(ends), split).withColumns(numbers).select("line_id", "file_name", "line_no", "line")
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_batch_bytes: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.functions.expressions import as_condition
+from rollbook.functions.expressions import as_condition, quoted
 from rollbook.operators.joins import lookup
 from rollbook.operators.versions import latest_by
 from rollbook.sources import folders
@@ -149,7 +149,7 @@ class Table:
         name = f"commit={number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         name += (f"-{tag}" if tag else "") + (f".{ids[0]:d}.{ids[1]:d}" if ids else "")
         subfolders = [folder_name(column).alias(folder) for column, folder in self._folder_of.items()]
-        columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        columns = [F.col(quoted(column.name)).cast(column.dataType) for column in self.schema]
         self.file_format.write(rows.select(*columns, *subfolders), f"{self.path}/{name}", [*self._folder_of.values()])
         if not any(commit.folder.endswith(name) for commit in self.commits()):
             raise OSError(f"{self.path}/{name} was written, but can't be found as a finished write")

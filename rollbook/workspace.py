@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rollbook.sources.folders import literal
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -53,8 +55,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def checkpointed_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`checkpointed`, also giving aggregates of the rows, which costs no further pass."""
     observation = Observation()
-    stored = checkpointed(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
-    return stored, observation.get
+    observed = rows.observe(observation, *[total.alias(name) for name, total in totals.items()])
+    return checkpointed(observed), observation.get
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute wide rows once into the shared folder. Unlike a checkpoint, they can be read back by column."""
+    spark = rows.sparkSession
+    folder = output_folder(spark, None)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

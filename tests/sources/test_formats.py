@@ -1,7 +1,8 @@
 import pytest
 
 from rollbook.session import overriding
-from rollbook.sources.files import read_csv, read_json_records, read_lines
+from rollbook.sources.csv_files import read_csv
+from rollbook.sources.files import read_json_records, read_lines
 from rollbook.sources.formats import PARQUET, Csv, as_bare_values, as_field_list, json_lines
 from rollbook.sources.tables import publish
 from tests.awkward import TEXTS
