@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook.functions.expressions import ColumnOrName, all_of, any_of, as_column, holds
+from rollbook.functions.registry import transform
 from rollbook.functions.times import Instant, instant
 
 _COMPARISONS = {
@@ -76,6 +77,15 @@ def one_of(value: ColumnOrName, operands: Iterable) -> Column:
     return value.isNotNull() & value.isin(*operands)
 
 
+@transform
+def lacks_any(items: Column, *operands: object) -> Column:
+    """A not-equal list: at least one of the operands isn't among the items, as none is if they are missing.
+
+    A single value, given as a list of one, passes for any two operands. To exclude them all, negate :func:`one_of`.
+    """
+    return any_of(~has_element(items, operand) for operand in operands)
+
+
 def selected(value: ColumnOrName, choices: Sequence) -> Column:
     """An include list: like :func:`one_of`, but an empty list selects everything."""
     return one_of(value, choices) if choices else F.lit(True)

@@ -1,7 +1,10 @@
 """Named transforms: column functions that a listing can ask for by name."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
-from functools import wraps
+from functools import cache, wraps
+from pathlib import Path
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,13 +34,25 @@ def transform(function: Transform) -> Transform:
     return with_default
 
 
+def transforms() -> dict[str, Transform]:
+    """The library's transforms and those that callers have registered, by name."""
+    _register_built_in()
+    return dict(_TRANSFORMS)
+
+
 def transform_names() -> list[str]:
     """The names of all registered transforms."""
-    return sorted(_TRANSFORMS)
+    return sorted(transforms())
 
 
 def apply_transform(name: str, value: ColumnOrName, *args, **kwargs) -> Column:
     """Call the transform registered as ``name``. Pass ``F.struct("*")`` to give it the whole record."""
-    if name not in _TRANSFORMS:
+    if name not in transforms():
         raise ValueError(f"unknown transform {name!r}; choose from {', '.join(transform_names())}")
     return _TRANSFORMS[name](value, *args, **kwargs)
+
+
+@cache
+def _register_built_in() -> None:
+    for module in pkgutil.iter_modules([str(Path(__file__).parent)], prefix=f"{__package__}."):
+        importlib.import_module(module.name)

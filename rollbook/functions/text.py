@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import ColumnOrName, as_column, bind, matches_whole
+from rollbook.functions.expressions import ColumnOrName, as_column, bind, holds, matches_whole
 from rollbook.functions.registry import transform
 
 
@@ -22,9 +22,17 @@ def first_of(text: Column, *others: ColumnOrName) -> Column:
 
 
 @transform
-def yes_no(flag: Column, yes: Column | str = "yes", no: Column | str = "no") -> Column:
-    """``yes`` where the flag is true, ``no`` where it is false or unknown."""
-    return F.when(flag, yes).otherwise(no)
+def is_truthy(value: Column) -> Column:
+    """Whether a value of any type is something other than null, false, zero, or an empty text, list, map or record."""
+    kind, text = F.typeof(value), value.cast("string")
+    is_nothing = matches_whole(F.to_json(F.array(value)), r'\[(?:null|""|\[\]|\{\}|-?0(?:\.0+)?(?:E-[0-9]+)?)\]')
+    return holds(F.when(kind == "boolean", text == "true").when(kind == "string", text != "").otherwise(~is_nothing))
+
+
+@transform
+def yes_no(value: Column, yes: Column | str = "yes", no: Column | str = "no") -> Column:
+    """``yes`` where the value is truthy, and ``no`` elsewhere."""
+    return F.when(is_truthy(value), yes).otherwise(no)
 
 
 @transform

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import all_of, as_condition, first_label, floor_div, record, true_labels
 from rollbook.functions.predicates import has_value, mentions
 from rollbook.functions.registry import apply_transform
+from rollbook.functions.sql_transforms import offer_transforms
 from rollbook.operators.ordering import first_rows, numbered, with_count_up_to
 from rollbook.operators.reshape import chained, stacked
 from rollbook.operators.versions import latest_by
@@ -68,6 +69,7 @@ def list_records(
     """
     if not sort_by:
         raise ValueError("a listing needs at least one sort key")
+    offer_transforms(rows.sparkSession)
     needed = sorted({key.lstrip("~-").split(".")[0] for key in sort_by}.union(versions or ()))
     passes = all_of(map(as_condition, filters))
     shaped = rows.select(*needed, passes.alias("_passes"), record(**columns).alias("_shown"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import first_label
 from rollbook.functions.json_text import integer_at, object_tree, string_at, within_parser_depth
 from rollbook.functions.paths import project_id
+from rollbook.functions.sql_transforms import run_statement
 from rollbook.functions.times import Instant
 from rollbook.operators.versions import alive_during, live_as_of, with_last_kept
 from rollbook.plans.catalog import job
@@ -80,7 +81,7 @@ def asset_sql_query(
     """Run a Spark SQL statement, with ``:named`` parameters, over the view ``current_assets``.
 
     Besides the versions' own columns the view has ``project_id``, ``tier``, ``replicas`` and the
-    whole body as the variant ``resource``.
+    whole body as the variant ``resource``. Every named transform can be called.
     """
     resource = F.col("resource")
     derived = {
@@ -90,5 +91,4 @@ def asset_sql_query(
     }
     assets = assets_as_of(spark, data_dir).withColumn("resource", within_parser_depth("body"))
     assets = assets.withColumn("resource", object_tree("resource")).withColumns(derived)
-    assets.createOrReplaceTempView("current_assets")
-    return spark.sql(statement, dict(parameters or {}))
+    return run_statement(statement, parameters, current_assets=assets)

@@ -5,9 +5,12 @@ import pkgutil
 import re
 import sys
 from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.functions.sql_transforms import offer_transforms
 
 Job = Callable[..., DataFrame]
 
@@ -16,9 +19,16 @@ _PLANS = Path(__file__).parent
 
 
 def job(function: Job) -> Job:
-    """Offer a function as a job on the command line, under its own name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a function as a job on the command line, under its own name. Filter texts may call named transforms."""
+
+    @wraps(function)
+    def run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+        if options:
+            offer_transforms(spark)
+        return function(spark, data_dir, **options)
+
+    _JOBS[function.__name__] = run
+    return run
 
 
 def all_jobs() -> dict[str, Job]:
