@@ -10,14 +10,12 @@ from rollbook.functions.expressions import aliased, all_of, first_label, holds,
 from rollbook.functions.paths import basename
 from rollbook.functions.predicates import exists
 from rollbook.functions.times import Instant, from_epoch_micros, instant, is_expired, shifted, time_text
+from rollbook.operators.firewall import DEFAULT_PRIORITY
 from rollbook.operators.ordering import numbered, running_sum, scan
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.resources.inventory import current_resources, listed_resources
 
-# The priority of a firewall's default rule, which is the lowest there is.
-DEFAULT_PRIORITY = 2**31 - 1
-
 # What the whole id must match, per kind, in the order in which the rules are checked.
 ID_RULES = {
     "projects": {"project_format": r"[a-z0-9-]+"},
