@@ -7,6 +7,9 @@ import json
 import random
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.support import at, write_table
 
 TEXTS = [None, "", " ", " a ", "A", "a", "é", "e\u0301", "🙂", "\uffee", 'q"q', "x,y;z", "l1\nl2", "cr\r\n", r"\N", "\\"]
@@ -89,9 +92,31 @@ def write_awkward_tables(folder: str, seed: int = 0) -> str:
         for table, rules in CATALOG.items()
         for position, (name, rule) in enumerate(rules.items())
     ]
+    _write_order_book(folder, _Maker(seed))
     return write_table(folder, "column_catalog", columns)
 
 
+def _write_order_book(folder, maker):
+    """Related tables with repeats, conflicts, null keys and dangling ones. A key column has so many values."""
+    tables = {
+        "region": (8, {"r_regionkey": 8}),
+        "nation": (20, {"n_nationkey": 20, "n_regionkey": 8}),
+        "customer": (60, {"c_custkey": 60, "c_nationkey": 21}),
+        "supplier": (30, {"s_suppkey": 30, "s_nationkey": 20}),
+        "part": (30, {"p_partkey": 30}),
+        "orders": (200, {"o_orderkey": 200, "o_custkey": 62}),
+        "lineitem": (600, {"l_orderkey": 205, "l_partkey": 31, "l_suppkey": 31, "l_linenumber": 9}),
+    }
+    for name, (size, keys) in tables.items():
+        first, rows = next(iter(keys)), []
+        for number in range(size):
+            row = {key: maker.randrange(values) for key, values in keys.items()} | {first: number % keys[first]}
+            rows.append({key: None if maker.random() < 0.03 else value for key, value in row.items()})
+            rows[-1]["amount"] = maker.pick(None, float("nan"), 1.5)
+        rows += maker.sample(rows, size // 4) + [row | {"amount": None} for row in maker.sample(rows, size // 10)]
+        pq.write_table(pa.Table.from_pylist(rows), f"{folder}/{name}.parquet")
+
+
 def _busy_instances(maker):
     """Long stretches of high readings, on names that snoozes can apply to."""
     names = [f"projects/{p}/zones/{z}/instances/{i}" for p in "pq" for z in "yz" for i in ("a", "b", "a/x")]
