@@ -51,7 +51,7 @@ def ip_network(address: Column, length: Column) -> Column:
 
 
 def _address(width: int, high: Column, low: Column) -> Column:
-    return record(width=F.lit(width).try_cast("int"), high=high.cast("long"), low=low.cast("long"))
+    return record(width=F.lit(width), high=high.cast("long"), low=low.cast("long"))
 
 
 def _ipv4_number(text: Column) -> Column:

@@ -2,23 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import holds, record
+from rollbook.functions.expressions import aliased, holds, record
 from rollbook.operators.joins import lookup
 from rollbook.operators.ordering import max_before, running_sum, scan
 from rollbook.operators.reshape import chained
 from rollbook.workspace import checkpointed
 
 
-def merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's spans, joined where they overlap or touch, with their ``number`` in order of time from 1."""
-    longest = spans.where(F.col("end") > F.col("start")).groupBy(*keys, "start").agg(F.max("end").alias("end"))
+def merged(spans: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Each key's spans, joined where they overlap or touch, with their ``number`` in order of time from 1.
+
+    Each of the ``totals`` is a sum, minimum or maximum of the column of its own name.
+    """
+    combined = aliased({"end": F.max("end"), **totals})
+    longest = spans.where(F.col("end") > F.col("start")).groupBy(*keys, "start").agg(*combined)
     reached = scan(longest, keys, ["start"], reached=max_before("end"))
     begins_anew = ~holds(F.col("start") <= F.col("reached"))
     numbered = scan(reached, keys, ["start"], number=running_sum(begins_anew.cast("int")))
-    return numbered.groupBy(*keys, "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return numbered.groupBy(*keys, "number").agg(F.min("start").alias("start"), *combined)
 
 
 def covers_of(spans: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

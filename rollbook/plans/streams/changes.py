@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from rollbook.functions.json_text import object_fields
 from rollbook.functions.predicates import compares_time
 from rollbook.functions.times import Instant
-from rollbook.operators.reshape import chained
 from rollbook.plans import NOW
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import expiry_of
-from rollbook.plans.streams.intake import open_source, resumable_folder
+from rollbook.plans.streams.intake import open_source, streaming_run
+from rollbook.sources.folders import literal
 from rollbook.sources.inputs import ROW_KEY, load
 from rollbook.sources.replay import DEFAULT_DELIVERIES
-from rollbook.sources.tables import Table
-from rollbook.streaming.batches import CONTINUOUSLY, every, play
+from rollbook.sources.tables import Table, publish
+from rollbook.streaming.batches import CONTINUOUSLY, play
+from rollbook.streaming.breaches import FreshnessBreaches
 from rollbook.streaming.expiry import RowExpiry
-from rollbook.streaming.monitor import ALL_DATABASES, play_recorded, recorded_events, stream_states, with_progress
+from rollbook.streaming.journal import batch_progress, read_journals, run_states
+from rollbook.streaming.monitor import stream_states, with_progress
+from rollbook.streaming.pacing import FRESHNESS_SECONDS, Pacer
 from rollbook.streaming.replica import Replica, SourceObjects
 from rollbook.streaming.sinks import MAX_ROTATION_SECONDS, RotatingFiles, start_appending
-from rollbook.workspace import concurrently
+from rollbook.workspace import checkpointed, concurrently, output_folder, shared_folder
 
 PRIVATE_COLUMNS = {"accounts": ("tel_home", "tel_work")}
 
@@ -31,20 +34,48 @@ def cdc_merge_replica(
     spark: SparkSession,
     data_dir: str,
     *,
-    freshness_seconds: int = 0,
+    freshness_seconds: int = FRESHNESS_SECONDS,
     landing: str | None = None,
     batches: int = DEFAULT_DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Keep a replica equal to its source by merging the change stream into it, within a freshness bound."""
-    output = resumable_folder(spark, output, "merge", landing)
-    trigger = every(freshness_seconds)
-    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
-    replica = Replica(spark, f"{output}/replica")
-    play_recorded(source, lambda changes: replica.start(changes, trigger), output)
+    """Keep a replica equal to its source by merging the change stream into it, within a freshness bound.
+
+    Batches shrink and grow to keep the bound, and those that miss it are listed in ``pace/missed``.
+    """
+    with streaming_run(spark, "cdc_merge_replica", output, landing) as output:
+        source = open_source(spark, data_dir, "row_changes", landing, batches, output)
+        replica = Replica(spark, f"{output}/replica")
+        Pacer(spark, output, freshness_seconds).play(source, replica.start)
     return replica.read().drop("origin")
 
 
+@job
+def cdc_freshness_breaches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    freshness_seconds: int = FRESHNESS_SECONDS,
+    landing: str | None = None,
+    batches: int = DEFAULT_DELIVERIES,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a table of every stretch in which a replicated table was staler than the freshness bound.
+
+    The job holds its own delay to the same bound by steering the size of its batches. Each batch that misses it is
+    listed apart, in ``pace/missed``.
+    """
+
+    def stamps(changes: DataFrame) -> DataFrame:
+        return changes.drop("row_key", "payload")
+
+    with streaming_run(spark, "cdc_freshness_breaches", output, landing, freshness_seconds) as output:
+        source = open_source(spark, data_dir, "row_changes", landing, batches, output, stamps)
+        breaches = FreshnessBreaches(spark, f"{output}/breaches", freshness_seconds)
+        Pacer(spark, output, freshness_seconds).play(source, breaches.start)
+    return breaches.read()
+
+
 @job
 def cdc_append_history(
     spark: SparkSession,
@@ -60,10 +91,10 @@ def cdc_append_history(
         target_table = F.concat_ws("_", "db_name", "table_name").alias("target_table")
         return changes.select("change_seq", target_table, "row_key", "change_type", "source_ts", "payload")
 
-    output = resumable_folder(spark, output, "history", landing)
-    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
-    history = Table(spark, f"{output}/history", targeted(source.stream()).schema, partition_by=["target_table"])
-    play_recorded(source, lambda changes: start_appending(targeted(changes), history, "change_seq"), output)
+    with streaming_run(spark, "cdc_append_history", output, landing) as output:
+        source = open_source(spark, data_dir, "row_changes", landing, batches, output)
+        history = Table(spark, f"{output}/history", targeted(source.stream()).schema, partition_by=["target_table"])
+        play(source, start_appending(targeted(source.stream()), history, "change_seq"))
     return history.read()
 
 
@@ -86,21 +117,21 @@ def cdc_backfill_then_stream(
     Returns each row's origin and the columns that are stored for it.
     """
     selection = (databases, excluded_tables, excluded_columns)
-    output = resumable_folder(spark, output, "backfill", landing, backfill_time, selection, not_backfilled)
-    objects = SourceObjects(*selection)
-    is_later = compares_time("source_ts", ">", backfill_time)
-
-    def later_changes(changes: DataFrame) -> DataFrame:
-        return objects.restrict(changes.where(is_later))
-
-    earlier_changes = objects.restrict(load(spark, data_dir, "row_changes").where(~is_later))
-    replica = Replica(spark, f"{output}/replica")
-    source, _ = concurrently(
-        spark,
-        lambda: open_source(spark, data_dir, "row_changes", landing, batches, output, later_changes),
-        lambda: replica.backfill(earlier_changes, not_backfilled),
-    )
-    play(source, replica.start(source.stream()))
+    with streaming_run(spark, "cdc_backfill_then_stream", output, landing, backfill_time, selection, not_backfilled) as output:
+        objects = SourceObjects(*selection)
+        is_later = compares_time("source_ts", ">", backfill_time)
+
+        def later_changes(changes: DataFrame) -> DataFrame:
+            return objects.restrict(changes.where(is_later))
+
+        earlier_changes = objects.restrict(load(spark, data_dir, "row_changes").where(~is_later))
+        replica = Replica(spark, f"{output}/replica")
+        source, _ = concurrently(
+            spark,
+            lambda: open_source(spark, data_dir, "row_changes", landing, batches, output, later_changes),
+            lambda: replica.backfill(earlier_changes, not_backfilled),
+        )
+        play(source, replica.start(source.stream()))
     column_names = F.sort_array(F.map_keys(object_fields("payload"))).alias("column_names")
     return replica.read().select(*ROW_KEY, "change_seq", "origin", column_names)
 
@@ -121,11 +152,11 @@ def cdc_file_sink_rotation(
     Files from a landing folder are closed once per rotation interval. A replay of history doesn't wait
     for that: each of its batches closes its files at once.
     """
-    output = resumable_folder(spark, output, "files", landing)
-    source = open_source(spark, data_dir, "row_changes", landing, batches, output)
-    table = ["db_name", "table_name"]
-    files = RotatingFiles(source.stream(), f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
-    play(source, files.start(None if landing else CONTINUOUSLY))
+    with streaming_run(spark, "cdc_file_sink_rotation", output, landing) as output:
+        source = open_source(spark, data_dir, "row_changes", landing, batches, output)
+        table = ["db_name", "table_name"]
+        files = RotatingFiles(source.stream(), f"{output}/landed", table, "source_ts", rotation_seconds, rotation_mb)
+        play(source, files.start(None if landing else CONTINUOUSLY))
     return files.read().select("change_seq", "folder", "row_key", "change_type", "source_ts", "received_at", "payload")
 
 
@@ -154,27 +185,38 @@ def stream_row_ttl(
             .drop("expiry")
         )
 
-    output = resumable_folder(spark, output, "expiry", landing, table, expiry_field)
-    source = open_source(spark, data_dir, "row_changes", landing, batches, output, with_expiry)
-    state = RowExpiry(spark, f"{output}/state")
-    play(source, state.start(source.stream(), until=end))
-    state.advance(end)
+    with streaming_run(spark, "stream_row_ttl", output, landing, table, expiry_field) as output:
+        source = open_source(spark, data_dir, "row_changes", landing, batches, output, with_expiry)
+        state = RowExpiry(spark, f"{output}/state")
+        play(source, state.start(source.stream(), until=end))
+        state.advance(end)
+        play(source, state.start(source.stream(), until=end))
     return state.expiries().select("change_seq", "db_name", "row_key", "expired_at")
 
 
 @job
-def stream_state_report(spark: SparkSession, data_dir: str, *, job_outputs: Sequence[str] = ()) -> DataFrame:
-    """Report each change stream's state, progress and lag from its control events. No stream is started.
+def stream_state_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: Instant = NOW,
+    job_outputs: Sequence[str] = (),
+    checked_at: Instant | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Report each change stream's state, progress and lag as of ``now``, from its control events. Nothing is started.
 
-    The events are those of the table ``stream_events``, and those that ``cdc_merge_replica`` and
-    ``cdc_append_history`` noted under the given output folders.
+    The library's own streaming jobs are reported apart, in ``runs`` and ``batches``: those that wrote to the
+    ``job_outputs`` or, if none is named, to the shared folder. A run whose heartbeat had stopped by ``checked_at``
+    has failed. Heartbeats follow the clock, so by default that is the present moment.
     """
-    events = [load(spark, data_dir, "stream_events"), *[recorded_events(spark, folder) for folder in job_outputs]]
-    databases = F.array("db_name", F.lit(ALL_DATABASES)) if job_outputs else F.array("db_name")
-    arrivals = (
-        load(spark, data_dir, "row_changes")
-        .withColumn("db_name", F.explode(databases))
-        .groupBy("db_name", "received_at")
-        .agg(F.count_distinct("change_seq").alias("changes"))
+    output = output_folder(spark, output)
+    watched = [*map(literal, job_outputs)] or [f"{literal(shared_folder(spark))}/*"]
+    notes = checkpointed(read_journals(spark, watched))
+    concurrently(
+        spark,
+        lambda: publish(run_states(notes, checked_at), f"{output}/runs"),
+        lambda: publish(batch_progress(notes), f"{output}/batches"),
     )
-    return with_progress(stream_states(chained(events)), arrivals)
+    states = stream_states(load(spark, data_dir, "stream_events"), now)
+    return with_progress(states, load(spark, data_dir, "row_changes"), now)

@@ -2,31 +2,31 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import folders
-from rollbook.sources.files import read_stream
 from rollbook.sources.inputs import SCHEMAS, load
 from rollbook.sources.replay import LiveSource, Replay, Source
+from rollbook.streaming.journal import journalled
 from rollbook.workspace import output_folder
 
-# Bounds the work that a failure makes a stream repeat, however far behind it is.
-MAX_BATCH_BYTES = 64 * 2**30
 
-
-def resumable_folder(spark: SparkSession, output: str | None, *options: object) -> str:
-    """A job's output folder, which only runs with the same result-shaping options may share."""
+@contextmanager
+def streaming_run(spark: SparkSession, job: str, output: str | None, *options: object) -> Iterator[str]:
+    """A run of a job, with a journal, in an output folder that only runs with the same result-shaping options share."""
     folder = output_folder(spark, output)
-    stated = json.dumps(options, default=str, sort_keys=True)
+    stated = json.dumps([job, *options], default=str, sort_keys=True)
     name = f"_options-{hashlib.sha256(stated.encode()).hexdigest()[:16]}.json"
     earlier = folders.matching(spark, f"{folders.literal(folder)}/_options-*.json")
     if not earlier:
         folders.write_text(spark, f"{folder}/{name}", stated)
     elif not earlier[0].endswith(name):
         raise ValueError(f"this output was built with other options than {stated}; see {earlier[0]}")
-    return folder
+    with journalled(spark, job, folder):
+        yield folder
 
 
 def open_source(
@@ -40,5 +40,5 @@ def open_source(
 ) -> Source:
     """A table's rows as a source, after a row-by-row ``prepare`` step, which also keeps a replay small."""
     if landing:
-        return LiveSource(prepare(read_stream(spark, landing, SCHEMAS[table], MAX_BATCH_BYTES)))
+        return LiveSource(spark, landing, SCHEMAS[table], prepare)
     return Replay(prepare(load(spark, data_dir, table)), f"{output}/source", batches)

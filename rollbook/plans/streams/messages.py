@@ -11,7 +11,7 @@ from rollbook.functions.predicates import compares, compares_time, contains, equ
 from rollbook.functions.times import HOUR, MINUTE, Instant, shifted
 from rollbook.operators.reshape import chained, routed
 from rollbook.plans.catalog import job
-from rollbook.plans.streams.intake import open_source, resumable_folder
+from rollbook.plans.streams.intake import open_source, streaming_run
 from rollbook.sources.inputs import SERIES
 from rollbook.sources.replay import DEFAULT_DELIVERIES
 from rollbook.sources.tables import Table, publish
@@ -44,12 +44,12 @@ def stream_log_route(
     output: str | None = None,
 ) -> DataFrame:
     """Deliver each whole log entry once to the folder of every sink whose filter it passes."""
-    output = resumable_folder(spark, output, "route", landing, sinks)
-    source = open_source(spark, data_dir, "log_entries", landing, batches, output)
-    filters = {name: as_condition(condition) for name, condition in (sinks or standard_sinks()).items()}
-    entries = routed(source.stream(), filters, "sink")
-    delivered = Table(spark, f"{output}/sinks", entries.schema, partition_by=["sink"])
-    play(source, start_appending(entries, delivered, "entry_id"))
+    with streaming_run(spark, "stream_log_route", output, landing, sinks) as output:
+        source = open_source(spark, data_dir, "log_entries", landing, batches, output)
+        filters = {name: as_condition(condition) for name, condition in (sinks or standard_sinks()).items()}
+        entries = routed(source.stream(), filters, "sink")
+        delivered = Table(spark, f"{output}/sinks", entries.schema, partition_by=["sink"])
+        play(source, start_appending(entries, delivered, "entry_id"))
     return delivered.read().select("sink", "entry_id", "project_id", "logged_at")
 
 
@@ -73,18 +73,18 @@ def stream_drain_log_counts(
         before_drain = entries.where(compares_time("received_at", "<=", drain_time))
         return before_drain.select("entry_id", "project_id", "logged_at", "received_at", "severity")
 
-    output = resumable_folder(spark, output, "drain", landing, drain_time)
-    source = open_source(spark, data_dir, "log_entries", landing, batches, output, taken_in)
-    counts = WindowedTotals(
-        source.stream(),
-        f"{output}/counts",
-        id_column="entry_id",
-        keys=["project_id"],
-        event_time="logged_at",
-        period_seconds=HOUR,
-        totals={"entries": (F.sum, F.lit(1)), "errors": (F.sum, is_error(F.col("severity")).cast("int"))},
-    )
-    play(source, counts.start())
+    with streaming_run(spark, "stream_drain_log_counts", output, landing, drain_time) as output:
+        source = open_source(spark, data_dir, "log_entries", landing, batches, output, taken_in)
+        counts = WindowedTotals(
+            source.stream(),
+            f"{output}/counts",
+            id_column="entry_id",
+            keys=["project_id"],
+            event_time="logged_at",
+            period_seconds=HOUR,
+            totals={"entries": F.count("*"), "errors": F.count_if(is_error(F.col("severity")))},
+        )
+        play(source, counts.start())
     return publish(counts.read().withColumnRenamed("period_start", "window_start"), f"{output}/windows").read()
 
 
@@ -104,23 +104,22 @@ def stream_metric_align(
     def gauges(points: DataFrame) -> DataFrame:
         return points.where(equals("metric_kind", "GAUGE") & is_finite("reading"))
 
-    output = resumable_folder(spark, output, "align", landing, period_seconds, lateness_seconds)
-    source = open_source(spark, data_dir, "metric_points", landing, batches, output, gauges)
-    points, reading = source.stream(), F.col("reading")
-    is_late = F.col("received_at") > shifted("point_time", lateness_seconds)
-    periods = WindowedTotals(
-        points.where(~is_late),
-        f"{output}/aligned",
-        id_column="point_id",
-        keys=SERIES,
-        event_time="point_time",
-        period_seconds=period_seconds,
-        totals={"points": (F.sum, F.lit(1)), "sum_value": (F.sum, reading), "max_value": (F.max, reading)},
-    )
-    late = Table(spark, f"{output}/late", points.schema)
-    play(source, periods.start(), start_appending(points.where(is_late), late, "point_id"))
-    mean_value = (F.col("sum_value") / F.col("points")).alias("mean_value")
-    return periods.read().select(*SERIES, "period_start", "points", mean_value, "max_value")
+    with streaming_run(spark, "stream_metric_align", output, landing, period_seconds, lateness_seconds) as output:
+        source = open_source(spark, data_dir, "metric_points", landing, batches, output, gauges)
+        points = source.stream()
+        is_late = F.col("received_at") > shifted("point_time", lateness_seconds)
+        periods = WindowedTotals(
+            points.where(~is_late),
+            f"{output}/aligned",
+            id_column="point_id",
+            keys=SERIES,
+            event_time="point_time",
+            period_seconds=period_seconds,
+            totals={"points": F.count("*"), "mean_value": F.avg("reading"), "max_value": F.max("reading")},
+        )
+        late = Table(spark, f"{output}/late", points.schema)
+        play(source, periods.start(), start_appending(points.where(is_late), late, "point_id"))
+    return periods.read()
 
 
 @job
@@ -144,19 +143,19 @@ def stream_seek_replay(
     def as_messages(entries: DataFrame) -> DataFrame:
         return entries.select("entry_id", "project_id", "received_at", "severity")
 
-    output = resumable_folder(spark, output, "seek", landing, seek_time, snapshot_time, snapshot_name)
-    topic = open_source(spark, data_dir, "log_entries", landing, batches, output, as_messages)
-    messages = topic.stream()
-    subscription = Subscription(messages, f"{output}/subscription", "entry_id")
-    play(topic, subscription.start(acknowledged=~equals("severity", "ERROR")))
-    subscription.save_snapshot(snapshot_name, before=snapshot_time)
-
-    replays = {kind: Table(spark, f"{output}/replays/{kind}", messages.schema) for kind in ("time", "snapshot")}
-    concurrently(
-        spark,
-        lambda: subscription.seek(replays["time"], time=seek_time).awaitTermination(),
-        lambda: subscription.seek(replays["snapshot"], snapshot=snapshot_name).awaitTermination(),
-    )
+    with streaming_run(spark, "stream_seek_replay", output, landing, seek_time, snapshot_time, snapshot_name) as output:
+        topic = open_source(spark, data_dir, "log_entries", landing, batches, output, as_messages)
+        messages = topic.stream()
+        subscription = Subscription(messages, f"{output}/subscription", "entry_id")
+        play(topic, subscription.start(acknowledged=~equals("severity", "ERROR")))
+        subscription.save_snapshot(snapshot_name, before=snapshot_time)
+
+        replays = {kind: Table(spark, f"{output}/replays/{kind}", messages.schema) for kind in ("time", "snapshot")}
+        concurrently(
+            spark,
+            lambda: subscription.seek(replays["time"], time=seek_time).awaitTermination(),
+            lambda: subscription.seek(replays["snapshot"], snapshot=snapshot_name).awaitTermination(),
+        )
     return chained(
         table.read().select(F.lit(kind).alias("seek_kind"), "entry_id", "project_id", "received_at")
         for kind, table in replays.items()
@@ -178,8 +177,8 @@ def stream_asset_feed(
     def followed(versions: DataFrame) -> DataFrame:
         return versions.where(selected("asset_type", asset_types)).drop("body")
 
-    output = resumable_folder(spark, output, "feed", landing, asset_types)
-    source = open_source(spark, data_dir, "asset_versions", landing, batches, output, followed)
-    asset_feed = AssetFeed(spark, f"{output}/feed")
-    play(source, asset_feed.start(source.stream()))
+    with streaming_run(spark, "stream_asset_feed", output, landing, asset_types) as output:
+        source = open_source(spark, data_dir, "asset_versions", landing, batches, output, followed)
+        asset_feed = AssetFeed(spark, f"{output}/feed")
+        play(source, asset_feed.start(source.stream()))
     return asset_feed.notices.read()

@@ -10,10 +10,12 @@ from rollbook.operators.ordering import running_sum, scan
 from rollbook.workspace import stored
 
 UNREADABLE = "unreadable"
+# Bounds the work that a failure makes a stream repeat, however far behind it is.
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_json_records(
-    spark: SparkSession, path: str, schema: str, where: Column | str | None = None, limit: int | None = None
+    spark: SparkSession, path: str | list[str], schema: str, where: Column | str | None = None, limit: int | None = None
 ) -> DataFrame:
     """JSON lines with a declared schema, filtered while they are parsed. Absent keys are null.
 
@@ -48,7 +50,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, measured(ends), split).withColumns(numbers).select("line_id", "file_name", "line_no", "line")
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_batch_bytes: int | None = None) -> DataFrame:
-    """Parquet files as a stream, in the order they appear, optionally in batches of bounded size."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Parquet files as a stream, in the order they appear. A batch exceeds the size only if it is a single file."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)

@@ -1,8 +1,9 @@
 """Replay of a stored table as a stream, for rebuilding a target from history or trying out a job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Instant, epoch_micros
@@ -14,6 +15,11 @@ from rollbook.workspace import checkpointed
 
 DEFAULT_DELIVERIES = 3
 
+# Opens the Parquet files at a path as a stream, given the session, the path and the schema.
+StreamReader = Callable[..., DataFrame]
+# The files of one delivery are in no order, so by default they aren't split among batches.
+_WHOLE_DELIVERIES = partial(read_stream, max_batch_bytes=2**62)
+
 
 class Replay:
     """Hands rows to a file stream in the order they once arrived, one delivery at a time.
@@ -45,9 +51,9 @@ class Replay:
         delivery = sum(((F.col("_arrival") >= start).cast("int") for start in starts), F.lit(0))
         self._waiting.append(timed.withColumn("delivery", delivery))
 
-    def stream(self) -> DataFrame:
+    def stream(self, read: StreamReader = _WHOLE_DELIVERIES) -> DataFrame:
         """A stream of everything that has been or will be delivered."""
-        return read_stream(self._spark, self._delivered, self._waiting.schema)
+        return read(self._spark, self._delivered, self._waiting.schema)
 
     def deliver(self) -> bool:
         """Make the next delivery, unless none is left."""
@@ -65,14 +71,15 @@ class Replay:
 
 
 class LiveSource:
-    """A stream that another system feeds, for use wherever a replay could be."""
+    """A folder that another system feeds, for use wherever a replay could be. ``prepare`` works row by row."""
 
-    def __init__(self, stream: DataFrame):
-        self._stream = stream
+    def __init__(self, spark: SparkSession, path: str, schema: str, prepare: Callable[[DataFrame], DataFrame]):
+        self._files = (spark, path, schema)
+        self._prepare = prepare
 
-    def stream(self) -> DataFrame:
-        """The stream."""
-        return self._stream
+    def stream(self, read: StreamReader = read_stream) -> DataFrame:
+        """A stream of the folder's rows."""
+        return self._prepare(read(*self._files))
 
     def deliver(self) -> bool:
         """Nothing is held back, so there is never anything to deliver."""

@@ -1,46 +1,60 @@
 """A feed of asset changes, each with the state that it replaces."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollbook.functions.expressions import first_label
 from rollbook.operators.ordering import max_before, scan
 from rollbook.operators.reshape import chained
 from rollbook.sources.inputs import VERSION_ORDER
-from rollbook.sources.tables import KeyedTable, Table
-from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
+from rollbook.sources.tables import Table
+from rollbook.streaming.batches import CONTINUOUSLY, Trigger
+from rollbook.streaming.state import start_updates, thinned_to_latest
 
-_NEWEST = "asset_name string, update_time timestamp, version_id bigint, deleted boolean"
+_VERSION = [*VERSION_ORDER, "deleted"]
+# Times are held as microseconds, which pandas can't shift to another zone.
+_VERSION_SCHEMA = "update_time bigint, version_id bigint, deleted boolean"
 _NOTICES = "version_id bigint, asset_name string, notice string, prior_version_id bigint"
 
 
 class AssetFeed:
     """Appends a notice for every version that arrives: created, updated, deleted or stale.
 
-    A version's prior is the newest of its asset that arrived before it. It is stale if that one is
-    newer than itself. The only state is each asset's newest version so far.
+    A version's prior is the newest of its asset that arrived before it. It is stale if that one is newer than
+    itself. Spark's state holds one row per asset, its newest version so far. The versions of one batch are compared
+    with each other outside the state, where a busy asset's can be shared among tasks.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._newest = KeyedTable(spark, f"{folder}/newest", _NEWEST, ["asset_name"], VERSION_ORDER)
         self.notices = Table(spark, f"{folder}/notices", _NOTICES)
 
     def start(self, versions: DataFrame, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
         """Follow a stream of versions that come in order of ``received_at``."""
-        return start_batches(versions, self._publish, self._folder, trigger)
 
-    def _publish(self, batch: DataFrame, tag: str) -> None:
-        batch = batch.select(*self._newest.schema.names, "received_at")
+        def swap_newest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            held = [state.get] if state.exists else []
+            newest = max(row for part in arrived for row in part[_VERSION].itertuples(index=False, name=None))
+            state.update(max([newest, *held]))
+            yield pd.DataFrame([(*key, *version) for version in held], columns=["asset_name", *_VERSION], dtype=object)
+
+        versions = versions.withColumn("update_time", F.unix_micros("update_time"))
+        by_asset = thinned_to_latest(versions.select("asset_name", *_VERSION), ["asset_name"], VERSION_ORDER)
+        earlier = by_asset.groupBy("asset_name").applyInPandasWithState(
+            swap_newest, f"asset_name string, {_VERSION_SCHEMA}", _VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
         # Earlier batches take part as one row per asset, which has no arrival time and so sorts first.
-        arrivals = chained([self._newest.read_matching(batch.select("asset_name")), batch])
-        version = F.struct(*VERSION_ORDER, "deleted")
-        prior = F.col("prior")
-        compared = scan(arrivals, ["asset_name"], ["received_at", "version_id"], prior=max_before(version))
+        arrivals = chained([earlier, versions.select("asset_name", *_VERSION, "received_at")])
+        return start_updates(arrivals, self._publish, self._folder, trigger)
+
+    def _publish(self, arrivals: DataFrame, tag: str) -> None:
+        version, prior, order = F.struct(*_VERSION), F.col("prior"), ["received_at", "version_id"]
+        compared = scan(arrivals, ["asset_name"], order, from_files=True, prior=max_before(version))
         cases = {"stale": prior > version, "deleted": F.col("deleted"), "created": prior.isNull() | prior["deleted"]}
         notice = {"notice": first_label(cases, "updated"), "prior_version_id": prior["version_id"]}
-
-        # Notices go first: a retry must not find this batch's own versions among the earlier ones.
         self.notices.append(compared.where(F.col("received_at").isNotNull()).withColumns(notice), tag)
-        self._newest.upsert(batch.drop("received_at"), tag)

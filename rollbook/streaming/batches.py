@@ -1,37 +1,56 @@
-"""Starting, feeding and draining streams."""
+"""Starting, feeding, draining and watching streams."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Event
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rollbook.sources.replay import Source
 
-Trigger = Mapping[str, str | bool]
+
+class Trigger(NamedTuple):
+    """When batches start, in Spark's terms, and what is called on the stream's thread before each."""
+
+    timing: Mapping[str, str | bool]
+    before_batch: Callable[[], None] = lambda: None
 
 
 def every(seconds: int) -> Trigger:
     """Start a batch this often, which bounds how stale the target gets. With 0, batches follow at once."""
     if seconds < 0:
         raise ValueError("the time between batches must not be negative")
-    return {"processingTime": f"{seconds} seconds"}
+    return Trigger({"processingTime": f"{seconds} seconds"})
 
 
 CONTINUOUSLY = every(0)
 # Process what has arrived by now, then stop.
-CATCH_UP: Trigger = {"availableNow": True}
+CATCH_UP = Trigger({"availableNow": True})
+# Spark drops events when listeners fall far behind, so a query's last one isn't awaited for ever.
+_LAST_EVENT_SECONDS = 30
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], folder: str, trigger: Trigger = CONTINUOUSLY
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], object],
+    folder: str,
+    trigger: Trigger = CONTINUOUSLY,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch and a tag that is the same whenever that batch is tried again."""
+    """Call ``apply`` with each batch and a tag that is the same whenever that batch is tried again.
+
+    The query is named after its folder.
+    """
 
     def apply_tagged(rows: DataFrame, number: int) -> None:
+        trigger.before_batch()
         apply(rows, f"batch-{number}")
 
-    writer = stream.writeStream.foreachBatch(apply_tagged)
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.queryName(folder).outputMode(output_mode).foreachBatch(apply_tagged)
+    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger.timing).start()
 
 
 def play(source: Source, *queries: StreamingQuery) -> None:
@@ -45,3 +64,37 @@ def play(source: Source, *queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def watching(spark: SparkSession, folder: str, on_batch: Callable[[StreamingQueryProgress], None]) -> Iterator[None]:
+    """Call ``on_batch`` after every batch of the queries that a ``with`` block starts under a folder and stops.
+
+    The calls come from another thread, and the block ends only after the last of them.
+    """
+    listener = _FolderListener(folder, on_batch)
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        for ended in list(listener.runs.values()):
+            ended.wait(_LAST_EVENT_SECONDS)
+        spark.streams.removeListener(listener)
+
+
+class _FolderListener(StreamingQueryListener):
+    def __init__(self, folder: str, on_batch: Callable[[StreamingQueryProgress], None]):
+        self._folder, self._on_batch = folder, on_batch
+        self.runs: dict[object, Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        if f"{event.name}/".startswith(f"{self._folder}/"):
+            self.runs[event.runId] = Event()
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId in self.runs and "addBatch" in event.progress.durationMs:
+            self._on_batch(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId in self.runs:
+            self.runs[event.runId].set()

@@ -1,105 +1,131 @@
 """Expiry of rows that a change stream keeps writing."""
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rollbook.functions.expressions import first_label, holds
-from rollbook.functions.times import Instant, epoch_micros
+from rollbook.functions.expressions import first_label
+from rollbook.functions.times import Instant, epoch_micros, instant
 from rollbook.operators.ordering import following, scan
 from rollbook.operators.reshape import chained
+from rollbook.sources import folders
 from rollbook.sources.inputs import CHANGE_ORDER
 from rollbook.sources.tables import KeyedTable
-from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
+from rollbook.streaming.batches import CONTINUOUSLY, Trigger
+from rollbook.streaming.state import start_updates, thinned_to_latest
 
 _ROW = ("db_name", "row_key")
-_CHANGE = (*_ROW, *CHANGE_ORDER, "expired_at")
-_CHANGE_SCHEMA = "db_name string, row_key string, source_ts timestamp, change_seq bigint, expired_at timestamp"
-# The tag of each write of the held rows ends in the clock, in microseconds, after this.
-_CLOCK_MARK = "-clock-"
-_BEFORE_ALL = epoch_micros("0001-01-01T00:00:00")
+_STAMP = (*CHANGE_ORDER, "expired_at")
+_HELD = [*_STAMP, "gone", "payload"]
+# Times are held as microseconds, which pandas can't shift to another zone.
+_STAMP_SCHEMA = "source_ts bigint, change_seq bigint, expired_at bigint"
+_STATE = f"{_STAMP_SCHEMA}, gone boolean, payload string"
+_VERDICTS = f"db_name string, row_key string, {_STAMP_SCHEMA}, verdict string"
+_NEVER = 2**62
 
 
 class RowExpiry:
-    """Holds one table's live rows, drops each when its time has passed, and records that it expired.
-
-    Changes carry ``expired_at``, null if they never expire. A change expires if that time comes
-    before the row's next change or, without one, once the stream's clock reaches it.
+    """Holds one table's live rows in Spark's state, drops each when its timer fires, and records that it expired.
 
-    A late change can show that a row was rewritten in time after all. Every change therefore leaves
-    a verdict without its payload: current, expired or, finally, overwritten. The verdicts live in a
-    table instead of Spark's state store, where a busy row's whole history would sit in one task.
+    Changes carry ``expired_at``, null if they never expire. A change expires if that time comes before the row's
+    next change or, without one, once the stream's clock reaches it. The clock is the watermark, in whole milliseconds.
 
-    A batch writes only the rows and verdicts that it changes. It reads no payloads, and of the verdicts
-    only those whose times it could affect, which lets it skip the older files.
+    The state has one entry per row: its latest change. Of a row that expired or was deleted only the change's time
+    stays, so that an older change can't revive it. A late change can also show that a row was rewritten in time
+    after all, so the output has a verdict on every change, current, expired or overwritten, which a batch may correct.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        verdicts, held = f"{_CHANGE_SCHEMA}, verdict string", f"{_CHANGE_SCHEMA}, payload string, gone boolean"
-        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", verdicts, ["change_seq"], sorted_by=["expired_at"])
-        self._held = KeyedTable(spark, f"{folder}/held", held, _ROW, [*CHANGE_ORDER, "gone"])
+        self._spark, self._folder = spark, folder
+        self._ticks = f"{folder}/ticks"
+        self._verdicts = KeyedTable(spark, f"{folder}/verdicts", _VERDICTS, ["change_seq"], sorted_by=["source_ts"])
 
     def start(
         self, changes: DataFrame, until: Instant | None = None, trigger: Trigger = CONTINUOUSLY
     ) -> StreamingQuery:
-        """Follow a stream. Its clock is the latest arrival seen, but never passes ``until``."""
-        if until is not None and epoch_micros(until) < self._clock():
-            raise ValueError(f"rows have already been expired beyond {until}")
-
-        def apply(batch: DataFrame, tag: str) -> None:
-            oldest, newest = batch.agg(F.unix_micros(F.min("source_ts")), F.unix_micros(F.max("received_at"))).first()
-            if oldest is not None:
-                written = batch.select(*_CHANGE, "payload", (F.col("change_type") == "DELETE").alias("gone"))
-                self._apply(written, oldest, newest if until is None else min(newest, epoch_micros(until)), tag)
-
-        return start_batches(changes, apply, self._folder, trigger)
+        """Follow a stream. Its clock is the latest arrival seen, up to ``until``, or the time it was advanced to."""
+        ticks = folders.literal(folders.make(self._spark, self._ticks))
+        arrival = F.col("received_at")
+        if until is not None:
+            arrival = F.least(arrival, instant(until))
+            if not self._spark.read.json(ticks, "tick bigint").where(F.col("tick") > epoch_micros(until)).isEmpty():
+                raise ValueError(f"rows have already been expired beyond {until}")
+        written = changes.withColumns({
+            "source_ts": F.unix_micros("source_ts"),
+            "expired_at": F.coalesce(F.unix_micros("expired_at"), F.lit(_NEVER)),
+            "gone": F.col("change_type") == "DELETE",
+            "tick": F.unix_micros(arrival),
+        })
+        latest = thinned_to_latest(written.select(*_ROW, *_HELD), _ROW, CHANGE_ORDER)
+        # Only ticks move the watermark. The changes have no event time, so none is ever dropped as late.
+        timed = chained([latest, written.select("tick"), self._spark.readStream.json(ticks, "tick bigint")])
+        timed = timed.withColumn("tick", F.timestamp_micros(F.col("tick") + 1000)).withWatermark("tick", "0 seconds")
+        released = _released_from_state(timed.where(F.col("tick").isNull()))
+        return start_updates(chained([released, written.select(*_ROW, *_STAMP)]), self._judge, self._folder, trigger)
 
     def advance(self, now: Instant) -> None:
-        """Let time pass while the stream is stopped."""
-        if (clock := epoch_micros(now)) > (before := self._clock()):
-            due = self._due(before, clock).withColumn("verdict", F.lit("expired"))
-            self._record(due, [], f"advance{_CLOCK_MARK}{clock}")
+        """Let time pass although nothing arrives. The stream follows when it next runs."""
+        if not folders.exists(self._spark, location := f"{self._ticks}/{epoch_micros(now)}.json"):
+            folders.write_text(self._spark, location, json.dumps({"tick": epoch_micros(now)}))
 
     def held_rows(self) -> DataFrame:
-        """The rows that are live and haven't expired."""
-        return self._held.read().where(~F.col("gone")).drop("gone")
+        """The rows that are live and haven't expired, read from Spark's state."""
+        state = self._spark.read.format("statestore").load(f"{self._folder}/_checkpoint")
+        return _with_times(state.select("key.*", "value.groupState.*").where(~F.col("gone")).drop("gone"))
 
     def expiries(self) -> DataFrame:
         """The changes that have expired."""
-        return self._verdicts.read().where(F.col("verdict") == "expired").drop("verdict")
-
-    def _clock(self) -> int:
-        commits = self._held.commits()
-        return int(commits[-1].tag.partition(_CLOCK_MARK)[2]) if commits else _BEFORE_ALL
-
-    def _due(self, before: int, clock: int) -> DataFrame:
-        """The changes that were current when their time came, between two readings of the clock."""
-        since, through = F.timestamp_micros(F.lit(before + 1)), F.timestamp_micros(F.lit(clock))
-        passed = self._verdicts.read_where(F.col("expired_at").between(since, through))
-        return passed.where(F.col("verdict") == "current")
-
-    def _apply(self, written: DataFrame, oldest: int, clock: int, tag: str) -> None:
-        before, expired_at = self._clock(), F.col("expired_at")
-        clock = max(clock, before)
-        affected = chained([written, self._due(before, clock)]).select(*_ROW)
-        # What was over before both the batch's oldest change and the last clock can't be overturned.
-        settled = F.timestamp_micros(F.lit(min(oldest, before)))
-        recent = self._verdicts.read_matching(affected, (F.col("source_ts") >= settled) | (expired_at >= settled))
-        changes = chained([recent, written]).groupBy(*_CHANGE).agg(F.max("verdict").alias("earlier"))
-
-        earlier, next_change = F.col("earlier"), F.col("next_change")
+        return _with_times(self._verdicts.read().where(F.col("verdict") == "expired").drop("verdict"))
+
+    def _judge(self, batch: DataFrame, tag: str) -> None:
+        """Set the batch's changes, and those that left the state, among their rows' others, and write what differs."""
+        verdict, expired_at, next_change = F.col("verdict"), F.col("expired_at"), F.col("next_change")
+        size, oldest = batch.agg(F.count("*"), F.min(F.when(verdict.isNull(), F.col("source_ts")))).first()
+        if not size:
+            return
+        if oldest is None:
+            self._verdicts.upsert(batch, tag)
+            return
+        # What was over before the batch's oldest change can't be overturned by it.
+        may_matter = (F.col("source_ts") >= oldest) | expired_at.between(oldest, _NEVER - 1)
+        recent = self._verdicts.read_matching(batch.select(*_ROW), may_matter).withColumn("recorded", verdict)
+        changes = chained([recent, batch]).groupBy(*_ROW, *_STAMP)
+        changes = changes.agg(F.max(verdict).alias("verdict"), F.max("recorded").alias("recorded"))
         verdicts = {
-            "overwritten": (earlier == "overwritten") | (next_change.isNotNull() & ~holds(expired_at < next_change)),
-            "expired": (earlier == "expired") | next_change.isNotNull() | (F.unix_micros(expired_at) <= clock),
+            "overwritten": (verdict == "overwritten") | (expired_at >= next_change),
+            "expired": (verdict == "expired") | next_change.isNotNull(),
         }
         timeline = scan(changes, _ROW, CHANGE_ORDER, next_change=following("source_ts"))
         timeline = timeline.withColumn("verdict", first_label(verdicts, "current"))
-        self._record(timeline.where(~earlier.eqNullSafe(F.col("verdict"))), [written], f"{tag}{_CLOCK_MARK}{clock}")
-
-    def _record(self, verdicts: DataFrame, written: list[DataFrame], tag: str) -> None:
-        """Store new verdicts, and then the rows that follow from them, so that a retry can finish the job."""
-        self._verdicts.upsert(verdicts, tag)
-        expired = self._verdicts.read_tagged(tag).where(F.col("verdict") == "expired")
-        markers = expired.select(*_CHANGE, F.lit(None).cast("string").alias("payload"), F.lit(True).alias("gone"))
-        self._held.upsert(chained([*written, markers]), tag)
+        self._verdicts.upsert(timeline.where(~verdict.eqNullSafe(F.col("recorded"))), tag)
+
+
+def _released_from_state(changes: DataFrame) -> DataFrame:
+    """Keep each row's latest change, and give the changes that a newer one displaces or whose time has come."""
+
+    def hold_latest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [state.get] if state.exists else []
+        rows = [row for part in arrived for row in part[_HELD].itertuples(index=False, name=None)]
+        *stamp, gone, payload = max(held + rows, key=lambda row: row[:2])
+        released = [(*key, *row[:3], "current") for row in held if list(row[:3]) != stamp and not row[3]]
+        due_millis = -(-stamp[2] // 1000)
+        if not gone and due_millis < state.getCurrentWatermarkMs():
+            gone = True
+            released.append((*key, *stamp, "expired"))
+        state.update((*stamp, gone, None if gone or pd.isna(payload) else payload))
+        if not gone and stamp[2] != _NEVER:
+            state.setTimeoutTimestamp(max(due_millis, 1))
+        yield pd.DataFrame(released, columns=[*_ROW, *_STAMP, "verdict"], dtype=object)
+
+    by_row = changes.groupBy(*_ROW)
+    return by_row.applyInPandasWithState(hold_latest, _VERDICTS, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def _with_times(rows: DataFrame) -> DataFrame:
+    times = {name: F.timestamp_micros(F.nullif(F.col(name), F.lit(_NEVER))) for name in ("source_ts", "expired_at")}
+    return rows.withColumns(times)

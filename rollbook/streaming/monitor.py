@@ -1,145 +1,84 @@
-"""Recording what happens to streams, and reporting from that record how each is doing."""
+"""The state and progress of change streams, from their control events and from when changes arrived."""
 
-import json
-import uuid
-from collections.abc import Callable
-from datetime import datetime, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.functions.expressions import first_label, holds
-from rollbook.functions.times import MICROS_PER_SECOND, micros_until
+from rollbook.functions.expressions import first_label, floor_div, holds
+from rollbook.functions.times import MICROS_PER_SECOND, Instant, epoch_micros, instant
 from rollbook.operators.joins import lookup
-from rollbook.operators.ordering import group_max, group_min, group_sum, max_before, running_sum, scan
+from rollbook.operators.ordering import group_sum, max_before, running_sum, scan
 from rollbook.operators.reshape import chained
-from rollbook.sources import folders
-from rollbook.sources.files import UNREADABLE, read_json_records
-from rollbook.sources.inputs import SCHEMAS
-from rollbook.sources.replay import Source
-from rollbook.streaming.batches import play
 from rollbook.workspace import checkpointed
 
-# The database of a stream that copies them all.
-ALL_DATABASES = "*"
-
-_JOURNAL_SCHEMA = f"{SCHEMAS['stream_events']}, error string, reached_micros bigint"
-
-
-def play_recorded(source: Source, start: Callable[[DataFrame], StreamingQuery], output: str) -> None:
-    """Run a stream of all databases until it has caught up, and note its start and its end in ``output/journal``.
-
-    The last note has the newest arrival that was applied and, after a failure, its cause.
-    """
-    changes = source.stream().observe("progress", F.unix_micros(F.max("received_at")).alias("reached"))
-
-    def note(action: str, **details) -> None:
-        event = {"stream_name": output, "event_time": datetime.now(timezone.utc).isoformat(), "action": action}
-        location = f"{output}/journal/{action}-{uuid.uuid4().hex}.json"
-        folders.write_text(changes.sparkSession, location, json.dumps(event | details))
 
-    def reached() -> int | None:
-        seen = [progress.observedMetrics.get("progress") for progress in query.recentProgress] if query else []
-        return max((row["reached"] for row in seen if row and row["reached"] is not None), default=None)
+def stream_states(events: DataFrame, now: Instant) -> DataFrame:
+    """Each stream's ``db_name``, its ``state`` with ``state_since``, and the ``cutoff`` up to which it took changes.
 
-    query = None
-    note("start", db_name=ALL_DATABASES)
-    try:
-        query = start(changes)
-        play(source, query)
-    except Exception as failure:
-        note("fail", reached_micros=reached(), error=str(failure))
-        raise
-    note("pause", reached_micros=reached())
-
-
-def recorded_events(spark: SparkSession, output: str) -> DataFrame:
-    """The control events that the runs of a job noted under its output folder."""
-    journal = f"{folders.literal(output.rstrip('/'))}/journal"
-    events = read_json_records(spark, journal, _JOURNAL_SCHEMA, F.col(UNREADABLE).isNull())
-    return events.withColumns({"reached": F.timestamp_micros("reached_micros"), "is_recorded": F.lit(True)})
-
-
-def stream_states(events: DataFrame) -> DataFrame:
-    """Each stream's ``db_name`` and ``state``, the time it has been in it ``since``, and when its intake stopped.
-
-    Only what follows the last start counts, in any case of letters. The first pause or failure ends a run;
-    stopping a stopped stream changes nothing. A drain ends the intake, and lasts until such a stop.
+    A start always gives RUNNING, a drain turns that into DRAINING, and a pause or failure ends either. The events
+    needn't be replayed in order: whatever the state, nothing runs after a drain, pause or failure, so it is enough
+    to know the last of those, the last start, and the first events that follow each.
     """
-    extras = {"error": "string", "reached": "timestamp", "is_recorded": "boolean"}
-    events = events.withColumns({name: F.lit(None).cast(extras[name]) for name in extras.keys() - events.columns})
-    event = F.struct("event_time", "event_id", F.lower("action").alias("action"), "error")
+    event = F.struct("event_time", "event_id", "action")
 
-    def among(*actions: str) -> Column:
-        return F.when(F.lower("action").isin(*actions), event)
+    def among(*actions: str, after: str | None = None) -> Column:
+        is_later = ~holds(event <= F.col(after)) if after else F.lit(True)
+        return F.when(F.col("action").isin(*actions) & is_later, event)
 
-    streams = events.groupBy("stream_name").agg(
-        F.min_by("db_name", F.when(F.col("db_name").isNotNull(), event)).alias("db_name"),
-        F.min("event_time").alias("first_seen"),
-        F.max(among("start")).alias("start"),
-        F.max("reached").alias("reached"),
-        F.bool_or("is_recorded").alias("is_recorded"),
+    events = events.where(F.col("event_time") <= instant(now))
+    lasts = events.groupBy("stream_name").agg(
+        F.max(among("start")).alias("last_start"), F.max(among("drain", "pause", "fail")).alias("last_halt")
     )
-    last_runs = (
-        lookup(events, streams.select("stream_name", "start"), ["stream_name"])
-        .where(event > F.col("start"))
-        .groupBy("stream_name")
-        .agg(F.min(among("pause", "fail")).alias("stop"), F.min(among("drain")).alias("drain"))
+    streams = lookup(events, lasts, ["stream_name"]).groupBy("stream_name").agg(
+        F.min_by("db_name", among("create")).alias("db_name"),
+        F.bool_or(F.col("last_start").isNotNull()).alias("has_run"),
+        F.min(among("start", after="last_halt")).alias("resume"),
+        F.min(among("pause", "fail", after="last_start")).alias("stop"),
+        F.min(among("drain", after="last_start")).alias("drain"),
     )
+    has_run, is_running = F.col("has_run"), F.col("resume").isNotNull()
     states = {
-        "NOT_STARTED": F.col("start").isNull(),
+        "NOT_STARTED": ~has_run,
+        "RUNNING": is_running,
         "FAILED": F.col("stop.action") == "fail",
-        "PAUSED": F.col("stop").isNotNull(),
-        "DRAINING": F.col("drain").isNotNull(),
+        "PAUSED": F.col("stop.action") == "pause",
     }
-    return streams.join(last_runs, "stream_name", "left").select(
+    return streams.select(
         "stream_name",
         "db_name",
-        first_label(states, "RUNNING").alias("state"),
-        F.coalesce("stop.event_time", "drain.event_time", "start.event_time", "first_seen").alias("since"),
-        F.least("stop.event_time", "drain.event_time").alias("intake_stopped"),
-        "stop.error",
-        "reached",
-        "is_recorded",
+        first_label(states, "DRAINING").alias("state"),
+        F.when(has_run, F.coalesce("resume", "stop", "drain")["event_time"]).alias("state_since"),
+        F.when(is_running, instant(now)).when(has_run, F.least("stop", "drain")["event_time"]).alias("cutoff"),
     )
 
 
-def with_progress(states: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add each stream's ``applied`` and ``pending`` changes, the newest it has applied, and its ``lag_seconds``.
+def with_progress(states: DataFrame, changes: DataFrame, now: Instant) -> DataFrame:
+    """Replace each stream's cutoff by its ``taken_changes``, ``pending_changes`` and ``lag_seconds``.
 
-    ``arrivals`` counts the ``changes`` per ``db_name`` and ``received_at``. A stream has reached what it
-    recorded or, if it records nothing, what had arrived when its intake stopped. The lag runs from the newest
-    change applied, or else from the database's first, to the database's last.
+    The lag is the age of its oldest pending change. Many streams copy one database, so they aren't joined to its
+    changes. Their cutoffs are sorted in among the arrivals, newest first, where running totals answer them all.
     """
-    start_of_time, end_of_time = (F.timestamp_micros(F.lit(micros)) for micros in (-(2**62), 2**62))
-    position = (
-        F.when(holds(F.col("is_recorded")) | (F.col("state") == "NOT_STARTED"), F.coalesce("reached", start_of_time))
-        .otherwise(F.coalesce("intake_stopped", end_of_time))
+    arrivals = (
+        changes.where(F.col("source_ts") <= instant(now))
+        .groupBy("db_name", (-F.unix_micros("received_at")).alias("recency"))
+        .agg(
+            F.count_distinct("change_seq").alias("changes"),
+            (epoch_micros(now) - F.unix_micros(F.min("source_ts"))).alias("age"),
+        )
     )
-    states = checkpointed(states.withColumn("received_at", position))
-    # A position takes part as a row that sorts behind the arrivals of its own time.
-    probes = states.select("db_name", "received_at", F.lit(0).alias("changes"), F.lit(True).alias("is_probe"))
-    arrival = F.when(F.col("changes") > 0, F.col("received_at"))
+    states = checkpointed(states.withColumn("recency", F.coalesce(-F.unix_micros("cutoff"), F.lit(2**63 - 1))))
+    # Having no changes, a cutoff sorts ahead of the arrivals of its own time, which it has taken.
+    cutoffs = states.select("db_name", "recency", F.lit(0).alias("changes")).distinct()
     timeline = scan(
-        chained([arrivals, probes.distinct()]),
+        chained([arrivals, cutoffs]),
         ["db_name"],
-        ["received_at", "is_probe"],
-        applied=running_sum("changes"),
+        ["recency", "changes"],
+        pending=running_sum("changes"),
         total=group_sum("changes"),
-        applied_through=max_before(arrival),
-        oldest=group_min(arrival),
-        newest=group_max(arrival),
+        oldest=max_before("age"),
     )
-    lag = micros_until(F.coalesce("applied_through", "oldest"), F.col("newest")) / MICROS_PER_SECOND
-    return lookup(states, timeline.where("is_probe"), ["db_name", "received_at"]).select(
-        "stream_name",
-        "db_name",
-        "state",
-        "since",
-        "applied",
-        (F.col("total") - F.col("applied")).alias("pending"),
-        "applied_through",
-        F.zeroifnull(lag).alias("lag_seconds"),
-        "error",
+    return lookup(states, timeline.where(F.col("changes") == 0), ["db_name", "recency"]).select(
+        *states.drop("cutoff", "recency").columns,
+        (F.col("total") - F.col("pending")).alias("taken_changes"),
+        F.col("pending").alias("pending_changes"),
+        F.zeroifnull(floor_div(F.col("oldest"), MICROS_PER_SECOND)).alias("lag_seconds"),
     )

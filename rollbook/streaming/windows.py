@@ -1,29 +1,24 @@
 """Totals per period of event time that count every event once, however late it is."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.functions.expressions import aliased
 from rollbook.functions.times import period_start
-from rollbook.sources.tables import Table
-from rollbook.streaming.batches import CONTINUOUSLY, Trigger, start_batches
-
-# An aggregate that also merges its own results (sum, min or max), and what it aggregates.
-Total = tuple[Callable[[Column], Column], Column]
+from rollbook.sources.tables import KeyedTable
+from rollbook.streaming.batches import CONTINUOUSLY, Trigger
+from rollbook.streaming.state import start_updates
 
 
 class WindowedTotals:
-    """Keeps totals per key and ``period_start`` in a table, updated after every batch.
+    """Keeps aggregates per key and ``period_start`` in a table, to which every batch writes the periods it changed.
 
-    Any watermark would drop what comes too late, so there is none. The events that have been counted are
-    stored by id instead, and a batch adds the totals of those that are new as a part of its own. Reading
-    adds up the parts, which are merged when they have become many.
+    Any watermark would drop what comes too late, so there is none. Spark's state therefore grows by an id for
+    every event and a row for every period; on a cluster it lies in RocksDB and not on the heap.
     """
 
-    MAX_PARTS = 256
-
     def __init__(
         self,
         stream: DataFrame,
@@ -33,34 +28,17 @@ class WindowedTotals:
         keys: Sequence[str],
         event_time: str,
         period_seconds: int,
-        totals: Mapping[str, Total],
+        totals: Mapping[str, Column],
     ):
         self._folder = folder
-        self._id = id_column
-        self._group = [*keys, "period_start"]
-        self._totals = totals
         period = period_start(event_time, period_seconds).alias("period_start")
-        values = [value.alias(name) for name, (_, value) in totals.items()]
-        self._events = stream.select(id_column, *keys, period, *values)
-        self._counted = Table(stream.sparkSession, f"{folder}/counted", self._events.schema)
-        self._parts = Table(stream.sparkSession, f"{folder}/parts", self._merged(self._events).schema)
+        self._totals = stream.dropDuplicates([id_column]).groupBy(*keys, period).agg(*aliased(totals))
+        self._periods = KeyedTable(stream.sparkSession, f"{folder}/rows", self._totals.schema, [*keys, "period_start"])
 
     def start(self, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
         """Start counting."""
-        return start_batches(self._events, self._count, self._folder, trigger)
+        return start_updates(self._totals, self._periods.upsert, self._folder, trigger)
 
     def read(self) -> DataFrame:
         """Every period's totals so far, periods that are still open included."""
-        return self._merged(self._parts.read())
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        totals = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in self._totals.items()]
-        return rows.groupBy(*self._group).agg(*totals)
-
-    def _count(self, events: DataFrame, tag: str) -> None:
-        self._counted.append_new(events, self._id, tag)
-        part = self._merged(self._counted.read_tagged(tag))
-        if len(self._parts.current_commits()) < self.MAX_PARTS:
-            self._parts.append(part, tag)
-        else:
-            self._parts.replace(self._merged(self._parts.read().unionByName(part)), tag)
+        return self._periods.read()

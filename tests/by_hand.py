@@ -6,7 +6,7 @@ Each function has its job's name, takes the folder of input tables and gives the
 import json
 import re
 from collections import defaultdict
-from datetime import timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from html.parser import HTMLParser
 from itertools import pairwise
@@ -323,22 +323,25 @@ def metric_incidents_snoozed(data_dir):
 
 def stream_state_report(data_dir):
     moves = {"start": "RUNNING", "drain": "DRAINING", "pause": "PAUSED", "fail": "FAILED"}
-    allowed = {"RUNNING": moves, "DRAINING": ["start", "pause", "fail"]}
-    arrivals, streams = defaultdict(list), {}
-    for change in {row["change_seq"]: row for row in table_rows(data_dir, "row_changes")}.values():
-        arrivals[change["db_name"]].append(change["received_at"])
-    for event in sorted(table_rows(data_dir, "stream_events"), key=lambda row: (row["event_time"], row["event_id"])):
-        time, action = event["event_time"], (event["action"] or "").lower()
-        database, state, since, stopped = streams.get(event["stream_name"], (None, "NOT_STARTED", time, None))
-        if action in allowed.get(state, ["start"]):
-            state, since, stopped = moves[action], time, None if action == "start" else stopped or time
-        streams[event["stream_name"]] = (event["db_name"] if database is None else database, state, since, stopped)
-    for name, (database, state, since, stopped) in streams.items():
-        own = arrivals[database]
-        applied = [] if state == "NOT_STARTED" else [time for time in own if not stopped or time <= stopped]
-        through = max(applied, default=None)
-        lag = (max(own) - (through or min(own))).total_seconds() if own else 0.0
-        yield name, database, state, since, len(applied), len(own) - len(applied), through, lag, None
+    allowed = {"RUNNING": ["drain", "pause", "fail"], "DRAINING": ["start", "pause", "fail"]}
+    events = sorted(table_rows(data_dir, "stream_events"), key=lambda row: (row["event_time"], row["event_id"]))
+    now = datetime(2024, 3, 31, tzinfo=timezone.utc)
+    changes, databases, streams = defaultdict(dict), {}, {}
+    for change in table_rows(data_dir, "row_changes"):
+        if change["source_ts"] <= now:
+            changes[change["db_name"]][change["change_seq"]] = change
+    for event in (event for event in events if event["event_time"] <= now):
+        name, time, action = event["stream_name"], event["event_time"], event["action"]
+        state, _, cutoff = streams.setdefault(name, ("NOT_STARTED", None, None))
+        if action == "create":
+            databases.setdefault(name, event["db_name"])
+        elif action in allowed.get(state, ["start"]):
+            streams[name] = (moves[action], time, now if action == "start" else time if state == "RUNNING" else cutoff)
+    for name, (state, since, cutoff) in streams.items():
+        own = changes[databases.get(name)].values()
+        pending = [change["source_ts"] for change in own if not cutoff or change["received_at"] > cutoff]
+        lag = (now - min(pending, default=now)) // timedelta(seconds=1)
+        yield name, databases.get(name), state, since, len(own) - len(pending), len(pending), lag
 
 
 def resource_word_search(data_dir):

@@ -31,7 +31,7 @@ def test_addresses_are_read_as_the_standard_library_reads_them(spark):
         wanted = ipaddress.ip_address(text)
         bits = (found["high"] % 2**64 << 64 | found["low"] % 2**64) >> (128 - found["width"])
         assert (found["width"], bits) == (wanted.max_prefixlen, int(wanted))
-    assert evaluate(spark, ip_address("v"), MALFORMED) == [None] * len(MALFORMED)
+    assert all(evaluate(spark, ip_address("v").isNull(), MALFORMED))
 
 
 def test_lookups_by_network_equal_testing_every_rule(spark, many_partitions):

@@ -9,12 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rollbook.plans.streams.changes import (
-    cdc_backfill_then_stream,
-    cdc_file_sink_rotation,
-    cdc_merge_replica,
-    stream_state_report,
-)
+from rollbook.plans.streams.changes import cdc_backfill_then_stream, cdc_file_sink_rotation, cdc_merge_replica
 from rollbook.sources.inputs import SCHEMAS
 from rollbook.sources.tables import Table
 from rollbook.streaming import sinks
@@ -150,7 +145,7 @@ def test_rows_expire_with_the_clock_and_a_late_rewrite_withdraws_the_expiry(spar
     assert caught_up() == [[1, 2], []]
 
     inbox.send((*change(4, "c", 6), None))
-    fail_once(Table, "read_tagged")
+    fail_once(Table, "append")
     with pytest.raises(StreamingQueryException):
         caught_up()
     assert caught_up() == [[2, 4], [1]]
@@ -167,21 +162,4 @@ def test_a_small_batch_does_not_rewrite_the_live_rows(spark, inbox_of, target):
         inbox.send(*[(*change(number, f"key {number}", 1), day(20)) for number in numbers])
         state.start(inbox.stream, trigger=CATCH_UP).awaitTermination()
     written = [spark.read.parquet(str(commit)).count() for commit in sorted(Path(target).glob("*/commit=*"))]
-    assert written == [2000, 1] * 2 and state.held_rows().count() == 2001
-
-
-def test_the_report_shows_how_an_earlier_run_ended_and_starts_nothing(spark, tmp_path, target, fail_once, monkeypatch):
-    def reported():
-        with monkeypatch.context() as patch:
-            patch.delattr("pyspark.sql.streaming.DataStreamWriter.start")
-            (row,) = stream_state_report(spark, str(tmp_path), job_outputs=[target]).collect()
-        return row.state, row.applied, row.pending, row.lag_seconds, "lost" in (row.error or "")
-
-    cdc_merge_replica(spark, stored_changes(tmp_path, change(1, "a", 1)), batches=1, output=target)
-    data_dir = stored_changes(tmp_path, change(1, "a", 1), change(2, "b", 3))
-    fail_once(Replica, "merge")
-    with pytest.raises(StreamingQueryException):
-        cdc_merge_replica(spark, data_dir, batches=1, output=target)
-    assert reported() == ("FAILED", 1, 1, 2 * 86_400, True)
-    cdc_merge_replica(spark, data_dir, batches=1, output=target)
-    assert reported() == ("PAUSED", 2, 0, 0, False)
+    assert written == [2000, 1] and state.held_rows().count() == 2001

@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.plans.catalog import expected_sql
 from rollbook.plans.streams import changes, messages
-from rollbook.sources.tables import Table
+from rollbook.sources.tables import Table, read_published
 from rollbook.workspace import concurrently
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, tuples
 
 JOBS = [
     changes.cdc_merge_replica,
+    changes.cdc_freshness_breaches,
     changes.cdc_append_history,
     changes.cdc_backfill_then_stream,
     changes.cdc_file_sink_rotation,
@@ -25,7 +26,7 @@ JOBS = [
 ]
 
 
-def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_repeated_batch_loses_and_doubles_nothing_and_every_run_is_reported(spark, awkward_dir, tmp_path, monkeypatch):
     commit, doomed = Table._commit, {job.__name__ for job in JOBS}
 
     def commit_then_die(table, rows, kind, tag, *more):
@@ -45,3 +46,15 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
     monkeypatch.setattr(Table, "_commit", commit_then_die)
     concurrently(spark, *[partial(die_and_resume, job) for job in JOBS])
     assert not spark.streams.active
+
+    report = f"{tmp_path}/report"
+    changes.stream_state_report(spark, awkward_dir, job_outputs=[*map(str, tmp_path.iterdir())], output=report)
+    runs, batches = (read_published(spark, f"{report}/{name}") for name in ("runs", "batches"))
+    assert sorted(tuples(runs.selectExpr("job", "state", "batches > 0", "error LIKE '%lost%'"))) == sorted(
+        (job.__name__, *run) for job in JOBS for run in [("FAILED", True, True), ("PAUSED", True, None)]
+    )
+    for _, _, numbers in tuples(batches.groupBy("job", "stream").agg({"batch_id": "collect_list"})):
+        assert sorted(numbers) == list(range(len(numbers)))
+    assert {job for (job,) in tuples(batches.where("state_rows > 0").select("job"))} == {
+        "cdc_freshness_breaches", "stream_row_ttl", "stream_drain_log_counts", "stream_metric_align", "stream_asset_feed"
+    }
