@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import or_empty
 from rollbook.functions.expressions import aliased, record, sum_or_zero
-from rollbook.operators.ordering import group_sum, running_sum, scan
+from rollbook.operators.histograms import resolved_histogram
 from rollbook.operators.reshape import stacked
 from rollbook.workspace import checkpointed
 
@@ -24,47 +24,36 @@ def describe_numbers(
 ) -> DataFrame:
     """Per group: ``non_null``, ``missing``, ``mean``, ``std``, ``minimum``, exact ``pNN`` and ``maximum``.
 
-    Percentiles interpolate linearly at position p/100*(n-1) of the sorted values. Spark's own
-    ``percentile`` holds all distinct values of a group in one task's memory. Here equal values are
-    counted first, and a running total over the counts tells which value holds each wanted rank.
-    Copies, which agree in the ``identity`` columns too, count once, at no further shuffle.
+    Percentiles interpolate linearly at position p/100*(n-1) of the sorted values. Spark's own ``percentile`` holds
+    all distinct values of a group in one task's memory; here only those near a wanted position are ever sorted.
+    Copies, which agree in the ``identity`` columns too, count once.
     """
-    size = F.lit(1) if identity else F.count("*")
-    counts = rows.groupBy(*by, value.cast("double").alias("_value"), *identity).agg(size.alias("_rows"))
-    value = F.col("_value")
-    through = F.col("_through")
-    total = F.col("_total")
-    weight = F.when(value.isNotNull(), F.col("_rows")).otherwise(0)
-    ranked = scan(
-        counts,
-        by,
-        ["_value", *identity],
-        _through=running_sum(weight),
-        _total=group_sum(weight),
-        _value_sum=group_sum(F.coalesce(value * weight, F.lit(0.0))),
-    )
+    values = rows.select(*by, value.cast("double").alias("_value"), *identity)
+    size, total = F.col("_size"), F.col("_total")
+    positions = {percent: percent / 100 * (total - 1) for percent in percentiles}
+    ranks = [rounded(position) for position in positions.values() for rounded in (F.floor, F.ceil)]
+    buckets = resolved_histogram(values.distinct().drop(*identity) if identity else values, by, ranks)
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(through > rank, value))
+        return F.min(F.when(F.col("_through") > rank, F.col("_low")))
 
-    def percentile(percent: int) -> Column:
-        position = percent / 100 * (total - 1)
+    def percentile(position: Column) -> Column:
         below = value_at(F.floor(position))
         above = value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
     mean = F.try_divide("_value_sum", total)
-    squares = F.sum(weight * (value - mean) * (value - mean))
+    squares = F.sum(size * (F.col("_variance") + F.pow(F.col("_mean") - mean, 2)))
     statistics = {
-        "non_null": F.sum(weight),
-        "missing": F.sum(F.col("_rows") - weight),
+        "non_null": F.sum(size),
+        "missing": F.sum(F.col("_rows") - size),
         "mean": F.max(mean),
-        "std": F.sqrt(F.try_divide(squares, F.sum(weight) - 1)),
-        "minimum": F.min(value),
-        **{f"p{percent}": percentile(percent) for percent in percentiles},
-        "maximum": F.max(value),
+        "std": F.sqrt(F.try_divide(squares, F.sum(size) - 1)),
+        "minimum": F.min("_low"),
+        **{f"p{percent}": percentile(position) for percent, position in positions.items()},
+        "maximum": F.max("_high"),
     }
-    return ranked.groupBy(*by).agg(*aliased(statistics))
+    return buckets.groupBy(*by).agg(*aliased(statistics))
 
 
 def describe_fields(records: DataFrame, fields: Column) -> DataFrame:
