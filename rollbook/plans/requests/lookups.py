@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.expressions import first_label, record
 from rollbook.functions.paths import basename
 from rollbook.functions.predicates import exists, is_empty
-from rollbook.operators.joins import first_containing, first_ending_with, lookup
+from rollbook.operators.containment import first_containing
+from rollbook.operators.joins import first_ending_with, lookup
 from rollbook.plans.catalog import job
 from rollbook.plans.requests.commands import load_requests
 from rollbook.plans.resources.inventory import current_resources, listed_resources

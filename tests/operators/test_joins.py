@@ -5,10 +5,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators import joins
 from rollbook.operators import removals as removals_module
 from rollbook.operators.hierarchy import ancestor_chains
-from rollbook.operators.joins import first_containing, first_ending_with, lookup
+from rollbook.operators.containment import first_containing
+from rollbook.operators.joins import first_ending_with, lookup
 from rollbook.operators.removals import remove_once
 from rollbook.plans.requests import updates
 from rollbook.session import overriding
@@ -105,11 +105,8 @@ def test_single_key_removals_take_one_pass_however_many_there_are(spark, monkeyp
     assert removals.rejected.count() == 50_000 and passes.call_count == 1
 
 
-def test_a_text_offers_few_lengths_however_many_are_asked_for(spark, monkeypatch):
-    offers = Mock(wraps=joins._with_lengths_asked)
-    monkeypatch.setattr(joins, "_with_lengths_asked", offers)
+def test_fragments_of_many_lengths_that_begin_alike_are_all_found(spark):
     text = "".join(random.Random(3).choices("abcdefgh", k=700))
     wanted = spark.createDataFrame([("x", text[9:end]) for end in range(100, 500)], "scope string, fragment string")
     found = first_containing(wanted, spark.createDataFrame([("x", text, 1)], "scope string, text string, match int"))
     assert {row.match for row in found.collect()} == {1}
-    assert {row.length for row in offers.call_args.args[1].collect()} == {64, 128, 256}
