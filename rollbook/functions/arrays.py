@@ -71,18 +71,23 @@ def list_text(items: Column, separator: str = ", ") -> Column:
 
 @transform
 def running_sums(amounts: Column) -> Column:
-    """The sum of each element and all before it.
+    """The sum of each element and all before it."""
+    return accumulated(amounts, lambda earlier, value: F.coalesce(earlier, F.lit(0)) + value)
 
-    Each pass adds the element twice as far back as the pass before. That takes n log n steps,
+
+def accumulated(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by an associative function whose first argument may be null.
+
+    Each pass takes in the element twice as far back as the pass before. That takes n log n steps,
     where appending to an accumulator would copy the list n times.
     """
 
-    def add_pass(sums: Column, power: Column) -> Column:
-        distance = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+    def one_pass(so_far: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(so_far, lambda value, i: combine(F.get(so_far, i - distance), value))
 
     def all_passes(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        return F.aggregate(powers, values, add_pass)
+        return F.aggregate(powers, values, one_pass)
 
-    return bind(amounts, all_passes)
+    return bind(items, all_passes)

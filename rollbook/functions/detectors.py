@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import running_sums
+from rollbook.functions.arrays import accumulated, running_sums
 from rollbook.functions.expressions import ColumnOrName, as_column, bind, first_label, matches_whole, record
 
 LIKELIHOODS = ("VERY_UNLIKELY", "UNLIKELY", "POSSIBLE", "LIKELY", "VERY_LIKELY")
@@ -74,11 +74,12 @@ def findings(
     info_types: Sequence[str] = (),
     min_likelihood: str = "POSSIBLE",
     excluded_types: Sequence[str] = (),
+    measure: Callable[[Column], Column] = F.length,
 ) -> Column:
     """All findings in a whole text, as an array of ``start_pos``, ``info_type``, ``likelihood`` and ``quote``.
 
     Each type finds its own non-overlapping matches; naming no type means all of them. Positions
-    count code points from 0, and findings are ordered by position and type.
+    count code points from 0, unless another ``measure`` is given, and findings are ordered by position and type.
     """
     unknown = sorted({*info_types, *excluded_types} - DETECTORS.keys())
     if unknown:
@@ -89,46 +90,49 @@ def findings(
     if not chosen:
         raise ValueError("every info type is excluded")
     accepted = LIKELIHOODS[LIKELIHOODS.index(min_likelihood) :]
-    candidates = _candidates(as_column(text), {name: DETECTORS[name] for name in chosen})
+    candidates = _candidates(as_column(text), {name: DETECTORS[name] for name in chosen}, measure)
     return F.sort_array(F.filter(candidates, lambda finding: finding["likelihood"].isin(*accepted)))
 
 
-def sensitive_stretches(text: ColumnOrName, info_types: Sequence[str] = ()) -> Column:
-    """A text's findings, merged where they overlap, as ``start``, exclusive ``end`` and ``info_type``.
+def redacted(text: ColumnOrName, info_types: Sequence[str] = ()) -> Column:
+    """The ``text`` with each stretch of overlapping findings replaced by the name of its type in square brackets.
 
-    A stretch has the type of its earliest finding; ties go to the longest, and then to the first detector.
+    A stretch has the type of its earliest finding; ties go to the longest, and then to the first detector. The
+    result also counts the ``stretches`` and the ``removed_chars``. The text is cut at byte positions, because
+    finding a code point means walking from the start, and a text may have very many findings.
     """
+    text = F.make_valid_utf8(text)
 
     def ranked(finding: Column) -> Column:
         rank = F.array_position(F.lit(list(DETECTORS)), finding["info_type"])
-        end = finding["start_pos"] + F.length(finding["quote"])
+        end = finding["start_pos"] + F.octet_length(finding["quote"])
         return record(start=finding["start_pos"], longest=-end, rank=rank, end=end, info_type=finding["info_type"])
 
-    def merged(so_far: Column, span: Column) -> Column:
-        last = F.try_element_at(so_far, F.lit(-1))
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        joined = F.array_append(F.slice(so_far, 1, F.size(so_far) - 1), widened)
-        return F.when(span["start"] < last["end"], joined).otherwise(F.array_append(so_far, span))
+    def prepared(spans: Column) -> Column:
+        return record(content=text.cast("binary"), spans=spans, reached=accumulated(spans["end"], F.greatest))
 
-    in_order = F.sort_array(F.transform(findings(text, info_types), ranked))
-    return bind(in_order, lambda spans: F.aggregate(spans, F.slice(spans, 1, 0), merged))
+    def pieces(found: Column) -> Column:
+        """What stays of the text, each piece with the mark of the stretch that follows it."""
 
+        def up_to(start: Column, index: Column, mark: Column) -> Column:
+            covered = F.zeroifnull(F.get(found["reached"], index - 1))
+            kept = F.substring(found["content"], covered + 1, start - covered).cast("string")
+            return F.when(start >= covered, record(kept=kept, mark=mark))
 
-def redacted(text: Column, stretches: Column) -> Column:
-    """The text with each of its stretches replaced by the name of the type in square brackets."""
+        spans = found["spans"]
+        marked = F.transform(spans, lambda span, i: up_to(span["start"], i, F.format_string("[%s]", span["info_type"])))
+        return F.array_append(F.array_compact(marked), up_to(F.length(found["content"]), F.size(spans), F.lit("")))
 
-    def end_of(index: Column) -> Column:
-        return F.zeroifnull(F.get(stretches, index)["end"])
+    def joined(parts: Column) -> Column:
+        cleaned = F.array_join(F.transform(parts, lambda part: F.concat(part["kept"], part["mark"])), "")
+        removed = F.zeroifnull(F.length(text) - F.length(F.array_join(parts["kept"], "")))
+        return record(text=F.when(text.isNotNull(), cleaned), stretches=F.size(parts) - 1, removed_chars=removed)
 
-    def up_to_and_with(stretch: Column, index: Column) -> Column:
-        before = F.substring(text, end_of(index - 1) + 1, stretch["start"] - end_of(index - 1))
-        return F.concat(before, F.lit("["), stretch["info_type"], F.lit("]"))
+    in_order = F.sort_array(F.transform(findings(text, info_types, measure=F.octet_length), ranked))
+    return bind(bind(bind(in_order, prepared), pieces), joined)
 
-    rest = F.substr(text, end_of(F.size(stretches) - 1) + 1)
-    return F.concat(F.array_join(F.transform(stretches, up_to_and_with), ""), rest)
 
-
-def _candidates(text: Column, detectors: Mapping[str, Detector]) -> Column:
+def _candidates(text: Column, detectors: Mapping[str, Detector], measure: Callable[[Column], Column]) -> Column:
     def matches(name: str) -> Column:
         quotes = F.regexp_extract_all(text, F.lit(detectors[name].pattern), 0)
         return record(info_type=F.lit(name), quotes=F.when(text.contains(detectors[name].clue), quotes))
@@ -141,11 +145,11 @@ def _candidates(text: Column, detectors: Mapping[str, Detector]) -> Column:
 
         def finding(quote: Column, end: Column) -> Column:
             likelihood = by_detector(lambda detector: detector.rate(quote))
-            return record(start_pos=end - F.length(quote), info_type=info_type, likelihood=likelihood, quote=quote)
+            return record(start_pos=end - measure(quote), info_type=info_type, likelihood=likelihood, quote=quote)
 
         # Splitting at the pattern gives the gap before each match, and so its position.
         gaps = F.slice(by_detector(lambda detector: F.split(text, detector.pattern)), 1, F.size(quotes))
-        ends = running_sums(F.zip_with(gaps, quotes, lambda gap, quote: F.length(gap) + F.length(quote)))
+        ends = running_sums(F.zip_with(gaps, quotes, lambda gap, quote: measure(gap) + measure(quote)))
         return F.zip_with(quotes, ends, finding)
 
     with_matches = F.filter(F.array(*map(matches, detectors)), lambda found: F.size(found["quotes"]) > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.deidentify import deidentified
-from rollbook.functions.detectors import redacted, sensitive_stretches
+from rollbook.functions.detectors import redacted
 from rollbook.functions.json_text import object_fields, within_parser_depth
 from rollbook.operators.reshape import computed_once
 from rollbook.plans.catalog import job
@@ -36,12 +36,8 @@ def sensitive_text_redact(
     Naming no type redacts all. Findings that overlap are replaced as one stretch.
     """
     documents = spread(load(spark, data_dir, "documents"))
-    found = F.col("found")
-    cleaned = computed_once(documents, found=sensitive_stretches("text", info_types)).select(
-        "doc_id",
-        redacted(F.col("text"), found).alias("redacted_text"),
-        F.size(found).alias("stretches"),
-        F.aggregate(found, F.lit(0), lambda total, one: total + one["end"] - one["start"]).alias("removed_chars"),
+    cleaned = computed_once(documents, copy=redacted("text", info_types)).select(
+        "doc_id", F.col("copy.text").alias("redacted_text"), "copy.stretches", "copy.removed_chars"
     )
     return publish(cleaned, output_folder(spark, output)).read()
 

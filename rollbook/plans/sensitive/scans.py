@@ -28,12 +28,16 @@ def sensitive_text_scan(
     excluded_types: Sequence[str] = (),
     min_likelihood: str = "POSSIBLE",
     include_quote: bool = True,
+    max_findings: int | None = None,
 ) -> DataFrame:
     """Find mail addresses, phone numbers, IP addresses, card numbers and tokens in documents.
 
-    Naming no type scans for all. Without quotes, the result itself holds nothing sensitive.
+    Naming no type scans for all. Without quotes, the result itself holds nothing sensitive. With a
+    maximum, each document reports only its first findings; by default it reports all.
     """
     found = findings("text", info_types, min_likelihood, excluded_types)
+    if max_findings is not None:
+        found = F.slice(found, 1, max_findings)
     quote = F.when(F.lit(include_quote), F.col("quote")).alias("quote")
     scanned = spread(load(spark, data_dir, "documents")).select("doc_id", F.inline(found))
     return scanned.select("doc_id", "info_type", "start_pos", "likelihood", quote)
