@@ -1,6 +1,7 @@
 """Reports on what the buckets hold."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from rollbook.functions.predicates import matches_glob
 from rollbook.functions.sizes import byte_range, size_text
 from rollbook.functions.text import ascii_lower
 from rollbook.operators.listing import plurality
+from rollbook.operators.plurality import first_matches
 from rollbook.operators.versions import latest_by
 from rollbook.plans.catalog import job
+from rollbook.sources.formats import PARQUET
 from rollbook.sources.inputs import load
 from rollbook.sources.tables import publish
 from rollbook.workspace import output_folder
@@ -62,6 +65,31 @@ def object_glob_listing(
     )
 
 
+@job
+def object_source_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[str] = ("*/logs/**.gz", "*/manifests/*", "velmora-media/*.bak"),
+) -> DataFrame:
+    """Tell whether each source of a copy, a wildcard over ``bucket/path``, names no, one or many objects.
+
+    None is an error, many need a folder to go to, and the only one is named. The listing is read only until every
+    source has matched twice.
+    """
+    listing = load(spark, data_dir, "storage_objects")
+    url = F.concat_ws("/", *OBJECT_KEY)
+
+    def read(files: Sequence[str]) -> DataFrame:
+        return PARQUET.read(spark, [*map(unquote, files)], listing.schema).where(F.col("site") == "source")
+
+    conditions = {source: matches_glob(url, source) for source in sources}
+    found = first_matches(sorted(listing.inputFiles()), read, conditions, url)
+    answers, count = spark.createDataFrame(found.items(), "source string, urls array<string>"), F.size("urls")
+    only_object = F.when(count == 1, F.get("urls", 0))
+    return answers.select("source", plurality(count).alias("plurality"), only_object.alias("only_object"))
+
+
 @job
 def object_folder_usage(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a report of the objects and bytes under every folder of every bucket."""

@@ -1,20 +1,30 @@
 """Bringing a replica in line with its source."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import first_label
+from rollbook.functions.expressions import any_of, first_label, sum_or_zero
 from rollbook.functions.paths import is_unsafe
 from rollbook.functions.predicates import starts_with_match
 from rollbook.functions.text import ascii_lower
+from rollbook.operators.versions import latest_by
 from rollbook.plans.catalog import job
 from rollbook.plans.objects.inventory import OBJECT_KEY
+from rollbook.sources import folders
+from rollbook.sources.bucketed import Bucketed
 from rollbook.sources.inputs import load
-from rollbook.sources.tables import publish
+from rollbook.sources.tables import Table, publish
 from rollbook.workspace import checkpointed, concurrently, output_folder
 
+# Every run adds a file to each bucket of the kept listings, up to this many.
+MAX_KEPT_RUNS = 32
+
+_SITES = ("source", "replica")
+_COMPARED = ("size_bytes", "md5_hex", "mtime", "posix")
+
 
 def compare_sites(listing: DataFrame) -> DataFrame:
     """Each object's live ``source`` and ``replica`` versions, either may be null, and the ``action`` it needs.
@@ -23,7 +33,7 @@ def compare_sites(listing: DataFrame) -> DataFrame:
     """
 
     def live_at(site: str) -> Column:
-        version = F.struct("size_bytes", "md5_hex", "mtime", "posix")
+        version = F.struct(*_COMPARED)
         return F.max_by(version, F.when(F.col("site") == site, F.col("revision"))).alias(site)
 
     source, replica = F.col("source"), F.col("replica")
@@ -39,16 +49,56 @@ def compare_sites(listing: DataFrame) -> DataFrame:
         "mtime_src_to_dst": is_outdated("mtime"),
         "posix_src_to_dst": is_outdated("posix"),
     }
-    pairs = listing.where(F.col("site").isin("source", "replica")).groupBy(*OBJECT_KEY)
+    pairs = listing.where(F.col("site").isin(*_SITES)).groupBy(*OBJECT_KEY)
     return pairs.agg(live_at("source"), live_at("replica")).withColumn("action", first_label(actions))
 
 
+def planned_actions(listing: DataFrame) -> DataFrame:
+    """The objects that differ, each with its ``action`` and, if that is a copy, the ``copy_size``."""
+    copy_size = F.when(F.col("action") == "copy", F.col("source.size_bytes")).alias("copy_size")
+    return compare_sites(listing).dropna(subset="action").select(*OBJECT_KEY, "action", copy_size)
+
+
+def kept_listing(listing: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
+    """Add a listing's new revisions to a copy that is stored by object, and give that copy.
+
+    Revisions are new if they are higher than all of their site's that the copy has. Only those are shuffled, once, and
+    comparing the sites needs no shuffle at all. The first run fixes the number of buckets, by default to that of the
+    shuffle partitions. After many runs the copy is rewritten without its superseded revisions.
+    """
+    spark, listing = listing.sparkSession, listing.select("site", *OBJECT_KEY, "revision", *_COMPARED)
+    earlier = folders.matching(spark, f"{folders.literal(folder)}/*-buckets")
+    path = earlier[0] if earlier else f"{folder}/{buckets or spark.conf.get('spark.sql.shuffle.partitions')}-buckets"
+    kept = Table(spark, path, listing.schema, Bucketed(OBJECT_KEY, int(re.search(r"(\d+)-buckets$", path)[1])))
+
+    reached = kept.read().groupBy("site").agg(F.max("revision")).collect()
+    is_known = any_of((F.col("site") == site) & (F.col("revision") <= revision) for site, revision in reached)
+    new = listing.where(F.col("site").isin(*_SITES) & ~is_known)
+    if not new.isEmpty():
+        kept.append(new)
+    if len(kept.current_commits()) > MAX_KEPT_RUNS:
+        kept.replace(latest_by(kept.read(), [*OBJECT_KEY, "site"], ["revision"]))
+    return kept.read()
+
+
 @job
 def object_sync_plan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the action that each object needs for the replica to equal the source."""
-    differing = compare_sites(load(spark, data_dir, "storage_objects")).dropna(subset="action")
-    copy_size = F.when(F.col("action") == "copy", F.col("source.size_bytes")).alias("copy_size")
-    return publish(differing.select(*OBJECT_KEY, "action", copy_size), output_folder(spark, output)).read()
+    return publish(planned_actions(load(spark, data_dir, "storage_objects")), output_folder(spark, output)).read()
+
+
+@job
+def object_sync_backlog(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
+    """For a sync on a schedule: write the ``plan``, and give the objects and bytes that await each action per bucket.
+
+    Runs with the same output keep the ``listings`` there, so that each shuffles only the revisions since the last.
+    """
+    output = output_folder(spark, output)
+    listing = kept_listing(load(spark, data_dir, "storage_objects"), f"{output}/listings", buckets)
+    plan = publish(planned_actions(listing), f"{output}/plan").read().groupBy("bucket_name", "action")
+    return plan.agg(F.count("*").alias("objects"), sum_or_zero("copy_size").alias("copy_bytes"))
 
 
 @job

@@ -15,7 +15,7 @@ EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 # With this as its null marker, Spark reads only unquoted empty CSV fields as null.
 NO_NULL_MARKER = "\x00no marker\x00"
 # A session may have turned the marker off, but readers rely on it.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class FileFormat:
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Write to a folder that must not exist yet, and mark it with ``_SUCCESS``."""
-        rows.write.format(self.source).options(**self.options, **_MARK_SUCCESS).partitionBy(*partition_by).save(path)
+        rows.write.format(self.source).options(**self.options, **MARK_SUCCESS).partitionBy(*partition_by).save(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         """Read folders that :meth:`write` made."""
