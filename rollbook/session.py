@@ -18,6 +18,8 @@ COMMON_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 64 MB leaves hundreds of megabytes of buffers in each executor, outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
 }
 
 CLUSTER_SETTINGS = {
@@ -38,12 +40,7 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 # Throughput over short pauses, and room for the code that many different queries generate.
-LOCAL_JAVA_OPTIONS = (
-    "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
-    "-XX:MetaspaceSize=512m",
-    "-XX:ReservedCodeCacheSize=512m",
-)
+LOCAL_JAVA_OPTIONS = ("-XX:+UseParallelGC", "-XX:MetaspaceSize=512m", "-XX:ReservedCodeCacheSize=512m")
 
 
 def cluster_session(name: str = "rollbook") -> SparkSession:
