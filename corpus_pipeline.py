@@ -14,7 +14,7 @@ from rollbook.llm.packing import assemble_sequences
 from rollbook.llm.quality import drop_low_quality, fit_quality_model
 from rollbook.llm.queries import all_documents, corpus_table, placed_pieces
 from rollbook.llm.secret_scan import redact_secrets
-from rollbook.llm.storage import stored
+from rollbook.workspace import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mask, and change ``n_chars`` by as much as the text. All rows stay, and nulls stay null."""
+    """Replace secrets by a mask, and change any ``n_chars`` by as much as the text. All rows stay, and nulls too."""
+    if "n_chars" not in docs.columns:
+        return redact_secrets(in_small_batches(docs))
     stated, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
     masked = redact_secrets(in_small_batches(docs).withColumn("n_chars", stated - length))
     return masked.withColumn("n_chars", stated + length)
