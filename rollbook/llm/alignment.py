@@ -5,16 +5,46 @@ import numpy as np
 # What a matching word earns, and what a replaced word and an added or missing word cost.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
+# An alignment is sought up to so many words beyond its outermost hits, and as far off their diagonals.
+REACH_WORDS = 64
+
 _BLOCK_BITS = 2**14
 
+# The least and the greatest diagonal, which is a word's position in the passage less its partner's in the item.
+Band = tuple[int, int]
+
+
+def seeded_alignment(item: np.ndarray, text: np.ndarray, hits: np.ndarray, least: int) -> tuple[int, int, int]:
+    """The best :func:`local_alignment` in the bands around the chains of hits, unless none earns the least score.
 
-def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    A hit is a position in the text, and the first and last one in the item with the same words. They come in
+    reading order. A chain is skipped only if too few of the item's words stand in order there.
+    """
+    best, reach = (0, 0, 0), min(2 * len(item), REACH_WORDS)
+    for chain in _chains(hits, 2 * reach):
+        # Hits that the item repeats tell little about the diagonal, so they guide only where they prevail.
+        unambiguous = chain[chain[:, 1] == chain[:, 2]]
+        positions, firsts, lasts = (unambiguous if 2 * len(unambiguous) > len(chain) else chain).T
+        item_start, start = max(firsts.min() - reach, 0), max(chain[0, 0] - reach, 0)
+        part, passage = item[item_start : lasts.max() + reach], text[start : chain[-1, 0] + reach]
+        if MATCH * common_length(part.tolist(), passage.tolist()) >= max(least, best[0] + 1):
+            shift = item_start - start
+            band = ((positions - lasts).min() + shift - reach, (positions - firsts).max() + shift + reach)
+            score, first, end = local_alignment(part, passage, band)
+            if score > best[0]:
+                best = (score, start + first, start + end)
+    return best
+
+
+def local_alignment(item: np.ndarray, passage: np.ndarray, band: Band | None = None) -> tuple[int, int, int]:
     """The best score of any part of the item against any part of the passage, and that part's start and end.
 
-    Only one row of the table is held. The start comes from aligning backwards from the end.
+    Ties go to the part that ends first, and then to the shortest. Only one row of the table is held, and only
+    its cells within the band are computed. The start comes from aligning backwards from the end.
     """
-    score, item_end, end = _best_end(item, passage)
-    _, _, length = _best_end(item[:item_end][::-1], passage[:end][::-1])
+    low, high = band or (-len(item), len(passage))
+    score, item_end, end = _best_end(item, passage, low, high)
+    _, _, length = _best_end(item[:item_end][::-1], passage[:end][::-1], end - item_end - high, end - item_end - low)
     return score, end - length, end
 
 
@@ -38,16 +68,28 @@ def common_length(first: list[int], second: list[int]) -> int:
     return length
 
 
-def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best score and the first lengths of item and passage at which it is reached."""
+def _chains(hits: np.ndarray, widest_gap: int) -> list[np.ndarray]:
+    """Hits that follow each other closely. A wider gap is bridged if the hits on either side can pay for it."""
+    chains = []
+    for part in np.split(hits, np.flatnonzero(np.diff(hits[:, 0]) > widest_gap) + 1):
+        is_bridged = chains and GAP * (part[0, 0] - chains[-1][-1, 0]) < min(len(part), len(chains[-1]))
+        chains.append(np.concatenate([chains.pop(), part]) if is_bridged else part)
+    return chains
+
+
+def _best_end(item: np.ndarray, passage: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
+    """The best score within a band, and the lengths of item and passage at which it is first reached."""
     best = (0, 0, 0)
-    row = np.zeros(len(passage) + 1, np.int64)
-    gaps = GAP * np.arange(len(row))
-    for length, word in enumerate(item, 1):
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, -MISMATCH), row[1:] - GAP)
+    row = np.zeros(len(passage) + 1, np.int32)
+    gaps = GAP * np.arange(len(passage), dtype=np.int32)
+    for length in range(max(1 - high, 1), min(len(passage) - low, len(item)) + 1):
+        start, stop = max(length + low - 1, 0), min(length + high, len(passage))
+        earned = np.where(passage[start:stop] == item[length - 1], np.int32(MATCH), np.int32(-MISMATCH))
+        cells = np.maximum(row[start:stop] + earned, row[start + 1 : stop + 1] - GAP)
         # With a linear gap cost, the dependence on the cell to the left is a running maximum.
-        row = np.maximum.accumulate(np.maximum(row, 0) + gaps) - gaps
-        end = int(row.argmax())
-        if row[end] > best[0]:
-            best = (int(row[end]), length, end)
+        cells = np.maximum.accumulate(np.maximum(cells, 0) + gaps[: len(cells)]) - gaps[: len(cells)]
+        row[start + 1 : stop + 1] = cells
+        if (score := int(cells.max(initial=0))) >= max(best[0], 1):
+            end = start + 1 + int(cells.argmax())
+            best = (score, length, end) if score > best[0] or end < best[2] else best
     return best

@@ -1,44 +1,29 @@
 """Finding test items in training documents, also where words were replaced, added or left out.
 
-Every n-gram of an item is a seed. The corpus is read once to find the passages that hold a seed, and again to
-align them with their items, so whether a copy is found doesn't depend on how many others there are. Texts meet
-the benchmark through a bit filter of fixed size and equality joins, so the benchmark may be of any size.
+The corpus is read once to choose the rare n-grams of the items as ``seeds``, and once to find them. A document and
+an item with two hits close together are candidates. Only those documents are then shuffled, and their passages are
+scored against the whole items by Smith-Waterman alignment.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.alignment import MATCH, common_length, local_alignment
-from rollbook.llm.batches import bounds_of, owners, slices, struct_array, text_function
-from rollbook.llm.storage import stored
-from rollbook.llm.words import GOLDEN_GAMMA, Words, ngrams
+from rollbook.functions.expressions import bind, sum_or_zero
+from rollbook.llm.alignment import MATCH, REACH_WORDS, seeded_alignment
+from rollbook.llm.batches import bounds_of, owners, struct_array, text_function
+from rollbook.llm.seeds import choose_seeds, seed_hits, word_hashes
 from rollbook.operators.joins import lookup, measured
-from rollbook.operators.reshape import chained
-from rollbook.workspace import checkpointed
-
-FILTER_BYTES = 2**24
-# An n-gram is rare while it has at most this many contexts, and one more for every so many documents.
-RARE_CONTEXTS, DOCUMENTS_PER_CONTEXT = 64, 10_000
-# An n-gram that the items use more often than this belongs to their template.
-RARE_USES = 16
-# A passage is distinctive with two rare seeds of an item that has more n-grams than this, or one of a shorter item.
-SHORT_ITEM_NGRAMS = 20
-# Any other passage is a mere stock phrase if it earns less than this many matching words, and than the whole item.
+from rollbook.workspace import checkpointed, checkpointed_with_totals
+
+# Without two rare seeds, a passage is a mere stock phrase if it earns less than this many words, and than the item.
 STOCK_PHRASE_WORDS = 8
-# Alignment is quadratic, so a longer item than this is matched in parts that overlap by half.
-ITEM_PART_WORDS = 512
 
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
-_FILTER_PAGE_BYTES = 2**16
-_ITEMS_PER_ROW = 2**10
-_ALIGNMENTS = "array<struct<item: bigint, perfect: bigint, score: bigint, word_start: bigint, word_end: bigint>>"
+_ITEM_WORDS_PER_ROW = 2**19
+_ALIGNMENTS = "array<struct<item: bigint, score: bigint, word_start: bigint, word_end: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -47,8 +32,8 @@ class Matching:
 
     An alignment must earn ``min_similarity`` of what the item earns against itself, and at least as much as
     ``min_words`` matching words; a shorter item must match wholly. As much as ``enough_words`` is a copy
-    however long the item is. The defaults find a copy with up to 40 percent of its words replaced, if runs
-    of ``seed_words`` survive in it. Stock phrases of under ``STOCK_PHRASE_WORDS`` don't count at any threshold.
+    however long the item is. The defaults find a copy with up to 40 percent of its words replaced. Seeds have
+    ``seed_words``. Stock phrases of under ``STOCK_PHRASE_WORDS`` don't count at any threshold.
     """
 
     seed_words: int = 3
@@ -56,187 +41,123 @@ class Matching:
     min_words: int = 8
     enough_words: int = 13
 
+    def least_score(self, perfect: Column) -> Column:
+        """The score from which an alignment is a copy of an item that earns ``perfect`` against itself."""
+        # The product may be rounded either way, so the quotient decides.
+        below = F.floor(perfect * F.lit(self.min_similarity))
+        similar = F.when(below / perfect >= self.min_similarity, below).otherwise(below + 1)
+        least = F.greatest(similar, F.least(perfect, F.lit(MATCH * self.min_words)), F.lit(1))
+        return F.least(least, F.lit(MATCH * self.enough_words))
+
+
+class Search:
+    """The steps of one search: its ``seeds``, their ``hits``, the candidates that those give, and the copies."""
+
+    def __init__(self, documents: DataFrame, items: DataFrame, matching: Matching = Matching()):
+        def item_words(texts: pa.Array) -> pa.Array:
+            words, bounds = word_hashes(texts)
+            return pa.ListArray.from_arrays(bounds, words.view(np.int64))
+
+        text, size = F.make_valid_utf8("text").alias("text"), F.size("words")
+        self._texts = documents.select(F.col("doc_id").cast("long"), text)
+        listed = items.select("item_id", text).withColumn("words", text_function(item_words, "array<bigint>")("text"))
+        # Equally worded items are one ``item``.
+        listed = listed.where(size >= matching.seed_words).withColumn("item", F.xxhash64("words"))
+        listed, totals = checkpointed_with_totals(listed.withColumn("perfect", MATCH * size), words=sum_or_zero(size))
+        self._pages = totals["words"] // _ITEM_WORDS_PER_ROW + 1
+        self.item_ids = listed.select("item", "item_id", "perfect").distinct()
+
+        least = matching.least_score(F.col("perfect"))
+        beyond_stock = F.greatest(least, F.least("perfect", F.lit(MATCH * STOCK_PHRASE_WORDS)))
+        self._items = listed.dropDuplicates(["item"]).withColumns({
+            "least": least,
+            "beyond_stock": beyond_stock,
+            "stretch": F.ceil(beyond_stock / MATCH),
+            "one_hit_suffices": least <= MATCH * matching.seed_words,
+        })
+        self.seeds = choose_seeds(self._texts, self._items, matching.seed_words)
+        self.hits = seed_hits(self._texts, self.seeds, matching.seed_words, max(matching.enough_words, STOCK_PHRASE_WORDS))
+
+    def candidates(self, hits: DataFrame, seeds: DataFrame) -> DataFrame:
+        """Each ``doc_id`` and ``item`` that are worth aligning, with their ``hits`` in reading order."""
+
+        def has_close_pair(own: Column) -> Column:
+            gaps = F.transform(own, lambda hit, index: hit["position"] - F.get(own, index - 1)["position"])
+            return F.array_min(gaps) <= REACH_WORDS
+
+        seeds = lookup(seeds.drop("ngram", "passage"), self._items.select("item", "one_hit_suffices"), ["item"])
+        in_order = F.sort_array(F.collect_set(F.struct("position", "first", "last", "skip")))
+        return (
+            lookup(hits, measured(seeds), ["seed"], "inner")
+            .groupBy("doc_id", "item", "one_hit_suffices")
+            .agg(in_order.alias("hits"), F.count_if("is_rare").alias("rare_hits"))
+            .where(F.col("one_hit_suffices") | bind(F.col("hits"), has_close_pair))
+        )
+
+    def copies(self, hits: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The candidates that earn their least score, with the ``score``, ``word_start`` and ``word_end``."""
+        pairs = checkpointed(self.candidates(hits, seeds))
+        suspects = lookup(self._texts, measured(pairs.select("doc_id").distinct()), ["doc_id"], "left_semi")
+        least = F.when(F.col("rare_hits") > 1, F.col("least")).otherwise(F.col("beyond_stock")).alias("least")
+        # A text is split into words once for a whole page of items, and the pages keep the rows small.
+        pages = (
+            lookup(pairs, self._items.select("item", "words", "least", "beyond_stock"), ["item"], "inner")
+            .groupBy("doc_id", F.pmod("item", F.lit(self._pages)).alias("page"))
+            .agg(F.collect_list(F.struct("item", "words", "hits", least)).alias("candidates"))
+        )
+        found = text_function(_best_alignments, _ALIGNMENTS)("text", "candidates")
+        # The pages grow with the corpus, so they are never broadcast.
+        aligned = lookup(suspects, pages.hint("merge"), ["doc_id"], "inner").select("doc_id", found.alias("found"))
+        return aligned.select("doc_id", F.inline("found"))
+
 
 def find_contamination(documents: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item it holds a copy of: ``doc_id``, ``item_id`` and their best alignment.
 
-    The alignment is its ``score``, its ``similarity`` from 0 to 1, and the document's words from ``word_start``
-    up to ``word_end``; for a very long item, those of its best part. Null texts, and texts or items shorter
-    than a seed, match nothing. Rows that share an id, null included, are reported once. If either table is
-    empty, so is the result.
+    The alignment is its ``score``, its ``similarity`` to the whole item from 0 to 1, and the document's words from
+    ``word_start`` up to ``word_end``. Of alignments with equal scores, the one that ends first wins, and then the
+    shortest. Null texts, and texts or items shorter than a seed, match nothing. Rows that share an id, null
+    included, are reported once. If either table is empty, so is the result.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    listed = stored(_hashed_items(items, matching.seed_words))
-    distinct_items = listed.dropDuplicates(["item"])
-    item_ngrams = (
-        distinct_items.select("item", F.posexplode("ngrams").alias("position", "ngram"))
-        .groupBy("item", "ngram")
-        .agg(F.min("position").alias("item_position"))
-    )
-    seeds = checkpointed(item_ngrams)
-    is_distinctive = F.lit(True)
-    # Higher thresholds reject stock phrases by themselves, which saves a pass over the corpus.
-    if min(matching.min_words, matching.enough_words) < STOCK_PHRASE_WORDS:
-        seeds = checkpointed(_rated_ngrams(texts, seeds, matching.seed_words))
-        is_distinctive = F.count_if("is_rare") >= F.max("needed")
-
-    hits = lookup(_occurrences(texts, seeds, matching.seed_words), measured(seeds), ["ngram"], "inner")
-    # A diagonal is where the item would begin in the document. There are no more of them than words in both.
-    diagonals = F.sort_array(F.collect_set(F.col("position") - F.col("item_position")))
-    pairs = hits.groupBy("doc_id", "item").agg(diagonals.alias("diagonals"), is_distinctive.alias("is_distinctive"))
-    pairs = lookup(pairs, distinct_items.select("item", "words"), ["item"], "inner")
-    # A text is split into words once for a whole page of items, and the pages keep the rows small.
-    page = F.pmod("item", F.lit(listed.count() // _ITEMS_PER_ROW + 1)).alias("page")
-    candidate = F.struct("item", "words", "diagonals", _least_score(matching).alias("least"))
-    candidates = pairs.groupBy("doc_id", page).agg(F.collect_list(candidate).alias("candidates"))
-    align = text_function(_best_alignments, _ALIGNMENTS)
-    # The candidates grow with the corpus, so they are never broadcast.
-    aligned = lookup(texts, candidates.hint("merge"), ["doc_id"], "inner")
-    aligned = aligned.select("doc_id", align("text", "candidates").alias("found")).select("doc_id", F.inline("found"))
-
-    best = F.max(F.struct("score", (F.col("score") / F.col("perfect")).alias("similarity"), "word_start", "word_end"))
-    copies = aligned.join(listed.select("item", "item_id").distinct(), "item")
+    search = Search(documents, items, matching)
+    alignment = F.struct("score", (F.col("score") / F.col("perfect")).alias("similarity"), "word_start", "word_end")
+    best = F.max_by(alignment, F.struct("score", -F.col("word_end"), "word_start"))
+    copies = lookup(search.copies(search.hits, search.seeds), search.item_ids, ["item"], "inner")
     return copies.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Keep the documents that hold no copy of any item, with all their columns. Rows that share an id go together."""
-    contaminated = find_contamination(documents, items, matching).select("doc_id")
-    return lookup(documents, measured(contaminated), ["doc_id"], "left_anti")
-
-
-def _least_score(matching: Matching) -> Column:
-    """The score from which an alignment with an item's ``words`` is a copy."""
-    perfect = MATCH * F.size("words")
-    # The product may be rounded either way, so the quotient decides.
-    below = F.floor(perfect * F.lit(matching.min_similarity))
-    similar = F.when(below / perfect >= matching.min_similarity, below).otherwise(below + 1)
-    least = F.greatest(similar, F.least(perfect, F.lit(MATCH * matching.min_words)))
-    beyond_stock = F.when(~F.col("is_distinctive"), F.least(perfect, F.lit(MATCH * STOCK_PHRASE_WORDS)))
-    return F.greatest(F.least(least, F.lit(MATCH * matching.enough_words)), beyond_stock)
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
-    return words.hashes(), words.bounds
-
-
-def _hashed_items(items: DataFrame, seed_words: int) -> DataFrame:
-    """Each part of each ``item_id`` with its ``words`` and ``ngrams``. Equally worded ones have the same ``item``."""
+    """Keep the documents that hold no copy of any item, with all their columns. Rows that share an id go together.
 
-    def item_words(texts: pa.Array) -> pa.Array:
-        words, bounds = _word_hashes(texts)
-        grams, gram_bounds = ngrams(words, bounds, seed_words)
-        return struct_array(
-            words=pa.ListArray.from_arrays(bounds, words.view(np.int64)),
-            ngrams=pa.ListArray.from_arrays(gram_bounds, grams.view(np.int64)),
-        )
-
-    hashed = text_function(item_words, "words array<bigint>, ngrams array<bigint>")(F.make_valid_utf8("text"))
-    listed = items.select("item_id", hashed.alias("hashed")).select("item_id", "hashed.*")
-    stride = ITEM_PART_WORDS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - stride, F.lit(1)), F.lit(stride))
-    parts = listed.where(F.size("words") >= seed_words).withColumn("start", F.explode(starts)).select(
-        "item_id",
-        F.slice("words", F.col("start"), ITEM_PART_WORDS).alias("words"),
-        F.slice("ngrams", F.col("start"), ITEM_PART_WORDS - seed_words + 1).alias("ngrams"),
-    )
-    return parts.withColumn("item", F.xxhash64("words"))
-
-
-def _rated_ngrams(texts: DataFrame, item_ngrams: DataFrame, seed_words: int) -> DataFrame:
-    """Whether each n-gram ``is_rare`` in the corpus and among the items, and how many rare ones are ``needed``.
-
-    In the corpus, what counts is the number of different pairs of words around an n-gram. Unlike a count of
-    occurrences, it stays low for an item that was copied a million times. It also does inside a long stock
-    phrase, which is then left to the alignment to reject. The rarer half of an item always counts as rare.
+    One copy is enough, so a passage first meets just one item of a class, and the others only if its document is
+    still in doubt.
     """
-    surroundings = _occurrences(texts, item_ngrams, seed_words).select("ngram", "context").distinct()
-    counts = chained([surroundings, item_ngrams]).groupBy("ngram")
-    rare_contexts = RARE_CONTEXTS + texts.count() / DOCUMENTS_PER_CONTEXT
-    commonness = F.greatest(F.count("context") / rare_contexts, F.count("item") / RARE_USES, F.lit(1))
-    item = Window.partitionBy("item")
-    rated = lookup(item_ngrams, counts.agg(commonness.alias("commonness")), ["ngram"]).withColumns({
-        "is_rare": F.col("commonness") <= F.median("commonness").over(item),
-        "needed": F.when(F.count("*").over(item) > SHORT_ITEM_NGRAMS, 2).otherwise(1),
-    })
-    return rated.select("ngram", "item", "item_position", "is_rare", "needed")
-
-
-def _occurrences(texts: DataFrame, wanted: DataFrame, seed_words: int) -> DataFrame:
-    """Where the wanted n-grams, and the few others that pass their filter, occur: with position and context."""
-    shared_filter = texts.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
-
-    def sift_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            words, word_bounds = _word_hashes(rows["text"])
-            grams, bounds = ngrams(words, word_bounds, seed_words)
-            places, bits = _filter_bits(grams)
-            passed = np.flatnonzero(shared_filter.value[places] & bits == bits)
-            row = np.searchsorted(bounds, passed, "right") - 1
-            position = passed - bounds[row]
-            first = word_bounds[row] + position
-            before = words[first - 1] * (position > 0)
-            after = words.take(first + seed_words, mode="clip") * (first + seed_words < word_bounds[row + 1])
-            yield pa.record_batch({
-                "doc_id": rows["doc_id"].take(row),
-                "position": position,
-                "ngram": grams[passed].view(np.int64),
-                "context": (before * GOLDEN_GAMMA + after).view(np.int64),
-            })
-
-    return texts.mapInArrow(sift_ngrams, "doc_id bigint, position bigint, ngram bigint, context bigint")
-
-
-def _filter_bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The byte of the filter that each n-gram belongs to, and the two bits it sets there."""
-    top = (grams >> 56).astype(np.uint8)
-    return (grams & (FILTER_BYTES - 1)).view(np.int64), (1 << (top & 7)) | (1 << (top >> 5))
-
-
-def _bit_filter(wanted: DataFrame) -> np.ndarray:
-    """A Bloom filter of n-grams. Tasks build its pages, so just ``FILTER_BYTES`` are collected for any benchmark."""
-
-    def build_page(rows: pa.Table) -> pa.Table:
-        places, bits = _filter_bits(rows["ngram"].to_numpy().view(np.uint64))
-        content = np.zeros(_FILTER_PAGE_BYTES, np.uint8)
-        np.bitwise_or.at(content, places % _FILTER_PAGE_BYTES, bits)
-        return pa.table({"page": rows["page"][:1], "content": [content.tobytes()]})
-
-    page = F.floor(F.pmod("ngram", F.lit(FILTER_BYTES)) / _FILTER_PAGE_BYTES)
-    pages = wanted.select("ngram").distinct().withColumn("page", page).groupBy("page")
-    whole = np.zeros((FILTER_BYTES // _FILTER_PAGE_BYTES, _FILTER_PAGE_BYTES), np.uint8)
-    for number, content in pages.applyInArrow(build_page, "page bigint, content binary").collect():
-        whole[number] = np.frombuffer(content, np.uint8)
-    return whole.ravel()
+    search, is_of_class = Search(documents, items, matching), F.col("passage").isNotNull()
+    hits, totals = checkpointed_with_totals(search.hits, of_classes=F.count_if("is_of_class"))
+    one_per_class = search.seeds.where(is_of_class).groupBy("seed").agg(F.min_by(F.struct("*"), "item").alias("first"))
+    first_seeds = search.seeds.where(~is_of_class).union(one_per_class.select("first.*"))
+    contaminated = measured(search.copies(hits, first_seeds).select("doc_id"))
+    if totals["of_classes"]:
+        in_doubt = lookup(hits.where("is_of_class").select("doc_id").distinct(), contaminated, ["doc_id"], "left_anti")
+        further = search.copies(lookup(hits, in_doubt, ["doc_id"], "left_semi"), search.seeds)
+        contaminated = measured(contaminated.union(further.select("doc_id")))
+    return lookup(documents, contaminated, ["doc_id"], "left_anti")
 
 
 def _best_alignments(texts: pa.Array, candidates: pa.Array) -> pa.Array:
     """For each text, the best alignment with each of its candidate items that earns the item's ``least`` score."""
-    words, bounds = _word_hashes(texts)
-    rows, pairs = owners(bounds_of(pc.list_value_length(candidates).to_numpy())), candidates.flatten()
-    least = pairs.field("least").to_numpy()
+
+    def parts(lists: pa.Array, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, bounds_of(lists.value_lengths().to_numpy())[1:-1])
+
+    words, bounds = word_hashes(texts)
+    documents = np.split(words.view(np.int64), bounds[1:-1])
+    rows, pairs = owners(bounds_of(candidates.value_lengths().to_numpy())), candidates.flatten()
+    items, hits, least = pairs.field("words"), pairs.field("hits"), pairs.field("least").to_numpy()
+    places = np.column_stack([hits.flatten().field(name).to_numpy() for name in ("position", "first", "last")])
     best = np.zeros((3, len(pairs)), np.int64)
-    for pair, (row, item, starts) in enumerate(zip(rows, pairs.field("words"), pairs.field("diagonals"))):
-        document = words[bounds[row] : bounds[row + 1]].view(np.int64)
-        best[:, pair] = _best_alignment(document, item.values.to_numpy(), starts.values.to_numpy(), least[pair])
+    for pair, (row, item, own) in enumerate(zip(rows, parts(items, items.flatten().to_numpy()), parts(hits, places))):
+        best[:, pair] = seeded_alignment(item, documents[row], own, least[pair])
     is_copy = best[0] >= least
-    perfect = MATCH * pc.list_value_length(pairs.field("words")).to_numpy().astype(np.int64)
-    found = struct_array(item=pairs.field("item"), perfect=perfect, score=best[0], word_start=best[1], word_end=best[2])
+    found = struct_array(item=pairs.field("item"), score=best[0], word_start=best[1], word_end=best[2])
     return pa.ListArray.from_arrays(np.searchsorted(rows[is_copy], np.arange(len(texts) + 1)), found.filter(is_copy))
-
-
-def _best_alignment(document: np.ndarray, item: np.ndarray, diagonals: np.ndarray, least: int) -> tuple[int, int, int]:
-    """Align an item with the passages around its diagonals, which reach an item's length to either side.
-
-    A passage is skipped only if it has too few of the item's words in order to earn the least score.
-    """
-    best = (0, 0, 0)
-    for close in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 3 * len(item)) + 1):
-        first = max(close[0] - len(item), 0)
-        passage = document[first : close[-1] + 2 * len(item)]
-        if MATCH * common_length(item.tolist(), passage.tolist()) >= least:
-            score, start, end = local_alignment(item, passage)
-            if score > best[0]:
-                best = (score, first + start, first + end)
-    return best
