@@ -20,21 +20,29 @@ from rollbook.operators.joins import lookup, measured
 from rollbook.workspace import checkpointed_with_totals
 
 # Groups are cut as soon as they exceed the least block, to use more tasks. The other limits bound a task's memory.
-MIN_BLOCK_MEMBERS = 128
+MIN_BLOCK_MEMBERS = 2**12
 MAX_BLOCK_MEMBERS = 2**13
 MAX_BLOCK_BYTES = 2**24
+_ROWS_PER_BATCH = 128
 
 # Given a member of a tile and some others, by position: which of the others are similar to it.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
 Comparer = Callable[[pa.Array], Comparison]
 
 
+def links_within_tiles(members: DataFrame, comparer: Comparer) -> DataFrame:
+    """Like :func:`spanning_links`, for groups that are known to be small. Members who ``leads`` are linked untested."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forests = _forests(members.withColumns({"tile": F.lit(0), "returns": F.lit(False)}), comparer, tasks)
+    return forests.where(F.col("id") != F.col("other")).select("id", "other")
+
+
 def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     """Rows of ``id`` and ``other`` that connect just those members whom chains of similar ones in a group connect.
 
-    Members have a ``group``, an ``id``, a binary ``payload`` and a ``centrality``, none of them null, and
-    are read several times. ``comparer`` prepares the payloads of a tile for comparisons. Centrality only
-    chooses whom to try first.
+    Members have a ``group``, an ``id``, a ``payload`` of 64-bit integers and a ``centrality``, none of them
+    null, and are read several times. ``comparer`` prepares the payloads of a tile for comparisons. Centrality
+    only chooses whom to try first.
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     centre = F.min_by("id", F.struct(-F.col("centrality"), "id"))
@@ -78,7 +86,7 @@ def _stray_forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFr
 
 def _block_count(counts: Column, tasks: int) -> Column:
     """The aggregate number of blocks for the members that count: as many as keep all tasks busy, or memory needs."""
-    members, size = F.count_if(counts), F.sum(F.when(counts, F.length("payload")).otherwise(0))
+    members, size = F.count_if(counts), F.sum(F.when(counts, 8 * F.size("payload")).otherwise(0))
     for_speed = F.least(F.ceil(members / MIN_BLOCK_MEMBERS), F.lit(math.isqrt(tasks)))
     return F.greatest(for_speed, F.ceil(members / MAX_BLOCK_MEMBERS), F.ceil(size / MAX_BLOCK_BYTES))
 
@@ -94,8 +102,8 @@ def _forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFrame:
         tiles, roots = [], []
         for tile in sorted_groups(batches, ["group", "tile"]):
             tiles.append(tile)
-            roots += (len(roots) + _roots(comparer(tile["payload"]), len(tile))).tolist()
-            if len(roots) >= MIN_BLOCK_MEMBERS:
+            roots += (len(roots) + _roots(comparer(tile["payload"]), len(tile), tile["leads"].true_count)).tolist()
+            if len(roots) >= _ROWS_PER_BATCH:
                 yield _rooted(pa.concat_batches(tiles), roots)
                 tiles, roots = [], []
         if tiles:
@@ -103,19 +111,22 @@ def _forests(members: DataFrame, comparer: Comparer, tasks: int) -> DataFrame:
 
     # The tiles of a group go to consecutive tasks; hashing them would heap some on one.
     task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
+    payload = members.schema["payload"].dataType.simpleString()
     return (
         members.select("group", "tile", "leads", "returns", "id", "payload")
         .repartitionById(tasks, task)
         .sortWithinPartitions("group", "tile", F.desc("leads"), "id")
-        .mapInArrow(spanning_forests, "group bigint, id bigint, other bigint, settled boolean, payload binary")
+        .mapInArrow(spanning_forests, f"group bigint, id bigint, other bigint, settled boolean, payload {payload}")
     )
 
 
-def _roots(similar: Comparison, size: int) -> np.ndarray:
-    """Search outward from each member not yet reached. No member is compared again once it has been reached."""
-    roots, unreached = np.arange(size), np.arange(size)
+def _roots(similar: Comparison, size: int, leaders: int) -> np.ndarray:
+    """Search outward from the leaders, then from each member not yet reached. None is tested again once reached."""
+    roots, frontier, unreached = np.arange(size), list(range(leaders)), np.arange(leaders, size)
+    roots[:leaders] = 0
     while len(unreached):
-        frontier, unreached = [unreached[0]], unreached[1:]
+        if not frontier:
+            frontier, unreached = [unreached[0]], unreached[1:]
         while frontier and len(unreached):
             member = frontier.pop()
             is_similar = similar(member, unreached)
@@ -131,5 +142,5 @@ def _rooted(members: pa.RecordBatch, roots: list[int]) -> pa.RecordBatch:
         "id": members["id"],
         "other": members["id"].take(roots),
         "settled": members["leads"].take(roots),
-        "payload": pc.if_else(members["returns"], members["payload"], None),
+        "payload": members["payload"].take(pc.if_else(members["returns"], np.arange(len(members)), None)),
     })

@@ -18,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.batches import binary_array, bounds_of, flat_bytes, ranges, struct_array, text_function
+from rollbook.llm.batches import binary_array, flat_bytes, struct_array, text_function
 from rollbook.llm.components import connected_components
-from rollbook.llm.linking import Comparison, spanning_links
-from rollbook.llm.storage import stored
+from rollbook.llm.linking import Comparison, links_within_tiles
+from rollbook.llm.set_links import SetLinker
 from rollbook.llm.words import Words, mixed, ngrams, tally
 from rollbook.operators.joins import lookup, measured
+from rollbook.workspace import stored
 
 # Signatures pass if their agreement is at most this many standard errors below the threshold.
 SIGNATURE_TOLERANCE = 5
+# One task verifies the signatures in a bucket of up to this many members. A larger bucket is crowded.
+VERIFIED_BUCKET_MEMBERS = 2**10
 _SKETCH = "n_shingles bigint, digest binary, signature binary, bands array<bigint>"
 
 
@@ -64,7 +67,8 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> pa.Array:
         """Each text's full set."""
-        return binary_array(*self._shingles(texts))
+        shingles, bounds = self._shingles(texts)
+        return pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
 
     def compare_signatures(self, signatures: pa.Array) -> Comparison:
         """Whether signatures agree too well to rule out a link."""
@@ -73,20 +77,9 @@ class MinHash:
         needed = share * length - SIGNATURE_TOLERANCE * math.sqrt(share * (1 - share) * length)
         return lambda member, others: (minima[others] == minima[member]).sum(axis=1) >= needed
 
-    def compare_sets(self, sets: pa.Array) -> Comparison:
-        """Whether full sets, none of them empty, are linked."""
-        data, bounds = flat_bytes(sets)
-        starts, sizes = bounds[:-1] // 8, np.diff(bounds) // 8
-        distinct, numbers = np.unique(data.view(np.uint64), return_inverse=True)
-
-        def linked(member: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(distinct), bool)
-            is_own[numbers[starts[member] : starts[member] + sizes[member]]] = True
-            hits = is_own[numbers[ranges(starts[others], sizes[others])]]
-            shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-            return 100 * shared >= self.min_percent * (sizes[member] + sizes[others] - shared)
-
-        return linked
+    def set_linker(self) -> SetLinker:
+        """What confirms links on full sets."""
+        return SetLinker(self.min_percent)
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
@@ -123,8 +116,8 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) ->
     )
 
     families = measured(_families(classes, method))
-    sets = texts.join(families, "id").withColumn("payload", text_function(method.shingle_sets, "binary")("text"))
-    linked = connected_components(spanning_links(stored(sets.drop("text").distinct()), method.compare_sets))
+    sets = texts.join(families, "id").withColumn("set", text_function(method.shingle_sets, "array<bigint>")("text"))
+    linked = connected_components(method.set_linker().links(sets.drop("text").distinct()))
 
     grouped = (
         classes.join(measured(linked), "id", "left")
@@ -150,15 +143,22 @@ def _families(classes: DataFrame, method: MinHash) -> DataFrame:
     """The representatives that may have a link: ``id``, the family as ``group``, and ``centrality``.
 
     Centrality is the total size of a text's buckets, which is greatest for the original of many edited copies.
+    The members of crowded buckets join a family unverified, because the exact filter there is cheaper than pairs.
     """
     banded = classes.select("id", F.explode("bands").alias("group"))
-    shared = banded.groupBy("group").count().where(F.col("count") > 1)
-    buckets = (
-        lookup(banded, measured(shared), ["group"], "inner")
-        .groupBy("id")
-        .agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
+    shared = banded.groupBy("group").agg(F.count("*").alias("count"), F.min("id").alias("crowd"))
+    is_crowded = F.col("count") > VERIFIED_BUCKET_MEMBERS
+    buckets = lookup(banded, measured(shared.where(F.col("count") > 1)), ["group"], "inner").groupBy("id").agg(
+        F.collect_list(F.when(~is_crowded, F.col("group"))).alias("groups"),
+        F.collect_set(F.when(is_crowded, F.col("crowd"))).alias("crowds"),
+        F.sum("count").alias("centrality"),
     )
     candidates = stored(buckets.join(classes.select("id", F.col("signature").alias("payload")), "id"))
-    members = candidates.select(F.explode("groups").alias("group"), "id", "payload", "centrality")
-    families = connected_components(spanning_links(members, method.compare_signatures))
+    # Elsewhere a member speaks for its crowd, so that many buckets give the same few links.
+    crowd = F.array_min("crowds")
+    members = candidates.select(
+        F.explode("groups").alias("group"), F.coalesce(crowd, "id").alias("id"), "payload", crowd.isNotNull().alias("leads")
+    )
+    verified = links_within_tiles(members, method.compare_signatures)
+    families = connected_components(verified.union(candidates.select("id", F.explode("crowds"))))
     return families.join(candidates, "id").select("id", F.col("component").alias("group"), "centrality")
