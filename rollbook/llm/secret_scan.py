@@ -2,11 +2,13 @@
 
 The patterns report what merely looks like a secret. Beyond them, runs of base64 or hex are decoded and
 reported only if they parse as a private key or a signed token, which images, certificates and checksums
-don't. Each text is scanned whole and on its own, so nothing is shuffled.
+don't. A run may be wrapped into lines, and may have been encoded any number of times, as configuration files do
+with whole key files. Each text is scanned whole and on its own, so nothing is shuffled.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,8 +20,6 @@ from rollbook.llm.key_formats import from_base64, private_key_format, signed_tok
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
-# How often a key or token may have been encoded again, as configuration files do with whole key files.
-MAX_WRAPPINGS = 2
 
 _ASSIGNMENT = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -33,6 +33,10 @@ _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))*+)-----
 _ARMOUR_FILLER = re.compile(r"\\[rn]|[^A-Za-z0-9+/=]")
 _HEX_RUN = re.compile(r"[0-9A-Fa-f]{64,}")
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{44,}={0,2}")
+# Lines of an encoding, with real or escaped line breaks and any indentation.
+_LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+_WRAPPED = re.compile(rf"(?<![\w+/-])(?:[\w+/-]{{44,}}+{_LINE_BREAK})++[\w+/-]*+={{0,2}}", re.ASCII)
+_WRAPPED_LINE = re.compile(rf"([\w+/=-]++)(?:{_LINE_BREAK})?", re.ASCII)
 
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, format: string>>"
 _FINDING_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("format", pa.string())])
@@ -94,27 +98,48 @@ def _hex_values(text: str) -> Iterator[Finding]:
     return (("hex", *match.span(), None) for match in _HEX_VALUE.finditer(text))
 
 
-def _structures(text: str, wrappings: int = 0) -> Iterator[Finding]:
+def _structures(text: str) -> Iterator[Finding]:
     for match in _TOKEN.finditer(text):
         if algorithm := signed_token_format(match[0]):
             yield "signed_token", *match.span(), algorithm
-    for span, data in _decoded_candidates(text):
-        if key_format := private_key_format(data):
-            yield "private_key", *span, key_format
-        elif wrappings < MAX_WRAPPINGS and data.isascii():
-            if inner := next(_structures(data.decode(), wrappings + 1), None):
-                yield inner[0], *span, inner[3]
-
-
-def _decoded_candidates(text: str) -> Iterator[tuple[tuple[int, int], bytes]]:
     for match in _ARMOUR.finditer(text):
-        yield match.span(), from_base64(_ARMOUR_FILLER.sub("", match[2]))
+        yield from _confirmed(match.span(), from_base64(_ARMOUR_FILLER.sub("", match[2])))
     unarmoured = _ARMOUR.sub(lambda match: " " * len(match[0]), text)
+    for block in _WRAPPED.finditer(unarmoured):
+        yield from _in_wrapped_lines(list(_WRAPPED_LINE.finditer(unarmoured, *block.span())))
     for match in _HEX_RUN.finditer(unarmoured):
-        if len(match[0]) % 2 == 0:
-            yield match.span(), bytes.fromhex(match[0])
+        yield from _confirmed(match.span(), _from_hex(match[0]))
     for match in _BASE64_RUN.finditer(unarmoured):
-        yield match.span(), from_base64(match[0])
+        yield from _confirmed(match.span(), from_base64(match[0]))
+
+
+def _in_wrapped_lines(lines: list[re.Match]) -> Iterator[Finding]:
+    """One encoding has lines of one width. The shorter line that follows may be its end, or mere text."""
+
+    def joined(some: list[re.Match]) -> list[Finding]:
+        span, run = (some[0].start(), some[-1].end(1)), "".join(line[1] for line in some)
+        return _confirmed(span, _from_hex(run)) or _confirmed(span, from_base64(run))
+
+    end = 0
+    for width, full in groupby(lines, lambda line: len(line[1])):
+        full = list(full)
+        end += len(full)
+        rest = [line for line in lines[end : end + 1] if len(line[1]) < width]
+        stands_alone = rest and (rest[0][1].endswith("=") or not rest[0].string.startswith(" ", rest[0].end(1)))
+        likelier, other = (full + rest, full) if stands_alone else (full, full + rest)
+        yield from joined(likelier) or (rest and joined(other))
+
+
+def _confirmed(span: tuple[int, int], data: bytes) -> list[Finding]:
+    """The span as a finding if its decoded data is a key or holds a secret. Decoding shrinks a text, so this ends."""
+    if key_format := private_key_format(data):
+        return [("private_key", *span, key_format)]
+    inner = next(_structures(data.decode()), None) if data and data.isascii() else None
+    return [(inner[0], *span, inner[3])] if inner else []
+
+
+def _from_hex(run: str) -> bytes:
+    return bytes.fromhex(run) if len(run) % 2 == 0 and _HEX_RUN.fullmatch(run) else b""
 
 
 def _masked(text: str, findings: list[Finding], mask: str) -> str:

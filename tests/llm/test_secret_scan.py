@@ -1,6 +1,7 @@
 """Every key, token and password here is made up for the tests, and none could be used."""
 
 import base64
+import hashlib
 import json
 import random
 import re
@@ -126,7 +127,24 @@ def test_the_sample_documents_equal_a_plain_search(spark, sample_dir):
     for document in table_rows(sample_dir, "documents"):
         row, expected = found[document["doc_id"]], by_patterns(document["text"])
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
-        assert row.n_assign + row.n_access + row.n_hex == len(expected)
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in expected) for kind in PATTERN_KINDS)
+
+
+def test_a_key_is_found_however_often_it_was_encoded_and_however_it_was_wrapped(spark):
+    def wrapped(run, width, line_break):
+        return line_break.join(run[start : start + width] for start in range(0, len(run), width))
+
+    key = KEYS["rsa"]
+    encodings = [armoured("RSA PRIVATE KEY", key)]
+    for _ in range(6):
+        encodings.append(b64(encodings[-1].encode()))
+    encodings += [wrapped(encodings[1], 76, line_break) for line_break in ("\n", "\r\n", "\n    ", "\\n")]
+    encodings += [wrapped(b64(key), 64, "\n"), wrapped(key.hex(), 60, "\n"), wrapped(b64(encodings[-4].encode()), 76, "\n")]
+    encodings.append(wrapped(b64(encodings[0].ljust(57 * 12).encode()), 76, "\n"))
+    found = scan(spark, [f"{'X' * 50}\n{encoding}\nand so on" for encoding in encodings])
+    spans = [{secret[1:3] for secret in own if secret[0] == "private_key"} for own in found]
+    assert spans == [{(51, 51 + len(encoding))} for encoding in encodings]
 
 
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark):
