@@ -13,14 +13,14 @@ from rollbook.llm.periodic_runs import find_periodic_runs
 from rollbook.llm.quality import fit_quality_model, score_quality
 from rollbook.llm.secret_scan import PATTERN_KINDS, find_secrets
 from rollbook.llm.sharding import shuffle_into_shards
-from rollbook.llm.storage import stored
 from rollbook.llm.tokens import tokenizer_file
 from rollbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from rollbook.llm.warc import page_id_of, quarantine_gaps, read_archives, write_archives
+from rollbook.llm.warc_records import Limits
 from rollbook.operators.joins import lookup, measured
 from rollbook.sources.folders import literal
 from rollbook.sources.inputs import spread
-from rollbook.workspace import output_folder
+from rollbook.workspace import output_folder, stored
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
@@ -87,12 +87,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive all pages under ``output/archives`` and list what reads back. Gaps go to ``output/quarantine``."""
     folder = output_folder(spark, output)
-    write_archives(corpus_table(spark, data_dir, "pages"), f"{folder}/archives", CAPTURED_AT)
+    files = write_archives(corpus_table(spark, data_dir, "pages"), f"{folder}/archives", CAPTURED_AT)
+    largest = files.agg(F.max("largest_record")).first()[0] or 0
     fields = F.col("fields")
     is_revisit = fields["warc-type"] == "revisit"
     stated_bytes = F.regexp_extract("http_headers", r"Content-Length: (\d+)", 1).try_cast("bigint")
     stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
-    stretches = read_archives(spark, f"{folder}/archives").select(
+    stretches = read_archives(spark, f"{folder}/archives", Limits(largest, largest)).select(
         page_id_of(fields["warc-record-id"]).alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(F.col("payload_sha1")).alias("payload_digest"),

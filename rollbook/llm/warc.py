@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.batches import BATCH_BYTES, slices
 from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts
-from rollbook.llm.warc_records import Stretch, encode_record, salvage, sha1_base32
+from rollbook.llm.warc_records import Limits, Stretch, deflated, encode_record, salvage, sha1_base32
 from rollbook.operators.joins import lookup, measured
 from rollbook.sources.tables import publish
 from rollbook.workspace import checkpointed_with_totals
@@ -50,6 +50,7 @@ def write_archives(
     and the others are revisits that refer to it and keep only their HTTP headers. Null html is an empty
     payload, and a null URL is ``about:blank``. A repeated row is written again, and a row without an id ranks
     below all others. A task begins a new file when it has reached ``max_file_bytes``. No pages give no files.
+    Pages and URLs may have any length: each file's ``largest_record`` tells what limits a reader needs.
     """
     folder = new_folder(pages.sparkSession, folder)
     ending = ".warc" if compression_level is None else ".warc.gz"
@@ -63,33 +64,34 @@ def write_archives(
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
-        records = (encode_record(*_page_record(row, captured_at), compression_level) for row in rows)
+        records = (encode_record(*_page_record(row, captured_at)) for row in rows)
         for number, first in enumerate(records):
-            draft, size = draft_name(f"pages-{TaskContext.get().partitionId():06d}-{number:03d}{ending}"), 0
+            draft, size, largest = draft_name(f"pages-{TaskContext.get().partitionId():06d}-{number:03d}{ending}"), 0, 0
             with create_file(f"{folder}/{draft}") as file:
                 for record in itertools.chain([first], records):
-                    size += file.write(record)
+                    size += file.write(deflated(record, compression_level))
+                    largest = max(largest, len(record))
                     if size >= max_file_bytes:
                         break
-            yield pa.record_batch({"draft": [draft], "size": [size]})
+            yield pa.record_batch({"draft": [draft], "size": [size], "largest_record": [largest]})
 
     captures = captures.select("page_id", "url", "payload", "response_id")
-    return publish_drafts(captures.mapInArrow(write_records, "draft string, size bigint"), folder)
+    return publish_drafts(captures.mapInArrow(write_records, "draft string, size bigint, largest_record bigint"), folder)
 
 
-def read_archives(spark: SparkSession, folder: str, *, max_record_bytes: int = 2**28) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Every sound record of the files under a folder, and every gap between them, by ``path``, ``start`` and ``end``.
 
     A record has its header ``fields`` by lower-case name, ``http_headers``, the ``payload`` and that
     payload's ``payload_sha1`` in base32. A gap has only the ``problem`` with which it began. Checked are
-    gzip framing and checksums, the header, the length and the block digest; a single record larger
-    than ``max_record_bytes`` is reported as a gap. Files are streamed, each by one task.
+    gzip framing and checksums, the header, the length and the block digest; a record beyond the
+    ``limits`` is reported as a gap. Files are streamed, each by one task.
     """
 
     def salvage_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in (row for batch in batches for row in batch.to_pylist()):
             with io.BufferedReader(open_file(archive["path"]), 2**20) as file:
-                yield from _batched(archive["path"], salvage(file, archive["size"], max_record_bytes))
+                yield from _batched(archive["path"], salvage(file, archive["size"], limits))
 
     return files_in(spark, folder).mapInArrow(salvage_records, from_arrow_schema(_STRETCHES))
 

@@ -13,7 +13,6 @@ from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
-MAX_HEADER_BYTES = 2**20
 # The fields that every record has exactly once.
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
@@ -32,6 +31,14 @@ class Damage(Exception):
     """A check on a gzip member or a record failed."""
 
 
+@dataclass(frozen=True)
+class Limits:
+    """The most that a reader holds of one record. They keep a damaged length from filling a task's memory."""
+
+    header_bytes: int = 2**20
+    block_bytes: int = 2**28
+
+
 @dataclass(frozen=True)
 class Record:
     """A record that passed its checks. Field names are in lower case."""
@@ -56,22 +63,26 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def encode_record(fields: Mapping[str, str], block: bytes, compression_level: int | None) -> bytes:
+def deflated(record: bytes, compression_level: int | None) -> bytes:
+    """A plain record as a gzip member of its own, unless the level is None."""
+    return record if compression_level is None else zlib.compress(record, compression_level, _GZIP)
+
+
+def encode_record(fields: Mapping[str, str], block: bytes, compression_level: int | None = None) -> bytes:
     """A record with its length and block digest, as a gzip member of its own unless the level is None."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     header = "\r\n".join(["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items()]])
-    record = b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE])
-    return record if compression_level is None else zlib.compress(record, compression_level, _GZIP)
+    return deflated(b"".join([header.encode(), BLANK_LINE, block, BLANK_LINE]), compression_level)
 
 
-def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Stretch]:
+def salvage(file: BinaryIO, size: int, limits: Limits) -> Iterator[Stretch]:
     """Account for every byte of a seekable file, plain or in gzip members of any size, holding one record at a time.
 
     After a failed check, the search for the next gzip member or version line starts one byte behind the
     failed record's start, so a wrong length can't swallow the records that follow. A member's content is
     searched in the same way. Its records, and one gap if any were lost, all have the member's start and end.
     """
-    return _stretches(file, size, max_record_bytes, _read_at)
+    return _stretches(file, size, limits, _read_at)
 
 
 class _Member:
@@ -135,13 +146,13 @@ class _Member:
 
 
 def _stretches(
-    file: BinaryIO, size: int, max_record_bytes: int, read_at: Callable[[BinaryIO, int, int], Iterator[Stretch]]
+    file: BinaryIO, size: int, limits: Limits, read_at: Callable[[BinaryIO, int, int], Iterator[Stretch]]
 ) -> Iterator[Stretch]:
     """No seek goes back behind an earlier one, so the file may be the content of a member."""
     at, gap_start, problem = 0, 0, None
     while at < size:
         try:
-            for stretch in read_at(file, at, max_record_bytes):
+            for stretch in read_at(file, at, limits):
                 if problem:
                     yield Stretch(gap_start, at, problem=problem)
                 yield stretch
@@ -162,20 +173,20 @@ def _next_start(file: BinaryIO, at: int, size: int) -> int:
     return size
 
 
-def _read_at(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
+def _read_at(file: BinaryIO, at: int, limits: Limits) -> Iterator[Stretch]:
     """The plain record at an offset or the records of the gzip member there."""
     file.seek(at)
     is_member = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    return (_read_member if is_member else _read_plain)(file, at, max_record_bytes)
+    return (_read_member if is_member else _read_plain)(file, at, limits)
 
 
-def _read_plain(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
+def _read_plain(file: BinaryIO, at: int, limits: Limits) -> Iterator[Stretch]:
     file.seek(at)
-    record = _read_record(file, max_record_bytes)
+    record = _read_record(file, limits)
     yield Stretch(at, file.tell(), record)
 
 
-def _read_member(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Stretch]:
+def _read_member(file: BinaryIO, at: int, limits: Limits) -> Iterator[Stretch]:
     member = _Member(file, at)
     head, length = member.read(_SMALL_MEMBER_BYTES), member.seek(sys.maxsize)
 
@@ -183,11 +194,11 @@ def _read_member(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Str
         return io.BytesIO(head) if length <= len(head) else _Member(file, at)
 
     if broken := member.problem:
-        length = _vouched_length(content(), max_record_bytes)
+        length = _vouched_length(content(), limits)
         member = _Member(file, at)
         member.seek(length)
     has_records, problem = False, None
-    for inner in _stretches(content(), length, max_record_bytes, _read_plain):
+    for inner in _stretches(content(), length, limits, _read_plain):
         problem = problem or inner.problem
         if inner.record:
             has_records = True
@@ -198,11 +209,11 @@ def _read_member(file: BinaryIO, at: int, max_record_bytes: int) -> Iterator[Str
         yield Stretch(at, member.end, problem=problem)
 
 
-def _vouched_length(content: BinaryIO, max_record_bytes: int) -> int:
+def _vouched_length(content: BinaryIO, limits: Limits) -> int:
     """How far a broken member holds records that their own digests prove. A lone record falls with its member."""
     length = 0
     with suppress(Damage):
-        while _read_record(content, max_record_bytes).fields.get("warc-block-digest", "").lower().startswith(_LABELS):
+        while _read_record(content, limits).fields.get("warc-block-digest", "").lower().startswith(_LABELS):
             end = content.tell()
             if not length and not _VERSION_LINE.match(content.read(_LONGEST_START)):
                 break
@@ -210,11 +221,11 @@ def _vouched_length(content: BinaryIO, max_record_bytes: int) -> int:
     return length
 
 
-def _read_record(file: BinaryIO, max_record_bytes: int) -> Record:
-    fields = _read_header(file)
+def _read_record(file: BinaryIO, limits: Limits) -> Record:
+    fields = _read_header(file, limits.header_bytes)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("length unreadable")
-    if int(fields["content-length"]) > max_record_bytes:
+    if int(fields["content-length"]) > limits.block_bytes:
         raise Damage("record too large")
     block = file.read(int(fields["content-length"]))
     if file.read(len(BLANK_LINE)) != BLANK_LINE:
@@ -227,13 +238,13 @@ def _read_record(file: BinaryIO, max_record_bytes: int) -> Record:
     return Record(fields, http_headers, payload)
 
 
-def _read_header(file: BinaryIO) -> dict[str, str]:
+def _read_header(file: BinaryIO, bytes_left: int) -> dict[str, str]:
     if not _VERSION_LINE.fullmatch(file.readline(_LONGEST_START)):
         raise Damage("no version line")
-    fields, name, bytes_left = {}, None, MAX_HEADER_BYTES
+    fields, name = {}, None
     while (raw := file.readline(bytes_left)) != b"\r\n":
         if not raw.endswith(b"\r\n"):
-            raise Damage("header cut short")
+            raise Damage("header too large" if len(raw) == bytes_left else "header cut short")
         bytes_left -= len(raw)
         line = raw.decode(errors="replace")
         if name and line[0] in " \t":

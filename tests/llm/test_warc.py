@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.queries import ARCHIVED_PAGES_SQL, CAPTURED_AT, archived_pages
 from rollbook.llm.warc import page_id_of, quarantine_gaps, read_archives, write_archives
-from rollbook.llm.warc_records import encode_record, salvage
+from rollbook.llm.warc_records import Limits, encode_record, salvage
 from rollbook.sources.tables import read_published
 from tests.llm.corpus import with_columns_named
 from tests.support import assert_matches_sql, assert_same_rows, table_rows, tuples
@@ -28,7 +28,7 @@ def record(number, block, level):
 
 
 def salvaged(content, max_record_bytes=2**20):
-    stretches = list(salvage(io.BytesIO(content), len(content), max_record_bytes))
+    stretches = list(salvage(io.BytesIO(content), len(content), Limits(block_bytes=max_record_bytes)))
     edges = sorted({(stretch.start, stretch.end) for stretch in stretches})
     assert [start for start, _ in edges] + [len(content)] == [0] + [end for _, end in edges]
     gaps = [(stretch.start, stretch.end, stretch.problem) for stretch in stretches if stretch.problem]
@@ -84,7 +84,8 @@ def test_a_member_may_hold_several_records_but_not_a_bomb():
 def test_an_archive_in_one_member_is_streamed_and_limited_by_record():
     content = gzip.compress(record(0, bytes(10**5), None) * 600, 1)
     tracemalloc.start()
-    sizes = [len(found.record.payload) for found in salvage(io.BytesIO(content), len(content), 2**20) if found.record]
+    stretches = salvage(io.BytesIO(content), len(content), Limits(block_bytes=2**20))
+    sizes = [len(found.record.payload) for found in stretches if found.record]
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert sizes == [10**5] * 600 and peak < 30 * 2**20
@@ -155,3 +156,12 @@ def test_the_sample_pages_read_back(spark, sample_dir):
         page["page_id"]: base64.b32encode(hashlib.sha1((page["html"] or "").encode()).digest()).decode()
         for page in table_rows(sample_dir, "pages")
     }
+
+
+def test_a_page_with_a_very_long_url_reads_back(spark, tmp_path):
+    pages = [(1, "a", "same"), (2, "b", "other"), (3, "http://c.example/" + "é" * 2**20, "same")]
+    spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = archived_pages(spark, str(tmp_path), output=f"{tmp_path}/out").select("page_id", "record_type", "refers_to")
+    assert_same_rows(found, [(1, "revisit", 3), (2, "response", None), (3, "response", None)])
+    gaps = read_archives(spark, f"{tmp_path}/out/archives").select("problem").dropna()
+    assert tuples(gaps) == [("header too large",)]
