@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import binary_array, bounds_of, owners, ranges, slices
 from rollbook.llm.bin_completion import Bin, complete_bins
-from rollbook.llm.storage import stored
 from rollbook.llm.tokens import ENCODE_SLICE_BYTES, SharedEncoder
 from rollbook.operators.reshape import chained
+from rollbook.workspace import stored
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -53,6 +53,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, pool_size: int = 2**14, ste
     a time by bin completion, searching for at most ``steps_per_piece``; that limits how hard it tries, never
     which pieces are placed. Sequences with room left then meet in new pools, for as long as that halves the
     number of pools. The other columns travel with the pieces. No pieces give no rows.
+
+    Pieces of equal length are interchangeable. They take their places by their order in the input, so the same rows
+    in the same partitions are always packed alike, and their other columns have no say.
     """
 
     def repack(pool: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Intermediate tables and binary files on storage that all executors share."""
+"""Binary files on storage that all executors share."""
 
 import re
 import uuid
@@ -11,19 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources import folders
-from rollbook.workspace import output_folder
+from rollbook.workspace import stored
 
 _DRAFT_OF = "-draft-of-"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute wide rows once into the shared folder. Unlike a checkpoint, they can be read back by column."""
-    spark = rows.sparkSession
-    folder = output_folder(spark, None)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folders.literal(folder))
-
-
 def files_in(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``size`` of the files under a folder, but for empty and hidden ones. None is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders.literal(folder))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import slices
-from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts, stored
+from rollbook.llm.storage import create_file, draft_name, files_in, new_folder, open_file, publish_drafts
 from rollbook.llm.tokens import ENCODE_SLICE_BYTES, SharedEncoder
 from rollbook.operators.joins import measured
 from rollbook.operators.ordering import max_before, running_sum, scan
-from rollbook.workspace import checkpointed_with_totals
+from rollbook.workspace import checkpointed_with_totals, stored
 
 _BLOCKS_PER_TASK = 16
 _DOCUMENT_ENDS = "path string, block bigint, file_tokens bigint, ends array<bigint>"

@@ -81,3 +81,11 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 def test_no_documents(spark):
     pieces = token_pieces(documents(spark, []), tokenizer_file(), capacity=8, end_id=1)
     assert assemble_sequences(pack_pieces(pieces, capacity=8)).isEmpty()
+
+
+def test_pieces_of_equal_length_are_placed_by_their_order_alone(spark):
+    def places(label):
+        pieces = spark.range(0, 40, 1, 2).select("id", label.alias("label"), (3 + F.col("id") % 2).alias("length"))
+        return sorted(tuples(pack_pieces(pieces, capacity=10).select("id", "sequence_id", "offset")))
+
+    assert places(F.col("id")) == places(-F.col("id"))
