@@ -4,13 +4,15 @@ Whether a request succeeds depends on the earlier ones, but only through the sto
 a single key takes one if any is left, so its place among the takers settles it. A request for several keys
 is settled as soon as each key would outlast all that might come before it, or one is used up by those that
 surely do. That is a running sum per key, done in parallel. Only the requests that still compete after that
-are replayed in order, against a counter per key.
+are replayed in order, against a counter per key. Those that no chain of scarce keys connects are separate contests,
+which different tasks replay, also within one owner.
 
 Owners hold each ``name`` once, with ``items``. Requests have ``name``, ``request_id`` and ``keys``.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,21 +87,50 @@ def _screened(claims: DataFrame) -> DataFrame:
     return claims.groupBy("request_id").agg(accepted.alias("accepted"))
 
 
+def contests(claims: DataFrame) -> DataFrame:
+    """Each ``request_id`` with its ``contest``, which requests share if a chain of common keys connects them.
+
+    Every key starts as a contest. In each pass a contest takes the name of the one with the least lot among those
+    that it shares a request with. The lots are drawn anew, so the number of passes is logarithmic for any chain.
+    """
+    entries = claims.select("request_id", F.xxhash64(*_KEY).alias("contest"))
+    for draw in count():
+        lot = F.struct(F.xxhash64(F.lit(draw), "contest").alias("lot"), "contest")
+        requests, totals = checkpointed_with_totals(
+            entries.groupBy("request_id").agg(F.collect_set("contest").alias("contests"), F.min(lot).alias("least")),
+            divided=F.count_if(F.size("contests") > 1),
+        )
+        entries = requests.select("request_id", "least", F.explode("contests").alias("contest"))
+        if not totals["divided"]:
+            return entries.drop("least")
+        merged = entries.groupBy("contest").agg(F.min("least")["contest"].alias("merged"))
+        entries = lookup(entries, merged, ["contest"]).select("request_id", F.col("merged").alias("contest"))
+
+
 def _replayed(claims: DataFrame) -> DataFrame:
-    """Settle each owner's open requests one by one. They stream by; only a count per key of the list is held."""
+    """Settle each contest's requests one by one. They stream by; only a count per key of the list is held."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner, taken = None, Counter()
+        current, taken = None, Counter()
         for batch in batches:
             accepted = []
-            for name, wanted in zip(batch["name"].to_pylist(), batch["wanted"].to_pylist()):
-                if name != owner:
-                    owner, taken = name, Counter()
+            for *contest, wanted in zip(*[batch[name].to_pylist() for name in ("name", "contest", "wanted")]):
+                if contest != current:
+                    current, taken = contest, Counter()
                 accepted.append(all(taken[claim["key_no"]] < claim["left_at_most"] for claim in wanted))
                 if accepted[-1]:
                     taken.update(claim["key_no"] for claim in wanted)
             yield pa.record_batch({"request_id": batch["request_id"], "accepted": pa.array(accepted, pa.bool_())})
 
+    # A key that outlasts all who might take it decides nothing, and so connects nobody.
+    scarce = claims.where(F.col("left_at_least") <= 0).select(*_KEY).distinct()
     wanted = F.collect_list(F.struct("key_no", "left_at_most")).alias("wanted")
-    in_order = claims.groupBy("name", "request_id").agg(wanted).repartition("name")
-    return in_order.sortWithinPartitions("name", "request_id").mapInArrow(replay, "request_id bigint, accepted boolean")
+    return (
+        claims.groupBy("name", "request_id")
+        .agg(wanted)
+        .join(contests(lookup(claims, scarce, _KEY, "left_semi")), "request_id", "left")
+        .withColumn("contest", F.coalesce("contest", "request_id"))
+        .repartition("name", "contest")
+        .sortWithinPartitions("name", "contest", "request_id")
+        .mapInArrow(replay, "request_id bigint, accepted boolean")
+    )

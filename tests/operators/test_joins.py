@@ -9,7 +9,7 @@ from rollbook.operators import removals as removals_module
 from rollbook.operators.hierarchy import ancestor_chains
 from rollbook.operators.containment import first_containing
 from rollbook.operators.joins import first_ending_with, lookup
-from rollbook.operators.removals import remove_once
+from rollbook.operators.removals import contests, remove_once
 from rollbook.plans.requests import updates
 from rollbook.session import overriding
 from tests import by_hand
@@ -110,3 +110,10 @@ def test_fragments_of_many_lengths_that_begin_alike_are_all_found(spark):
     wanted = spark.createDataFrame([("x", text[9:end]) for end in range(100, 500)], "scope string, fragment string")
     found = first_containing(wanted, spark.createDataFrame([("x", text, 1)], "scope string, text string, match int"))
     assert {row.match for row in found.collect()} == {1}
+
+
+def test_requests_of_one_owner_that_share_no_chain_of_keys_are_separate_contests(spark):
+    keys = F.explode(F.array("id", F.when(F.col("id") % 50 < 49, F.col("id") + 1).otherwise(F.col("id"))))
+    claims = spark.range(400).select(F.lit("share").alias("name"), F.col("id").alias("request_id"), keys.alias("key"))
+    found = contests(claims).groupBy("contest").agg(F.min("request_id"), F.max("request_id"), F.count("*"))
+    assert_same_rows(found.drop("contest"), [(first, first + 49, 50) for first in range(0, 400, 50)])
