@@ -1,62 +1,73 @@
 """Replacing personal data in JSON records, at any depth, while everything else stays as it was written."""
 
-import re
-import sys
+import string
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.functions.expressions import ColumnOrName
-from rollbook.functions.json_values import as_text, compact, encodable, parse, string_slots
-
-# The helpers travel with the UDF, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollbook.functions.detectors import findings
+from rollbook.functions.expressions import bind, first_label, record
+from rollbook.functions.json_trees import is_string_piece, leaf_text, pieces, string_values
 
 MAIL_TYPE = "EMAIL_ADDRESS"
-# The domain is optional so that a long run without one is passed over once, and not from each of its characters.
-_MAIL_OR_RUN = re.compile(r"[A-Za-z0-9._+-]++(?P<domain>@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
-_REPLACEMENT = pa.struct({
-    "column_name": pa.string(),
-    "string_no": pa.int32(),
-    "start_pos": pa.int32(),
-    "info_type": pa.string(),
-    "original": pa.string(),
-})
-_RESULT = pa.struct({"payload": pa.string(), "replacements": pa.list_(_REPLACEMENT)})
+
+_NAME_CHARACTERS, _DOMAIN = "A-Za-z0-9._+-", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+# In a JSON string, all since the last address and then the next. The letters of an escape belong to no address.
+_UP_TO_ADDRESS = (
+    rf"\G((?:[^\\{_NAME_CHARACTERS}]++|\\u....|\\.|[{_NAME_CHARACTERS}]++(?!{_DOMAIN}))*+)"
+    rf"[{_NAME_CHARACTERS}]++{_DOMAIN}"
+)
 
 
-def deidentified(text: ColumnOrName, personal_keys: Mapping[str, str]) -> Column:
-    """A record's new ``payload`` and its ``replacements``; null unless the text is one complete JSON object.
+def deidentified(members: Column, personal_keys: Mapping[str, str]) -> Column:
+    """From a record's ``json_members``, its new ``payload`` and the ``redacted_columns`` in which something changed.
 
     A non-null value under a personal key, in any ASCII case, is replaced whole by the name of that key's type.
-    Under other keys, mail addresses in strings are. A replacement is located by its top-level key, the
-    number of the string under that key, and the position in the string.
+    Under other keys, mail addresses in strings are. Both fields are null for an unreadable record.
+    """
+
+    def without_addresses(piece: Column) -> Column:
+        return F.when(is_string_piece(piece), F.regexp_replace(piece, _UP_TO_ADDRESS, f"$1[{MAIL_TYPE}]")).otherwise(piece)
+
+    def cleaned(member: Column) -> Column:
+        json, info_type = member["json"], _personal_type(member, personal_keys)
+        searched = F.when(json.contains("@"), F.array_join(F.transform(pieces(json), without_addresses), ""))
+        copy = F.coalesce(F.concat(F.lit('"['), info_type, F.lit(']"')), searched, json)
+        return member.withField("copy", copy).withField("is_personal", info_type.isNotNull())
+
+    def written(copies: Column) -> Column:
+        texts = F.transform(copies, lambda member: F.concat_ws(":", member["key_json"], member["copy"]))
+        changed = F.filter(copies, lambda member: member["is_personal"] | (member["copy"] != member["json"]))
+        return record(payload=F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}")), redacted_columns=changed["key"])
+
+    return bind(F.transform(members, cleaned), written)
+
+
+def replacements(members: Column, personal_keys: Mapping[str, str]) -> Column:
+    """What :func:`deidentified` replaces: each ``original`` value and its ``info_type``.
+
+    It is located by the top-level ``column_name``, the ``string_no`` under that key, and the ``start_pos`` there.
     """
-    types = {key.encode().lower(): info_type for key, info_type in personal_keys.items()}
-
-    @F.arrow_udf(from_arrow_type(_RESULT))
-    def json_deidentified(texts: pa.Array) -> pa.Array:
-        trees = map(parse, texts.cast(pa.large_binary()).to_pylist())
-        return pa.array([_cleaned(tree, types) if isinstance(tree, dict) else None for tree in trees], _RESULT)
-
-    return json_deidentified(text)
-
-
-def _cleaned(tree: dict, types: Mapping[bytes, str]) -> tuple[str, list[tuple]]:
-    replacements = []
-    for key, value in tree.items():
-        name = encodable(key)
-        if (info_type := types.get(name.encode().lower())) and value is not None:
-            replacements.append((name, 0, 0, info_type, as_text(value)))
-            tree[key] = f"[{info_type}]"
-            continue
-        for number, (owner, step) in enumerate(string_slots(tree, key)):
-            if "@" in (text := owner[step]):
-                addresses = [match for match in _MAIL_OR_RUN.finditer(text) if match["domain"]]
-                replacements += [(name, number, match.start(), MAIL_TYPE, match[0]) for match in addresses]
-                owner[step] = _MAIL_OR_RUN.sub(lambda match: f"[{MAIL_TYPE}]" if match["domain"] else match[0], text)
-    return compact(tree), replacements
+
+    def of_member(member: Column) -> Column:
+        def entry(number: Column, start: Column, info_type: Column, original: Column) -> Column:
+            place = {"column_name": member["key"], "string_no": number, "start_pos": start.cast("int")}
+            return record(**place, info_type=info_type, original=original)
+
+        def addresses(text: Column, number: Column) -> Column:
+            found = findings(text, [MAIL_TYPE])
+            return F.transform(found, lambda own: entry(number, own["start_pos"], own["info_type"], own["quote"]))
+
+        json, info_type = member["json"], _personal_type(member, personal_keys)
+        whole = F.array(entry(F.lit(0), F.lit(0), info_type, leaf_text(json)))
+        return F.when(info_type.isNotNull(), whole).otherwise(F.flatten(F.transform(string_values(json), addresses)))
+
+    return F.flatten(F.transform(members, of_member))
+
+
+def _personal_type(member: Column, personal_keys: Mapping[str, str]) -> Column:
+    name, keys_by_type = F.translate(member["key"], string.ascii_uppercase, string.ascii_lowercase), {}
+    for key, info_type in personal_keys.items():
+        keys_by_type.setdefault(info_type, []).append(key.encode().lower().decode())
+    return F.when(member["json"] != "null", first_label({kind: name.isin(keys) for kind, keys in keys_by_type.items()}))

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,21 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a large expression for the names and options that it was built from. Each node costs a call to the JVM."""
+    built = {}
+
+    @wraps(build)
+    def remembered(*arguments, **options) -> Column:
+        if any(isinstance(argument, Column) for argument in (*arguments, *options.values())):
+            return build(*arguments, **options)
+        if (key := repr((arguments, options))) not in built:
+            built[key] = build(*arguments, **options)
+        return built[key]
+
+    return remembered
+
+
 def holds(condition: Column) -> Column:
     """``condition`` in two-valued logic: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

@@ -1,92 +1,119 @@
-"""Strict reading of JSON records with Spark's own parsers.
+"""Strict reading of JSON records of any depth with Spark's own parsers.
 
 A record is readable only if it is one complete JSON object. Spark's parsers stop after the first
 value and so would accept ``{"a":1} junk``. The text is therefore parsed as the first element of a
 list that ends in a marker: the marker comes second only if nothing followed the object.
 
-The parsers also respell numbers, ``1.50`` as ``1.5``. A record that has such a number is parsed with
-the number wrapped in a marked string, and the marks are removed from the results.
+Most records are parsed once, as they are. One with a value that the parser may have rewritten, or that is
+long enough to be too deep for it, is parsed again with the marks of ``json_marks``.
 """
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import ColumnOrName, as_column, bind, record
-from rollbook.functions.json_trees import folded
+from rollbook.functions.expressions import ColumnOrName, as_column, bind, built_once, quoted, record
+from rollbook.functions.json_marks import (
+    MARK,
+    PARSER_DEPTH,
+    as_json,
+    as_text,
+    folded,
+    json_string,
+    marked,
+    unmarked,
+    was_string,
+    with_marked_half_pairs,
+    without_stand_ins,
+)
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Spark's parsers give up at this many levels.
-PARSER_DEPTH = 1_000
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+TEXT_BY_KEY = "map<string,string>"
 
-# The marks are new in every process, so that no record can forge them.
-_MARK = f"~{uuid.uuid4().hex[:12]}"
-_END, _OPEN, _CLOSE = f"{_MARK}.", f"{_MARK}<", f"{_MARK}>"
-_STAND_INS = {'"': f"{_MARK}q", "\\": f"{_MARK}b"}
+_END = f"{MARK}."
+# How the parser gives a container, or a number that may have been written otherwise.
+_MAY_BE_REWRITTEN = r'\A(?:[\[{"]|0\z|-?\d++\.)'
 
-# The last digit of a value that has a sign, fraction or exponent, or too many digits for 64 bits.
-_MAY_BE_RESPELT = r"\d(?=\s*+[,}\]])(?<=[.eE+-]\d{1,18}|\d{19})"
-# Strings, plain integers and all else since the last match, and then any other number that is no key.
-_UP_TO_RESPELT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+)'
-    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
-)
+
+def is_record(text: ColumnOrName) -> Column:
+    """Whether a text is one complete JSON object. Nothing of it is built, so no depth is too great."""
+    return _parse_object(as_column(text), _struct_of([])).isNotNull()
 
 
+@built_once
 def object_fields(text: ColumnOrName) -> Column:
     """A record's top-level keys as a map of texts, or null if the record is unreadable.
 
     Strings are unquoted, JSON null is null, and anything else is compact JSON with its numbers as written.
     """
-    return F.transform_values(_parse_object(text, "map<string,string>"), lambda _, value: _unmarked(value))
 
+    def restored(found: Column) -> Column:
+        return F.transform_values(found, lambda _, value: as_text(value))
 
+    return _as_written(as_column(text), TEXT_BY_KEY, F.map_values, restored)
+
+
+@built_once
 def declared_fields(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """Like :func:`object_fields`, but a struct of the given keys only; the others are skipped undecoded."""
 
-    def unmarked(found: Column) -> Column:
-        return F.when(found.isNotNull(), record(**{key: _unmarked(found[key]) for key in keys}))
-
-    fields = ", ".join(f"`{key.replace('`', '``')}`: string" for key in (*keys, _END))
-    return bind(_parse_object(text, f"struct<{fields}>"), unmarked)
+    def listed(found: Column) -> Column:
+        return F.array(*[found[key] for key in keys])
 
+    def named(values: Column) -> Column:
+        return F.when(values.isNotNull(), record(**{key: values[index] for index, key in enumerate(keys)}))
 
-def within_parser_depth(text: ColumnOrName) -> Column:
-    """A record in a form that the functions here can read however deep it is.
+    def restored(found: Column) -> Column:
+        return F.transform(listed(found), as_text)
 
-    Paths reach its upper hundred levels, and the rest comes back in their texts. Only a record with
-    enough brackets to be too deep leaves the JVM.
-    """
-    text = as_column(text)
-    brackets = F.regexp_count(text, F.lit(r"[\[{]"))
-    is_suspect = (F.octet_length(text) >= PARSER_DEPTH) & (brackets >= PARSER_DEPTH // 2)
-    return F.coalesce(folded(F.when(is_suspect, text), PARSER_DEPTH // 10, _OPEN, _CLOSE, _STAND_INS), text)
+    return bind(_as_written(as_column(text), _struct_of(keys), listed, restored, listed), named)
 
 
+@built_once
 def typed_fields(text: ColumnOrName) -> Column:
     """Like :func:`object_fields`, with each value as its ``text`` and whether it was ``quoted``."""
-    return F.map_zip_with(
-        object_fields(text),
-        members(F.try_parse_json(text)),
-        lambda _, written, value: record(text=written, quoted=is_string(value)),
-    )
+    found = _parse_object(marked(_within_parser_depth(as_column(text))), TEXT_BY_KEY)
+    return F.transform_values(found, lambda _, value: record(text=as_text(value), quoted=was_string(value)))
+
+
+def marked_record(text: Column) -> Column:
+    """A record with all the marks that it needs to be taken apart and written again; null if it is unreadable."""
+    return F.when(is_record(text), _protected(text))
+
+
+@built_once
+def json_members(text: ColumnOrName) -> Column:
+    """A record's members in order, each as its ``key`` and as compact ``key_json`` and ``json``; null if unreadable."""
 
+    def restored(member: Column) -> Column:
+        key, json = member["key"], F.coalesce(as_json(member["value"]), F.lit("null"))
+        return record(key=without_stand_ins(key), key_json=unmarked(json_string(key)), json=json)
 
-def object_tree(text: ColumnOrName, numbers_as_written: bool = False) -> Column:
+    return F.transform(F.map_entries(_parse_object(_protected(as_column(text)), TEXT_BY_KEY)), restored)
+
+
+@built_once
+def object_tree(text: ColumnOrName, as_written: bool = False) -> Column:
     """A record as a variant for reaching nested values, or null if it is unreadable.
 
-    A tree with its ``numbers_as_written`` is meant for :func:`values_along`: some of them are held as strings.
+    A branch below ``PARSER_DEPTH`` is held as a string. A tree ``as_written`` is meant for :func:`values_along`
+    and for being written out again: its values carry marks.
     """
 
     def first_element(elements: Column) -> Column:
         complete = F.try_variant_get(elements, f'$[1]["{_END}"]', "int").isNotNull()
         return F.when(complete, F.try_variant_get(elements, "$[0]", "variant"))
 
-    is_object = as_column(text).rlike(r"\A\s*\{")
-    listed = _with_end_marker(_with_marked_numbers(text) if numbers_as_written else text)
-    return F.when(is_object, bind(F.try_parse_json(listed), first_element))
+    text = as_column(text)
+    readable = _protected(text) if as_written else _within_parser_depth(text)
+    listed = F.concat(F.lit("["), readable, F.lit(f',{{"{_END}":0}}]'))
+    return F.when(text.rlike(r"\A\s*\{"), bind(F.try_parse_json(listed), first_element))
 
 
 def members(node: Column, path: str = "$") -> Column:
@@ -136,32 +163,55 @@ def values_along(tree: Column, keys: Sequence[str]) -> Column:
     reached = F.array(tree)
     for key in keys:
         reached = step(reached, key)
-    return F.transform(reached.cast("array<string>"), _unmarked)
+    return F.transform(reached.cast("array<string>"), as_text)
 
 
 def without_keys(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A record's JSON less some top-level keys, or null if it is unreadable."""
-    kept = F.map_filter(members(object_tree(text, numbers_as_written=True)), lambda key, _: ~key.isin(*keys))
-    return bind(F.to_json(kept), _unmarked)
+    kept = F.map_filter(members(object_tree(text, as_written=True)), lambda key, _: ~key.isin(*keys))
+    return unmarked(F.to_json(kept))
 
 
-def _with_marked_numbers(text: ColumnOrName) -> Column:
-    text = as_column(text)
-    marked = F.regexp_replace(text, _UP_TO_RESPELT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
-    return F.when(text.rlike(_MAY_BE_RESPELT), marked).otherwise(text)
+def _as_written(
+    text: Column,
+    schema: str,
+    values: Callable[[Column], Column],
+    restored: Callable[[Column], Column],
+    unchanged: Callable[[Column], Column] = as_column,
+) -> Column:
+    """A record parsed and ``unchanged``, or parsed with marks and ``restored`` if its size or ``values`` need them."""
+
+    def if_faithful(found: Column) -> Column:
+        is_doubtful = F.exists(values(found), lambda value: value.rlike(_MAY_BE_REWRITTEN))
+        return F.when(is_doubtful, None).otherwise(unchanged(found))
+
+    plainly = F.when(~_may_be_too_deep(text), _parse_object(text, schema, if_faithful))
+    return F.coalesce(plainly, _parse_object(marked(_within_parser_depth(text)), schema, restored))
+
+
+def _may_be_too_deep(text: Column) -> Column:
+    return (F.octet_length(text) > 2 * PARSER_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > PARSER_DEPTH)
+
+
+def _within_parser_depth(text: Column) -> Column:
+    return F.when(_may_be_too_deep(text), F.when(is_record(text), folded(text))).otherwise(text)
+
+
+def _protected(text: Column) -> Column:
+    return marked(bind(_within_parser_depth(text), with_marked_half_pairs))
 
 
-def _unmarked(text: Column) -> Column:
-    restored = F.regexp_replace(text, f'"?{_OPEN}|{_CLOSE}"?', "")
-    for character, stand_in in _STAND_INS.items():
-        restored = F.replace(restored, F.lit(stand_in), F.lit(character))
-    return F.when(text.contains(_MARK), restored).otherwise(text)
+def _struct_of(keys: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'{quoted(key)}: string' for key in (*keys, _END))}>"
 
 
-def _with_end_marker(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":0}}]'))
+def _parse_object(text: Column, schema: str, then: Callable[[Column], Column] = as_column) -> Column:
+    """The list is a field of a struct, because only there does the parser tell of errors that it recovered from."""
 
+    def if_complete(parsed: Column) -> Column:
+        first, second = F.get(parsed[_END], 0), F.get(parsed[_END], 1)
+        return F.when(parsed["corrupt"].isNull() & first.isNotNull() & second[_END].isNotNull(), then(first))
 
-def _parse_object(text: ColumnOrName, schema: str) -> Column:
-    parsed = F.from_json(_with_end_marker(_with_marked_numbers(text)), f"array<{schema}>", STRICT_JSON)
-    return bind(parsed, lambda found: F.when(F.get(found, 1)[_END].isNotNull(), F.get(found, 0)))
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":0}}]}}'))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
+    return bind(F.from_json(wrapped, f"{quoted(_END)} array<{schema}>, corrupt string", options), if_complete)

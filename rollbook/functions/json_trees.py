@@ -1,133 +1,125 @@
-"""Walks over JSON trees of any depth that keep numbers exactly as they were written.
+"""Whole JSON trees of any depth, with numbers exactly as they were written, on Spark's own parsers."""
 
-Spark's expressions can't recurse and its parsers rewrite numbers, so these run as Arrow UDFs.
-"""
+from collections.abc import Sequence
 
-import codecs
-import re
-import sys
-from collections.abc import Iterator, Mapping, Sequence
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import ColumnOrName, first_label
-from rollbook.functions.json_values import as_text, children, compact, encodable, parse, string_slots
-
-# The helpers travel with the UDFs, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollbook.functions.expressions import ColumnOrName, bind, built_once, first_label, holds, matches_whole, record
+from rollbook.functions.json_marks import STRING, bracket_runs, marked, unmarked, with_folds_rewritten
+from rollbook.functions.json_text import TEXT_BY_KEY, json_members, members, object_tree
 
-_PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
-_LEAVES = pa.list_(pa.struct([("path", pa.string()), ("leaf_json", pa.string())]))
-_SIGNED_LEAVES = pa.list_(pa.struct([*_LEAVES.value_type, ("sign", pa.string())]))
+# A variant sorts keys by UTF-16 units, which puts these characters behind the surrogates. The first is just below.
+_LAST_BEFORE_SURROGATES = "\ud7ff"
+_OUT_OF_ORDER = r"[\uD7FF\uE000-\uFFFF]"
 
 
-def leaves(text: ColumnOrName) -> Column:
-    """A record's scalars, nulls and empty containers, each as ``path`` and compact ``leaf_json``.
+@built_once
+def canonical_json(text: ColumnOrName, without: Sequence[Sequence[str]] = ()) -> Column:
+    """A record as compact JSON with its keys sorted by code point, less the values at the given key paths.
 
-    Paths read like ``spec.containers[0].image`` or ``labels['cost-center']``. The result is null
-    unless the text is one complete JSON object.
+    Absent paths are ignored. The result is null unless the text is one complete JSON object.
     """
+    upper_levels = _sorted_json(_pruned(object_tree(text, as_written=True), without))
+    return unmarked(with_folds_rewritten(upper_levels, lambda branch: _sorted_json(F.try_parse_json(branch))))
 
-    @F.arrow_udf("array<struct<path: string, leaf_json: string>>")
-    def json_leaves(texts: pa.Array) -> pa.Array:
-        return pa.array([None if tree is None else _flatten(tree) for tree in _objects(texts)], _LEAVES)
 
-    return json_leaves(text)
+def strings_by_key(text: ColumnOrName) -> Column:
+    """A record's strings at any depth, each as its ``text`` and the top-level ``key`` above it; null if unreadable."""
 
+    def strings(member: Column) -> Column:
+        return F.transform(string_values(member["json"]), lambda value: record(key=member["key"], text=value))
 
-def changed_leaves(before: ColumnOrName, after: ColumnOrName) -> Column:
-    """The leaves in which two records differ: the earlier ones with ``sign`` "-", the later with "+".
+    return F.flatten(F.transform(json_members(text), strings))
 
-    The result is null unless both texts are complete JSON objects.
-    """
 
-    def difference(earlier: dict | None, later: dict | None) -> list[tuple[str, str, str]] | None:
-        if earlier is None or later is None:
-            return None
-        removed, added = _flatten(earlier, unless_in=later), _flatten(later, unless_in=earlier)
-        return [(*leaf, "-") for leaf in removed] + [(*leaf, "+") for leaf in added]
+def string_values(json: Column) -> Column:
+    """The decoded strings of compact JSON in the order they were written, without the keys."""
+    listed = F.array_join(F.filter(pieces(json), is_string_piece), ",")
+    return F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>")
 
-    @F.arrow_udf("array<struct<path: string, leaf_json: string, sign: string>>")
-    def json_changed_leaves(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        return pa.array(map(difference, _objects(earlier), _objects(later)), _SIGNED_LEAVES)
 
-    return json_changed_leaves(before, after)
+def pieces(json: Column) -> Column:
+    """Compact JSON cut into its keys, its string values and all that lies between them."""
+    return F.regexp_extract_all(json, F.lit(f'{STRING}:?+|[^"]++'), 0)
 
 
-def canonical_json(text: ColumnOrName, without: Sequence[Sequence[str]] = ()) -> Column:
-    """A record as compact JSON with sorted keys, less the values at the given key paths.
+def is_string_piece(piece: Column) -> Column:
+    """Whether one of the :func:`pieces` is a string value."""
+    return piece.endswith('"')
 
-    Absent paths are ignored. The result is null unless the text is one complete JSON object.
-    """
 
-    def export(tree: dict) -> str:
-        for *parents, key in without:
-            owner = tree
-            for parent in parents:
-                owner = owner.get(parent) if isinstance(owner, dict) else None
-            if isinstance(owner, dict):
-                owner.pop(key, None)
-        return compact(tree, sort_keys=True)
+def is_branch(value: Column, brackets: str = "[{") -> Column:
+    """Whether compact JSON, or a value that was parsed out of marked JSON, is a container that holds something."""
+    return holds(F.substring(value, 1, 1).isin(*brackets) & (F.octet_length(value) > 2))
 
-    @F.arrow_udf("string")
-    def json_canonical(texts: pa.Array) -> pa.Array:
-        return pa.array([None if tree is None else export(tree) for tree in _objects(texts)], pa.string())
 
-    return json_canonical(text)
+def member_values(branch: Column) -> Column:
+    """The values of a marked object by key. JSON null is ``null``, and a null object has none."""
+    found = F.from_json(F.coalesce(branch, F.lit("{}")), TEXT_BY_KEY)
+    return F.transform_values(found, lambda _, value: F.coalesce(value, F.lit("null")))
 
 
-def folded(text: ColumnOrName, depth: int, opening: str, closing: str, stand_ins: Mapping[str, str]) -> Column:
-    """A record whose branches at a depth have become strings: their JSON, between marks and with some stand-ins."""
-    replacements = str.maketrans(dict(stand_ins))
+def element_values(branch: Column) -> Column:
+    """The values of a marked list. JSON null is ``null``, and a null list has none."""
+    found = F.from_json(F.coalesce(branch, F.lit("[]")), "array<string>")
+    return F.transform(found, lambda value: F.coalesce(value, F.lit("null")))
 
-    def fold(tree: dict) -> str:
-        slots = [([tree], 0)]
-        for _ in range(depth):
-            level = [owner[step] for owner, step in slots]
-            slots = [(node, step) for node in level for step, child in children(node).items() if children(child)]
-        for owner, step in slots:
-            owner[step] = opening + compact(owner[step], sort_keys=True).translate(replacements) + closing
-        return compact(tree)
 
-    @F.arrow_udf("string")
-    def json_folded(texts: pa.Array) -> pa.Array:
-        return pa.array([None if tree is None else fold(tree) for tree in _objects(texts)], pa.string())
+def key_step(key: Column) -> Column:
+    """What a key adds to a path: ``.image``, or ``['cost-center']`` if it is no plain name."""
+    bracketed = F.concat(F.lit("['"), key, F.lit("']"))
+    return F.when(matches_whole(key, "[A-Za-z0-9_]+"), F.concat(F.lit("."), key)).otherwise(bracketed)
 
-    return json_folded(text)
 
+def position_step(position: Column) -> Column:
+    """What a position in a list adds to a path."""
+    return F.concat(F.lit("["), position.cast("string"), F.lit("]"))
 
-def strings_by_key(text: ColumnOrName) -> Column:
-    """A record's strings at any depth, each as its ``text`` and the top-level ``key`` above it; null if unreadable."""
-    pairs = pa.list_(pa.struct([("key", pa.string()), ("text", pa.string())]))
 
-    def strings(tree: dict) -> list[tuple[str, str]]:
-        return [(encodable(key), encodable(owner[step])) for key in tree for owner, step in string_slots(tree, key)]
+def leaves_under(branch: Column) -> Column:
+    """The ``path`` and marked ``value`` of each leaf of a valid, non-empty JSON container, however deep it is.
+
+    Sorted by depth, the text between the brackets lists the containers level by level. With a placeholder for each
+    nested one they are flat, so one parse reads them all, and the n-th placeholder stands for the n-th after the root.
+    """
+
+    def flat_text(run: Column) -> Column:
+        return F.concat(first_label({"[": run["place"] == 0, ",": run["opens"]}, "[0]"), run["text"])
+
+    def children(container: Column, owner: Column) -> Column:
+        def child(step: Column, value: Column) -> Column:
+            return record(path=step, value=value, owner=owner, depth=container["depth"])
 
-    @F.arrow_udf("array<struct<key: string, text: string>>")
-    def json_strings(texts: pa.Array) -> pa.Array:
-        return pa.array([None if tree is None else strings(tree) for tree in _objects(texts)], pairs)
+        json = container["json"]
+        in_object = F.transform(F.map_entries(member_values(json)), lambda own: child(key_step(own["key"]), own["value"]))
+        in_list = F.transform(element_values(json), lambda value, position: child(position_step(position), value))
+        return F.when(json.startswith("{"), in_object).otherwise(in_list)
 
-    return json_strings(text)
+    def all_nodes(runs: Column) -> Column:
+        flat = marked(F.concat(F.array_join(F.transform(runs, flat_text), ""), F.lit("]")))
+        depths = F.filter(runs, lambda run: run["opens"])["depth"]
+        containers = F.zip_with(F.from_json(flat, "array<string>"), depths, lambda own, n: record(json=own, depth=n))
+        return F.flatten(F.transform(containers, children))
 
+    def parted(nodes: Column) -> Column:
+        return record(
+            placeholders=F.filter(nodes, lambda node: is_branch(node["value"])),
+            leaves=F.filter(nodes, lambda node: ~is_branch(node["value"])),
+        )
 
-def listed_records(text: ColumnOrName) -> Column:
-    """The records of a JSON list as maps of texts, or null unless it is a complete list of objects in UTF-8."""
-    maps = pa.list_(pa.map_(pa.string(), pa.string()))
+    def rooted(tree: Column) -> Column:
+        def one_up(leaf: Column, _: Column) -> Column:
+            above = tree["placeholders"][leaf["owner"] - 1]
+            return above.withField("path", F.concat(above["path"], leaf["path"]))
 
-    def records(content: bytes | None) -> list[dict] | None:
-        listed = parse((content or b"").removeprefix(codecs.BOM_UTF8))
-        if not isinstance(listed, list) or not all(isinstance(tree, dict) for tree in listed):
-            return None
-        return [{encodable(key): as_text(value) for key, value in tree.items()} for tree in listed]
+        def with_whole_path(leaf: Column) -> Column:
+            top = F.aggregate(F.array_repeat(F.lit(0), leaf["depth"] - 1), leaf, one_up)
+            return record(path=top["path"], value=leaf["value"])
 
-    @F.arrow_udf("array<map<string, string>>")
-    def json_records(contents: pa.Array) -> pa.Array:
-        return pa.array([records(content.as_py()) for content in contents.cast(pa.large_binary())], maps)
+        return F.transform(tree["leaves"], with_whole_path)
 
-    return json_records(text)
+    return bind(bind(bind(F.sort_array(bracket_runs(branch)), all_nodes), parted), rooted)
 
 
 def leaf_type(leaf_json: Column) -> Column:
@@ -138,42 +130,37 @@ def leaf_type(leaf_json: Column) -> Column:
 
 
 def leaf_text(leaf_json: Column) -> Column:
-    """A leaf for reading: a string decoded, JSON null as null, anything else as written."""
+    """Compact JSON for reading: a string decoded, JSON null as null, anything else as written."""
+    is_string = leaf_json.startswith('"')
     return (
-        F.when(leaf_json.contains("\\"), F.get_json_object(leaf_json, "$"))
-        .when(leaf_json.startswith('"'), F.substring(leaf_json, 2, F.length(leaf_json) - 2))
+        F.when(is_string & leaf_json.contains("\\"), string_values(leaf_json)[0])
+        .when(is_string, F.substring(leaf_json, 2, F.length(leaf_json) - 2))
         .when(leaf_json != "null", leaf_json)
     )
 
 
-def _objects(texts: pa.Array) -> Iterator[dict | None]:
-    trees = map(parse, texts.cast(pa.large_binary()).to_pylist())
-    return (tree if isinstance(tree, dict) else None for tree in trees)
-
-
-def _flatten(tree: dict, unless_in: dict | None = None) -> list[tuple[str, str]]:
-    """The tree's leaves, less those that another tree has too. Shared branches are skipped if they can be compared."""
-    found, branches, compare_branches = [], [("", tree, unless_in)], True
-    while branches:
-        path, node, other = branches.pop()
-        shared = children(other)
-        for step, child in children(node).items():
-            is_branch = child and isinstance(child, (dict, list))
-            try:
-                if step in shared and (compare_branches or not is_branch) and shared[step] == child:
-                    continue
-            except RecursionError:
-                compare_branches = False
-            if is_branch:
-                branches.append((_extended(path, step), child, shared.get(step)))
-            else:
-                found.append((_extended(path, step), compact(child)))
-    return found
-
-
-def _extended(path: str, step: str | int) -> str:
-    if isinstance(step, int):
-        return f"{path}[{step}]"
-    if _PLAIN_KEY.fullmatch(step):
-        return f"{path}.{step}" if path else step
-    return f"{path}['{encodable(step)}']"
+def _pruned(tree: Column, paths: Sequence[Sequence[str]]) -> Column:
+    """A variant less the values at some key paths. Only the objects on those paths are rebuilt."""
+    dropped = [key for key, *below in paths if not below]
+
+    def pruned_member(key: Column, value: Column) -> Column:
+        kept = value
+        for parent in dict.fromkeys(parent for parent, *below in paths if below):
+            inner = [below for first, *below in paths if first == parent and below]
+            kept = F.when(key == parent, _pruned(value, inner)).otherwise(kept)
+        return kept
+
+    def rebuilt(node: Column) -> Column:
+        kept = F.map_filter(members(node), lambda key, _: ~key.isin(dropped))
+        return F.coalesce(F.to_variant_object(F.transform_values(kept, pruned_member)), node)
+
+    return bind(tree, rebuilt) if paths else tree
+
+
+def _sorted_json(tree: Column) -> Column:
+    def by_code_point(json: Column) -> Column:
+        lowered = F.regexp_replace(json, _OUT_OF_ORDER, f"{_LAST_BEFORE_SURROGATES}$0")
+        again = F.regexp_replace(F.to_json(F.try_parse_json(lowered)), f"{_LAST_BEFORE_SURROGATES}(.)", "$1")
+        return F.when(json.rlike(_OUT_OF_ORDER), again).otherwise(json)
+
+    return bind(F.to_json(tree), by_code_point)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import sorted_set
 from rollbook.functions.expressions import first_label
-from rollbook.functions.json_text import object_tree, values_along, within_parser_depth
-from rollbook.functions.json_trees import canonical_json, changed_leaves, leaf_text, leaf_type, leaves
+from rollbook.functions.json_text import object_tree, values_along
+from rollbook.functions.json_trees import canonical_json, leaf_text, leaf_type
 from rollbook.operators.conformance import Shape, unknown_paths
 from rollbook.operators.ordering import previous, scan
 from rollbook.operators.reshape import computed_once, stacked
+from rollbook.operators.trees import changed_leaves, leaves
 from rollbook.plans.assets.history import assets_as_of
 from rollbook.plans.catalog import job
 from rollbook.sources.formats import TEXT
@@ -77,16 +78,15 @@ def asset_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     body = F.when(~F.col("deleted"), F.col("body")).alias("body")
     versions = load(spark, data_dir, "asset_versions").select("asset_name", *VERSION_ORDER, body)
     pairs = scan(versions, ["asset_name"], VERSION_ORDER, from_files=True, earlier=previous("body"))
-    changes = pairs.where(F.col("earlier") != F.col("body")).select(
-        "version_id", "asset_name", F.inline(changed_leaves("earlier", "body"))
-    )
+    rewritten = pairs.where(F.col("earlier") != F.col("body"))
+    changes = changed_leaves(rewritten, ["version_id", "asset_name"], "earlier", "body")
     return changes.select("version_id", "path", "sign", "asset_name", "leaf_json")
 
 
 @job
 def asset_flatten_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each current asset's body into one row per path and value."""
-    flat = assets_as_of(spark, data_dir).select("asset_name", F.inline(leaves("body")))
+    flat = leaves(assets_as_of(spark, data_dir), ["asset_name"], "body")
     leaf = F.col("leaf_json")
     return flat.select("asset_name", "path", leaf_type(leaf).alias("leaf_type"), leaf_text(leaf).alias("leaf_text"))
 
@@ -102,8 +102,8 @@ def asset_path_collect(
 
     A lone dot is the written form of the empty value. A path that runs into a scalar is an error.
     """
-    assets = assets_as_of(spark, data_dir).withColumn("body", within_parser_depth("body"))
-    assets = computed_once(assets, tree=object_tree("body", numbers_as_written=True)).where(F.col("tree").isNotNull())
+    assets = computed_once(assets_as_of(spark, data_dir), tree=object_tree("body", as_written=True))
+    assets = assets.where(F.col("tree").isNotNull())
     along = {path: values_along(F.col("tree"), path.split(".")) for path in paths}
     values = F.col("values")
     found = sorted_set(F.transform(values, lambda value: F.when(value == ".", "").otherwise(value)))
@@ -125,7 +125,7 @@ def asset_unknown_fields(spark: SparkSession, data_dir: str, *, output: str | No
     tree = F.col("tree")
     verdict = first_label({"unreadable": tree.isNull(), "rejected": F.size("unknown") > 0}, "accepted")
     verdicts = (
-        computed_once(versions.withColumn("body", within_parser_depth("body")), tree=object_tree("body"))
+        computed_once(versions, tree=object_tree("body"))
         .withColumn("unknown", sorted_set(unknown_paths(tree, ASSET_SHAPE)))
         .select("version_id", "asset_name", verdict.alias("verdict"), "unknown")
     )

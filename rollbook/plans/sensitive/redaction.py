@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.deidentify import deidentified
+from rollbook.functions.deidentify import deidentified, replacements
 from rollbook.functions.detectors import redacted
-from rollbook.functions.json_text import object_fields, within_parser_depth
+from rollbook.functions.json_text import json_members, object_fields
 from rollbook.operators.reshape import computed_once
 from rollbook.plans.catalog import job
 from rollbook.plans.store.state import live_rows
@@ -62,11 +62,10 @@ def store_deidentify(
     if annotation_store and f"{annotation_store}/".startswith(f"{destination}/"):
         raise ValueError("the annotation store holds the original values, so it can't lie within the destination")
 
-    source = live_rows(load(spark, data_dir, "row_changes"))
-    rows = source.select(*ROW_KEY, "change_seq", deidentified("payload", personal_columns).alias("copy"))
-    rows = rows.select(*ROW_KEY, "change_seq", "copy.*")
-    rows = rows.withColumn("redacted_columns", F.array_distinct("replacements.column_name"))
-    rows = checkpointed(rows if annotation_store else rows.drop("replacements"))
+    source = computed_once(live_rows(load(spark, data_dir, "row_changes")), members=json_members("payload"))
+    rows = computed_once(source, copy=deidentified(F.col("members"), personal_columns))
+    originals = [replacements(F.col("members"), personal_columns).alias("replacements")] if annotation_store else []
+    rows = checkpointed(rows.select(*ROW_KEY, "change_seq", "copy.*", *originals))
     is_copied = F.col("payload").isNotNull()
     tables = {
         f"{destination}/rows": rows.where(is_copied).drop("replacements"),
@@ -76,7 +75,6 @@ def store_deidentify(
         tables[annotation_store] = rows.select(*ROW_KEY, F.inline("replacements"))
     copy, *_ = concurrently(spark, *[partial(publish, content, path) for path, content in tables.items()])
 
-    stored = copy.read().withColumn("payload", within_parser_depth("payload"))
-    cells = stored.select("*", F.explode(object_fields("payload")).alias("column_name", "cell"))
+    cells = copy.read().select("*", F.explode(object_fields("payload")).alias("column_name", "cell"))
     is_redacted = F.array_contains("redacted_columns", F.col("column_name"))
     return cells.select(*ROW_KEY, "column_name", "cell", is_redacted.alias("redacted"))

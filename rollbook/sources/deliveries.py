@@ -1,27 +1,25 @@
 """Turning delivered files into tables: JSON responses whose keys nobody declared, and CSV of declared columns."""
 
+import json
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.expressions import sum_or_zero
-from rollbook.functions.json_trees import listed_records
 from rollbook.operators.listing import paged
 from rollbook.operators.ordering import position_in_partition
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.files import UNREADABLE
 from rollbook.sources.folders import literal
 from rollbook.sources.formats import Csv, FileFormat
+from rollbook.sources.json_files import read_json_lists
 from rollbook.sources.tables import Table, publish
-from rollbook.workspace import checkpointed_with_totals
 
 log = logging.getLogger(__name__)
 
-# Spark reads no wider CSV. More keys than this are refused, not left out.
-MAX_COLUMNS = 20_000
+FILE_STEM = r"([^/]*?)(?:\.json)?\z"
 
 
 class LoadedRecords(NamedTuple):
@@ -35,43 +33,38 @@ class LoadedRecords(NamedTuple):
         """The CSV read back, as ``delivery``, ``record_pos``, ``field`` and ``cell`` for every value."""
         folders = [commit.folder for commit in self.table.current_commits()]
         delivery, position, *values = self.table.schema.names
-        rows = Csv().read(self.table.spark, folders, self.table.schema)
-        by_field = F.map_from_arrays(*[texts.cast("array<string>") for texts in (F.lit(self.fields), F.array(*values))])
+        rows = Csv().read(self.table.spark, folders, self.table.schema, maxColumns=str(len(values) + 2))
+        cells = F.map_from_arrays(_texts(self.fields), F.expr(f"array({', '.join(values)})").cast("array<string>"))
         place = [F.col(delivery).alias("delivery"), F.col(position).cast("long").alias("record_pos")]
-        return rows.select(*place, F.explode(by_field).alias("field", "cell")).where(F.col("cell").isNotNull())
+        return rows.select(*place, F.explode(F.map_filter(cells, lambda _, cell: cell.isNotNull())).alias("field", "cell"))
 
 
-def load_json_arrays(spark: SparkSession, folder: str, output: str) -> LoadedRecords:
+def load_json_arrays(spark: SparkSession, folder: str, output: str, delivery_pattern: str = FILE_STEM) -> LoadedRecords:
     """Load the files under a folder, each a JSON list of objects, into ``output/records`` as CSV with a header.
 
-    The columns are the ``delivery`` (the file's name less ``.json``), the ``record_pos`` in it from 1, and
-    every top-level key of any record. Other files are listed in ``output/unreadable``. A JSON list can't be
-    split, so each file is parsed by one task.
+    The columns are the ``delivery`` (what the pattern captures of the file's path), the ``record_pos`` in it from 1,
+    and every top-level key of any record, however many there are. Other files are listed in ``output/unreadable``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(folder))
-    delivery = F.regexp_replace(F.substring_index("path", "/", -1), r"\.json\z", "").alias("delivery")
-    parsed, totals = checkpointed_with_totals(
-        files.select("path", delivery, listed_records("content").alias("records")),
-        records=sum_or_zero(F.array_size("records")),
-        unreadable=F.count_if(F.col("records").isNull()),
-    )
-    publish(parsed.where(F.col("records").isNull()).select("path"), f"{output}/unreadable")
-    records = parsed.select("delivery", F.posexplode("records").alias("index", "record"))
-    keys = records.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
+    records, unreadable = read_json_lists(spark, literal(folder))
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    publish(unreadable.select(path.alias("path")), f"{output}/unreadable")
+    # Every record counts for the null key, which JSON doesn't have.
+    keys = records.select(F.explode(F.array_append(F.map_keys("fields"), None)).alias("key"))
+    counts = dict(keys.groupBy("key").count().collect())
+    retrieved, fields = counts.pop(None, 0), sorted(counts)
 
     # Keys may differ only in case, which Spark's column names can't. So the header is written as a row.
-    fields = sorted(key for (key,) in keys)
-    header = F.lit(["delivery", "record_pos", *fields])
-    line = F.array("delivery", (F.col("index") + 1).cast("string"), *[F.col("record")[key] for key in fields])
+    header = _texts(["delivery", "record_pos", *fields])
+    in_order = F.map_zip_with(F.map_from_arrays(_texts(fields), _texts(fields)), "fields", lambda key, _, cell: cell)
+    place = F.array(F.regexp_extract(path, delivery_pattern, 1), F.col("record_pos").cast("string"))
+    line = F.concat(place, F.map_values(in_order))
     lines = records.select(line.alias("line"), (position_in_partition() == 0).alias("is_first"))
     lines = lines.select(F.explode(F.when(F.col("is_first"), F.array(header, "line")).otherwise(F.array("line"))))
-    wide = lines.select(*[F.col("col")[index].alias(f"column_{index}") for index in range(len(fields) + 2)])
+    wide = lines.selectExpr([f"col[{index}] AS column_{index}" for index in range(len(fields) + 2)])
     one_file_per_task = FileFormat("csv", {**Csv(header=False).options, "maxRecordsPerFile": "0"})
     table = publish(wide, f"{output}/records", one_file_per_task)
-    log.info("Retrieved %(records)d records; %(unreadable)d files were unreadable", totals)
-    return LoadedRecords(fields, totals["records"], table)
+    log.info("Retrieved %d records; %d files were unreadable", retrieved, unreadable.count())
+    return LoadedRecords(fields, retrieved, table)
 
 
 def page_csv_objects(
@@ -85,3 +78,8 @@ def page_csv_objects(
     # Ordering ties by the other columns keeps the pages the same however the records are spread over files.
     others = [name for name in StructType.fromDDL(columns).names if name != sort_key]
     return paged(records, [sort_key, *others, UNREADABLE], page_size).drop("slot")
+
+
+def _texts(values: list[str]) -> Column:
+    """A list of any length as a single literal."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")

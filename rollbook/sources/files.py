@@ -27,7 +27,7 @@ def read_json_records(
     return records if limit is None else records.limit(limit)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Text files as ``line_id``, ``file_name``, ``line_no`` and ``line``, in order of file name.
 
     Files are read in splits, so none has to fit in a task, and lines are numbered from the splits' sizes without
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     split = ["file_name", "split_start"]
     lines = stored(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_order"),

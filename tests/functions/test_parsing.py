@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.functions import json_text, json_trees, json_values
+from rollbook.functions import json_text, json_trees
 from rollbook.functions.certificates import pem_blocks
 from rollbook.functions.csv_text import csv_fields
 from rollbook.functions.detectors import findings
@@ -21,13 +21,17 @@ from tests.support import evaluate
         json_text.typed_fields,
         json_text.object_tree,
         lambda text: json_text.declared_fields(text, ["a"]),
-        json_trees.leaves,
+        json_text.json_members,
+        lambda text: json_text.marked_record(F.col(text)),
         json_trees.canonical_json,
     ],
 )
 def test_only_one_complete_object_is_readable(spark, read):
     broken = [*BROKEN_JSON, '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":"\t"}', '{"a":[1', '{"a":1},{"a":2}', '{"a":1}]']
-    assert evaluate(spark, read("v").isNull(), [*broken, " {}\n"]) == [True] * len(broken) + [False]
+    deep = '{"a":[1.50,"]\\"",' * 600 + "{}" + "]}" * 600
+    flaws = ("", "{,}", "[1,]", "[1 2]", '{"k" 1}', "{1:1}", "[}", "NaN", '"')
+    broken += ['{"a":[1 2]}', deep[:-1], f"{deep}]", *[deep.replace("{}", flaw) for flaw in flaws]]
+    assert evaluate(spark, read("v").isNull(), [*broken, " {}\n", deep]) == [True] * len(broken) + [False] * 2
 
 
 @pytest.mark.parametrize("read", [json_text.object_fields, lambda text: json_text.object_tree(text, True)])
@@ -46,12 +50,26 @@ def test_fields_keep_numbers_as_written(spark):
     assert evaluate(spark, json_text.without_keys("v", ["s", "deep"]), bodies) == [f'{{"n":{n}}}' for n in numbers]
 
 
-def test_json_deeper_than_any_parser_goes_is_read_and_written_back():
-    deep = '{"a":[1.50,"]\\"",' * 10_000 + "{}" + "]}" * 10_000
-    assert json_values.compact(json_values.parse(f" {deep}\n".encode())) == deep
-    for inner in ("", "{,}", "[1,]", "[1 2]", '{"k" 1}', "{1:1}", "[}", "NaN", '"'):
-        assert json_values.parse(deep.replace("{}", inner).encode()) is None
-    assert json_values.parse(deep[:-1].encode()) is json_values.parse(f"{deep}]".encode()) is None
+def test_json_deeper_than_any_parser_goes_is_read_and_written_back(spark):
+    deep = ['{"z":[1.50,"]\\"é",' * depth + '{"b":[]}' + '],"a":0}' * depth for depth in (3, 497, 498, 499, 500, 10_000)]
+    spaced = [text.replace("é", "\\u00e9").replace(",", " ,\n") for text in deep]
+    bodies = [f' {{"wide": [{"[1]," * 1100} 0], "k": {text}}}\n' for text in spaced]
+    readers = [json_text.object_fields("v")["k"], json_text.declared_fields("v", ["k"])["k"]]
+    readers += [json_text.typed_fields("v")["k"]["text"], json_text.json_members("v")[1]["json"]]
+    assert evaluate(spark, F.array(*readers), bodies) == [[text] * len(readers) for text in deep]
+
+
+def test_the_number_of_brackets_changes_no_result(spark):
+    nested = '{"k":' * 200 + '{"z":1,"a":2}' + "}" * 200
+    bodies = [f'{{"other":[{"[[]]," * lists}0],"k":{nested}}}' for lists in (0, 600, 3000)]
+    found = F.struct(json_text.integer_at(json_text.object_tree("v"), f"${'.k' * 201}.z"), json_text.object_fields("v")["k"])
+    assert [tuple(own.values()) for own in evaluate(spark, found, bodies)] == [(1, nested)] * 3
+
+
+def test_nested_values_have_only_the_escapes_that_they_need(spark):
+    body = r'{"a": ["\ud83d\ude42🙂\u001F\/\u0022\\u00E9\ud83d"], "b": "[\"\\u00E9\"]"}'
+    expected = {"a": r'["🙂🙂\u001f/\"\\u00E9\ud83d"]', "b": r'["\u00E9"]'}
+    assert evaluate(spark, json_text.object_fields("v"), [body]) == [expected]
 
 
 def test_fields_tell_strings_from_lookalikes(spark):
@@ -74,14 +92,12 @@ def test_trees_keep_numbers_as_written(spark):
     assert evaluate(spark, json_trees.canonical_json("v", [["a b", "drop"], ["z", "x"]]), [body]) == [
         '{"a b":{"k":"é\\ud83d"},"e":{},"z":[1.50,-0,1E3]}'
     ]
-    (leaves,) = evaluate(spark, json_trees.leaves("v"), [body])
-    assert {"path": "z[0]", "leaf_json": "1.50"} in leaves and {"path": "['a b'].drop", "leaf_json": "1"} in leaves
 
 
-def test_a_changed_leaf_gives_a_removed_and_an_added_row(spark):
-    changes = json_trees.changed_leaves(F.lit('{"settings":{"tier":"D1","size":1}}'), "v")
-    (found,) = evaluate(spark, changes, ['{"settings": {"size": 1, "tier": "D0"}}'])
-    assert {tuple(row.values()) for row in found} == {("settings.tier", '"D1"', "-"), ("settings.tier", '"D0"', "+")}
+def test_canonical_keys_are_in_code_point_order_at_every_level(spark):
+    bodies = ['{"🙂":' * depth + '{"b":"\\\\","a":1.0}' + ',"Ａ":null}' * depth for depth in (1, 1_200, 2_500)]
+    expected = ['{"Ａ":null,"🙂":' * depth + '{"a":1.0,"b":"\\\\"}' + "}" * depth for depth in (1, 1_200, 2_500)]
+    assert evaluate(spark, json_trees.canonical_json("v"), bodies + expected) == expected * 2
 
 
 def test_nested_cards_share_a_name_and_open_elements_end_with_the_page(spark):

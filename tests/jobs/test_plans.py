@@ -49,7 +49,9 @@ def test_only_each_tasks_newest_versions_are_shuffled_by_parent(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("version_cleanup_policy"))
 
 
-@pytest.mark.parametrize("name", ["store_subset_view", "sensitive_text_scan"])
+@pytest.mark.parametrize(
+    "name", ["store_subset_view", "sensitive_text_scan", "asset_version_diff", "asset_flatten_paths", "asset_sql_query"]
+)
 def test_ordinary_records_stay_in_the_jvm(plan_of, name):
     assert "Python" not in plan_of(name)
 

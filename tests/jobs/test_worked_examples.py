@@ -132,6 +132,19 @@ def test_a_very_deep_body_is_exported_checked_flattened_and_compared(run, given,
     assert collected.found == ["80", "80.0", "[" * depth + '"\\""' + "]" * depth]
 
 
+def test_a_very_deep_field_changes_nothing_else_about_a_record(run, given):
+    extra = ['"extra":' + "[" * depth + "]" * depth for depth in (1, 1_200)]
+    location = '{"naic_code":"51","location_start_date":"2020-01-01T00:00:00",%s}'
+    given("registry_records", "record_no", {}, *[{"body": location % field} for field in extra])
+    assert sorted(row.record_no for row in run("registry_extract").collect()) == [0, 1]
+
+    shared = {"db_name": "d", "table_name": "sessions", "change_type": "INSERT", "source_ts": minute(0)}
+    payloads = ['{"expires_at":"2024-03-01T00:00:00Z",%s}' % field for field in extra]
+    given("row_changes", "change_seq", shared, *[{"row_key": f"store1#{len(own)}", "payload": own} for own in payloads])
+    assert run("store_ttl_purge").isEmpty()
+    assert sorted(f'"extra":{row.cell}' for row in run("store_subset_view", columns=["extra"]).collect()) == sorted(extra)
+
+
 def test_overlapping_findings_become_one_stretch_and_a_rescan_finds_nothing(run, given):
     text = f"é {'a' * 32}@b.example(200) 555-0100, 1.2.3.4"
     given("documents", "doc_id", {}, {"text": text})

@@ -1,11 +1,17 @@
 """The delivered files here, the broken ones included, are made up for the tests."""
 
 import csv
+import json
+import random
 
+from rollbook.session import overriding
 from rollbook.sources.deliveries import load_json_arrays, page_csv_objects
 from rollbook.sources.formats import Csv
+from rollbook.sources.json_files import read_json_lists
 from rollbook.sources.tables import read_published
 from tests.awkward import NUMBERS, TEXTS
+from tests.by_hand import _as_text, _json_object
+from tests.operators.test_trees import invented
 from tests.support import assert_same_rows, tuples
 
 
@@ -17,6 +23,12 @@ def test_json_files_give_a_column_per_key_and_bad_files_are_listed(spark, tmp_pa
         "cut.json": b'[{"k": 1}',
         "scalars.json": b"[1]",
         "latin.json": b'[{"k": "\xe9"}]',
+        "brace +1.json": b'[{"k": 1}]}',
+        "comma.json": b'[{"k": 1} {"k": 2}]',
+        "mixed.json": b'[{"k": 1}, 2]',
+        "quote.json": b'[{"k": 1}, {"k: 2}]',
+        "twice.json": b'[{"k": 1}][{"k": 2}]',
+        "object.json": b'{"k": {"k": 2}}',
     }
     (tmp_path / "in").mkdir()
     for name, content in files.items():
@@ -29,7 +41,19 @@ def test_json_files_give_a_column_per_key_and_bad_files_are_listed(spark, tmp_pa
     headers = [next(csv.reader(part.splitlines())) for part in parts if part]
     assert headers and all(header == ["delivery", "record_pos", *loaded.fields] for header in headers)
     unreadable = {path.rpartition("/")[2] for (path,) in tuples(read_published(spark, f"{tmp_path}/out/unreadable"))}
-    assert unreadable == {"cut.json", "scalars.json", "latin.json"}
+    assert unreadable == files.keys() - {"a.json", "b.json", "empty.json"}
+
+
+def test_one_json_file_is_read_in_many_splits(spark, tmp_path, many_partitions):
+    chance = random.Random(2)
+    bodies = [invented(chance, chance.randint(1, 5), "o") for _ in range(300)]
+    bodies[100:100] = [json.dumps({"k": '},{"k":"}]\\' * 300}), '{"k":' + "[" * 1200 + "{}" + "]" * 1200 + "}"]
+    (tmp_path / "all.json").write_text("\n[ " + " ,\r\n".join(bodies) + "]\n")
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        records, unreadable = read_json_lists(spark, str(tmp_path))
+    found = [fields for _, fields in sorted(tuples(records.select("record_pos", "fields")))]
+    assert found.pop(101) == {"k": bodies.pop(101)[5:-1]} and unreadable.isEmpty()
+    assert found == [{key: _as_text(value, list) for key, value in _json_object(body).items()} for body in bodies]
 
 
 def test_no_json_files(spark, tmp_path):
