@@ -76,7 +76,8 @@ class Search:
             "one_hit_suffices": least <= MATCH * matching.seed_words,
         })
         self.seeds = choose_seeds(self._texts, self._items, matching.seed_words)
-        self.hits = seed_hits(self._texts, self.seeds, matching.seed_words, max(matching.enough_words, STOCK_PHRASE_WORDS))
+        longest_stretch = max(matching.enough_words, STOCK_PHRASE_WORDS)
+        self.hits = seed_hits(self._texts, self.seeds, matching.seed_words, longest_stretch)
 
     def candidates(self, hits: DataFrame, seeds: DataFrame) -> DataFrame:
         """Each ``doc_id`` and ``item`` that are worth aligning, with their ``hits`` in reading order."""

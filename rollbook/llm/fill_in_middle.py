@@ -47,7 +47,7 @@ class FillInMiddle:
                 raise ValueError("examples can't be read back if one sentinel holds or overlaps another")
 
     def compress(self, documents: DataFrame, frame_bytes: int = FRAME_BYTES) -> DataFrame:
-        """Replace ``text`` by its ``frames``, its number of ``lines`` and whether it ``has_sentinel``. Null is empty."""
+        """Replace ``text`` by its ``frames``, its count of ``lines`` and whether it ``has_sentinel``. Null is empty."""
         sentinels = list(self._sentinels().values())
 
         def compressed(texts: pa.Array) -> pa.Array:

@@ -157,7 +157,10 @@ def _families(classes: DataFrame, method: MinHash) -> DataFrame:
     # Elsewhere a member speaks for its crowd, so that many buckets give the same few links.
     crowd = F.array_min("crowds")
     members = candidates.select(
-        F.explode("groups").alias("group"), F.coalesce(crowd, "id").alias("id"), "payload", crowd.isNotNull().alias("leads")
+        F.explode("groups").alias("group"),
+        F.coalesce(crowd, "id").alias("id"),
+        "payload",
+        crowd.isNotNull().alias("leads"),
     )
     verified = links_within_tiles(members, method.compare_signatures)
     families = connected_components(verified.union(candidates.select("id", F.explode("crowds"))))

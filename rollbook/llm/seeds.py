@@ -123,13 +123,14 @@ def _occurrences(texts: DataFrame, size: int, wanted: DataFrame | None = None, r
             before, after = words[first - 1] * (first > text_start), words.take(end, mode="clip") * (end < text_end)
             near_start = np.maximum(first - reach, text_start)
             near_count = (np.minimum(first + reach, text_end) - near_start) * passes(~ngram)
+            nearby = words[ranges(near_start, near_count)].view(np.int64)
             yield pa.record_batch({
                 **{name: rows[name].take(row) for name in rows.column_names if name != "text"},
                 "position": first - text_start,
                 "skip": skip,
                 "ngram": ngram.view(np.int64),
                 "context": (before * GOLDEN_GAMMA + after).view(np.int64),
-                "nearby": pa.ListArray.from_arrays(bounds_of(near_count), words[ranges(near_start, near_count)].view("i8")),
+                "nearby": pa.ListArray.from_arrays(bounds_of(near_count), nearby),
             })
 
     return texts.mapInArrow(sift_ngrams, ", ".join([*map(" ".join, texts.drop("text").dtypes), _OCCURRENCE]))

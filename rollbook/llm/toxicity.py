@@ -36,7 +36,7 @@ _TOXICITY = "score double, offending array<struct<start: bigint, end: bigint, sc
 
 @dataclass(frozen=True)
 class Sentences:
-    """The sentences of some texts. Sentence ``i`` has the words from ``word_bounds[i]``, and belongs to ``texts[i]``."""
+    """The sentences of some texts. Sentence ``i`` has the words from ``word_bounds[i]``, and is in ``texts[i]``."""
 
     words: Words
     word_bounds: np.ndarray
@@ -52,7 +52,7 @@ class Sentences:
         return cls(words, word_bounds, owners(np.searchsorted(word_bounds, words.bounds)))
 
     def features(self, buckets: int) -> np.ndarray:
-        """For each word, the buckets of itself and of its stems. Bucket 0 stands for a stem that it is too short for."""
+        """For each word, the buckets of itself and of its stems. Bucket 0 stands for a stem it is too short for."""
         data, starts, ends = self.words.data, self.words.starts, self.words.ends
         features, stem = [self.words.hashes() % (buckets - 1) + 1], np.zeros(len(starts), np.uint64)
         for size in range(1, max(STEM_BYTES) + 1):

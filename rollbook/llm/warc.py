@@ -76,7 +76,8 @@ def write_archives(
             yield pa.record_batch({"draft": [draft], "size": [size], "largest_record": [largest]})
 
     captures = captures.select("page_id", "url", "payload", "response_id")
-    return publish_drafts(captures.mapInArrow(write_records, "draft string, size bigint, largest_record bigint"), folder)
+    drafts = captures.mapInArrow(write_records, "draft string, size bigint, largest_record bigint")
+    return publish_drafts(drafts, folder)
 
 
 def read_archives(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from rollbook.llm import decontamination
+from rollbook.llm import decontamination, seeds
 from rollbook.llm.alignment import GAP, MATCH, MISMATCH, local_alignment
-from rollbook.llm.decontamination import drop_contaminated, find_contamination
+from rollbook.llm.decontamination import Search, drop_contaminated, find_contamination
+from rollbook.llm.queries import contaminated_documents
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_columns_named, words
 from tests.support import assert_same_rows, tuples
 
@@ -61,13 +63,10 @@ def test_seeding_finds_what_aligning_all_pairs_finds(spark, many_partitions):
 
 @pytest.mark.parametrize(("size", "replaced"), [(15, 4), (25, 8), (38, 15)])
 def test_thousands_of_edited_copies_do_not_hide_each_other(spark, size, replaced):
-    def trigrams(text):
-        return set(zip(text, text[1:], text[2:]))
-
     chance = random.Random(size)
     item = words(chance, size)
     texts = [words(chance, 3) + edited(chance, " ".join(item), replaced).split() for _ in range(3000)]
-    scores = [(doc, best_score(item, text)) for doc, text in enumerate(texts) if trigrams(text) & trigrams(item)]
+    scores = [(doc, best_score(item, text)) for doc, text in enumerate(texts)]
     expected = [(doc, score) for doc, score in scores if score >= max(16, min(4 * size / 5, 26))]
     found = find_contamination(documents(spark, map(" ".join, texts)), benchmark(spark, [" ".join(item)]))
     found = sorted(tuples(found.select("doc_id", "score")))
@@ -83,6 +82,62 @@ def test_a_passage_that_many_items_share_is_a_copy_of_each(spark):
     assert sorted(tuples(found.select("item_id", "score"))) == [*enumerate(best_score(item, text) for item in items)]
 
 
+def test_recall_of_paraphrases_against_aligning_all_pairs(spark, tmp_path):
+    chance = random.Random(7)
+    items = [words(chance, size) for size in (10, 15, 22, 30, 45, 70)]
+    pairs = [(number, rate) for number in range(len(items)) for rate in (0.1, 0.2, 0.3, 0.4, 0.5)] * 30
+    texts = [paraphrased(chance, words(chance, 4) + items[number], rate) for number, rate in pairs]
+    documents(spark, map(" ".join, texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, map(" ".join, items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    scores = {(d, i): best_score(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair for pair, score in scores.items() if score >= max(16, min(4 * len(items[pair[1]]) / 5, 26))}
+    found = tuples(contaminated_documents(spark, str(tmp_path)))
+    for doc, item, score, similarity, start, end in found:
+        assert (doc, item) in expected and score == scores[doc, item] == best_score(items[item], texts[doc][start:end])
+        assert similarity == score / (MATCH * len(items[item]))
+    assert len(found) >= 0.98 * len(expected) > 500
+
+
+def test_a_copy_in_which_no_three_words_in_a_row_survive_is_found(spark):
+    item = words(random.Random(8), 30)
+    text = ["other" if place % 3 == 2 else word for place, word in enumerate(item)]
+    found = find_contamination(documents(spark, [" ".join(text)] * 500), benchmark(spark, [" ".join(item)]))
+    assert tuples(found.groupBy("score", "word_start", "word_end").count()) == [(31, 0, 29, 500)]
+
+
+@pytest.mark.parametrize("phrase_words", [4, 11])
+def test_a_phrase_common_to_documents_and_items_makes_no_candidates(spark, phrase_words):
+    chance = random.Random(9)
+    phrase = " ".join(words(chance, phrase_words))
+    items = [f"{phrase} {' '.join(f'i{number}w{place}' for place in range(30))}" for number in range(1000)]
+    texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for passage in items[:50] + [phrase] * 3950]
+    search = Search(documents(spark, texts), benchmark(spark, items))
+    assert sorted(row.doc_id for row in search.candidates(search.hits, search.seeds).collect()) == list(range(50))
+
+
+def test_edited_copies_of_a_passage_that_many_items_share_are_found_through_its_class(spark):
+    chance = random.Random(10)
+    passage = words(chance, 30)
+    items = [passage + words(chance, 20) for _ in range(20)]
+    texts = [edited(chance, " ".join(passage), 6) for _ in range(400)]
+    # Every part of the passage is a stock phrase too, and no more than that.
+    texts += [" ".join(passage[start : start + 5]) for start in range(26)] * 40
+    rows, listed = documents(spark, texts), benchmark(spark, map(" ".join, items))
+    search = Search(rows, listed)
+    assert search.candidates(search.hits, search.seeds).count() == 400 * 20
+    assert drop_contaminated(rows, listed).agg(F.min("doc_id"), F.count("*")).first() == (400, 26 * 40)
+
+
+def test_a_long_item_is_aligned_whole_and_ties_go_to_the_first_copy(spark):
+    chance = random.Random(11)
+    item, filler = words(chance, 2000), [f"filler{number}" for number in range(300)]
+    thrice = (item[:20] + filler[:30]) * 2 + filler + item[:20]
+    texts = [filler + item, item[:512], item[:1000] + filler + item[1000:], thrice]
+    found = find_contamination(documents(spark, map(" ".join, texts)), benchmark(spark, [" ".join(item)]))
+    expected = [(0, 4000, 1.0, 300, 2300), (1, 1024, 0.256, 0, 512), (2, 3700, 0.925, 0, 2300), (3, 40, 0.01, 0, 20)]
+    assert_same_rows(found.drop("item_id"), expected)
+
+
 def test_a_long_enough_excerpt_of_a_long_item_is_a_copy(spark):
     item = words(random.Random(4), 500)
     excerpts = documents(spark, [" ".join(item[200 : 200 + size]) for size in (12, 13)])
@@ -93,11 +148,11 @@ def test_very_long_and_repetitive_items_are_matched_to_their_end(spark):
     long = words(random.Random(5), 5000)
     texts, items = [" ".join(long[-20:]), "ab " * 20_000], [" ".join(long), "ab " * 20_000]
     found = find_contamination(documents(spark, texts), benchmark(spark, items))
-    assert sorted(tuples(found.select("doc_id", "item_id", "score"))) == [(0, 0, 40), (1, 1, 1024)]
+    assert sorted(tuples(found.select("doc_id", "item_id", "score"))) == [(0, 0, 40), (1, 1, 40_000)]
 
 
 def test_stock_phrases_seed_nothing_but_a_much_copied_item_is_found(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "RARE_CONTEXTS", 5)
+    monkeypatch.setattr(seeds, "RARE_CONTEXTS", 5)
     chance, stock = random.Random(2), "which of the following"
     item = f"{stock} {' '.join(words(chance, 20))}"
     texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for passage in [item, stock] * 100]

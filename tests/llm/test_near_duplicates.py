@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollbook.llm import linking
+from rollbook.llm import linking, near_duplicates, set_links
 from rollbook.llm.components import connected_components
 from rollbook.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from rollbook.llm.queries import NEAR_DUPLICATE_DOCUMENTS_SQL, near_duplicate_documents
@@ -41,8 +41,12 @@ def test_components_of_chains_stars_and_tangles(spark, monkeypatch, broadcast_by
     assert dict(tuples(connected_components(rows))) == least_reachable({end for link in links for end in link}, links)
 
 
-def test_a_crowd_of_edited_copies_is_linked_exactly_across_blocks(spark, many_partitions, monkeypatch):
+@pytest.mark.parametrize("small", [8, 1000], ids=["across blocks", "in one task"])
+def test_a_crowd_of_edited_copies_is_linked_exactly(spark, many_partitions, monkeypatch, small):
     monkeypatch.setattr(linking, "MAX_BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "VERIFIED_BUCKET_MEMBERS", small)
+    monkeypatch.setattr(set_links, "SMALL_FAMILY_MEMBERS", small)
+    monkeypatch.setattr(set_links, "STRAYS_PER_BUCKET", 2)
     chance = random.Random(2)
     original, passage = " ".join(words(chance, 120)), " ".join(words(chance, 60))
     crowd = [edited(chance, original, chance.choice([0, 1, 2, 3, 4, 6])) for _ in range(150)]
@@ -70,11 +74,42 @@ def test_a_crowd_that_is_all_alike_takes_linear_work(spark, monkeypatch):
 
         return alike
 
-    members = spark.range(3000).selectExpr("id", "1L AS group", "X'00' AS payload", "0 AS centrality")
+    members = spark.range(3000).selectExpr("id", "1L AS group", "array(0L) AS payload", "0 AS centrality")
     links = tuples(linking.spanning_links(members, comparer))
     assert set(least_reachable(range(3000), links).values()) == {0} and comparisons.value == 2999
 
 
+def test_variants_of_a_template_are_not_compared_pair_by_pair(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(compare):
+        def counting(member, others):
+            compared.add(len(others))
+            return compare(member, others)
+
+        return counting
+
+    class CountingLinker(set_links.SetLinker):
+        def overlaps(self, *sets):
+            return counted(super().overlaps(*sets))
+
+    class Counting(MinHash):
+        def compare_signatures(self, signatures):
+            return counted(super().compare_signatures(signatures))
+
+        def set_linker(self):
+            return CountingLinker(self.min_percent)
+
+    chance, count = random.Random(5), 50_000
+    template = " ".join(words(chance, 200))
+    texts = [edited(chance, template, 5) for _ in range(count)]
+    twins = [edited(chance, text, 2) for text in texts[:200]]
+    groups = near_duplicate_groups(documents(spark, texts + twins), Counting())
+    found = dict(tuples(groups.select("doc_id", "component_id")))
+    assert all(found[count + twin] == found[twin] for twin in range(200))
+    assert len(set(found.values())) > 0.9 * count and compared.value < 100 * count
+
+
 def test_the_threshold_is_exact_and_odd_texts_are_defined(spark):
     some = words(random.Random(3), 300)
     # 80 of 100 shingles are shared, and then 79 of 100.

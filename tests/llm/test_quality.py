@@ -1,10 +1,14 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rollbook.llm.label_model import LabelModel
-from rollbook.llm.labellers import ABSTAIN, BAD, GOOD
+from rollbook.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, STOP_WORDS, Profile
 from rollbook.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from rollbook.llm.queries import document_quality
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns_named, words
@@ -84,3 +88,63 @@ def test_odd_rows(spark, model):
 def test_a_corpus_without_words(spark, texts):
     rows = documents(spark, texts)
     assert [row.kept for row in score_quality(rows, fit_quality_model(rows)).collect()] == [False] * len(texts)
+
+
+def plain_votes(text):
+    """Each heuristic, word by word."""
+    written, lower = text.encode().split(), text.encode().lower().split()
+    small, symbol = rb"[a-z\x80-\xff]", rb"""[^\x00-\x20A-Za-z0-9\x80-\xff.!?,;:'"()-]"""
+    wordlike = [word for word in written if re.search(small + rb"|\d", word[-2:])]
+    counts = {
+        "symbol_words": sum(bool(re.search(symbol, word)) for word in written),
+        "shouted_words": sum(word.isupper() and word.isascii() and len(word) > 2 for word in written),
+        "plain_words": sum(bool(re.search(small, word)) and not re.search(symbol + rb"|\d", word) for word in wordlike),
+        "stop_words": sum(word.decode() in STOP_WORDS for word in lower),
+        "sentence_ends": sum(word[-1] in b".!?" for word in wordlike),
+        "commonest_word": max(Counter(lower).values()),
+        "echoed_words": sum(word == before for before, word in zip(lower, lower[1:])),
+        "recently_used_words": sum(word in lower[max(place - 4, 0) : place] for place, word in enumerate(lower)),
+        "distinct_pairs": len(set(zip(lower, lower[1:]))),
+    }
+    for name, rule in LABELLERS.items():
+        towards_bad = 1 if rule.bad > rule.good else -1
+        share, good, bad = (towards_bad * value for value in (counts[name] / len(lower), rule.good, rule.bad))
+        yield ABSTAIN if len(lower) < rule.min_words else GOOD if share <= good else BAD if share >= bad else ABSTAIN
+
+
+def plain_posteriors(all_votes):
+    """Expectation-maximisation text by text."""
+    priors = {GOOD: 0.95, BAD: 0.5}
+    shares, accuracy = {GOOD: 0.5, BAD: 0.5}, {label: [prior] * len(LABELLERS) for label, prior in priors.items()}
+
+    def chance_of(votes, label):
+        cast = [(vote, right) for vote, right in zip(votes, accuracy[label]) if vote != ABSTAIN]
+        return shares[label] * math.prod(right if vote == label else 1 - right for vote, right in cast)
+
+    for _ in range(300):
+        good = [chance_of(votes, GOOD) / (chance_of(votes, GOOD) + chance_of(votes, BAD)) for votes in all_votes]
+        for label, weights in ((GOOD, good), (BAD, [1 - weight for weight in good])):
+            shares[label] = (sum(weights) + 1) / (len(weights) + 2)
+            for number, votes in enumerate(zip(*all_votes)):
+                right = sum(weight for weight, vote in zip(weights, votes) if vote == label)
+                cast = sum(weight for weight, vote in zip(weights, votes) if vote != ABSTAIN)
+                accuracy[label][number] = (right + 5 * priors[label]) / (cast + 5)
+    return good
+
+
+def test_votes_labels_and_scores_equal_a_plain_version(spark):
+    chance = random.Random(8)
+    texts = [prose(chance, chance.randint(1, 120)) for _ in range(70)] + [junk(chance) for _ in range(20)]
+    texts += [f"{prose(chance, chance.randint(20, 300))} {junk(chance)} x1 2." for _ in range(30)]
+    votes = [list(plain_votes(text)) for text in texts]
+    assert Profile(pa.array(texts)).votes().tolist() == votes
+
+    rows = documents(spark, texts)
+    fitted = fit_quality_model(rows)
+    assert fitted.labels.posterior(np.array(votes)) == pytest.approx(plain_posteriors(votes), abs=1e-6)
+    for text, score in tuples(score_quality(rows, fitted).select("text", "quality_score")):
+        buckets, values, _ = Profile(pa.array([text])).features(len(fitted.weights))
+        uses = Counter(text.encode().lower().split())
+        assert sorted(values[: len(uses)] ** 2) == pytest.approx(sorted(n / uses.total() for n in uses.values()))
+        log_odds = fitted.bias + sum(fitted.weights[bucket] * value for bucket, value in zip(buckets, values))
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))

@@ -140,7 +140,8 @@ def test_a_key_is_found_however_often_it_was_encoded_and_however_it_was_wrapped(
     for _ in range(6):
         encodings.append(b64(encodings[-1].encode()))
     encodings += [wrapped(encodings[1], 76, line_break) for line_break in ("\n", "\r\n", "\n    ", "\\n")]
-    encodings += [wrapped(b64(key), 64, "\n"), wrapped(key.hex(), 60, "\n"), wrapped(b64(encodings[-4].encode()), 76, "\n")]
+    encodings.append(wrapped(b64(encodings[-4].encode()), 76, "\n"))
+    encodings += [wrapped(b64(key), 64, "\n"), wrapped(key.hex(), 60, "\n")]
     encodings.append(wrapped(b64(encodings[0].ljust(57 * 12).encode()), 76, "\n"))
     found = scan(spark, [f"{'X' * 50}\n{encoding}\nand so on" for encoding in encodings])
     spans = [{secret[1:3] for secret in own if secret[0] == "private_key"} for own in found]
