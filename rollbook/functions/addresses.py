@@ -27,7 +27,7 @@ def ip_address(text: Column) -> Column:
 
 @transform
 def ip_networks(text: Column) -> Column:
-    """The networks that a range stands for: an address with an optional ``/length``, or ``*`` for all of both widths."""
+    """The networks of a range: an address with an optional ``/length``, or ``*`` for all of both widths."""
 
     def named(address: Column) -> Column:
         length = F.when(text.contains("/"), F.regexp_extract(text, r"\A[^/]*/([0-9]+)\z", 1).try_cast("int"))

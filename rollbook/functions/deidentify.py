@@ -28,7 +28,8 @@ def deidentified(members: Column, personal_keys: Mapping[str, str]) -> Column:
     """
 
     def without_addresses(piece: Column) -> Column:
-        return F.when(is_string_piece(piece), F.regexp_replace(piece, _UP_TO_ADDRESS, f"$1[{MAIL_TYPE}]")).otherwise(piece)
+        replaced = F.regexp_replace(piece, _UP_TO_ADDRESS, f"$1[{MAIL_TYPE}]")
+        return F.when(is_string_piece(piece), replaced).otherwise(piece)
 
     def cleaned(member: Column) -> Column:
         json, info_type = member["json"], _personal_type(member, personal_keys)
@@ -39,7 +40,8 @@ def deidentified(members: Column, personal_keys: Mapping[str, str]) -> Column:
     def written(copies: Column) -> Column:
         texts = F.transform(copies, lambda member: F.concat_ws(":", member["key_json"], member["copy"]))
         changed = F.filter(copies, lambda member: member["is_personal"] | (member["copy"] != member["json"]))
-        return record(payload=F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}")), redacted_columns=changed["key"])
+        payload = F.concat(F.lit("{"), F.array_join(texts, ","), F.lit("}"))
+        return record(payload=payload, redacted_columns=changed["key"])
 
     return bind(F.transform(members, cleaned), written)
 

@@ -47,7 +47,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Remember a large expression for the names and options that it was built from. Each node costs a call to the JVM."""
+    """Remember a large expression by the names and options it was built from. Each node costs a call to the JVM."""
     built = {}
 
     @wraps(build)

@@ -73,7 +73,8 @@ def unmarked(json: Column) -> Column:
     def plain(piece: Column) -> Column:
         meaning = F.from_json(F.concat(F.lit('["'), piece, F.lit('"]')), "array<string>")
         respelt = F.regexp_replace(F.to_json(meaning), r'\A\["|"\]\z', "")
-        return F.when(~piece.startswith("\\"), piece).when(piece.rlike(_REQUIRED_CODE), F.lower(piece)).otherwise(respelt)
+        escape = F.when(piece.rlike(_REQUIRED_CODE), F.lower(piece)).otherwise(respelt)
+        return F.when(piece.startswith("\\"), escape).otherwise(piece)
 
     def plainly_escaped(text: Column) -> Column:
         pieces = F.regexp_extract_all(text, F.lit(_ESCAPE_OR_OTHER), 0)

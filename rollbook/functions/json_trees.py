@@ -92,7 +92,8 @@ def leaves_under(branch: Column) -> Column:
             return record(path=step, value=value, owner=owner, depth=container["depth"])
 
         json = container["json"]
-        in_object = F.transform(F.map_entries(member_values(json)), lambda own: child(key_step(own["key"]), own["value"]))
+        by_key = F.map_entries(member_values(json))
+        in_object = F.transform(by_key, lambda member: child(key_step(member["key"]), member["value"]))
         in_list = F.transform(element_values(json), lambda value, position: child(position_step(position), value))
         return F.when(json.startswith("{"), in_object).otherwise(in_list)
 

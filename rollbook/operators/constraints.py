@@ -97,10 +97,13 @@ def table_definition(name: str, schema: StructType, keys: Mapping[str, Keys]) ->
         return f"({', '.join(map(quoted, columns))})"
 
     own, required = keys[name], keys[name].required()
-    parts = [f"{quoted(part.name)} {part.dataType.simpleString()}{' NOT NULL' * (part.name in required)}" for part in schema]
+    parts = [
+        f"{quoted(part.name)} {part.dataType.simpleString()}{' NOT NULL' * (part.name in required)}" for part in schema
+    ]
     parts.append(f"PRIMARY KEY {listed(own.primary)}")
     for key in own.foreign:
-        parts.append(f"FOREIGN KEY {listed(key.columns)} REFERENCES {quoted(key.parent)} {listed(keys[key.parent].primary)}")
+        parent = f"{quoted(key.parent)} {listed(keys[key.parent].primary)}"
+        parts.append(f"FOREIGN KEY {listed(key.columns)} REFERENCES {parent}")
     return f"CREATE TABLE {quoted(name)} ({', '.join(parts)})"
 
 
@@ -140,4 +143,5 @@ def _with_orphans(rows: DataFrame, keys: Keys, judged: Mapping[str, DataFrame])
         marked = lookup(marked.withColumns(values), measured(absent), list(values))
     first = F.when(is_migrated, F.coalesce(*dangling, F.lit(None).cast("string")))
     outcome = F.when(first.isNotNull(), "orphan").otherwise(F.col("outcome"))
-    return marked.withColumns({"outcome": outcome, "failed_column": F.coalesce("failed_column", first)}).select(rows.columns)
+    judged = marked.withColumns({"outcome": outcome, "failed_column": F.coalesce("failed_column", first)})
+    return judged.select(rows.columns)

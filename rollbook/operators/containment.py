@@ -38,7 +38,8 @@ def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
         return F.explode(F.when(F.col(member).isNotNull(), own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     dealt = lookup(rows, measured(parts.where("blocks > 0 AND slices > 0")), ["scope"], "inner")
-    dealt = dealt.withColumn("block", own_or_all("fragment", "blocks")).withColumn("slice", own_or_all("match", "slices"))
+    dealt = dealt.withColumn("block", own_or_all("fragment", "blocks"))
+    dealt = dealt.withColumn("slice", own_or_all("match", "slices"))
     tiles = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE, "match")
     found = tiles.mapInArrow(_searcher(ENDING_CHARS), rows.select("scope", "match", "fragment").schema)
     return lookup(wanted, found.groupBy("scope", "fragment").agg(F.min("match").alias("match")), ["scope", "fragment"])
@@ -46,7 +47,7 @@ def first_containing(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _searcher(ending_chars: int):
     def first_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each tile brings its fragments and then its texts, least match first, so a fragment's first hit is its best."""
+        """A tile brings its fragments and then its texts, least match first, so a fragment's first hit is best."""
         current = None
         for batch in batches:
             hits, fragments = [], []

@@ -47,7 +47,8 @@ def column_types(headers: DataFrame, rows: DataFrame, missing_markers: Sequence[
     """
     column = ["file_name", "column_no"]
     # The field before the first is there to count a file's rows.
-    cells = rows.select("file_name", "line_no", F.posexplode(F.array_prepend("fields", None)).alias("column_no", "text"))
+    from_one = F.array_prepend("fields", None)
+    cells = rows.select("file_name", "line_no", F.posexplode(from_one).alias("column_no", "text"))
     cells = cells.withColumn("types", admitted_types(typed_value(F.col("text"), "string", missing_markers)))
 
     def admits(data_type: str) -> Column:

@@ -93,7 +93,7 @@ def _signed_leaves() -> Column:
     def listed(side: Column) -> Column:
         below = leaves_under(bind(as_json(side), with_marked_half_pairs))
         found = F.when(is_branch(side), below).otherwise(F.array(record(path=F.lit(""), value=side)))
-        texts = F.transform(found, lambda leaf: F.concat("path", leaf["path"], F.lit(_PATH_END), as_json(leaf["value"])))
+        texts = F.transform(found, lambda own: F.concat("path", own["path"], F.lit(_PATH_END), as_json(own["value"])))
         return F.when(side.isNotNull(), texts).otherwise(F.array())
 
     def signed(both: Column) -> Column:

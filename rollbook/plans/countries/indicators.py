@@ -105,5 +105,12 @@ def csv_inferred_load(
     else:
         records = load(spark, data_dir, "country_lines").withColumn("line_no", F.col("line_id"))
     return load_inferred(records, output_folder(spark, output), missing_markers).columns.select(
-        "file_name", "column_no", "column_name", "data_type", "present", "missing", "first_non_integer", "first_non_number"
+        "file_name",
+        "column_no",
+        "column_name",
+        "data_type",
+        "present",
+        "missing",
+        "first_non_integer",
+        "first_non_number",
     )

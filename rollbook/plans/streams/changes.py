@@ -117,7 +117,8 @@ def cdc_backfill_then_stream(
     Returns each row's origin and the columns that are stored for it.
     """
     selection = (databases, excluded_tables, excluded_columns)
-    with streaming_run(spark, "cdc_backfill_then_stream", output, landing, backfill_time, selection, not_backfilled) as output:
+    choices = (landing, backfill_time, selection, not_backfilled)
+    with streaming_run(spark, "cdc_backfill_then_stream", output, *choices) as output:
         objects = SourceObjects(*selection)
         is_later = compares_time("source_ts", ">", backfill_time)
 

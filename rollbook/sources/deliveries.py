@@ -36,7 +36,8 @@ class LoadedRecords(NamedTuple):
         rows = Csv().read(self.table.spark, folders, self.table.schema, maxColumns=str(len(values) + 2))
         cells = F.map_from_arrays(_texts(self.fields), F.expr(f"array({', '.join(values)})").cast("array<string>"))
         place = [F.col(delivery).alias("delivery"), F.col(position).cast("long").alias("record_pos")]
-        return rows.select(*place, F.explode(F.map_filter(cells, lambda _, cell: cell.isNotNull())).alias("field", "cell"))
+        filled = F.map_filter(cells, lambda _, cell: cell.isNotNull())
+        return rows.select(*place, F.explode(filled).alias("field", "cell"))
 
 
 def load_json_arrays(spark: SparkSession, folder: str, output: str, delivery_pattern: str = FILE_STEM) -> LoadedRecords:

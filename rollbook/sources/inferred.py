@@ -47,7 +47,8 @@ def load_inferred(records: DataFrame, output: str, missing_markers: Sequence[str
     parsed = computed_once(records.select("file_name", "line_no", "line"), fields=csv_fields(text))
     starts = measured(records.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
     headers = lookup(records, starts, ["file_name", "line_no"], "left_semi")
-    headers = measured(headers.select("file_name", F.col("line_no").alias("header_no"), csv_fields(text).alias("names")))
+    headers = headers.select("file_name", F.col("line_no").alias("header_no"), csv_fields(text).alias("names"))
+    headers = measured(headers)
     faults = {
         "broken_quotes": fields.isNull(),
         "broken_header": F.col("names").isNull(),
@@ -102,5 +103,6 @@ def _write_tables(rows: DataFrame, report: DataFrame, folder: str, missing_marke
         typed = untyped(layout=[layout]).select("file_name", "line_no", *values).toDF(*ORIGIN, *names)
         publish(typed, f"{folder}/{layout}")
 
-    schemas = report.groupBy("layout").agg(F.sort_array(F.collect_set(F.struct("column_no", "column_name", "data_type"))))
+    typed_column = F.struct("column_no", "column_name", "data_type")
+    schemas = report.groupBy("layout").agg(F.sort_array(F.collect_set(typed_column)))
     concurrently(spark, *[partial(write, *schema) for schema in schemas.collect()])

@@ -51,7 +51,8 @@ def test_fields_keep_numbers_as_written(spark):
 
 
 def test_json_deeper_than_any_parser_goes_is_read_and_written_back(spark):
-    deep = ['{"z":[1.50,"]\\"é",' * depth + '{"b":[]}' + '],"a":0}' * depth for depth in (3, 497, 498, 499, 500, 10_000)]
+    depths = (3, 497, 498, 499, 500, 10_000)
+    deep = ['{"z":[1.50,"]\\"é",' * depth + '{"b":[]}' + '],"a":0}' * depth for depth in depths]
     spaced = [text.replace("é", "\\u00e9").replace(",", " ,\n") for text in deep]
     bodies = [f' {{"wide": [{"[1]," * 1100} 0], "k": {text}}}\n' for text in spaced]
     readers = [json_text.object_fields("v")["k"], json_text.declared_fields("v", ["k"])["k"]]
@@ -62,7 +63,8 @@ def test_json_deeper_than_any_parser_goes_is_read_and_written_back(spark):
 def test_the_number_of_brackets_changes_no_result(spark):
     nested = '{"k":' * 200 + '{"z":1,"a":2}' + "}" * 200
     bodies = [f'{{"other":[{"[[]]," * lists}0],"k":{nested}}}' for lists in (0, 600, 3000)]
-    found = F.struct(json_text.integer_at(json_text.object_tree("v"), f"${'.k' * 201}.z"), json_text.object_fields("v")["k"])
+    innermost = json_text.integer_at(json_text.object_tree("v"), f"${'.k' * 201}.z")
+    found = F.struct(innermost, json_text.object_fields("v")["k"])
     assert [tuple(own.values()) for own in evaluate(spark, found, bodies)] == [(1, nested)] * 3
 
 

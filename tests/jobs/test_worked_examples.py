@@ -142,7 +142,8 @@ def test_a_very_deep_field_changes_nothing_else_about_a_record(run, given):
     payloads = ['{"expires_at":"2024-03-01T00:00:00Z",%s}' % field for field in extra]
     given("row_changes", "change_seq", shared, *[{"row_key": f"store1#{len(own)}", "payload": own} for own in payloads])
     assert run("store_ttl_purge").isEmpty()
-    assert sorted(f'"extra":{row.cell}' for row in run("store_subset_view", columns=["extra"]).collect()) == sorted(extra)
+    shown = run("store_subset_view", columns=["extra"]).collect()
+    assert sorted(f'"extra":{row.cell}' for row in shown) == sorted(extra)
 
 
 def test_overlapping_findings_become_one_stretch_and_a_rescan_finds_nothing(run, given):
