@@ -11,7 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rollbook.sources.folders import literal
+from rollbook.sources.folders import literal, make
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
@@ -35,8 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     made_here = tempfile.mkdtemp(prefix="rollbook-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)
-    spark.conf.set(CHECKPOINT_SETTING, made_here)
-    return made_here
+    # A running session refuses a new value for the setting, so the context remembers the folder.
+    spark.sparkContext.setCheckpointDir(made_here)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -46,9 +47,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    context, folder = spark.sparkContext, make(spark, shared_folder(spark))
+    # All sessions share the context, which may still hold the folder of an earlier one.
+    if not f"{context.getCheckpointDir()}/".startswith(f"{folder}/"):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

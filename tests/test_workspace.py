@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.session import overriding
-from rollbook.workspace import checkpointed_with_totals, concurrently, output_folder, shared_folder
+from rollbook.workspace import checkpointed, checkpointed_with_totals, concurrently, output_folder, shared_folder
 
 
 def session_on(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=settings.get, set=settings.__setitem__))
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=settings.get))
 
 
 def test_the_clusters_folder_is_used():
@@ -48,3 +49,11 @@ def test_overridden_settings_are_restored(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.conf.get("rollbook.unset", None) is None
+
+
+def test_checkpoints_follow_the_session_and_not_a_folder_left_in_the_context(spark, tmp_path):
+    context = spark.sparkContext
+    context.setCheckpointDir(str(tmp_path))
+    first, chosen = checkpointed(spark.range(2)), context.getCheckpointDir()
+    assert chosen.startswith(f"file:{shared_folder(spark)}/") and not list(tmp_path.glob("*/rdd-*"))
+    assert checkpointed(first.union(first)).count() == 4 and context.getCheckpointDir() == chosen
