@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import Event
+from threading import Event, Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,9 @@ CATCH_UP = Trigger({"availableNow": True})
 # Spark drops events when listeners fall far behind, so a query's last one isn't awaited for ever.
 _LAST_EVENT_SECONDS = 30
 
+_listeners: dict[SparkSession, "_SharedListener"] = {}
+_listeners_lock = Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -72,29 +75,53 @@ def watching(spark: SparkSession, folder: str, on_batch: Callable[[StreamingQuer
 
     The calls come from another thread, and the block ends only after the last of them.
     """
-    listener = _FolderListener(folder, on_batch)
-    spark.streams.addListener(listener)
+    watch = _Watch(folder, on_batch, {})
+    with _listeners_lock:
+        if (listener := _listeners.get(spark)) is None:
+            listener = _SharedListener()
+            spark.streams.addListener(listener)
+            _listeners[spark] = listener
+        listener.watches += (watch,)
     try:
         yield
     finally:
-        for ended in list(listener.runs.values()):
+        for ended in list(watch.runs.values()):
             ended.wait(_LAST_EVENT_SECONDS)
-        spark.streams.removeListener(listener)
+        with _listeners_lock:
+            listener.watches = tuple(other for other in listener.watches if other is not watch)
+            if not listener.watches:
+                spark.streams.removeListener(_listeners.pop(spark))
+
+
+class _Watch(NamedTuple):
+    """A watched folder, with an event for each run under it that is set when that run has ended."""
+
+    folder: str
+    on_batch: Callable[[StreamingQueryProgress], None]
+    runs: dict[object, Event]
 
 
-class _FolderListener(StreamingQueryListener):
-    def __init__(self, folder: str, on_batch: Callable[[StreamingQueryProgress], None]):
-        self._folder, self._on_batch = folder, on_batch
-        self.runs: dict[object, Event] = {}
+class _SharedListener(StreamingQueryListener):
+    """Serves all watches of a session.
+
+    Spark copies every query's events to each Python listener field by field, all on one thread. With a listener per
+    watch, that work grows with the square of the running jobs, and their events arrive too late to be noted.
+    """
+
+    def __init__(self):
+        self.watches: tuple[_Watch, ...] = ()
 
     def onQueryStarted(self, event) -> None:
-        if f"{event.name}/".startswith(f"{self._folder}/"):
-            self.runs[event.runId] = Event()
+        for watch in self.watches:
+            if f"{event.name}/".startswith(f"{watch.folder}/"):
+                watch.runs[event.runId] = Event()
 
     def onQueryProgress(self, event) -> None:
-        if event.progress.runId in self.runs and "addBatch" in event.progress.durationMs:
-            self._on_batch(event.progress)
+        for watch in self.watches:
+            if event.progress.runId in watch.runs and "addBatch" in event.progress.durationMs:
+                watch.on_batch(event.progress)
 
     def onQueryTerminated(self, event) -> None:
-        if event.runId in self.runs:
-            self.runs[event.runId].set()
+        for watch in self.watches:
+            if event.runId in watch.runs:
+                watch.runs[event.runId].set()
