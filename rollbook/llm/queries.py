@@ -108,12 +108,15 @@ def archived_pages(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so an assignment begins at its keyword.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    return find_secrets(all_documents(spark, data_dir)).select(
+    return find_secrets(all_documents(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(_listed(of_kind(*PATTERN_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),

@@ -56,14 +56,14 @@ PUBLIC_KEY = der(0x30, der(0x30, der(6, b"\x2b\x65\x70")), der(3, b"\xe5" * 33))
 TOKEN = token({"alg": "HS256"}, 32)
 
 
-def by_patterns(text):
+def by_patterns(text, whole_assignments=False):
     rules = [
         (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
         ("AKIA[A-Z0-9]+", 0, 18),
         ("[0-9a-f]+", 0, 16),
     ]
     found = [
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_assignments else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -125,12 +125,31 @@ def test_patterns_equal_a_plain_search(spark):
 def test_the_sample_documents_equal_a_plain_search(spark, sample_dir):
     found = {row.doc_id: row for row in document_secrets(spark, sample_dir).collect()}
     for document in table_rows(sample_dir, "documents"):
-        row, expected = found[document["doc_id"]], by_patterns(document["text"])
+        row, expected = found[document["doc_id"]], by_patterns(document["text"], whole_assignments=True)
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in expected) for kind in PATTERN_KINDS)
 
 
+def test_the_report_gives_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        ("🙂 db_PassWord' : 'made.up/word' end", (1, 0, 0), "assign:5:30", ""),
+        (f"token={'ab' * 8}", (1, 0, 1), "assign:0:22,hex:6:22", ""),
+        (f"apikey: AKIA{'0' * 16}", (1, 1, 1), "assign:0:28,access:8:28,hex:12:28", ""),
+        (f"{'f' * 15}api_key={'z' * 12}", (1, 0, 1), "hex:0:16,assign:15:35", ""),
+        (f"secret=token={'z' * 12}", (1, 0, 0), "assign:0:25", ""),
+        (f"token={TOKEN}", (1, 0, 0), f"assign:0:{6 + len(TOKEN)}", f",signed_token:6:{6 + len(TOKEN)}"),
+        (f"password={'z' * 11} AKIA{'Z' * 13} {'f' * 15}", (0, 0, 0), "", ""),
+        ("", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(tuples(document_secrets(spark, str(tmp_path)).drop("n_confirmed"))) == [
+        (doc, *counts, hashlib.sha256(base.encode()).hexdigest(), base + confirmed)
+        for doc, (_, counts, base, confirmed) in enumerate(cases)
+    ]
+
+
 def test_a_key_is_found_however_often_it_was_encoded_and_however_it_was_wrapped(spark):
     def wrapped(run, width, line_break):
         return line_break.join(run[start : start + width] for start in range(0, len(run), width))
