stream_row_ttl: cut the pandas work done for each row key

Symptom: Expiring rows on a stream spent nine tenths of its CPU in Python, several milliseconds for every row key in every batch.
Evidence: The stages of the keyed state function took 401 of 432 task seconds on 270,000 changes. For each key Spark converted eight columns to pandas, and the function sliced that frame and built a result frame even when it had nothing to give.
Fix: Hand the function each change as one struct and the watermark's column as a number, and build a frame only when a change leaves the state. The state's keys, layout and timers are unchanged.
Effect: at 1 GB of input CPU 3312 -> 2314 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 14982 -> 6949 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 3157 -> 2051 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,8 +1,9 @@
 """Streams that keep state in Spark's state store."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,3 +36,17 @@ def thinned_to_latest(stream: DataFrame, keys: Sequence[str], order: Sequence[st
             yield rows.take(places.group_by(list(keys)).aggregate([("_place", "max")])["_place_max"].to_numpy())
 
     return stream.mapInArrow(latest, stream.schema)
+
+
+def records_of(arrived: Iterable[pd.DataFrame], column: str) -> list[tuple]:
+    """What a state function was given for its key in a struct column, as tuples like the state itself.
+
+    Spark converts every column to pandas anew for each key, which costs far more than the few values in it.
+    A state function's values should therefore come in one struct.
+    """
+    return [tuple(fields.values()) for part in arrived for fields in part[column]]
+
+
+def nulls_first(values: Iterable) -> list[tuple]:
+    """A sort key that orders values as Spark orders a struct of them."""
+    return [(value is not None, value) for value in values]

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from rollbook.sources.files import read_stream
@@ -25,6 +27,19 @@ def target(tmp_path):
     return f"{tmp_path}/target"
 
 
+@pytest.fixture
+def state_inputs(capsys):
+    """Run a query to its end, and name the columns that its state function gets for each key."""
+
+    def names(query):
+        query.awaitTermination()
+        query.explain()
+        arguments = re.search(r"FlatMapGroupsInPandasWithState \w+\((.*?)\)", capsys.readouterr().out)[1]
+        return re.findall(r"(\w+)#", arguments)
+
+    return names
+
+
 @pytest.fixture
 def fail_once(monkeypatch):
     """Make a method raise on its next call, as if the job had died there."""

@@ -163,3 +163,22 @@ def test_a_small_batch_does_not_rewrite_the_live_rows(spark, inbox_of, target):
         state.start(inbox.stream, trigger=CATCH_UP).awaitTermination()
     written = [spark.read.parquet(str(commit)).count() for commit in sorted(Path(target).glob("*/commit=*"))]
     assert written == [2000, 1] and state.held_rows().count() == 2001
+
+
+def test_a_change_reaches_the_state_as_one_column(spark, inbox_of, target, state_inputs):
+    inbox = inbox_of(SCHEMAS["row_changes"] + ", expired_at timestamp")
+    inbox.send((*change(1, "a", 1), day(5)))
+    query = RowExpiry(spark, target).start(inbox.stream, trigger=CATCH_UP)
+    assert state_inputs(query) == ["db_name", "row_key", "change", "tick"]
+
+
+def test_null_keys_payloads_and_times_and_repeated_changes_are_held_and_expired(spark, inbox_of, target):
+    inbox, state = inbox_of(SCHEMAS["row_changes"] + ", expired_at timestamp"), RowExpiry(spark, target)
+    without_key, without_payload = (*change(1, None, 1), day(5)), (*change(2, "", 1)[:-1], None, day(20))
+    without_time, large_id = (*change(3, "", None, arrived=6), None), (*change(2**60 + 1, "b", 6), None)
+    for batch in ([without_key, without_key, without_payload], [without_key, without_time, large_id]):
+        inbox.send(*batch)
+        state.start(inbox.stream, trigger=CATCH_UP).awaitTermination()
+    held = state.held_rows().select("change_seq", "row_key", "payload")
+    assert_same_rows(held, [(2, "", None), (2**60 + 1, "b", f"payload {2**60 + 1}")])
+    assert_same_rows(state.expiries().select("change_seq", "row_key", "expired_at"), [(1, None, day(5))])
