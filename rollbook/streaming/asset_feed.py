@@ -14,12 +14,14 @@ from rollbook.operators.reshape import chained
 from rollbook.sources.inputs import VERSION_ORDER
 from rollbook.sources.tables import Table
 from rollbook.streaming.batches import CONTINUOUSLY, Trigger
-from rollbook.streaming.state import start_updates, thinned_to_latest
+from rollbook.streaming.state import nulls_first, records_of, start_updates, thinned_to_latest
 
 _VERSION = [*VERSION_ORDER, "deleted"]
 # Times are held as microseconds, which pandas can't shift to another zone.
 _VERSION_SCHEMA = "update_time bigint, version_id bigint, deleted boolean"
 _NOTICES = "version_id bigint, asset_name string, notice string, prior_version_id bigint"
+# A version without a time is older than any other.
+_UNDATED = -(2**63)
 
 
 class AssetFeed:
@@ -39,12 +41,13 @@ class AssetFeed:
 
         def swap_newest(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             held = [state.get] if state.exists else []
-            newest = max(row for part in arrived for row in part[_VERSION].itertuples(index=False, name=None))
-            state.update(max([newest, *held]))
-            yield pd.DataFrame([(*key, *version) for version in held], columns=["asset_name", *_VERSION], dtype=object)
+            state.update(max(held + records_of(arrived, "version"), key=nulls_first))
+            if held:
+                yield pd.DataFrame([(*key, *held[0])], columns=["asset_name", *_VERSION], dtype=object)
 
-        versions = versions.withColumn("update_time", F.unix_micros("update_time"))
+        versions = versions.withColumn("update_time", F.coalesce(F.unix_micros("update_time"), F.lit(_UNDATED)))
         by_asset = thinned_to_latest(versions.select("asset_name", *_VERSION), ["asset_name"], VERSION_ORDER)
+        by_asset = by_asset.select("asset_name", F.struct(*_VERSION).alias("version"))
         earlier = by_asset.groupBy("asset_name").applyInPandasWithState(
             swap_newest, f"asset_name string, {_VERSION_SCHEMA}", _VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout
         )
