@@ -138,9 +138,14 @@ def _with_orphans(rows: DataFrame, keys: Keys, judged: Mapping[str, DataFrame])
         named = rows.where(is_migrated).select(*values.values()).toDF(*values).dropna().distinct()
         present = judged[key.parent].where(is_migrated).select("key.*").toDF(*values)
         absent = named.join(present, list(values), "left_anti")
-        dangling.append(f"_dangling_{number}")
-        absent = absent.withColumn(dangling[-1], F.lit(min(key.columns, key=place_of)))
-        marked = lookup(marked.withColumns(values), measured(absent), list(values))
+        mark = f"_dangling_{number}"
+        absent = measured(absent.withColumn(mark, F.lit(min(key.columns, key=place_of))))
+        # Even an empty join is repeated by every reader, and keeps a filter on the outcome from reaching the files.
+        if not absent.isEmpty():
+            dangling.append(mark)
+            marked = lookup(marked.withColumns(values), absent, list(values))
+    if not dangling:
+        return rows
     first = F.when(is_migrated, F.coalesce(*dangling, F.lit(None).cast("string")))
     outcome = F.when(first.isNotNull(), "orphan").otherwise(F.col("outcome"))
     judged = marked.withColumns({"outcome": outcome, "failed_column": F.coalesce("failed_column", first)})

@@ -3,7 +3,7 @@ import pytest
 from rollbook.operators.constraints import ForeignKey, Keys, judge_rows
 from rollbook.plans.store.migration import ORDER_BOOK, database_migrate, migrate
 from rollbook.sources.tables import read_published
-from tests.support import assert_same_rows, table_rows, tuples
+from tests.support import assert_same_rows, final_plan, table_rows, tuples
 
 NAN = float("nan")
 KEYS = {
@@ -54,6 +54,25 @@ def test_rejections_cascade_through_a_table_that_refers_to_itself(spark):
     assert judged.where("outcome = 'migrated'").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("bookings", "expected"),
+    [
+        ([], []),
+        (
+            [(1, 1, "é"), (1, 1, "é"), (2, 1, None), (None, 1, ""), (3, 1, ""), (3, 9, "")],
+            [(1, 2, "migrated", None), (2, 1, "null_key", "site"), (None, 1, "null_key", "key"), (3, 2, "conflict", None)],
+        ),
+    ],
+)
+def test_a_table_without_orphans_is_read_without_a_join(spark, hotel, bookings, expected):
+    tables = hotel | {"bookings": spark.createDataFrame(bookings, hotel["bookings"].schema)}
+    judged = judge_rows(tables, KEYS)["bookings"]
+    assert_same_rows(judged.select("key.key", "source_rows", "outcome", "failed_column"), expected)
+    plan = final_plan(judged.where("outcome != 'migrated'"))
+    assert "Join" not in plan
+    assert "Not(EqualTo(outcome,migrated))" in plan
+
+
 def test_a_dry_run_without_foreign_keys_writes_no_target(spark, awkward_dir, tmp_path):
     options = {"declared_keys": {"orders": ORDER_BOOK["orders"]}, "skip_foreign_keys": True, "dry_run": True}
     report = database_migrate(spark, awkward_dir, output=str(tmp_path), **options).collect()
